@@ -1,0 +1,228 @@
+"""Loading staged rows into the stored star.
+
+Each step takes any number of batches at once and gives the result of loading them one by one, so
+years of history load in as few passes as a single day. The ``load_`` functions publish their
+result; the steps below them only write, and leave publishing to their caller.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmill.model.facts import ROLES, build_facts, first_deliveries, without_loaded
+from starmill.model.people import CUSTOMER, EMPLOYEE, flatten_customers, flatten_employees
+from starmill.model.products import (
+    category_lists,
+    one_state_per_batch,
+    price_periods,
+    product_states,
+    upsert_products,
+)
+from starmill.operators.constraints import KeyUse, enforce, foreign_key, key_violations, unique_key
+from starmill.operators.frames import union_all
+from starmill.operators.history import merge_versions, seed_versions
+from starmill.plans.warehouse import (
+    CATEGORY_LISTS,
+    DIM_CUSTOMER,
+    DIM_EMPLOYEE,
+    DIM_PRODUCT,
+    DIM_TIME,
+    FACT_SALES,
+    PRODUCT_STATES,
+    QUARANTINE,
+    Changes,
+    Load,
+    Snapshot,
+    Table,
+    Warehouse,
+)
+from starmill.schemas import CATEGORIES, PRODUCTS, SALES, SOURCES
+from starmill.scratch import scratch_scope
+from starmill.session import concurrently
+from starmill.sources.tables import SourceTables
+
+VERSIONED = {DIM_CUSTOMER: CUSTOMER, DIM_EMPLOYEE: EMPLOYEE}
+DIMENSIONS = (DIM_PRODUCT, DIM_CUSTOMER, DIM_EMPLOYEE)
+
+CONSTRAINTS = {
+    DIM_TIME: [unique_key("sk_date")],
+    DIM_PRODUCT: [unique_key("sk_product"), unique_key("product_id")],
+    DIM_CUSTOMER: [unique_key("sk_customer"), KeyUse("current_customer", "customer_id", "is_current")],
+    DIM_EMPLOYEE: [unique_key("sk_employee"), KeyUse("current_employee", "employee_id", "is_current")],
+    FACT_SALES: [unique_key("sales_id"), *(foreign_key(f"sk_{role}") for role in ("date", *ROLES))],
+}
+
+
+def load_dimensions(
+    warehouse: Warehouse,
+    staged: SourceTables,
+    dimensions: Sequence[str] = DIMENSIONS,
+    batch: date | None = None,
+) -> Snapshot:
+    """Merge one ``batch`` of the staged rows, or all of them, into the named dimensions.
+
+    Merging a batch that a dimension already holds changes nothing.
+    """
+    before = warehouse.snapshot()
+    draft = merge_dimensions(warehouse, before, staged, dimensions, batch)
+    return publish_checked(warehouse, before, draft)
+
+
+def load_facts(warehouse: Warehouse, sales: DataFrame, batch: date | None = None) -> Snapshot:
+    """Append the unseen sales of one ``batch``, or of all, once their dimensions are loaded."""
+    before = warehouse.snapshot()
+    draft = append_facts(warehouse, before, _only(sales, batch))
+    return publish_checked(warehouse, before, draft)
+
+
+def load_star(warehouse: Warehouse, staged: SourceTables) -> Snapshot:
+    """Load every staged batch after the high-water mark: dimensions, then facts, then the mark."""
+    before = warehouse.snapshot()
+    draft = with_pending_loaded(warehouse, before, staged)
+    return before if draft is before else publish_checked(warehouse, before, draft)
+
+
+def seed_dimension(
+    warehouse: Warehouse, name: str, rows: DataFrame, today: date | None = None
+) -> Snapshot:
+    """Insert people from a snapshot without history into ``DIM_CUSTOMER`` or ``DIM_EMPLOYEE``.
+
+    Omitted columns take the table's defaults: an open version that starts ``today``, by default
+    the current date. Ids that the dimension already holds are left alone.
+    """
+    before = warehouse.snapshot()
+    current = warehouse.read(_versions(before[name], current=True))
+    with scratch_scope():
+        seeds = seed_versions(VERSIONED[name], current, rows, today or date.today())
+        added = warehouse.write(name, seeds, ["is_current"])
+    return publish_checked(warehouse, before, before.with_tables({name: before[name] + added}))
+
+
+def with_pending_loaded(warehouse: Warehouse, snapshot: Snapshot, staged: SourceTables) -> Snapshot:
+    """The unpublished result of ``load_star``; ``snapshot`` itself if nothing is pending."""
+    is_pending = F.col("batchid") > F.lit(snapshot.mark)
+    pending = staged.where(is_pending)
+    records = union_all(
+        [pending[source].selectExpr("batchid", "true as staged") for source in SOURCES]
+        + [warehouse.read(snapshot[QUARANTINE]).where(is_pending).selectExpr("batchid", "false as staged")]
+    )
+    counts = records.groupBy("batchid").agg(F.expr("count_if(staged)"), F.expr("count_if(not staged)"))
+    loads = [Load(batch.isoformat(), *sizes) for batch, *sizes in sorted(counts.collect())]
+    if not loads:
+        return snapshot
+    draft = merge_dimensions(warehouse, snapshot, pending)
+    return append_facts(warehouse, draft, pending[SALES]).with_loads(loads)
+
+
+def _only(rows: DataFrame, batch: date | None) -> DataFrame:
+    return rows if batch is None else rows.where(F.col("batchid") == F.lit(batch))
+
+
+def merge_dimensions(
+    warehouse: Warehouse,
+    snapshot: Snapshot,
+    staged: SourceTables,
+    dimensions: Sequence[str] = DIMENSIONS,
+    batch: date | None = None,
+) -> Snapshot:
+    """Write the named dimensions, side by side, as they are after the staged rows."""
+    rows = SourceTables(lambda source: _only(staged[source], batch))
+    steps = {
+        # An earlier category list still applies to a batch that brings none.
+        DIM_PRODUCT: lambda: _merge_products(warehouse, snapshot, rows[PRODUCTS], staged[CATEGORIES]),
+        DIM_CUSTOMER: lambda: _merge_people(warehouse, snapshot, DIM_CUSTOMER, flatten_customers(rows)),
+        DIM_EMPLOYEE: lambda: _merge_people(warehouse, snapshot, DIM_EMPLOYEE, flatten_employees(rows)),
+    }
+    with scratch_scope():
+        return snapshot.with_tables(*concurrently(warehouse.spark, *[steps[n] for n in dimensions]))
+
+
+def _merge_products(
+    warehouse: Warehouse, snapshot: Snapshot, products: DataFrame, categories: DataFrame
+) -> Changes:
+    known_categories = warehouse.read(snapshot[CATEGORY_LISTS]).unionByName(categories)
+    lists, states = concurrently(
+        warehouse.spark,
+        lambda: warehouse.write(CATEGORY_LISTS, category_lists(known_categories)),
+        lambda: warehouse.write(PRODUCT_STATES, product_states(products, known_categories)),
+    )
+    upserted = upsert_products(warehouse.read(snapshot[DIM_PRODUCT]), warehouse.read(states))
+    return {
+        CATEGORY_LISTS: lists,
+        PRODUCT_STATES: snapshot[PRODUCT_STATES] + states,
+        DIM_PRODUCT: warehouse.write(DIM_PRODUCT, upserted),
+    }
+
+
+def _versions(table: Table, *, current: bool) -> Table:
+    return table.where("is_current", lambda value: (value == "true") == current)
+
+
+def _merge_people(warehouse: Warehouse, snapshot: Snapshot, name: str, arrivals: DataFrame) -> Changes:
+    """Only the current versions are rewritten; closed ones stay in the files they are in."""
+    current = warehouse.read(_versions(snapshot[name], current=True))
+    merged = warehouse.write(name, merge_versions(VERSIONED[name], current, arrivals), ["is_current"])
+    return {name: _versions(snapshot[name], current=False) + merged}
+
+
+def append_facts(warehouse: Warehouse, snapshot: Snapshot, sales: DataFrame) -> Snapshot:
+    """Write the facts of the staged sales that no earlier batch has loaded."""
+    products, customers, employees = (warehouse.read(snapshot[name]) for name in DIMENSIONS)
+    keys = products.select("product_id", "sk_product")
+    states = one_state_per_batch(warehouse.read(snapshot[PRODUCT_STATES])).join(keys, "product_id")
+    new_sales, several_batches = first_deliveries(sales), True
+    if snapshot[FACT_SALES].folders:
+        # A day's load should read as little as possible of what has piled up before it.
+        low, high, since, until = sales.selectExpr(
+            "min(salesid)", "max(salesid)", "min(batchid)", "max(batchid)"
+        ).first()
+        if since is None:
+            return snapshot
+        loaded = warehouse.read(snapshot[FACT_SALES]).where(F.col("sales_id").between(low, high))
+        new_sales, several_batches = without_loaded(new_sales, loaded), since < until
+        not_over = F.col("end_date") >= F.lit(since)
+        customers, employees = customers.where(not_over), employees.where(not_over)
+        if products.where(F.col("insert_date") > F.lit(since)).isEmpty():
+            states = products
+    prices = price_periods(states, "sk_product")
+    facts = build_facts(new_sales, prices, customers, employees, snapshot.calendar)
+    added = write_facts(warehouse, facts, regroup=several_batches)
+    return snapshot.with_tables({FACT_SALES: snapshot[FACT_SALES] + added})
+
+
+def write_facts(warehouse: Warehouse, facts: DataFrame, *, regroup: bool) -> Table:
+    """Write facts by ``insert_date``. ``regroup`` keeps each task from writing a file per batch."""
+    grouped = facts.hint("rebalance", "insert_date") if regroup else facts
+    return warehouse.write(FACT_SALES, grouped, ["insert_date"])
+
+
+def constraint_violations(warehouse: Warehouse, tables: Changes) -> DataFrame:
+    """The rows of ``key_violations`` for some tables of the star."""
+    return key_violations([(warehouse.read(t), CONSTRAINTS[name]) for name, t in tables.items()])
+
+
+def check_changes(warehouse: Warehouse, before: Snapshot, draft: Snapshot) -> None:
+    """Check the changed dimensions and the newly written facts against ``CONSTRAINTS``.
+
+    Raises:
+        ConstraintViolation: If a key is null or repeated, a person hasn't exactly one current
+            version, or a fact points to a row that its dimension lacks.
+    """
+    checked_folders = set(before[FACT_SALES].folders)
+    new_facts = draft[FACT_SALES].keep(lambda folder: folder not in checked_folders)
+    if new_facts.folders:
+        tables = {name: draft[name] for name in CONSTRAINTS} | {FACT_SALES: new_facts}
+    else:
+        tables = {name: draft[name] for name in DIMENSIONS if draft[name] != before[name]}
+    if tables:
+        enforce(constraint_violations(warehouse, tables))
+
+
+def publish_checked(warehouse: Warehouse, before: Snapshot, draft: Snapshot) -> Snapshot:
+    """Publish a draft if it passes ``check_changes``."""
+    check_changes(warehouse, before, draft)
+    return warehouse.publish(draft)
