@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.analytics.revenue import revenue
+from starmill.analytics.measures import revenue, totals_and_today
 from starmill.functions.money import MONEY_SUM
 from starmill.model.star import Star
 from starmill.operators.components import connected_components
-from starmill.operators.joins import lookup
+from starmill.operators.joins import Spread, lookup
 from starmill.operators.ranking import running_totals
 from starmill.scratch import materialize
 
@@ -21,12 +21,8 @@ def rfm_measures(star: Star) -> DataFrame:
 
     They are measured on the day of the latest batch with facts; sales dated after it are left out.
     """
-    visits = materialize(
-        star.sales("customer_id", "sale_date", "insert_date", "total_price")
-        .groupBy("customer_id", "sale_date")
-        .agg(revenue(), F.max("insert_date").alias("last_batch"))
-    )
-    today = F.lit(visits.agg(F.max("last_batch")).first()[0]).cast("date")
+    sales = star.sales("customer_id", "sale_date", "insert_date", "total_price")
+    visits, today = totals_and_today(sales, ["customer_id", "sale_date"], revenue())
     return materialize(
         visits.where(F.col("customer_id").isNotNull() & (F.col("sale_date") <= today))
         .groupBy("customer_id")
@@ -45,18 +41,17 @@ def rfm_scores(measures: DataFrame) -> DataFrame:
     found first, and scoring a customer then needs no join or sort.
     """
     merit = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary"}
-    values = measures.selectExpr(*[f"cast({m} as {MONEY_SUM}) as {name}" for name, m in merit.items()])
-    tied = values.unpivot([], list(merit), "score", "value").groupBy("score", "value").count()
+    amounts = [f"cast({measure} as {MONEY_SUM}) as {name}" for name, measure in merit.items()]
+    values = measures.selectExpr(*amounts).unpivot([], list(merit), "score", "value")
+    tied = values.groupBy("score", "value").count()
     ranked = running_totals(tied, ["value"], {"through": F.col("count")}, by=["score"])
     n = max(measures.count(), 1)
     rise = f"{N_SCORES} * through div {n} - {N_SCORES} * (through - count) div {n}"
-    steps = ranked.selectExpr("score", "value", f"{rise} as rise").where("rise > 0").collect()
-
-    def score(name: str) -> str:
-        passed = [f" + if({merit[name]} > {s.value}BD, {s.rise}, 0)" for s in steps if s.score == name]
-        return f"1{''.join(passed)} as {name}"
-
-    return measures.selectExpr("*", *map(score, merit))
+    steps = ranked.selectExpr("score", "value", f"{rise} as rise").where("rise > 0")
+    scores = dict.fromkeys(merit, F.lit(1))
+    for step in steps.collect():
+        scores[step.score] += F.when(F.expr(merit[step.score]) > step.value, step.rise).otherwise(0)
+    return measures.withColumns(scores)
 
 
 def retention_by_cohort(star: Star) -> DataFrame:
@@ -92,18 +87,16 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
     """
     identity = ["firstname", "lastname", "address"]
     known = customers.where("customerid is not null")
-    identities = (
-        known.selectExpr("customerid", *[f"lower(trim({name})) as {name}" for name in identity])
-        .where(" and ".join(f"{name} != ''" for name in identity))
-        .distinct()
-    )
+    identities = known.selectExpr(
+        "customerid", *[f"lower(trim({name})) as {name}" for name in identity]
+    ).where(" and ".join(f"{name} != ''" for name in identity))
     # Tying each id to the least one of its identity connects the same ids as all pairs would.
     shared = (
         identities.groupBy(*identity)
-        .agg(F.min("customerid").alias("least_id"), F.count("*").alias("n_ids"))
-        .where("n_ids > 1")
+        .agg(F.min("customerid").alias("least_id"), F.max("customerid").alias("greatest_id"))
+        .where("least_id < greatest_id")
     )
-    links = lookup(identities, shared, identity, "inner")
+    links = lookup(identities, shared, identity, "inner", Spread(identities, "customerid"))
     merged = connected_components(links, "customerid", "least_id").toDF("customer_id", "master_id")
     sizes = merged.groupBy("master_id").agg(F.count("*").alias("n_merged"))
     masters = (
@@ -112,6 +105,6 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
         .join(merged, "customer_id", "left")
         .selectExpr("customer_id", "coalesce(master_id, customer_id) as master_id")
     )
-    return lookup(masters, sizes, ["master_id"]).selectExpr(
+    return lookup(masters, sizes, ["master_id"], spread=Spread(merged, "customer_id")).selectExpr(
         "customer_id", "master_id", "coalesce(n_merged, 0) + 1 as group_size"
     )

@@ -2,50 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.analytics.revenue import n_sales, revenue, units
+from starmill.analytics.measures import n_sales, revenue, units
 from starmill.functions.money import share
 from starmill.model.star import Star
 from starmill.operators.dedupe import top_per_key
 from starmill.operators.frames import union_all
 from starmill.scratch import materialize
 
+# Charts that show every value of an attribute with few values, each with the label of its points.
+BREAKDOWNS = {
+    "total": "'all sales'",
+    "revenue_by_month": "date_format(month, 'yyyy-MM')",
+    "revenue_by_discount": "string(discount)",
+    "revenue_by_category": "category_name",
+    "revenue_by_country": "customer_country_name",
+    "revenue_by_city": "customer_city_name || coalesce(', ' || customer_country_name, '')",
+}
+_ATTRIBUTES = ["discount", "category_name", "customer_country_name", "customer_city_name"]
 
-@dataclass(frozen=True)
-class Breakdown:
-    """A chart that shows every value of an attribute with few values.
-
-    Attributes:
-        chart: The chart's name.
-        label: A SQL expression over the star that gives each fact's bar or point.
-        by_label: Order the points by their label, as on a time axis, instead of by revenue.
-    """
-
-    chart: str
-    label: str
-    by_label: bool = False
-
+# Breakdowns whose points lie on an axis, in the order of their labels instead of their revenue.
+_ON_AN_AXIS = ["revenue_by_month", "revenue_by_discount"]
 
-BREAKDOWNS = (
-    Breakdown("total", "'all sales'"),
-    Breakdown("revenue_by_month", "date_format(sale_date, 'yyyy-MM')", by_label=True),
-    Breakdown("revenue_by_discount", "discount", by_label=True),
-    Breakdown("revenue_by_category", "category_name"),
-    Breakdown("revenue_by_country", "customer_country_name"),
-    Breakdown("revenue_by_city", "customer_city_name || coalesce(', ' || customer_country_name, '')"),
-)
-_INPUTS = ("sale_date", "discount", "category_name", "customer_country_name", "customer_city_name")
+# Charts that show only the best sellers, each with the id that it ranks.
+TOP_LISTS = {
+    "top_products": "product_id",
+    "top_customers": "customer_id",
+    "top_salespeople": "employee_id",
+}
 
-# Charts that show only the best sellers, with the id that they rank.
-TOP_LISTS = {"top_products": "product_id", "top_customers": "customer_id", "top_salespeople": "employee_id"}
+_MEASURES = ["n_sales", "units", "revenue"]
 
 
-def chart_data(star: Star, top: int, breakdowns: Sequence[Breakdown] = BREAKDOWNS) -> DataFrame:
+def chart_data(star: Star, top: int) -> DataFrame:
     """The points of all charts, from one aggregation of the facts.
 
     Each breakdown adds up to the total, with a null ``label`` for facts that lack its attribute.
@@ -55,40 +46,52 @@ def chart_data(star: Star, top: int, breakdowns: Sequence[Breakdown] = BREAKDOWN
         ``chart``, ``position`` from 1, ``label``, ``natural_id`` (in top lists), ``n_sales``,
         ``units``, ``revenue`` and ``revenue_share`` of the total.
     """
-    points = [f"'{b.chart}', string({b.label}), bigint(null)" for b in breakdowns]
-    points += [f"'{chart}', string(null), {column}" for chart, column in TOP_LISTS.items()]
+    ids, attributes = list(TOP_LISTS.values()), ["month", *_ATTRIBUTES]
     totals = materialize(
-        star.sales(*_INPUTS, *TOP_LISTS.values(), "quantity", "total_price")
-        .selectExpr("*", f"stack({len(points)}, {', '.join(points)}) as (chart, label, natural_id)")
-        .groupBy("chart", "label", "natural_id")
-        .agg(n_sales(), units(), revenue())
+        star.sales("sale_date", *_ATTRIBUTES, *ids, "quantity", "total_price")
+        .withColumn("month", F.trunc("sale_date", "month"))
+        .groupingSets([attributes, *[[column] for column in ids]], *attributes, *ids)
+        .agg(n_sales(), units(), revenue(), (F.grouping("month") == 0).alias("by_attributes"))
     )
-    on_axis = F.col("chart").isin([b.chart for b in breakdowns if b.by_label])
-    whole = (
-        totals.where(~F.col("chart").isin(list(TOP_LISTS)))
-        .withColumn("height", F.when(~on_axis, F.col("revenue")))
-        .selectExpr("*", "row_number() over (partition by chart order by height desc, label nulls last) as position")
+    by_attributes = totals.where("by_attributes")
+    overall = by_attributes.selectExpr("sum(revenue)").scalar()
+    return (
+        _breakdowns(by_attributes)
+        .unionByName(_top_lists(star, totals, top), allowMissingColumns=True)
+        .select("chart", "position", "label", "natural_id", *_MEASURES)
+        .withColumn("revenue_share", share(F.col("revenue"), overall))
     )
-    ranked = totals.where("natural_id is not null").drop("label")
-    best = top_per_key(ranked, ["chart"], [F.desc("revenue"), "natural_id"], top, "position")
-    named = _current_names(star).join(F.broadcast(best), ["chart", "natural_id"])
-    any_top_list = totals.where(F.col("chart") == next(iter(TOP_LISTS)))
-    return whole.drop("height").unionByName(named).select(
-        *["chart", "position", "label", "natural_id", "n_sales", "units", "revenue"],
-        share(F.col("revenue"), any_top_list.selectExpr("sum(revenue)").scalar()).alias("revenue_share"),
+
+
+def _per_chart(rows: DataFrame, values: dict[str, str], name: str) -> DataFrame:
+    pairs = ", ".join(f"'{chart}', {value}" for chart, value in values.items())
+    return rows.selectExpr(f"stack({len(values)}, {pairs}) as (chart, {name})", *_MEASURES)
+
+
+def _breakdowns(by_attributes: DataFrame) -> DataFrame:
+    height = F.when(~F.col("chart").isin(_ON_AN_AXIS), F.col("revenue"))
+    along_chart = Window.partitionBy("chart").orderBy(height.desc(), F.asc_nulls_last("label"))
+    return (
+        _per_chart(by_attributes, BREAKDOWNS, "label")
+        .groupBy("chart", "label")
+        .agg(*[F.sum(measure).alias(measure) for measure in _MEASURES])
+        .withColumn("position", F.row_number().over(along_chart))
     )
 
 
-def _current_names(star: Star) -> DataFrame:
-    names = {
+def _top_lists(star: Star, totals: DataFrame, top: int) -> DataFrame:
+    candidates = _per_chart(totals, TOP_LISTS, "natural_id").where("natural_id is not null")
+    best = top_per_key(candidates, ["chart"], [F.desc("revenue"), "natural_id"], top, "position")
+    dimensions = {
         "top_products": (star.products, "product_name"),
         "top_customers": (star.customers.where("is_current"), _full_name("customer")),
         "top_salespeople": (star.employees.where("is_current"), _full_name("employee")),
     }
-    return union_all(
-        rows.selectExpr(f"'{chart}' as chart", f"{TOP_LISTS[chart]} as natural_id", f"{name} as label")
-        for chart, (rows, name) in names.items()
+    names = union_all(
+        rows.selectExpr(f"'{chart}'", TOP_LISTS[chart], name).toDF("chart", "natural_id", "label")
+        for chart, (rows, name) in dimensions.items()
     )
+    return names.join(F.broadcast(best), ["chart", "natural_id"])
 
 
 def _full_name(role: str) -> str:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.analytics.revenue import units
+from starmill.analytics.measures import totals_and_today, units
 from starmill.model.star import Star
-from starmill.scratch import materialize
 
 
 def forecast_units(star: Star, history_days: int, horizon_days: int) -> DataFrame:
@@ -22,13 +21,11 @@ def forecast_units(star: Star, history_days: int, horizon_days: int) -> DataFram
     """
     if history_days <= 7:
         raise ValueError("a trend beside seven weekday levels needs more than seven days")
-    daily = materialize(
-        star.sales("category_id", "sale_date", "insert_date", "quantity")
-        .groupBy("category_id", "sale_date")
-        .agg(units(), F.max("insert_date").alias("last_batch"))
-    )
-    today = F.lit(daily.agg(F.max("last_batch")).first()[0]).cast("date")
-    observed = daily.select("category_id", F.datediff("sale_date", today).alias("t"), "units").where(
+    sales = star.sales("category_id", "sale_date", "insert_date", "quantity")
+    daily, today = totals_and_today(sales, ["category_id", "sale_date"], units())
+    observed = daily.select(
+        "category_id", F.datediff("sale_date", today).alias("t"), "units"
+    ).where(
         f"category_id is not null and t between {1 - history_days} and 0"
     )
     zeros = (
@@ -36,9 +33,12 @@ def forecast_units(star: Star, history_days: int, horizon_days: int) -> DataFram
         .distinct()
         .selectExpr("category_id", f"explode(sequence({1 - history_days}, 0)) as t", "0L as units")
     )
-    series = observed.union(zeros).groupBy("category_id", "t").agg(F.expr("double(sum(units)) as y"))
+    series = observed.union(zeros).groupBy("category_id", "t").agg(
+        F.expr("double(sum(units)) as y")
+    )
 
-    weekday, category = "over (partition by category_id, weekday)", "over (partition by category_id)"
+    category = "over (partition by category_id)"
+    weekday = "over (partition by category_id, weekday)"
     residual = "y - mean_y - slope * (t - mean_t)"
     levels = (
         series.selectExpr("*", "pmod(t, 7) as weekday")

@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.analytics.revenue import n_sales, revenue
+from starmill.analytics.measures import n_sales, revenue
 from starmill.functions.money import money_sum, unit_sum
 from starmill.model.calendar import DEFAULT_CALENDAR, Calendar
-from starmill.model.facts import first_deliveries, with_customer, with_employee
+from starmill.model.facts import Sales
 from starmill.model.people import CUSTOMER, EMPLOYEE
 from starmill.model.products import price_periods
 from starmill.model.star import Star
@@ -22,12 +22,16 @@ def people_on(star: Star, day: date) -> DataFrame:
     """Customers and employees as the warehouse knew them on a day, beside their city of today."""
 
     def of(role: str, dimension: VersionedDimension, versions: DataFrame) -> DataFrame:
-        city_today = f"max(if(is_current, {role}_city_name, null)) over (partition by {dimension.id})"
+        person = f"over (partition by {dimension.id})"
+        city_today = f"max(if(is_current, {role}_city_name, null)) {person}"
         described = versions.selectExpr("*", f"{city_today} as current_city_name")
         return valid_on(dimension, described, day).selectExpr(
             f"'dim_{role}' as dimension",
             f"{dimension.id} as natural_id",
-            *[f"{role}_{c} as {c}" for c in ("first_name", "last_name", "city_name", "country_name")],
+            *[
+                f"{role}_{c} as {c}"
+                for c in ("first_name", "last_name", "city_name", "country_name")
+            ],
             *["start_date", "end_date", "is_current", "current_city_name"],
         )
 
@@ -42,7 +46,7 @@ def versions_at_sale(
 ) -> DataFrame:
     """For each fact of the staged ``sales``, the versions that held on the day of sale.
 
-    A load points a fact at the versions of its batch instead; ``rekeyed`` says whether that differs.
+    A load points a fact at the versions of its batch instead; ``rekeyed`` says if they differ.
     A sale before a person's first version takes the first, and an undated sale uses its batch.
     """
 
@@ -57,15 +61,17 @@ def versions_at_sale(
         )
 
     facts = (
-        first_deliveries(sales.drop("transactionnumber"))
-        .withColumn("sale_date", calendar.within(F.col("salesdate")))
-        .withColumn("day", F.coalesce("sale_date", "batchid"))
+        Sales.of(sales, receipts=False)
+        .adding(sale_date=calendar.within(F.col("salesdate")))
+        .adding(day=F.coalesce("sale_date", "batchid"))
+        .with_customer(periods("customer", CUSTOMER, customers), "day")
+        .with_employee(periods("employee", EMPLOYEE, employees), "day")
     )
-    facts = with_customer(facts, periods("customer", CUSTOMER, customers), "day")
-    facts = with_employee(facts, periods("employee", EMPLOYEE, employees), "day")
     # The load chose the same version exactly if the batch lies within that version's period.
-    outside = [f"batchid < {role}_start or batchid >= {role}_next" for role in ("customer", "employee")]
-    return facts.selectExpr(
+    outside = [
+        f"batchid < {role}_start or batchid >= {role}_next" for role in ("customer", "employee")
+    ]
+    return facts.rows.selectExpr(
         "salesid as sales_id",
         "sale_date",
         "customerid as customer_id",

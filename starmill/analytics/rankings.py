@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.analytics.revenue import n_receipts, n_sales, revenue, units
+from starmill.analytics.measures import n_receipts, n_sales, revenue, units
 from starmill.functions.money import share
 from starmill.model.star import Star
 from starmill.operators.dedupe import top_per_key
@@ -19,7 +19,7 @@ from starmill.scratch import materialize
 
 
 def top_products(star: Star, n: int) -> DataFrame:
-    """The ``n`` products of each category with the most revenue, and their share of the category."""
+    """The ``n`` products of each category with the most revenue, and their share of its total."""
     product = ["product_id", "product_name", "category_name"]
     sold = materialize(
         star.sales("category_id", *product, "quantity", "total_price")
@@ -91,7 +91,9 @@ def abc_classes(star: Star, a_percent: int = 80, b_percent: int = 95) -> DataFra
     products = materialize(
         star.products.select("product_id")
         .join(sold, "product_id", "left")
-        .selectExpr("product_id", "coalesce(n_sales, 0) as n_sales", "coalesce(revenue, 0) as revenue")
+        .selectExpr(
+            "product_id", "coalesce(n_sales, 0) as n_sales", "coalesce(revenue, 0) as revenue"
+        )
     )
     ranked = running_totals(
         products,

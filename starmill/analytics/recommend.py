@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from starmill.model.star import Star
 from starmill.operators.dedupe import top_per_key
-from starmill.operators.joins import lookup
+from starmill.operators.joins import Spread, lookup
 from starmill.operators.ranking import running_totals
 from starmill.scratch import materialize
+from starmill.session import concurrently, shuffle_partitions
 
 # A shelf is a best-seller list: one per category, and one of everything.
 _EVERYTHING = "everything"
@@ -51,24 +52,18 @@ def recommend(bought: DataFrame, customers: DataFrame, n: int, prior: float = 2.
     """
     category = "coalesce(string(category_id), 'none') as category"
     bought = materialize(bought.selectExpr("customer_id", "product_id", category))
-    products = bought.groupBy("product_id", "category").agg(F.count("*").alias("buyers"))
-    shelved = materialize(products.selectExpr("product_id", "buyers", _ON_BOTH_SHELVES))
-    shelf_totals = shelved.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
-    places = running_totals(shelved, [F.desc("buyers"), "product_id"], {"place": F.lit(1)}, ["shelf"])
-    offers = lookup(places, shelf_totals, ["shelf"])
-
-    everyone = customers.selectExpr("customer_id", f"'{_EVERYTHING}' as shelf", "0 as n_bought")
-    tastes = materialize(
-        bought.selectExpr("customer_id", _ON_BOTH_SHELVES, "1 as n_bought")
-        .union(everyone)
-        .groupBy("customer_id", "shelf")
-        .agg(F.sum("n_bought").alias("n_bought"))
+    offers, tastes, n_purchases = concurrently(
+        bought.sparkSession,
+        lambda: _shelves(bought),
+        lambda: _tastes(bought, customers),
+        bought.count,
     )
+    looks = _places_to_look_at(tastes, n)
+    candidates = lookup(looks, offers, ["shelf", "place"], "inner", Spread(looks, "customer_id"))
     # The shelf of everything scores a product as if its category were new to the customer. If it
     # isn't, that category's own shelf gives the product its higher, true score, or n better ones.
     own_taste = f"if(shelf = '{_EVERYTHING}', 0, n_bought / shelf_buyers)"
-    weight = f"buyers * ({own_taste} + {prior}D / {max(bought.count(), 1)})"
-    candidates = lookup(_places_to_look_at(tastes, n), offers, ["shelf", "place"], "inner")
+    weight = f"buyers * ({own_taste} + {prior}D / {max(n_purchases, 1)})"
     unbought = (
         candidates.selectExpr("customer_id", "product_id", f"{weight} as weight", "false as owned")
         .union(bought.selectExpr("customer_id", "product_id", "0D", "true"))
@@ -82,11 +77,33 @@ def recommend(bought: DataFrame, customers: DataFrame, n: int, prior: float = 2.
     )
 
 
+def _shelves(bought: DataFrame) -> DataFrame:
+    """Each product's ``place`` on its two shelves, with its own and the shelf's buyers."""
+    products = bought.groupBy("product_id", "category").agg(F.count("*").alias("buyers"))
+    shelved = materialize(products.selectExpr("product_id", "buyers", _ON_BOTH_SHELVES))
+    totals = shelved.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
+    best_first = [F.desc("buyers"), "product_id"]
+    places = running_totals(shelved, best_first, {"place": F.lit(1)}, by=["shelf"])
+    return materialize(lookup(places, totals, ["shelf"]))
+
+
+def _tastes(bought: DataFrame, customers: DataFrame) -> DataFrame:
+    """How many products each customer has bought from each shelf that concerns them."""
+    everyone = customers.selectExpr("customer_id", f"'{_EVERYTHING}' as shelf", "0 as n_bought")
+    return materialize(
+        bought.selectExpr("customer_id", _ON_BOTH_SHELVES, "1 as n_bought")
+        .union(everyone)
+        .groupBy("customer_id", "shelf")
+        .agg(F.sum("n_bought").alias("n_bought"))
+    )
+
+
 def _places_to_look_at(tastes: DataFrame, n: int) -> DataFrame:
-    """Places 1 to ``n_bought + n`` of each shelf, made in runs so that a catch-all account spreads."""
+    """Places 1 to ``n_bought + n`` of each shelf, in runs so that a catch-all account spreads."""
     last = f"n_bought + {n}"
+    end_of_run = f"least(first + {_PLACES_PER_ROW - 1}, {last})"
     return (
         tastes.selectExpr("*", f"explode(sequence(1L, {last}, {_PLACES_PER_ROW}L)) as first")
-        .hint("rebalance")
-        .selectExpr("*", f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, {last}))) as place")
+        .repartition(shuffle_partitions(tastes.sparkSession), "customer_id", "shelf", "first")
+        .selectExpr("*", f"explode(sequence(first, {end_of_run})) as place")
     )

@@ -7,21 +7,23 @@ horizon after it, which it has never seen.
 
 from __future__ import annotations
 
-import json
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill import filesystem
+from starmill.analytics.measures import totals_and_today
+from starmill.analytics.saved import Saved
 from starmill.model.star import Star
 from starmill.scratch import materialize
 
 FEATURES = ("sqrt(recency_days)", "ln(frequency)", "ln(1 + tenure_days)", "ln(1 + recent_visits)")
 
+_OUTCOME_COUNTS = ("count_if(bought_again)", "count_if(not bought_again)")
+
 # The area under the ROC curve is summed over this many equal steps of probability.
 _SCORE_STEPS = 10_000
 
@@ -41,12 +43,8 @@ class Examples:
 
 def build_examples(star: Star, horizon_days: int) -> Examples:
     """Both sets of examples, from one pass over the facts."""
-    visits = materialize(
-        star.sales("customer_id", "sale_date", "insert_date")
-        .groupBy("customer_id", "sale_date")
-        .agg(F.max("insert_date").alias("last_batch"))
-    )
-    today = F.lit(visits.agg(F.max("last_batch")).first()[0]).cast("date")
+    sales = star.sales("customer_id", "sale_date", "insert_date")
+    visits, today = totals_and_today(sales, ["customer_id", "sale_date"])
 
     def as_of(days_ago: int) -> Column:
         past = f"if(age >= {days_ago}, age - {days_ago}, null)"
@@ -63,12 +61,13 @@ def build_examples(star: Star, horizon_days: int) -> Examples:
         .agg(as_of(2 * horizon_days).alias("training"), as_of(horizon_days).alias("held_out"))
     )
     return Examples(
-        *[customers.select("customer_id", f"{s}.*").where("frequency > 0") for s in ("training", "held_out")]
+        training=customers.select("customer_id", "training.*").where("frequency > 0"),
+        held_out=customers.select("customer_id", "held_out.*").where("frequency > 0"),
     )
 
 
 @dataclass(frozen=True)
-class RepeatModel:
+class RepeatModel(Saved):
     """A logistic regression on ``FEATURES``."""
 
     intercept: float
@@ -77,21 +76,13 @@ class RepeatModel:
     def score(self, examples: DataFrame) -> DataFrame:
         """Add the ``probability`` of buying again."""
         terms = "".join(f" + {w!r}D * {feature}" for w, feature in zip(self.weights, FEATURES))
-        return examples.selectExpr("*", f"1 / (1 + exp(-({self.intercept!r}D{terms}))) as probability")
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new JSON file."""
-        filesystem.create_text(spark, path, json.dumps(asdict(self)))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> RepeatModel:
-        """Read a model that ``save`` wrote."""
-        return cls(**json.loads(filesystem.read_text(spark, path)))
+        log_odds = f"{self.intercept!r}D{terms}"
+        return examples.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) as probability")
 
 
 def train(examples: DataFrame) -> RepeatModel:
     """Fit the model. Without examples of both outcomes it gives everyone the smoothed base rate."""
-    n_yes, n_no = examples.selectExpr("count_if(bought_again)", "count_if(not bought_again)").first()
+    n_yes, n_no = examples.selectExpr(*_OUTCOME_COUNTS).first()
     if not (n_yes and n_no):
         return RepeatModel(math.log((n_yes + 1) / (n_no + 1)), [0.0] * len(FEATURES))
     labelled = examples.select(
@@ -103,7 +94,7 @@ def train(examples: DataFrame) -> RepeatModel:
 
 
 @dataclass(frozen=True)
-class Quality:
+class Quality(Saved):
     """How well probabilities match outcomes; a figure is ``None`` where it is undefined."""
 
     n_examples: int
@@ -114,8 +105,7 @@ class Quality:
 def evaluate(scored: DataFrame) -> Quality:
     """Compare ``probability`` with ``bought_again``, in one aggregation."""
     steps = scored.groupBy(F.expr(f"floor(probability * {_SCORE_STEPS})")).agg(
-        F.expr("count_if(bought_again)"),
-        F.expr("count_if(not bought_again)"),
+        *map(F.expr, _OUTCOME_COUNTS),
         F.expr("sum(pow(probability - double(bought_again), 2))"),
     )
     n_yes = n_no = ordered_pairs = squared_error = 0

@@ -8,35 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.money import MONEY_SUM, money_sum, share, unit_sum
+from starmill.analytics.measures import n_receipts, n_sales, revenue, units
+from starmill.functions.money import share
 from starmill.model.calendar import day_attributes
 from starmill.model.star import Star
 from starmill.operators.joins import lookup
 
 
-def n_sales() -> Column:
-    """The number of facts in a group."""
-    return F.count("*").alias("n_sales")
-
-
-def units() -> Column:
-    """The units sold in a group, returns counting against it."""
-    return unit_sum("quantity").alias("units")
-
-
-def revenue() -> Column:
-    """The revenue of a group, unpriced facts counting as 0."""
-    return money_sum("total_price").alias("revenue")
-
-
-def n_receipts() -> Column:
-    """The distinct receipt codes of a group; a null or empty code is no receipt."""
-    return F.expr("count(distinct if(transaction_no = '', null, transaction_no)) as n_receipts")
-
-
 def summarize(star: Star, attributes: Sequence[str]) -> DataFrame:
     """Sales, unpriced sales, units and revenue by any attributes of the star; null is a group."""
     sales = star.sales(*dict.fromkeys([*attributes, "quantity", "total_price"]))
@@ -52,7 +33,9 @@ def monthly_kpis(star: Star) -> DataFrame:
         star.sales(*month, "transaction_no", "customer_id", "total_price")
         .where("year is not null")
         .groupBy(*month)
-        .agg(n_sales(), n_receipts(), F.count_distinct("customer_id").alias("n_customers"), revenue())
+        .agg(
+            n_sales(), n_receipts(), F.count_distinct("customer_id").alias("n_customers"), revenue()
+        )
         .withColumn("revenue_per_receipt", share(F.col("revenue"), F.col("n_receipts")))
         .withColumn("growth", share(F.col("revenue"), F.expr(f"max(revenue) {month_before}")) - 1)
         .selectExpr("*", "sum(revenue) over (partition by year order by month_id) as revenue_ytd")
@@ -73,7 +56,10 @@ def daily_trend(star: Star) -> DataFrame:
         .selectExpr("n_sales", "revenue", "posexplode(stretch) as (place, sale_date)")
         .withColumn("days", day_attributes(F.col("sale_date"))["days"])
         .selectExpr(
-            "sale_date", "days", "if(place = 0, n_sales, 0) as n_sales", "if(place = 0, revenue, 0) as revenue"
+            "sale_date",
+            "days",
+            "if(place = 0, n_sales, 0) as n_sales",
+            "if(place = 0, revenue, 0) as revenue",
         )
         .selectExpr(
             "*",
@@ -125,9 +111,7 @@ def by_geography(star: Star) -> DataFrame:
         )
     )
     # A rollup of nothing has no rows, but the grand total is always shown.
-    zero = totals.sparkSession.sql(
-        f"select 'all' as level, 0L as n_sales, 0L as n_customers, cast(0 as {MONEY_SUM}) as revenue"
-    )
+    zero = totals.sparkSession.sql("select 'all' level, 0 n_sales, 0 n_customers, 0 revenue")
     return (
         totals.unionByName(zero, allowMissingColumns=True)
         .groupBy("level", *place.values())
@@ -149,5 +133,7 @@ def as_was_and_as_is(star: Star) -> DataFrame:
     return (
         lookup(per_customer, today, ["customer_id"])
         .groupBy("country_then", "country_now")
-        .agg(F.count("*").alias("n_customers"), *[F.sum(c).alias(c) for c in ("n_sales", "revenue")])
+        .agg(
+            F.count("*").alias("n_customers"), *[F.sum(c).alias(c) for c in ("n_sales", "revenue")]
+        )
     )

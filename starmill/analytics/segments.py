@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import json
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from starmill import filesystem
+from starmill.analytics.saved import Saved
 
 # Logarithms keep a few very large accounts from getting the segments to themselves.
 FEATURES = {
@@ -31,7 +30,7 @@ def _squared_distances(points: list[Point]) -> Column:
 
 
 @dataclass(frozen=True)
-class Segmentation:
+class Segmentation(Saved):
     """All that is needed to place a customer in a segment.
 
     Attributes:
@@ -50,7 +49,10 @@ class Segmentation:
     def standardize(self, measures: DataFrame) -> DataFrame:
         """``customer_id`` and the standardised features, from the rows of ``rfm_measures``."""
         features = zip(FEATURES.items(), self.offsets, self.scales)
-        scaled = [f"({raw} - {mean!r}D) * {scale!r}D + 0 as {name}" for (name, raw), mean, scale in features]
+        scaled = [
+            f"({raw} - {mean!r}D) * {scale!r}D as {name}"
+            for (name, raw), mean, scale in features
+        ]
         return measures.selectExpr("customer_id", *scaled)
 
     def assign(self, measures: DataFrame) -> DataFrame:
@@ -63,24 +65,18 @@ class Segmentation:
             .withColumn("distance", F.sqrt(F.get(_squared_distances(self.means), "segment")))
         )
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new JSON file."""
-        filesystem.create_text(spark, path, json.dumps(asdict(self)))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Segmentation:
-        """Read a model that ``save`` wrote."""
-        return cls(**json.loads(filesystem.read_text(spark, path)))
-
 
 def learn_segments(measures: DataFrame, k: int, seed: int = 1) -> Segmentation:
     """Fit ``k`` non-empty segments, or as many as there are distinct customers if that is fewer."""
-    moments = [f"array(avg({raw}), if(min({raw}) < max({raw}), 1 / stddev_pop({raw}), 0))" for raw in FEATURES.values()]
+    moments = [
+        f"array(avg({raw}), if(min({raw}) < max({raw}), 1 / stddev_pop({raw}), 0))"
+        for raw in FEATURES.values()
+    ]
     offsets, scales = zip(*measures.selectExpr(*moments).first())
     model = Segmentation([offset or 0.0 for offset in offsets], list(scales), [], [])
     if offsets[0] is None:
         return model
-    points = model.standardize(measures).select(array_to_vector(F.array(*FEATURES)).alias("features"))
+    points = model.standardize(measures).withColumn("features", array_to_vector(F.array(*FEATURES)))
     fitted = KMeans(k=k, seed=seed, maxIter=100, tol=0.01).fit(points)
     centres = [centre.tolist() for centre in fitted.clusterCenters()]
     while True:
@@ -95,7 +91,7 @@ def learn_segments(measures: DataFrame, k: int, seed: int = 1) -> Segmentation:
         centres.append(widest.last)
 
 
-def _describe(assigned: DataFrame) -> list:
+def _describe(assigned: DataFrame) -> list[Row]:
     point = F.array(*FEATURES)
     summary = assigned.groupBy("segment").agg(
         F.array(*[F.avg(name) for name in FEATURES]).alias("mean"),

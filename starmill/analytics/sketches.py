@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.analytics.revenue import n_sales
+from starmill.analytics.measures import n_sales
+from starmill.functions.money import MONEY
 from starmill.model.star import Star
 from starmill.scratch import materialize
 
@@ -51,7 +52,9 @@ def line_total_quantiles(star: Star, quantiles: Mapping[str, float]) -> DataFram
     Each quantile is a total that really occurs, at nearly the right rank.
     """
     priced = star.sales("category_id", "total_price").where("total_price is not null")
-    estimates = F.percentile_approx(F.expr("double(total_price)"), list(quantiles.values()), QUANTILE_ACCURACY)
+    estimates = F.percentile_approx(
+        F.expr("double(total_price)"), list(quantiles.values()), QUANTILE_ACCURACY
+    )
     summary = materialize(
         priced.groupBy("category_id").agg(
             n_sales(),
@@ -60,17 +63,24 @@ def line_total_quantiles(star: Star, quantiles: Mapping[str, float]) -> DataFram
             estimates.alias("estimates"),
         )
     )
-    kind = dict(priced.dtypes)["total_price"]
     if summary.where(f"exists(estimates, x -> abs(x) >= {_EXACT_AS_DOUBLE})").isEmpty():
-        found = summary.withColumns({q: F.col("estimates")[i].cast(kind) for i, q in enumerate(quantiles)})
+        amounts = {name: F.col("estimates")[i].cast(MONEY) for i, name in enumerate(quantiles)}
+        found = summary.withColumns(amounts)
     else:
-        # The summary works on doubles, which blur the cents of huge amounts: look those up again.
-        near = F.expr("category_id <=> category and array_contains(estimates, double(total_price))")
-        real = [f"min(if(double(total_price) = estimates[{i}], total_price, null)) as {q}" for i, q in enumerate(quantiles)]
-        found = (
-            priced.withColumnRenamed("category_id", "category")
-            .join(summary, near)
-            .groupBy("category_id", "n_sales", "min_total", "max_total")
-            .agg(*map(F.expr, real))
-        )
+        found = _with_real_totals(summary, priced, list(quantiles))
     return found.select("category_id", "n_sales", "min_total", *quantiles, "max_total")
+
+
+def _with_real_totals(summary: DataFrame, priced: DataFrame, names: list[str]) -> DataFrame:
+    """The estimates are doubles, which blur the cents of huge amounts: look those up again."""
+    near = F.expr("category_id <=> category and array_contains(estimates, double(total_price))")
+    real = [
+        f"min(if(double(total_price) = estimates[{i}], total_price, null)) as {name}"
+        for i, name in enumerate(names)
+    ]
+    return (
+        priced.withColumnRenamed("category_id", "category")
+        .join(summary, near)
+        .groupBy("category_id", "n_sales", "min_total", "max_total")
+        .agg(*map(F.expr, real))
+    )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import accumulate
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -25,9 +28,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def larger_than(spark: SparkSession, file_uris: Iterable[str], n_bytes: float) -> bool:
+    """Whether some files together exceed a size; it stops looking as soon as they do."""
+    resolved = (_resolve(spark, unquote(uri)) for uri in file_uris)
+    sizes = (system.getFileStatus(target).getLen() for system, target in resolved)
+    return any(total > n_bytes for total in accumulate(sizes))
+
+
 def list_names(spark: SparkSession, folder: str, *, folders_only: bool = False) -> list[str]:
     """The sorted names directly inside a folder."""
     system, target = _resolve(spark, folder)
+    if not system.exists(target):
+        raise FileNotFoundError(folder)
     return sorted(
         status.getPath().getName()
         for status in system.listStatus(target)

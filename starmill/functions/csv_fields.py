@@ -25,24 +25,26 @@ def without_byte_order_mark(line: Column) -> Column:
 
 
 def split_fields(line: Column, delimiter: Column, delimiters: Iterable[str]) -> Column:
-    """Every field of the line, still in its quotes, trailing empty fields included.
+    """The value of every field of the line, trailing empty ones included. Nothing is trimmed.
 
     Unlike ``from_csv`` this needs no fixed width, so it tells an empty field from an absent one
     and sees surplus fields. ``delimiters`` lists the values that ``delimiter`` can take, so that
     each pattern is compiled once.
     """
-    return F.coalesce(*[F.when(delimiter == d, _split_at(line, d)) for d in sorted(set(delimiters))])
+    return F.coalesce(
+        *[F.when(delimiter == d, _split_at(line, d)) for d in sorted(set(delimiters))]
+    )
 
 
 def _split_at(line: Column, delimiter: str) -> Column:
     gap = re.escape(delimiter)
     field = rf"{gap}({_QUOTED}(?={gap}|\z)|[^{gap}]*+)"
     around_quotes = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(field), 1)
-    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, gap))
+    unquoted = F.transform(around_quotes, _unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, gap))
 
 
-def unquote(field: Column) -> Column:
-    """The value of a field: enclosing quotes removed and doubled quotes made single."""
+def _unquote(field: Column) -> Column:
     enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
@@ -51,4 +53,4 @@ def unquote(field: Column) -> Column:
 def header_names(header: Column, delimiter: Column, delimiters: Iterable[str]) -> Column:
     """The lower-cased column names of a header line; empty if there is no header."""
     fields = split_fields(header, delimiter, delimiters)
-    return F.coalesce(F.transform(fields, lambda field: F.lower(unquote(field))), F.array())
+    return F.coalesce(F.transform(fields, F.lower), F.array())

@@ -67,7 +67,9 @@ def _first_ten(text: Column) -> Column:
 
 
 def _with_dashes(text: Column) -> Column:
-    return F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
+    return F.concat_ws(
+        "-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2)
+    )
 
 
 # Exports that went through a spreadsheet write whole numbers as "7.0".

@@ -96,13 +96,18 @@ def screen_records(records: DataFrame, source: Source) -> DataFrame:
 
     The ``record`` of a faulty row is its line in the file.
     """
-    return _screen(records, source, _file_rules(source), path="path", record="make_valid_utf8(line)")
+    return _screen(
+        records, source, _file_rules(source), path="path", record="make_valid_utf8(line)"
+    )
 
 
 def clean(raw: DataFrame, source: Source) -> DataFrame:
     """The staging rows of a raw table: the rows that ``screen_raw`` accepts. Repeats stay."""
     rules = _raw_rules(source)
-    rows = raw.withColumns(rules.parsed)
+    rows = raw
+    for name, value in rules.parsed.items():
+        # Catalyst would copy a plain column's expression into the filter, and parse twice.
+        rows = rows.withColumn(name, F.explode(F.array(value)))
     for fault in rules.faults.values():
         rows = rows.where(~fault)
     return rows.selectExpr(*rules.staged)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.money import line_total
@@ -10,7 +12,7 @@ from starmill.model.calendar import Calendar
 from starmill.model.people import CUSTOMER, EMPLOYEE
 from starmill.operators.dedupe import one_per_key
 from starmill.operators.history import VersionedDimension, version_periods
-from starmill.operators.joins import lookup, lookup_as_of
+from starmill.operators.joins import Spread, lookup, lookup_as_of, possibly_among
 from starmill.schemas import FACT_SALES, Schema
 
 ROLES = ("customer", "employee", "product")
@@ -26,53 +28,84 @@ def first_deliveries(sales: DataFrame) -> DataFrame:
     return one_per_key(sales, ["salesid"], ["batchid"])
 
 
-def without_loaded(sales: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The rows of ``first_deliveries`` whose id is not among the ``sales_id`` of ``loaded``."""
-    # Catalyst would push an anti join below the deduplication, and with it every copy of a
-    # much-repeated sale into one task. An outer join stays above and reuses its shuffle.
-    matched = sales.join(loaded.select("sales_id"), F.expr("salesid = sales_id"), "left")
-    return matched.where("sales_id is null").drop("sales_id")
-
+@dataclass(frozen=True)
+class Sales:
+    """The ``first_deliveries`` of staged sales, on their way through the dimension lookups.
 
-def price_sales(sales: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add ``total_price`` at the price in force after each sale's batch, and the columns of ``prices``.
-
-    The till's own ``totalprice`` plays no part.
+    Attributes:
+        rows: The staged columns, and what has been looked up so far.
+        staged: The rows before deduplication, which are cheap to scan for their ids.
     """
-    priced = lookup_as_of(sales, prices, row_key="productid", period_key="product_id", day="batchid")
-    total = line_total(F.col("quantity"), F.col("product_price"), F.col("discount"))
-    return priced.withColumn("total_price", total)
-
 
-def with_customer(sales: DataFrame, periods: DataFrame, day: str = "batchid") -> DataFrame:
-    """Add the columns of the customer's period that contains ``day``."""
-    return lookup_as_of(sales, periods, row_key="customerid", period_key=CUSTOMER.id, day=day)
-
-
-def with_employee(sales: DataFrame, periods: DataFrame, day: str = "batchid") -> DataFrame:
-    """Add the columns of the salesperson's period that contains ``day``."""
-    return lookup_as_of(sales, periods, row_key="salespersonid", period_key=EMPLOYEE.id, day=day)
+    rows: DataFrame
+    staged: DataFrame
+
+    @classmethod
+    def of(cls, staged: DataFrame, *, receipts: bool = True) -> Sales:
+        """Deduplicate staged sales.
+
+        The receipt code is the widest column and the last tie-breaker, so it decides nothing else.
+        Leave it out with ``receipts=False`` where it isn't needed.
+        """
+        rows = staged if receipts else staged.drop("transactionnumber")
+        return cls(first_deliveries(rows), staged)
+
+    def without(self, loaded: DataFrame) -> Sales:
+        """Drop the sales whose id is among the ``sales_id`` of ``loaded``."""
+        known = possibly_among(loaded.select("sales_id"), "sales_id", self.staged.select("salesid"))
+        # Catalyst would push an anti join below the deduplication, and with it every copy of a
+        # much-repeated sale into one task. An outer join stays above and reuses its shuffle.
+        matched = self.rows.join(known, F.expr("salesid = sales_id"), "left")
+        return replace(self, rows=matched.where("sales_id is null").drop("sales_id"))
+
+    def with_customer(self, periods: DataFrame, day: str = "batchid") -> Sales:
+        """Add the columns of the customer's period that contains ``day``."""
+        return self._as_of(periods, "customerid", CUSTOMER.id, day)
+
+    def with_employee(self, periods: DataFrame, day: str = "batchid") -> Sales:
+        """Add the columns of the salesperson's period that contains ``day``."""
+        return self._as_of(periods, "salespersonid", EMPLOYEE.id, day)
+
+    def priced(self, prices: DataFrame) -> Sales:
+        """Add the columns of the ``price_periods`` row of each sale's batch, and ``total_price``.
+
+        The till's own ``totalprice`` plays no part.
+        """
+        total = line_total(F.col("quantity"), F.col("product_price"), F.col("discount"))
+        return self._as_of(prices, "productid", "product_id", "batchid").adding(total_price=total)
+
+    def adding(self, **columns: Column) -> Sales:
+        """Add computed columns."""
+        return replace(self, rows=self.rows.withColumns(columns))
+
+    def _as_of(self, periods: DataFrame, row_key: str, period_key: str, day: str) -> Sales:
+        # Catch-all accounts and best sellers are salted where a dimension is too big to broadcast.
+        spread = Spread(like=self.staged, by="salesid")
+        rows = lookup_as_of(
+            self.rows, periods, row_key=row_key, period_key=period_key, day=day, spread=spread
+        )
+        return replace(self, rows=rows)
 
 
 def build_facts(
-    sales: DataFrame,
+    sales: Sales,
     prices: DataFrame,
     customers: DataFrame,
     employees: DataFrame,
     calendar: Calendar,
 ) -> DataFrame:
-    """Rows of ``FACT_FILE`` for deduplicated sales.
+    """The sales as rows of ``FACT_FILE``.
 
     Each sale takes the versions and the price that were current after its own batch, whatever its
     date and however far the dimensions have moved on since. What matches nothing gives a null key.
     ``prices`` are ``price_periods`` that carry ``sk_product``.
     """
-    facts = with_employee(sales, version_periods(EMPLOYEE, employees, EMPLOYEE.key))
-    facts = with_customer(facts, version_periods(CUSTOMER, customers, CUSTOMER.key))
     return (
-        price_sales(facts, prices)
-        .withColumn("sk_date", calendar.key(F.col("salesdate")))
-        .selectExpr(
+        sales.with_employee(version_periods(EMPLOYEE, employees, EMPLOYEE.key))
+        .with_customer(version_periods(CUSTOMER, customers, CUSTOMER.key))
+        .priced(prices)
+        .adding(sk_date=calendar.key(F.col("salesdate")))
+        .rows.selectExpr(
             "sk_date",
             "sk_customer",
             "sk_employee",
@@ -104,12 +137,15 @@ def link_awaited(
         "employee": _first_keys(EMPLOYEE, employees),
         "product": first_prices.select("product_id", "sk_product", "product_price"),
     }
+    spread = Spread(like=facts, by="sales_id")
     for role, rows in first_rows.items():
         names = {f"{role}_id": f"awaited_{role}_id", f"sk_{role}": f"_first_{role}"}
-        facts = lookup(facts, rows.withColumnsRenamed(names), [f"awaited_{role}_id"])
+        facts = lookup(facts, rows.withColumnsRenamed(names), [f"awaited_{role}_id"], spread=spread)
     key = {role: f"if(awaited_{role}_id is null, sk_{role}, _first_{role})" for role in ROLES}
     moved = ", ".join(f"if(sk_{role} <=> {key[role]}, null, '{role}')" for role in ROLES)
-    late_total = line_total(F.col("quantity").cast("int"), F.col("product_price"), F.col("discount"))
+    late_total = line_total(
+        F.col("quantity").cast("int"), F.col("product_price"), F.col("discount")
+    )
     total = F.when(F.col("awaited_product_id").isNull(), F.col("total_price")).otherwise(late_total)
     return facts.withColumns(
         {f"sk_{role}": F.expr(key[role]) for role in ROLES}

@@ -46,8 +46,10 @@ def product_states(products: DataFrame, categories: DataFrame | None = None) ->
 
 
 def one_state_per_batch(states: DataFrame) -> DataFrame:
-    """Settle rival rows of a batch: an undated row wins, then the newest edit, then the least row."""
-    return one_per_key(states, ["product_id", "insert_date"], [F.desc_nulls_first("modify_datetime")])
+    """Of rival rows in a batch an undated one wins, then the newest edit, then the least row."""
+    return one_per_key(
+        states, ["product_id", "insert_date"], [F.desc_nulls_first("modify_datetime")]
+    )
 
 
 def latest_states(states: DataFrame) -> DataFrame:
@@ -76,24 +78,37 @@ def _category_periods(categories: DataFrame) -> DataFrame:
     return (
         category_lists(categories)
         .join(F.broadcast(replaced), "batchid")
-        .selectExpr("categoryid", "categoryname as category_name", "batchid as valid_from", "valid_to")
+        .selectExpr(
+            "categoryid", "categoryname as category_name", "batchid as valid_from", "valid_to"
+        )
     )
 
 
-def new_product_keys(states: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """``sk_product`` for each product that ``stored`` lacks, by ``first_batch`` and then id."""
-    arrivals = states.groupBy("product_id").agg(F.min("insert_date").alias("first_batch"))
+def new_product_keys(products: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """``sk_product`` for each staged product that ``stored`` lacks, by ``first_batch`` and id."""
+    ids = products.groupBy(F.expr("productid as product_id"))
+    arrivals = ids.agg(F.expr("min(batchid) as first_batch"))
     if stored is not None:
         arrivals = arrivals.join(stored.select("product_id"), "product_id", "left_anti")
     return assign_keys(arrivals, ["first_batch", "product_id"], "sk_product", stored)
 
 
-def upsert_products(stored: DataFrame, states: DataFrame) -> DataFrame:
-    """The dimension after ``states``: known products keep their key, absent ones stay as they are."""
-    keys = ["sk_product", "product_id"]
-    all_keys = stored.select(keys).unionByName(new_product_keys(states, stored).select(keys))
-    latest = latest_states(stored.drop("sk_product").unionByName(states))
-    return latest.join(all_keys, "product_id").selectExpr(*DIM_PRODUCT)
+def upsert_products(stored: DataFrame | None, states: DataFrame, new_keys: DataFrame) -> DataFrame:
+    """The dimension after ``states``: known products keep their key, and absent ones stay."""
+    if stored is None:
+        return with_keys(latest_states(states), new_keys)
+    # Only the products in the batch are shuffled; the rest of the dimension is just copied.
+    delivered = states.select("product_id")
+    touched = stored.join(delivered, "product_id", "left_semi")
+    latest = latest_states(states.unionByName(touched.drop("sk_product")))
+    upserted = with_keys(latest, new_keys.unionByName(touched, allowMissingColumns=True))
+    return upserted.unionByName(stored.join(delivered, "product_id", "left_anti"))
+
+
+def with_keys(states: DataFrame, keys: DataFrame) -> DataFrame:
+    """States as rows of the dimension, with the ``sk_product`` that ``keys`` has for each id."""
+    keyed = states.join(keys.select("product_id", "sk_product"), "product_id")
+    return keyed.selectExpr(*DIM_PRODUCT)
 
 
 def price_periods(states: DataFrame, *carry: str) -> DataFrame:

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.model.calendar import DEFAULT_CALENDAR, Calendar, day_attributes
-from starmill.model.facts import first_deliveries, price_sales, with_customer, with_employee
+from starmill.model.facts import Sales
 from starmill.model.people import CUSTOMER, EMPLOYEE, flatten_customers, flatten_employees
 from starmill.model.products import latest_states, price_periods, product_states
 from starmill.operators.history import VersionedDimension, opened_versions, version_periods
-from starmill.operators.joins import lookup
+from starmill.operators.joins import Spread, lookup
 from starmill.schemas import CATEGORIES, CUSTOMERS, EMPLOYEES, FACT_SALES, PRODUCTS, SALES, Source
 from starmill.sources.tables import SourceTables
 
@@ -88,7 +88,7 @@ class StoredStar:
 
     def sales(self, *columns: str) -> DataFrame:
         """See ``Star.sales``. The four surrogate keys can be asked for as well."""
-        sales = self.facts
+        sales, spread = self.facts, Spread(like=self.facts, by="sales_id")
         for key, dimension, offer in (
             ("sk_date", self.calendar, _CALENDAR),
             ("sk_customer", self.customers, _CUSTOMER),
@@ -96,7 +96,7 @@ class StoredStar:
             ("sk_employee", self.employees, _EMPLOYEE),
         ):
             if asked := _asked(offer, columns):
-                sales = lookup(sales, dimension.selectExpr(key, *asked), [key])
+                sales = lookup(sales, dimension.selectExpr(key, *asked), [key], spread=spread)
         return sales.selectExpr(*columns)
 
 
@@ -133,27 +133,29 @@ class DerivedStar:
 
     def sales(self, *columns: str) -> DataFrame:
         """See ``Star.sales``."""
-        sales = self._staged[SALES]
-        if "transaction_no" not in columns:
-            # The receipt code is the widest column and the last tie-breaker: it decides nothing else.
-            sales = sales.drop("transactionnumber")
-        sales = first_deliveries(sales)
+        sales = Sales.of(self._staged[SALES], receipts="transaction_no" in columns)
         if asked := _asked(_CUSTOMER, columns):
-            sales = with_customer(sales, self._periods(CUSTOMER, CUSTOMERS, asked))
+            sales = sales.with_customer(self._periods(CUSTOMER, CUSTOMERS, asked))
         if (asked := _asked(_PRODUCT, columns)) or "total_price" in columns:
-            sales = price_sales(sales, self._prices([name for name in asked if name != "product_id"]))
+            sales = sales.priced(self._prices([name for name in asked if name != "product_id"]))
         if asked := _asked(_EMPLOYEE, columns):
-            sales = with_employee(sales, self._periods(EMPLOYEE, EMPLOYEES, asked))
+            sales = sales.with_employee(self._periods(EMPLOYEE, EMPLOYEES, asked))
         sale_date = self._calendar.within(F.col("salesdate"))
-        renamed = {"salesid": "sales_id", "transactionnumber": "transaction_no", "batchid": "insert_date"}
+        renamed = {
+            "salesid": "sales_id",
+            "transactionnumber": "transaction_no",
+            "batchid": "insert_date",
+        }
         return (
-            sales.withColumnsRenamed(renamed)
+            sales.rows.withColumnsRenamed(renamed)
             .withColumn("quantity", F.col("quantity").cast(FACT_SALES["quantity"]))
             .withColumns({"sale_date": sale_date, **day_attributes(sale_date)})
             .selectExpr(*columns)
         )
 
-    def _periods(self, dimension: VersionedDimension, source: Source, asked: list[str]) -> DataFrame:
+    def _periods(
+        self, dimension: VersionedDimension, source: Source, asked: list[str]
+    ) -> DataFrame:
         details = [name for name in asked if name != dimension.id]
         if details:
             versions = self.customers if dimension is CUSTOMER else self.employees

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import lookup
+from starmill.operators.joins import Spread, lookup
 from starmill.scratch import materialize
 
 
@@ -36,7 +36,7 @@ def _least_neighbours(graph: DataFrame, keyed_as: str) -> DataFrame:
 
 def _large_star(graph: DataFrame) -> DataFrame:
     """Each node hands its greater neighbours on to its least neighbour."""
-    linked = lookup(graph, _least_neighbours(graph, "root"), ["root"])
+    linked = lookup(graph, _least_neighbours(graph, "root"), ["root"], spread=Spread(graph, "node"))
     return linked.selectExpr("node", "coalesce(least, root) as root").distinct()
 
 

@@ -42,16 +42,16 @@ def unique_key(column: str) -> KeyUse:
     return KeyUse(column, column)
 
 
-def key_violations(tables: Sequence[tuple[DataFrame, Sequence[KeyUse]]]) -> DataFrame:
-    """Every key that is not defined exactly once, and every definition without a key.
+def judge_keys(tables: Sequence[tuple[DataFrame, Sequence[KeyUse]]]) -> DataFrame:
+    """Check that every key in use is defined exactly once, and that no definition lacks its key.
 
     Uniqueness, presence and foreign keys all reduce to that rule, so one scan of each table and
     one aggregation check them together. Counting starts before the shuffle, which makes a key that
     most facts point to as cheap as any other.
 
     Returns:
-        ``constraint``, ``key_value``, ``n_defined``, ``n_rows`` and ``problem``, which is 'null',
-        'repeated' or 'undefined'.
+        One row per ``constraint`` and ``key_value``, with ``n_defined``, ``n_rows`` and its
+        ``problem``: 'null', 'repeated', 'undefined', or null if there is none.
     """
     mentions = union_all(_mentions(table, uses) for table, uses in tables)
     problem = """case when key_value is null then 'null' when n_defined > 1 then 'repeated'
@@ -61,7 +61,6 @@ def key_violations(tables: Sequence[tuple[DataFrame, Sequence[KeyUse]]]) -> Data
         .groupBy("constraint", "key_value")
         .agg(F.expr("count_if(defines) as n_defined"), F.expr("count(*) as n_rows"))
         .selectExpr("*", f"{problem} as problem")
-        .where("problem is not null")
     )
 
 
@@ -70,8 +69,9 @@ def _mentions(table: DataFrame, uses: Sequence[KeyUse]) -> DataFrame:
     return table.selectExpr(f"stack({len(uses)}, {values}) as (`constraint`, key_value, defines)")
 
 
-def enforce(violations: DataFrame) -> None:
-    """Raise ``ConstraintViolation`` with a few examples if there is any violation."""
+def enforce(judged: DataFrame) -> None:
+    """Raise ``ConstraintViolation``, with a few examples, if ``judge_keys`` found any problem."""
+    violations = judged.where("problem is not null")
     examples = violations.orderBy("constraint", "key_value").take(_EXAMPLES_IN_MESSAGE)
     if examples:
         found = "; ".join(f"{v.constraint} {v.key_value} is {v.problem}" for v in examples)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.frames import conform
+from starmill.operators.joins import possibly_among
 from starmill.operators.ranking import assign_keys
 from starmill.schemas import OPEN_END, VALIDITY, Schema
 
@@ -63,13 +64,13 @@ def _state(attributes: Sequence[str]) -> str:
     return f"struct({', '.join(attributes)})"
 
 
-def classify(arrivals: DataFrame, id_column: str, day: str, attributes: Sequence[str]) -> DataFrame:
+def classify(arrivals: DataFrame, id_column: str, attributes: Sequence[str]) -> DataFrame:
     """Add ``change``: whether each row is its id's first ('new'), 'changed' or 'unchanged'.
 
-    ``arrivals`` has one row per id and ``day``; each is compared with the one before it.
+    ``arrivals`` has one row per id and ``batchid``; each is compared with the one before it.
     """
     state = _state(attributes)
-    before = f"lag({state}) over (partition by {id_column} order by {day})"
+    before = f"lag({state}) over (partition by {id_column} order by batchid)"
     change = f"case when _before is null then 'new' when _before = {state} then 'unchanged'"
     return (
         arrivals.selectExpr("*", f"{before} as _before")
@@ -90,7 +91,8 @@ def opened_versions(
     by_batch = f"over (partition by {dimension.id} order by batchid)"
     before = f"lag({state}) {by_batch}"
     if current is not None:
-        stored = current.selectExpr(dimension.id, "start_date as _since", f"{state} as _stored")
+        touched = possibly_among(current, dimension.id, arrivals.select(dimension.id))
+        stored = touched.selectExpr(dimension.id, "start_date as _since", f"{state} as _stored")
         arrivals = arrivals.join(stored, dimension.id, "left")
         arrivals = arrivals.where("_since is null or batchid > _since")
         before = f"coalesce({before}, _stored)"
@@ -112,13 +114,15 @@ def with_new_keys(
 
 
 def merge_versions(
-    dimension: VersionedDimension, current: DataFrame, arrivals: DataFrame
+    dimension: VersionedDimension, current: DataFrame | None, arrivals: DataFrame
 ) -> DataFrame:
     """What becomes of the ``current`` versions: kept or closed, plus the newly opened ones.
 
     Versions closed earlier never change, so they are neither read nor returned.
     """
     opened = with_new_keys(dimension, opened_versions(dimension, arrivals, current), current)
+    if current is None:
+        return opened.selectExpr(*dimension.schema)
     successors = opened.groupBy(dimension.id).agg(F.min("start_date").alias("_next_start"))
     carried_over = (
         current.join(successors, dimension.id, "left")
@@ -143,7 +147,7 @@ def seed_versions(
 
 
 def rewind_versions(dimension: VersionedDimension, versions: DataFrame, day: date) -> DataFrame:
-    """The dimension as it stood after the batch of ``day``: later versions gone, earlier reopened."""
+    """The dimension as it stood after ``day``: later versions gone, their forerunners open."""
     next_start = dimension.next_start()
     surviving_successor = F.when(next_start <= F.lit(day), next_start)
     return versions.where(F.col("start_date") <= F.lit(day)).withColumns(
@@ -166,17 +170,16 @@ def valid_on(dimension: VersionedDimension, versions: DataFrame, day: date) -> D
 
 def attribute_changes(dimension: VersionedDimension, versions: DataFrame) -> DataFrame:
     """One row per attribute that differs from the previous version, with both values as text."""
-    previous = f"lag({_state(dimension.attributes)}) over (partition by {dimension.id} order by start_date)"
-    comparisons = ", ".join(
-        f"'{name}', string(_previous.{name}), string({name})" for name in dimension.attributes
-    )
+    names = dimension.attributes
+    previous = f"lag({_state(names)}) over (partition by {dimension.id} order by start_date)"
+    comparisons = ", ".join(f"'{name}', string(_previous.{name}), string({name})" for name in names)
     return (
         versions.selectExpr("*", f"{previous} as _previous")
         .where("_previous is not null")
         .selectExpr(
             dimension.id,
             "start_date as change_date",
-            f"stack({len(dimension.attributes)}, {comparisons}) as (attribute, old_value, new_value)",
+            f"stack({len(names)}, {comparisons}) as (attribute, old_value, new_value)",
         )
         .where("not (old_value <=> new_value)")
     )

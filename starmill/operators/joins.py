@@ -1,30 +1,76 @@
-"""Lookups that stay parallel when one key holds a large share of the rows.
-
-No side is forced to broadcast: Spark does that when the side's size allows it. Beyond that size
-the join shuffles, and adaptive execution splits the partitions of hot keys. It can only split a
-join that has shuffles of its own, though. If the looked-up side is already partitioned by the key
-(it usually comes out of an aggregate or window on it), or a later step relies on the join's
-partitioning, the hot key silently stays in one task. Joining on a hash of the key in addition to
-the key changes no result, but gives the join a partitioning that no other step shares.
+"""Joins that stay cheap when one key holds most of the rows, or one side has grown for years.
+
+No lookup forces a broadcast: Spark makes one when the table's size allows it, and hot keys then
+don't matter. Beyond that size the join shuffles, and two things keep a hot key out of one task:
+
+* Given a ``Spread``, the most frequent keys are salted: their rows are dealt out over many
+  partitions, and only their few rows of the table are copied to each.
+* Adaptive execution splits whatever partition is still too large. It can only do so for a join with
+  shuffles of its own, and the looked-up side, which usually comes out of an aggregate or window on
+  the key, would share its shuffle. Joining on a hash of the key in addition to the key changes no
+  result, but gives the join a partitioning that no other step has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill import filesystem
+from starmill.session import broadcast_limit, shuffle_partitions
+
+# How many of the most frequent keys can be salted, and into how many parts one partition's fair
+# share of rows is cut. Smaller parts even out better when they are hashed to partitions.
+_SALTED_KEYS = 64
+_SALTS_PER_PARTITION = 16
+
+# Hot keys only steer partitioning, never the result, so a 16th of the rows is enough to find them.
+_LOOKED_AT = "shiftrightunsigned(hash({}), 28) = 0"
+
+# Roughly how much larger rows are in memory than in Parquet.
+_INFLATION = 4
+
+# The filter of ``possibly_among`` has this many 64-bit words, whatever the size of its input.
+FILTER_WORDS = 2**22
+
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a table with at most one row per key; key types must be equal."""
-    route = F.expr(f"hash({', '.join(on)})")
-    routed_rows, routed_table = rows.withColumn("_route", route), table.withColumn("_route", route)
-    return routed_rows.join(routed_table, [*on, "_route"], how).drop("_route")
+@dataclass(frozen=True)
+class Spread:
+    """How to find and salt the hot keys of a lookup.
+
+    Attributes:
+        like: A frame that is cheap to scan and has the rows' key columns, similarly distributed.
+        by: A SQL expression that differs among the rows of one key.
+    """
+
+    like: DataFrame
+    by: str
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    spread: Spread | None = None,
+) -> DataFrame:
+    """A 'left' or 'inner' join to a table with at most one row per key; key types must be equal."""
+    rows, table = _routed(rows, on, table, on, spread)
+    table = table.withColumnRenamed("_table_route", "_route")
+    return rows.join(table, [*on, "_route"], how).drop("_route")
 
 
 def lookup_as_of(
-    rows: DataFrame, periods: DataFrame, *, row_key: str, period_key: str, day: str
+    rows: DataFrame,
+    periods: DataFrame,
+    *,
+    row_key: str,
+    period_key: str,
+    day: str,
+    spread: Spread | None = None,
 ) -> DataFrame:
     """Add to each row the columns of the period of its key that contains its ``day``.
 
@@ -32,8 +78,72 @@ def lookup_as_of(
     open. The periods of a key must not overlap. Rows without a period get nulls. Both key columns
     are kept, so ``period_key`` tells whether a row matched.
     """
+    rows, periods = _routed(rows, [row_key], periods, [period_key], spread)
     matches = F.expr(
-        f"""{row_key} = {period_key} and hash({row_key}) = hash({period_key})
+        f"""{row_key} = {period_key} and _route = _table_route
         and {day} >= valid_from and ({day} < valid_to or valid_to is null)"""
     )
-    return rows.join(periods, matches, "left").drop("valid_from", "valid_to")
+    joined = rows.join(periods, matches, "left")
+    return joined.drop("valid_from", "valid_to", "_route", "_table_route")
+
+
+def _routed(
+    rows: DataFrame,
+    row_key: Sequence[str],
+    table: DataFrame,
+    table_key: Sequence[str],
+    spread: Spread | None,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their extra join column: the key's hash, plus a salt if the key is hot."""
+    route, table_route = (f"bigint(hash({', '.join(key)}))" for key in (row_key, table_key))
+    if spread and not is_small(table) and (salts := _salts_by_route(spread, route)):
+        cases = " ".join(f"when {hot} then {n}" for hot, n in salts.items())
+        route = f"{route} + pmod(xxhash64({spread.by}), case {route} {cases} else 1 end)"
+        last_route = f"{table_route} + case {table_route} {cases} else 1 end - 1"
+        table_route = f"explode(sequence({table_route}, {last_route}))"
+    return (
+        rows.selectExpr("*", f"{route} as _route"),
+        table.selectExpr("*", f"{table_route} as _table_route"),
+    )
+
+
+def _salts_by_route(spread: Spread, route: str) -> dict[int, int]:
+    """The number of salts for each hot route, in proportion to its share of the rows."""
+    routes = spread.like.where(_LOOKED_AT.format(spread.by)).selectExpr(f"{route} as route")
+    counts = dict(routes.rollup("route").count().orderBy(F.desc("count")).take(1 + _SALTED_KEYS))
+    total = counts.pop(None, 0)
+    n_parts = _SALTS_PER_PARTITION * shuffle_partitions(routes.sparkSession)
+    salts = {hot: n_parts * count // total for hot, count in counts.items()}
+    return {hot: n for hot, n in salts.items() if n > 1}
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether Spark will probably broadcast a table, going by the size of the files behind it.
+
+    This only decides whether precautions are worth their cost; a wrong guess changes no result.
+    """
+    spark = table.sparkSession
+    limit = broadcast_limit(spark) / _INFLATION
+    return not filesystem.larger_than(spark, table.inputFiles(), limit)
+
+
+def possibly_among(stored: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """The rows of ``stored`` whose bigint ``key`` is in the one column of ``ids``, and a few more.
+
+    Put this before joining a batch to a much larger table, so that only a sliver of that table is
+    shuffled. The range of the ids goes down to the Parquet scan. What passes is tested against a
+    Bloom filter of the ids, whose size is fixed and which is therefore safe to broadcast.
+    """
+    if is_small(stored):
+        return stored
+    ids = ids.toDF(key)
+    low, high, n_ids = ids.selectExpr(f"min({key})", f"max({key})", "count(*)").first()
+    stored = stored.where(F.col(key).between(low, high))
+    if n_ids > FILTER_WORDS:
+        # Ids mostly count up. Those above all stored ones would only fill the filter.
+        ids = ids.where(F.col(key) <= stored.agg(F.max(key)).scalar())
+    word = f"pmod(xxhash64({key}), {FILTER_WORDS})"
+    bits = f"shiftleft(1L, pmod(hash({key}), 64)) | shiftleft(1L, pmod(hash({key}, 1), 64))"
+    words = ids.groupBy(F.expr(f"{word} as _word")).agg(F.expr(f"bit_or({bits}) as _bits"))
+    passes = F.expr(f"_word = {word} and _bits | {bits} = _bits")
+    return stored.join(F.broadcast(words), passes, "left_semi")

@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.dedupe import top_per_key
-from starmill.operators.joins import lookup
+from starmill.operators.joins import Spread, lookup
 from starmill.scratch import materialize
-from starmill.session import concurrently
+from starmill.session import concurrently, shuffle_partitions
 
 BLOCK_SIZE = 256
 
 
-def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def frequent_pairs(
+    contents: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """The pairs of ``item`` that occur together in at least ``min_baskets`` values of ``basket``.
 
     Neither column of ``contents`` may be null; repeated rows count once.
@@ -37,15 +39,16 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = BLOC
         lambda: materialize(counts),
         lambda: sizes.selectExpr("count(*)", "coalesce(max(size), 0)").first(),
     )
-    frequent = lookup(contents, support.select("item"), ["item"], "inner")
+    frequent = lookup(contents, support.drop("n"), ["item"], "inner", Spread(contents, "basket"))
     if largest <= block_size:
         pairs = _count(_pairs_in_small_baskets(frequent))
     else:
         large = materialize(sizes.where(f"size > {block_size}"))
-        pairs = _count_around_large_baskets(frequent, large, min_baskets, block_size)
+        sized = lookup(frequent, large, ["basket"], spread=Spread(contents, "item"))
+        pairs = _count_around_large_baskets(sized, min_baskets, block_size)
     pairs = pairs.where(f"n_both >= {min_baskets}")
     for side in "ab":
-        pairs = lookup(pairs, support.selectExpr(f"item as {side}", f"n as n_{side}"), [side])
+        pairs = lookup(pairs, support.toDF(side, f"n_{side}"), [side])
     return pairs.selectExpr("a", "b", "n_both", "n_a", "n_b", f"bigint({n_baskets}) as n_baskets")
 
 
@@ -72,7 +75,7 @@ def _pairs_by_blocks(contents: DataFrame, block_size: int) -> DataFrame:
     )
     seconds = blocks.selectExpr("basket", "items as seconds", "block as j")
     # A block pair is small going in and large coming out, so the spread is set by count, not size.
-    n_tasks = contents.sparkSession.sparkContext.defaultParallelism
+    n_tasks = shuffle_partitions(contents.sparkSession)
     return (
         lookup(firsts, seconds, ["basket", "j"], "inner")
         .repartition(n_tasks, "basket", "i", "j")
@@ -83,23 +86,18 @@ def _pairs_by_blocks(contents: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _count_around_large_baskets(
-    contents: DataFrame, large: DataFrame, min_baskets: int, block_size: int
-) -> DataFrame:
-    sized = lookup(contents, large, ["basket"])
+def _count_around_large_baskets(sized: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
+    """Pair counts for contents in which the large baskets, and only they, have their ``size``."""
     in_large = materialize(sized.where("size is not null"))
     set_aside = materialize(
         top_per_key(in_large, ["item"], [F.desc("size"), "basket"], min_baskets - 1, "_place")
     )
-    paired = in_large.join(set_aside, ["basket", "item"], "left_anti")
-    seen = _count(
-        _pairs_in_small_baskets(sized.where("size is null")).unionByName(
-            _pairs_by_blocks(paired, block_size)
-        )
-    )
+    still_paired = in_large.join(set_aside, ["basket", "item"], "left_anti")
+    from_small = _pairs_in_small_baskets(sized.where("size is null"))
+    seen = _count(from_small.unionByName(_pairs_by_blocks(still_paired, block_size)))
     per_item = set_aside.groupBy("item").agg(F.collect_list("basket").alias("aside"))
     for side in "ab":
-        seen = lookup(seen, per_item.selectExpr(f"item as {side}", f"aside as aside_{side}"), [side])
+        seen = lookup(seen, per_item.toDF(side, f"aside_{side}"), [side])
     unseen = "array_union(coalesce(aside_a, array()), coalesce(aside_b, array()))"
     probes = seen.where(f"n_both + size({unseen}) >= {min_baskets}").selectExpr(
         "a", "b", "n_both", f"explode_outer({unseen}) as basket"

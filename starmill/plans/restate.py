@@ -10,14 +10,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill import schemas
 from starmill.model.facts import AWAITS_ANY, FACT_FILE, link_awaited
-from starmill.model.products import latest_states
-from starmill.model.star import POINTED_TO
+from starmill.model.products import latest_states, with_keys
+from starmill.model.star import POINTED_TO, Star
 from starmill.operators.dedupe import one_per_key
 from starmill.operators.frames import union_all
 from starmill.operators.history import rewind_versions
-from starmill.plans.star_load import VERSIONED, publish_checked, with_pending_loaded, write_facts
+from starmill.plans.star_steps import VERSIONED, publish_checked
+from starmill.plans.table_load import with_pending_loaded
 from starmill.plans.warehouse import (
     CATEGORY_LISTS,
     DIM_PRODUCT,
@@ -47,10 +47,9 @@ def roll_back(warehouse: Warehouse, day: date) -> Snapshot:
 
 def rewound(warehouse: Warehouse, snapshot: Snapshot, day: date) -> Snapshot:
     """The unpublished result of ``roll_back``. Facts go by dropping partitions, unread."""
-    last = day.isoformat()
 
-    def kept(batch: str) -> bool:
-        return batch <= last
+    def is_undone(batch: str | None) -> bool:
+        return batch is not None and batch > day.isoformat()
 
     dimensions = concurrently(
         warehouse.spark,
@@ -60,19 +59,20 @@ def rewound(warehouse: Warehouse, snapshot: Snapshot, day: date) -> Snapshot:
     outdated_staging = {
         name: Table(table.schema)
         for name, table in snapshot.tables.items()
-        if table.through and not kept(table.through)
+        if is_undone(table.through)
     }
     partitioned = {
-        FACT_SALES: snapshot[FACT_SALES].where("insert_date", kept),
-        QUARANTINE: snapshot[QUARANTINE].where("batchid", kept),
+        FACT_SALES: snapshot[FACT_SALES].up_to("insert_date", day),
+        QUARANTINE: snapshot[QUARANTINE].up_to("batchid", day),
     }
     draft = replace(
         snapshot.with_tables(*dimensions, outdated_staging, partitioned).without("mart", "live"),
-        loads=[load for load in snapshot.loads if kept(load.batchid)],
+        loads=[load for load in snapshot.loads if not is_undone(load.batchid)],
         epochs={},
         generation=uuid4().hex,
     )
-    if snapshot.repaired_through and not kept(snapshot.repaired_through):
+    if is_undone(snapshot.repaired_through):
+        # Remaining facts may have been repaired with dimension rows that are now gone.
         draft, _ = _relinked(warehouse, draft)
     return draft
 
@@ -85,8 +85,7 @@ def _rewind_people(warehouse: Warehouse, snapshot: Snapshot, name: str, day: dat
 def _rewind_products(warehouse: Warehouse, snapshot: Snapshot, day: date) -> Changes:
     states = warehouse.read(snapshot[PRODUCT_STATES]).where(F.col("insert_date") <= F.lit(day))
     lists = warehouse.read(snapshot[CATEGORY_LISTS]).where(F.col("batchid") <= F.lit(day))
-    keys = warehouse.read(snapshot[DIM_PRODUCT]).select("product_id", "sk_product")
-    products = latest_states(states).join(keys, "product_id").selectExpr(*schemas.DIM_PRODUCT)
+    products = with_keys(latest_states(states), warehouse.read(snapshot[DIM_PRODUCT]))
     frames = {DIM_PRODUCT: products, PRODUCT_STATES: states, CATEGORY_LISTS: lists}
     writes = [partial(warehouse.write, name, rows) for name, rows in frames.items()]
     return dict(zip(frames, concurrently(warehouse.spark, *writes)))
@@ -102,7 +101,8 @@ def backfill(warehouse: Warehouse, staged: SourceTables, late_batch: date) -> Da
     """Take in a batch that arrived after later ones, as if all had been loaded in date order.
 
     ``staged`` must hold the late batch and the loaded ones after it. Earlier facts and their keys
-    are untouched, and readers go from the old state to the new one in a single step.
+    are untouched, except that key repairs which drew on those batches have to be run again.
+    Readers go from the old state to the new one in a single step.
 
     Returns:
         The rows of ``restated_facts``.
@@ -115,7 +115,9 @@ def backfill(warehouse: Warehouse, staged: SourceTables, late_batch: date) -> Da
     return restated_facts(warehouse, before, after, late_batch)
 
 
-def restated_facts(warehouse: Warehouse, before: Snapshot, after: Snapshot, since: date) -> DataFrame:
+def restated_facts(
+    warehouse: Warehouse, before: Snapshot, after: Snapshot, since: date
+) -> DataFrame:
     """The facts from ``since`` on that are new ('added') or differ ('restated') in ``after``.
 
     Surrogate keys may be renumbered by a restatement, so facts compare by what they point to.
@@ -155,8 +157,8 @@ def repair_keys(warehouse: Warehouse) -> DataFrame:
     before = warehouse.snapshot()
     draft, changed = _relinked(warehouse, before)
     after = before if draft is before else publish_checked(warehouse, before, draft)
-    repaired = replace(warehouse.star(after), facts=changed.withColumnRenamed("relinked", "repaired"))
-    return repaired.sales("sales_id", "insert_date", "total_price", *POINTED_TO, "repaired")
+    star = replace(warehouse.star(after), facts=changed.withColumnRenamed("relinked", "repaired"))
+    return star.sales("sales_id", "insert_date", "total_price", *POINTED_TO, "repaired")
 
 
 def _relinked(warehouse: Warehouse, snapshot: Snapshot) -> tuple[Snapshot, DataFrame]:
@@ -167,9 +169,8 @@ def _relinked(warehouse: Warehouse, snapshot: Snapshot) -> tuple[Snapshot, DataF
     """
     star = warehouse.star(snapshot)
     stored = replace(snapshot[FACT_SALES], schema=FACT_FILE)
-    first_prices = one_per_key(
-        star.product_states.select("product_id", "insert_date", "product_price"), ["product_id"]
-    ).join(star.products.select("product_id", "sk_product"), "product_id")
+    first_states = one_per_key(star.product_states, ["product_id"], ["insert_date"])
+    first_prices = with_keys(first_states, star.products)
     awaiting = warehouse.read(stored).where(AWAITS_ANY)
     linked = materialize(link_awaited(awaiting, first_prices, star.customers, star.employees))
     changed = linked.where("size(relinked) > 0")
@@ -177,13 +178,20 @@ def _relinked(warehouse: Warehouse, snapshot: Snapshot) -> tuple[Snapshot, DataF
     if not batches:
         return snapshot, changed
 
-    touched = {batch.isoformat() for batch in batches}
-    settled = warehouse.read(stored.where("insert_date", touched.__contains__))
+    touched = stored.among("insert_date", batches)
+    settled = warehouse.read(touched).where(f"not ({AWAITS_ANY})")
     relinked = linked.where(F.col("insert_date").isin(batches)).drop("relinked")
-    rows = settled.where(f"not ({AWAITS_ANY})").unionByName(relinked.hint("rebalance", "insert_date"))
-    untouched = snapshot[FACT_SALES].where("insert_date", lambda batch: batch not in touched)
-    facts = untouched + write_facts(warehouse, rows, regroup=False)
-    draft = snapshot.with_tables({FACT_SALES: facts}).without("mart")
+    rows = settled.unionByName(relinked.hint("rebalance", "insert_date"))
+    rewritten, youngest = concurrently(
+        warehouse.spark,
+        lambda: warehouse.write(FACT_SALES, rows, ["insert_date"]),
+        lambda: _youngest_dimension_batch(star),
+    )
+    draft = snapshot.with_tables({FACT_SALES: snapshot[FACT_SALES] - touched + rewritten})
+    return replace(draft.without("mart"), repaired_through=youngest), changed
+
+
+def _youngest_dimension_batch(star: Star) -> str | None:
     starts = [people.selectExpr("start_date as day") for people in (star.customers, star.employees)]
-    youngest = union_all([*starts, star.products.selectExpr("insert_date as day")])
-    return replace(draft, repaired_through=youngest.selectExpr("string(max(day))").first()[0]), changed
+    days = union_all([*starts, star.products.selectExpr("insert_date as day")])
+    return days.selectExpr("string(max(day))").first()[0]

@@ -20,7 +20,6 @@ from starmill.plans.warehouse import (
     Snapshot,
     Table,
     Warehouse,
-    partition_value,
     staging_name,
 )
 from starmill.schemas import SOURCES, Source
@@ -43,17 +42,26 @@ class Intake:
     @property
     def accepted(self) -> Table:
         """The staging rows."""
-        return replace(self.written.where("accepted", "true".__eq__), schema=self.source.schema)
+        return replace(self.written.among("accepted", ["true"]), schema=self.source.schema)
 
     @property
     def rejected(self) -> Table:
         """The quarantine rows."""
-        return replace(self.written.where("accepted", "false".__eq__), schema=schemas.QUARANTINE)
+        return replace(self.written.among("accepted", ["false"]), schema=schemas.QUARANTINE)
+
+    @property
+    def batches(self) -> list[date]:
+        """The batches that have any record, oldest first."""
+        return self.written.days("batchid")
+
+    def as_staging(self, batch: date) -> Changes:
+        """The source's staging table holding just one batch."""
+        held = replace(self.of([batch]).accepted, through=batch.isoformat())
+        return {staging_name(self.source): held}
 
     def of(self, batches: Collection[date]) -> Intake:
         """The part that belongs to some batches."""
-        names = {batch.isoformat() for batch in batches}
-        return Intake(self.source, self.written.where("batchid", names.__contains__))
+        return Intake(self.source, self.written.among("batchid", batches))
 
 
 def _write_screened(warehouse: Warehouse, source: Source, screened: DataFrame) -> Table:
@@ -88,39 +96,33 @@ def rejected_records(intakes: Mapping[Source, Intake]) -> Table:
 
 def record_counts(warehouse: Warehouse, intakes: Mapping[Source, Intake]) -> DataFrame:
     """``n_staged`` and ``n_quarantined`` per ``batchid`` and ``table_name`` that has records."""
-    verdicts = union_all(
-        warehouse.read(
-            replace(intake.written, schema={"accepted": "boolean", "batchid": "date"})
-        ).selectExpr("*", f"'{source.table}' as table_name")
-        for source, intake in intakes.items()
-    )
-    return verdicts.groupBy("batchid", "table_name").agg(
+
+    def verdicts(intake: Intake) -> DataFrame:
+        folder_columns = replace(intake.written, schema={"accepted": "boolean", "batchid": "date"})
+        return warehouse.read(folder_columns).withColumn("table_name", F.lit(intake.source.table))
+
+    records = union_all(map(verdicts, intakes.values()))
+    return records.groupBy("batchid", "table_name").agg(
         F.expr("count_if(accepted) as n_staged"), F.expr("count_if(not accepted) as n_quarantined")
     )
 
 
 def with_quarantined(snapshot: Snapshot, intake: Intake) -> Snapshot:
-    """Put an intake's faulty records in the quarantine, in place of any from the same deliveries."""
-    batches = set(intake.written.values("batchid"))
-    own_folders = staging_name(intake.source).replace(".", "/") + "/"
-
-    def is_restaged(folder: str) -> bool:
-        return folder.startswith(own_folders) and partition_value(folder, "batchid") in batches
-
-    others = snapshot[QUARANTINE].keep(lambda folder: not is_restaged(folder))
-    return snapshot.with_tables({QUARANTINE: others + intake.rejected})
+    """Quarantine an intake's faulty records, in place of any from the same source and batches."""
+    quarantine = snapshot[QUARANTINE]
+    restaged = quarantine.written_for(staging_name(intake.source)).among("batchid", intake.batches)
+    return snapshot.with_tables({QUARANTINE: quarantine - restaged + intake.rejected})
 
 
 def with_batch_staged(
     snapshot: Snapshot, intakes: Mapping[Source, Intake], files: Sequence[InputFile], batch: date
 ) -> Snapshot:
-    """Replace the staging tables for which the batch has a file, even an empty one; keep the rest."""
+    """Replace just those staging tables for which the batch has a file, even an empty one."""
     delivered = {file.table_name for file in files if file.batchid == batch}
     for source, intake in intakes.items():
         if source.table in delivered:
-            part = intake.of([batch])
-            refreshed = {staging_name(source): replace(part.accepted, through=batch.isoformat())}
-            snapshot = with_quarantined(snapshot.with_tables(refreshed), part)
+            refreshed = snapshot.with_tables(intake.as_staging(batch))
+            snapshot = with_quarantined(refreshed, intake.of([batch]))
     return snapshot
 
 
@@ -135,7 +137,7 @@ def stage_raw_table(warehouse: Warehouse, source: Source, raw: DataFrame) -> Dat
 def stage_source_files(warehouse: Warehouse, source: Source, root: InputRoot) -> DataFrame:
     """Replace a staging table with the records of all its files, of all batches.
 
-    Faulty records go to the quarantine. Returns the staged rows, each with the ``path`` of its file.
+    Faulty records go to the quarantine. Returns the staged rows with their file's ``path``.
     """
     intake = take_in_files(warehouse, root.files(root.batches()), [source])[source]
     return _publish_whole(warehouse, intake, source.schema | {"path": "string"})
@@ -160,7 +162,7 @@ def append_to_staging(warehouse: Warehouse, rows: Mapping[Source, DataFrame]) ->
 
 
 def stage_batches(warehouse: Warehouse, root: InputRoot, batches: Sequence[date]) -> DataFrame:
-    """Stage batches in date order, publishing the staging tables after each; the star isn't touched.
+    """Stage batches in date order, publishing the staging tables, but no star, after each.
 
     Returns:
         One row per batch and staging table with its state after that batch: the ``held_batch``

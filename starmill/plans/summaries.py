@@ -63,12 +63,14 @@ def merge_summary(
 
     stored = summary.table(snapshot)
     if summary.part is None:
-        return snapshot.with_tables({summary.name: warehouse.write(summary.name, combined_with(stored))})
-    touched = {part for (part,) in new_rows.selectExpr(summary.part).distinct().collect()}
-    parts = combined_with(stored.where("part", touched.__contains__))
-    parts = parts.withColumn("part", F.expr(summary.part)).hint("rebalance", "part")
-    untouched = stored.where("part", lambda part: part not in touched)
-    return snapshot.with_tables({summary.name: untouched + warehouse.write(summary.name, parts, ["part"])})
+        merged = warehouse.write(summary.name, combined_with(stored))
+    else:
+        parts = [part for (part,) in new_rows.selectExpr(summary.part).distinct().collect()]
+        touched = stored.among("part", parts)
+        rows = combined_with(touched).withColumn("part", F.expr(summary.part))
+        rewritten = warehouse.write(summary.name, rows.hint("rebalance", "part"), ["part"])
+        merged = stored - touched + rewritten
+    return snapshot.with_tables({summary.name: merged})
 
 
 DAILY_PRODUCT_SALES = Summary(

@@ -14,11 +14,13 @@ One job writes at a time. A second writer fails when it publishes, instead of un
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, date, datetime
+from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,7 @@ from starmill.model.products import PRODUCT_STATE, one_state_per_batch
 from starmill.model.star import DASHBOARD_COLUMNS, StoredStar
 from starmill.operators.frames import empty_frame, local_frame, union_all
 from starmill.schemas import NO_MARK, SOURCES, Schema, Source, ddl
+from starmill.sources.tables import SourceTables
 
 DIM_TIME = "dm.dim_time"
 DIM_PRODUCT = "dm.dim_product"
@@ -67,9 +70,12 @@ class ConcurrentUpdate(Exception):
     """Another job published a snapshot while this one was working."""
 
 
-def partition_value(folder: str, column: str) -> str | None:
-    """The value of a partition column in a folder's name, or ``None`` if it has none."""
-    return dict(part.split("=", 1) for part in folder.split("/") if "=" in part).get(column)
+def _table_folder(name: str) -> str:
+    return name.replace(".", "/")
+
+
+def _partition_value(folder: str, column: str) -> str:
+    return dict(part.split("=", 1) for part in folder.split("/") if "=" in part)[column]
 
 
 @dataclass(frozen=True)
@@ -83,29 +89,46 @@ class Table:
     """
 
     schema: Schema
-    folders: Sequence[str] = ()
+    folders: list[str] = field(default_factory=list)
     through: str | None = None
 
     def __add__(self, other: Table) -> Table:
         return replace(self, folders=[*self.folders, *other.folders])
 
-    def keep(self, test: Callable[[str], bool]) -> Table:
-        """The folders whose name passes a test."""
+    def __sub__(self, other: Table) -> Table:
+        removed = set(other.folders)
+        return self._keeping(lambda folder: folder not in removed)
+
+    def _keeping(self, test: Callable[[str], bool]) -> Table:
         return replace(self, folders=[folder for folder in self.folders if test(folder)])
 
-    def where(self, column: str, test: Callable[[str], bool]) -> Table:
-        """The partitions whose value of ``column``, as text, passes a test."""
-        return self.keep(lambda folder: test(partition_value(folder, column)))
+    def among(self, column: str, values: Iterable[str | date]) -> Table:
+        """The partitions in which ``column`` has one of some values."""
+        wanted = set(map(str, values))
+        return self._keeping(lambda folder: _partition_value(folder, column) in wanted)
+
+    def up_to(self, column: str, day: date) -> Table:
+        """The partitions in which the date ``column`` is not after ``day``."""
+        return self._keeping(lambda folder: _partition_value(folder, column) <= day.isoformat())
 
-    def values(self, column: str) -> list[str]:
-        """The sorted distinct values of a partition column, as text."""
-        return sorted({partition_value(folder, column) for folder in self.folders})
+    def written_for(self, name: str) -> Table:
+        """The folders that were written under a given table name."""
+        return self._keeping(lambda folder: folder.startswith(f"{_table_folder(name)}/"))
+
+    def days(self, column: str) -> list[date]:
+        """The distinct values of a date column by which it is partitioned, oldest first."""
+        values = {_partition_value(folder, column) for folder in self.folders}
+        return sorted(map(date.fromisoformat, values))
 
 
 Changes = dict[str, Table]
 """New contents for some tables, by name."""
 
 
+def _tables_from(stored: dict[str, dict]) -> Changes:
+    return {name: Table(**table) for name, table in stored.items()}
+
+
 @dataclass(frozen=True)
 class Load:
     """The record of one loaded batch."""
@@ -155,6 +178,10 @@ class Snapshot:
         changed = {name: table for change in changes for name, table in change.items()}
         return replace(self, tables={**self.tables, **changed})
 
+    def changes_since(self, earlier: Snapshot) -> Changes:
+        """The tables that differ from those of an earlier snapshot."""
+        return {name: t for name, t in self.tables.items() if t != earlier.tables.get(name)}
+
     def without(self, *namespaces: str) -> Snapshot:
         """A copy that lacks the tables of some namespaces."""
         kept = {name: t for name, t in self.tables.items() if name.split(".")[0] not in namespaces}
@@ -172,8 +199,8 @@ class Snapshot:
     def from_json(cls, text: str) -> Snapshot:
         """The inverse of ``to_json``."""
         stored = json.loads(text)
-        tables = {name: Table(**table) for name, table in stored["tables"].items()}
-        return cls(**stored | {"tables": tables, "loads": [Load(**load) for load in stored["loads"]]})
+        loads = [Load(**load) for load in stored["loads"]]
+        return cls(**stored | {"tables": _tables_from(stored["tables"]), "loads": loads})
 
 
 class Warehouse:
@@ -183,6 +210,8 @@ class Warehouse:
         self.spark = spark
         self.location = filesystem.qualified(spark, location)
         self._snapshots = f"{self.location}/_snapshots"
+        # Written folders never change, so their files need to be listed only once.
+        self._scan = lru_cache(maxsize=32)(self._new_scan)
 
     def latest_version(self) -> int:
         """The number of the latest snapshot; 0 if the warehouse isn't set up."""
@@ -218,16 +247,28 @@ class Warehouse:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
         """Store rows in a new folder of the named table. No reader sees them before publishing."""
-        run = f"{name.replace('.', '/')}/run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
+        run = f"{_table_folder(name)}/run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.location}/{run}")
         folders = [run]
         for _ in partition_by:
-            folders = [f"{folder}/{part}" for folder in folders for part in self._partitions(folder)]
+            folders = [
+                f"{folder}/{part}" for folder in folders for part in self._subfolders(folder)
+            ]
         return Table(dict(rows.dtypes), folders)
 
-    def _partitions(self, folder: str) -> list[str]:
-        names = filesystem.list_names(self.spark, f"{self.location}/{folder}")
-        return [name for name in names if "=" in name]
+    def write_once(self, description: str, work: Callable[[], Changes]) -> Changes:
+        """The tables that ``work`` writes, reused if work of the same description has finished.
+
+        This is how a job that died resumes without repeating its finished steps.
+        """
+        note = f"{self.location}/_progress/{hashlib.sha256(description.encode()).hexdigest()}.json"
+        if not filesystem.exists(self.spark, note):
+            written = work()
+            filesystem.create_text(self.spark, note, json.dumps(written, default=asdict))
+            return written
+        noted = _tables_from(json.loads(filesystem.read_text(self.spark, note)))
+        folders = [f"{self.location}/{folder}" for t in noted.values() for folder in t.folders]
+        return noted if all(filesystem.exists(self.spark, f) for f in folders) else work()
 
     def read(self, table: Table | str) -> DataFrame:
         """The rows of a table; a name is looked up in the latest snapshot."""
@@ -239,14 +280,21 @@ class Warehouse:
         for folder in table.folders:
             base, _, partitions = folder.partition("/run=")
             by_layout[base, partitions.count("/")].append(f"{self.location}/{folder}")
+        columns = tuple(table.schema.items())
         return union_all(
-            self.spark.read.schema(ddl(table.schema))
-            .option("basePath", f"{self.location}/{base}")
-            .parquet(*folders)
-            .selectExpr(*[f"`{column}`" for column in table.schema])
-            for (base, _), folders in by_layout.items()
+            self._scan(base, tuple(folders), columns) for (base, _), folders in by_layout.items()
         )
 
+    def _new_scan(self, base: str, folders: Sequence[str], columns: tuple) -> DataFrame:
+        reader = self.spark.read.schema(ddl(dict(columns)))
+        rows = reader.option("basePath", f"{self.location}/{base}").parquet(*folders)
+        return rows.selectExpr(*[f"`{name}`" for name, _ in columns])
+
+    def staged(self) -> SourceTables:
+        """The staging tables of the latest snapshot."""
+        snapshot = self.snapshot()
+        return SourceTables(lambda source: self.read(snapshot[staging_name(source)]))
+
     def star(self, snapshot: Snapshot | None = None) -> StoredStar:
         """The facts and dimensions of one snapshot, by default the latest."""
         snapshot = snapshot or self.snapshot()
@@ -268,6 +316,24 @@ class Warehouse:
             {"batchid": "date", "n_staged": "bigint", "n_quarantined": "bigint"},
         )
 
+    def unused_folders(self) -> list[str]:
+        """The written folders that the latest snapshot doesn't use.
+
+        They are superseded or left over from failed jobs. Nothing here removes them: do that when
+        no job is running or waiting to be resumed, and nobody needs an earlier snapshot any more.
+        """
+        tables = self.snapshot().tables.values()
+        used = {"/".join(folder.split("/")[:3]) for table in tables for folder in table.folders}
+        folders = [name for name in self._subfolders(".") if not name.startswith("_")]
+        for _level in ("table", "run"):
+            folders = [
+                f"{folder}/{name}" for folder in folders for name in self._subfolders(folder)
+            ]
+        return [f"{self.location}/{run}" for run in folders if "/run=" in run and run not in used]
+
+    def _subfolders(self, folder: str) -> list[str]:
+        return filesystem.list_names(self.spark, f"{self.location}/{folder}", folders_only=True)
+
     def register_star_view(self, snapshot: Snapshot | None = None) -> None:
         """Offer the facts with their dashboard attributes to SQL, under the name ``STAR_VIEW``."""
         self.star(snapshot).sales(*DASHBOARD_COLUMNS).createOrReplaceTempView(STAR_VIEW)

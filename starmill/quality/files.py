@@ -79,7 +79,10 @@ def source_coverage(manifest: DataFrame, required: Sequence[str]) -> DataFrame:
     return (
         manifest.where("batchid is not null")
         .groupBy("batchid")
-        .agg(F.expr("sort_array(collect_set(source)) as present"), F.expr("collect_set(table_name) as tables"))
+        .agg(
+            F.expr("sort_array(collect_set(source)) as present"),
+            F.expr("collect_set(table_name) as tables"),
+        )
         .withColumn("missing", F.array_except(wanted, "present"))
         .selectExpr(
             "batchid",

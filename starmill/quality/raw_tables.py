@@ -60,7 +60,9 @@ def missing_values(raw: SourceTables) -> DataFrame:
     def of(source: Source) -> DataFrame:
         per_column = ", ".join(counts(source, name) for name in source.columns)
         per_batch = raw[source].groupBy("batchid").agg(F.expr(f"array({per_column}) as counts"))
-        return per_batch.selectExpr(f"'{source.raw_table}' as table_name", "batchid", "inline(counts)")
+        return per_batch.selectExpr(
+            f"'{source.raw_table}' as table_name", "batchid", "inline(counts)"
+        )
 
     return union_all(map(of, SOURCES)).selectExpr("*", "not required or n_null = 0 as passed")
 
@@ -122,7 +124,9 @@ def orphans(raw: SourceTables, links: Sequence[Link] = LINKS) -> DataFrame:
     uses = union_all(_uses(raw, link) for link in links)
     deliveries = (
         union_all(
-            raw[target].selectExpr(f"'{target.table}' as target", f"{target.id} as orphan_id", "batchid")
+            raw[target].selectExpr(
+                f"'{target.table}' as target", f"{target.id} as orphan_id", "batchid"
+            )
             for target in dict.fromkeys(link.target for link in links)
         )
         .groupBy("target", "orphan_id")

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.labels import joined_labels, label_list
-from starmill.functions.money import MONEY_SUM, money_sum
+from starmill.functions.money import MONEY_SUM, money_sum, unit_sum
 from starmill.model.cleaning import screen_raw
-from starmill.model.facts import first_deliveries, price_sales
+from starmill.model.facts import Sales, first_deliveries
 from starmill.model.people import CUSTOMER, EMPLOYEE, flatten_customers, flatten_employees
 from starmill.model.products import price_periods, product_states
 from starmill.model.star import Star
 from starmill.operators.frames import union_all
 from starmill.operators.history import classify
-from starmill.operators.joins import lookup
-from starmill.schemas import CATEGORIES, NO_MARK, PRODUCTS, SALES
+from starmill.operators.joins import Spread, lookup
+from starmill.schemas import CATEGORIES, EMPLOYEES, NO_MARK, PRODUCTS, SALES
 from starmill.scratch import materialize
 from starmill.sources.tables import SourceTables
 
@@ -26,6 +26,7 @@ def batch_accounts(raw_sales: DataFrame) -> DataFrame:
     ``high_water_mark`` is the latest batch so far that added a fact. It lags behind the load log
     whenever a batch brings no new sale.
     """
+    # Rows are counted per id and batch first, so no window sees more than one row per batch.
     is_first = "salesid is not null and batchid = min(batchid) over (partition by salesid)"
     so_far = "over (order by batchid)"
     last_with_facts = f"max(if(n_loaded > 0, batchid, null)) {so_far}"
@@ -53,7 +54,7 @@ def batch_accounts(raw_sales: DataFrame) -> DataFrame:
 def till_agreement(staged: SourceTables) -> DataFrame:
     """Per batch, how the warehouse's line totals compare with those that the tills reported."""
     prices = price_periods(product_states(staged[PRODUCTS]))
-    facts = price_sales(first_deliveries(staged[SALES].drop("transactionnumber")), prices)
+    facts = Sales.of(staged[SALES], receipts=False).priced(prices).rows
     outcome = """case when total_price is null then 'unpriced'
         when totalprice is null then 'not_reported'
         when totalprice = total_price then 'equal'
@@ -75,16 +76,52 @@ def ignored_corrections(sales: DataFrame) -> DataFrame:
     """
     compared = [name for name in SALES.columns if name != SALES.id]
     batches = sales.groupBy("salesid").agg(F.expr("min(batchid) < max(batchid) as resent"))
-    resent = materialize(lookup(sales, batches.where("resent").drop("resent"), ["salesid"], "inner"))
+    resent_ids = materialize(batches.where("resent").select("salesid"))
+    # Copies of a sale can be equal in every column, so only their place in the scan spreads them.
+    place = "monotonically_increasing_id()"
+    resent = materialize(lookup(sales, resent_ids, ["salesid"], "inner", Spread(sales, place)))
     loaded = first_deliveries(resent).selectExpr(
         "salesid", "batchid as insert_date", f"struct({', '.join(compared)}) as loaded"
     )
     differs = {name: F.expr(f"bool_or(not ({name} <=> loaded.{name}))") for name in compared}
     return (
-        lookup(resent, loaded, ["salesid"])
+        lookup(resent, loaded, ["salesid"], spread=Spread(resent, place))
         .where(f"batchid > insert_date and loaded != struct({', '.join(compared)})")
         .groupBy(F.expr("salesid as sales_id"), "batchid", "insert_date")
-        .agg(F.count("*").alias("n_rows"), label_list(joined_labels(differs)).alias("changed_columns"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            label_list(joined_labels(differs)).alias("changed_columns"),
+        )
+    )
+
+
+def departed_employees(staged: SourceTables) -> DataFrame:
+    """Employees whom the latest staff list no longer names.
+
+    A load never closes an absent employee, so they stay current and sales still find them.
+    ``missing_since`` is the first list without them, and ``n_sales_since`` counts the facts
+    credited to them from that batch on.
+    """
+    staff = staged[EMPLOYEES]
+    # The window sees one row per delivery day.
+    lists = (
+        staff.selectExpr("batchid as last_listed")
+        .distinct()
+        .selectExpr("*", "lead(last_listed) over (order by last_listed) as missing_since")
+        .where("missing_since is not null")
+    )
+    departed = (
+        staff.groupBy(F.expr("employeeid as employee_id"))
+        .agg(F.min("batchid").alias("first_listed"), F.max("batchid").alias("last_listed"))
+        .join(F.broadcast(lists), "last_listed")
+    )
+    facts = first_deliveries(staged[SALES].select("salesid", "salespersonid", "batchid"))
+    credited = facts.groupBy("salespersonid", "batchid").count()
+    since = F.expr("salespersonid = employee_id and batchid >= missing_since")
+    return (
+        departed.join(credited, since, "left")
+        .groupBy("employee_id", "first_listed", "last_listed", "missing_since")
+        .agg(unit_sum("count").alias("n_sales_since"))
     )
 
 
@@ -94,27 +131,25 @@ def arrival_lags(star: Star) -> DataFrame:
     A sale is late if it is dated on or before the previous batch with facts, which should have had
     it. The lag figures leave out sales dated in the future.
     """
-    per_day = materialize(star.sales("insert_date", "sale_date").groupBy("insert_date", "sale_date").count())
+    dates = ["insert_date", "sale_date"]
+    per_day = materialize(star.sales(*dates).groupBy(*dates).count())
+    # The window sees one row per batch.
     batches = (
         per_day.select("insert_date")
         .distinct()
         .selectExpr("insert_date", "lag(insert_date) over (order by insert_date) as previous_batch")
     )
-
-    def n_where(condition: str) -> str:
-        return f"sum(if({condition}, count, 0))"
-
     return (
         per_day.join(F.broadcast(batches), "insert_date")
-        .withColumn("days", F.datediff("insert_date", "sale_date"))
+        .withColumn("lag", F.when(F.expr("sale_date <= insert_date"), F.datediff(*dates)))
         .groupBy("insert_date")
         .agg(
             F.expr("sum(count) as n_sales"),
-            F.expr(f"{n_where('sale_date is null')} as n_undated"),
-            F.expr(f"{n_where('days < 0')} as n_future"),
-            F.expr(f"{n_where('sale_date <= previous_batch')} as n_late"),
-            F.expr("max(if(days >= 0, days, null)) as max_lag_days"),
-            F.expr(f"try_divide(sum(greatest(days, 0) * count), {n_where('days >= 0')}) as mean_lag_days"),
+            F.expr("sum(if(sale_date is null, count, 0)) as n_undated"),
+            F.expr("sum(if(sale_date > insert_date, count, 0)) as n_future"),
+            F.expr("sum(if(sale_date <= previous_batch, count, 0)) as n_late"),
+            F.expr("max(lag) as max_lag_days"),
+            F.expr("sum(lag * count) / sum(if(lag is null, null, count)) as mean_lag_days"),
         )
     )
 
@@ -135,13 +170,14 @@ def dimension_churn(staged: SourceTables) -> DataFrame:
         "dim_employee": (flatten_employees(staged), EMPLOYEE.id, EMPLOYEE.attributes),
     }
     changes = union_all(
-        classify(rows, id_column, "batchid", tracked).selectExpr(f"'{name}' as dimension", "batchid", "change")
+        classify(rows, id_column, tracked).selectExpr(f"'{name}' as dimension", "batchid", "change")
         for name, (rows, id_column, tracked) in arrivals.items()
     )
+    kinds = ("new", "changed", "unchanged")
     so_far = "over (partition by dimension order by batchid)"
     return (
         changes.groupBy("dimension", "batchid")
-        .agg(*[F.expr(f"count_if(change = '{c}') as n_{c}") for c in ("new", "changed", "unchanged")])
+        .agg(*[F.expr(f"count_if(change = '{kind}') as n_{kind}") for kind in kinds])
         .selectExpr(
             "*",
             f"sum(n_new) {so_far} - n_new - n_changed - n_unchanged as n_absent",

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from starmill.functions.money import MONEY, money_sum
 from starmill.operators.frames import union_all
-from starmill.plans.warehouse import PUBLIC_TABLES, Snapshot, Warehouse
+from starmill.plans.star_steps import CONSTRAINTS, judge_star_keys
+from starmill.plans.warehouse import PRODUCT_STATES, PUBLIC_TABLES, Snapshot, Warehouse
 
 
 def table_sizes(warehouse: Warehouse, snapshot: Snapshot | None = None) -> DataFrame:
-    """``namespace``, ``table_name``, ``column_names`` and ``n_rows`` of the staging and star tables."""
+    """The ``namespace``, ``table_name``, ``column_names`` and ``n_rows`` of each public table."""
     snapshot = snapshot or warehouse.snapshot()
 
     def size(name: str) -> DataFrame:
@@ -27,6 +28,26 @@ def table_sizes(warehouse: Warehouse, snapshot: Snapshot | None = None) -> DataF
     return union_all(map(size, PUBLIC_TABLES))
 
 
+def constraint_report(warehouse: Warehouse) -> DataFrame:
+    """Check the whole published star against its key constraints; a load checks only what it wrote.
+
+    Returns:
+        Per ``constraint_name``: its defined ``n_keys``; the ``n_pointers`` to them, which are facts
+        or, for a ``current_`` constraint, closed versions; and its ``n_violations`` and ``passed``.
+    """
+    snapshot = warehouse.snapshot()
+    return (
+        judge_star_keys(warehouse, {name: snapshot[name] for name in CONSTRAINTS})
+        .groupBy(F.col("constraint").alias("constraint_name"))
+        .agg(
+            F.expr("count_if(n_defined > 0) as n_keys"),
+            F.expr("sum(n_rows - n_defined) as n_pointers"),
+            F.expr("count(problem) as n_violations"),
+            F.expr("count(problem) = 0 as passed"),
+        )
+    )
+
+
 def star_contents(warehouse: Warehouse, snapshot: Snapshot | None = None) -> DataFrame:
     """Every row of the three dimensions and the facts, by natural id, dates and amount.
 
@@ -43,51 +64,56 @@ def star_contents(warehouse: Warehouse, snapshot: Snapshot | None = None) -> Dat
     }
     names = ("table_name", "natural_id", "from_date", "end_date", "amount")
     return union_all(
-        rows.selectExpr(f"'{table}'", *values).toDF(*names) for table, (rows, *values) in columns.items()
+        rows.selectExpr(f"'{table}'", *values).toDF(*names)
+        for table, (rows, *values) in columns.items()
     )
 
 
+_ROW_COUNTS = {
+    "product_rows": "dim_product",
+    "customer_rows": "dim_customer",
+    "employee_rows": "dim_employee",
+    "fact_rows": "fact_sales",
+}
+
+
+def _totals(contents: DataFrame, by: str) -> DataFrame:
+    counts = [f"count_if(table_name = '{table}') as {name}" for name, table in _ROW_COUNTS.items()]
+    revenue = money_sum("if(table_name = 'fact_sales', amount, null)").alias("revenue")
+    return contents.groupBy(by).agg(*map(F.expr, counts), revenue)
+
+
 def star_totals(warehouse: Warehouse, snapshots: dict[int, Snapshot], label: str) -> DataFrame:
     """Row counts and revenue of some snapshots, each under its number in the column ``label``."""
-    rows = union_all(
+    contents = union_all(
         star_contents(warehouse, snapshot).withColumn(label, F.lit(number))
         for number, snapshot in snapshots.items()
     )
-    tables = {"product": "dim_product", "customer": "dim_customer", "employee": "dim_employee", "fact": "fact_sales"}
-    return rows.groupBy(label).agg(
-        *[F.expr(f"count_if(table_name = '{table}') as {kind}_rows") for kind, table in tables.items()],
-        money_sum("if(table_name = 'fact_sales', amount, null)").alias("revenue"),
-    )
+    return _totals(contents, label)
 
 
 def load_history(warehouse: Warehouse) -> DataFrame:
-    """One row per loaded batch: its record counts, the dimensions' sizes after it, and its facts."""
+    """One row per loaded batch: its record counts, the dimensions' sizes after it, its facts."""
     snapshot = warehouse.snapshot()
-    star = warehouse.star(snapshot)
-    first_batches = star.product_states.groupBy("product_id").agg(F.min("insert_date").alias("day"))
-    arrivals = union_all(
-        rows.selectExpr(f"'{kind}' as kind", f"{day} as batchid", f"cast({amount} as {MONEY}) as amount")
-        for kind, rows, day, amount in (
-            ("product", first_batches, "day", "null"),
-            ("customer", star.customers, "start_date", "null"),
-            ("employee", star.employees, "start_date", "null"),
-            ("fact", star.facts, "insert_date", "total_price"),
-        )
-    )
-    kinds = ("product", "customer", "employee")
-    added = arrivals.groupBy("batchid").agg(
-        *[F.expr(f"count_if(kind = '{kind}') as {kind}") for kind in (*kinds, "fact")],
-        money_sum("amount").alias("revenue"),
+    # A product's row carries the date of its last delivery, but it was added by its first.
+    products = (
+        warehouse.read(snapshot[PRODUCT_STATES])
+        .groupBy("product_id")
+        .agg(F.min("insert_date").alias("from_date"))
+        .selectExpr("'dim_product' as table_name", "from_date")
     )
+    others = star_contents(warehouse, snapshot).where("table_name != 'dim_product'")
+    added = _totals(others.unionByName(products, allowMissingColumns=True), "from_date")
+    sizes = ("product_rows", "customer_rows", "employee_rows")
     return (
         warehouse.load_log(snapshot)
-        .join(added, "batchid", "full")
+        .join(added.withColumnRenamed("from_date", "batchid"), "batchid", "full")
         .selectExpr(
             "batchid",
             "n_staged",
             "n_quarantined",
-            *[f"coalesce(sum({kind}) over (order by batchid), 0) as {kind}_rows" for kind in kinds],
-            "coalesce(fact, 0) as facts_added",
+            *[f"coalesce(sum({size}) over (order by batchid), 0) as {size}" for size in sizes],
+            "coalesce(fact_rows, 0) as facts_added",
             "coalesce(revenue, 0) as revenue_added",
         )
         .where("n_staged is not null")

@@ -76,6 +76,11 @@ def find_ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.ignored_corrections(staged_tables(spark, data_dir)[SALES])
 
 
+def find_departed_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employees who are no longer listed but still current, and the sales credited since."""
+    return reconcile.departed_employees(staged_tables(spark, data_dir))
+
+
 def late_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each batch's sales arrive, and how many are undated or dated in the future."""
     return reconcile.arrival_lags(derived_star(spark, data_dir))

@@ -37,14 +37,20 @@ def forecast_category_demand(
 
 
 def predict_repeat_purchase(
-    spark: SparkSession, data_dir: str, horizon_days: int = 60, model_path: str | None = None
+    spark: SparkSession, data_dir: str, horizon_days: int = 60, model_folder: str | None = None
 ) -> DataFrame:
-    """Learn who buys again within the horizon, save the model, and test it on the latest period."""
+    """Learn who buys again within the horizon, and score the customers of the latest period.
+
+    ``model_folder`` receives the model, and its quality on that held-out period.
+    """
     examples = repeat_purchase.build_examples(derived_star(spark, data_dir), horizon_days)
     model = repeat_purchase.train(examples.training)
-    model.save(spark, model_path or f"{scratch_folder(spark, 'model')}/repeat_purchase.json")
     scored = model.score(examples.held_out)
-    log.info("on the held-out period: %s", repeat_purchase.evaluate(scored))
+    quality = repeat_purchase.evaluate(scored)
+    log.info("on the held-out period: %s", quality)
+    folder = model_folder or scratch_folder(spark, "model")
+    model.save(spark, f"{folder}/model.json")
+    quality.save(spark, f"{folder}/quality.json")
     return scored.drop("recent_visits")
 
 

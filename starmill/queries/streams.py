@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.plans.folder_load import FolderLoader
-from starmill.plans.star_load import load_dimensions
 from starmill.plans.summaries import read_summary
+from starmill.plans.table_load import load_dimensions
 from starmill.plans.warehouse import DIM_CUSTOMER, DIM_PRODUCT
 from starmill.quality.warehouse import load_history
 from starmill.queries.inputs import published_facts, scratch_warehouse, staged_tables

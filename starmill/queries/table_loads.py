@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.model.people import CUSTOMER, EMPLOYEE, flatten_customers
-from starmill.model.products import new_product_keys, product_states
+from starmill.model.products import new_product_keys
 from starmill.model.star import DerivedStar
 from starmill.operators.dedupe import one_per_key
 from starmill.operators.frames import union_all
@@ -16,8 +16,8 @@ from starmill.operators.history import VersionedDimension, with_new_keys
 from starmill.plans.export import control_totals, export_sales
 from starmill.plans.restate import repair_keys, roll_back
 from starmill.plans.staging import append_to_staging
-from starmill.plans.star_load import load_dimensions, load_star, seed_dimension
 from starmill.plans.summaries import refresh_daily_product_sales
+from starmill.plans.table_load import load_dimensions, load_star, seed_dimension
 from starmill.plans.warehouse import (
     DIM_CUSTOMER,
     DIM_EMPLOYEE,
@@ -26,7 +26,7 @@ from starmill.plans.warehouse import (
     Warehouse,
     set_up,
 )
-from starmill.quality.warehouse import star_contents, table_sizes
+from starmill.quality.warehouse import constraint_report, star_contents, table_sizes
 from starmill.queries.inputs import published_facts, scratch_warehouse, staged_tables
 from starmill.schemas import CATEGORIES, CITIES, COUNTRIES, PRODUCTS, SALES
 from starmill.session import concurrently
@@ -35,9 +35,11 @@ from starmill.sources.tables import read_raw_tables
 
 
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a warehouse and stage the lookups; show its tables after a second setup and a reset."""
+    """Set up a warehouse, stage the lookups, and show its tables after a new setup and a reset."""
     warehouse, raw = scratch_warehouse(spark), read_raw_tables(spark, data_dir)
-    append_to_staging(warehouse, {source: raw[source] for source in (CATEGORIES, CITIES, COUNTRIES)})
+    append_to_staging(
+        warehouse, {source: raw[source] for source in (CATEGORIES, CITIES, COUNTRIES)}
+    )
     kept = table_sizes(set_up(spark, warehouse.location))
     after_reset = table_sizes(set_up(spark, warehouse.location, reset=True))
     return kept.withColumnRenamed("n_rows", "rows_kept").join(
@@ -49,7 +51,7 @@ def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_staging_to_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Export the cleaned sales twice, as a rerun would; return control totals of the database table."""
+    """Export the cleaned sales twice, as a rerun would, and total up what the database holds."""
     warehouse, database = scratch_warehouse(spark), database or Database.of_session(spark)
     sales = staged_tables(spark, data_dir)[SALES]
     export_sales(warehouse, sales, database)
@@ -94,6 +96,11 @@ def sales_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(STAR_VIEW)
 
 
+def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all batches, then audit the star's unique keys, foreign keys and current versions."""
+    return constraint_report(_loaded_warehouse(spark, data_dir))
+
+
 def repair_late_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all batches, then repair and return the facts that came before their master data."""
     return repair_keys(_loaded_warehouse(spark, data_dir))
@@ -112,7 +119,7 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     star = DerivedStar(staged)
 
     def of_products() -> DataFrame:
-        keys = new_product_keys(product_states(staged[PRODUCTS]))
+        keys = new_product_keys(staged[PRODUCTS])
         return keys.selectExpr("'dim_product'", "product_id", "first_batch", "sk_product")
 
     def of_people(name: str, dimension: VersionedDimension, versions: DataFrame) -> DataFrame:
@@ -132,7 +139,7 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_dimension_with_defaults(
     spark: SparkSession, data_dir: str, today: str | None = "2022-12-01"
 ) -> DataFrame:
-    """Start the customer dimension from each customer's latest name and address, without history."""
+    """Start the customer dimension from just each customer's latest name and address."""
     deliveries = flatten_customers(staged_tables(spark, data_dir)).select(
         "customer_id", "batchid", "customer_first_name", "customer_last_name", "customer_address"
     )

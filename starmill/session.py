@@ -34,6 +34,21 @@ def build_session(
     return builder.getOrCreate()
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is in local mode, where all tasks share one machine and one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the session broadcasts a join side; negative for never."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at the same time and return their results in order.
 

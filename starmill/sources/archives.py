@@ -104,7 +104,9 @@ def inspect_archives(archives: DataFrame, subtree: str = INPUT_SUBTREE) -> DataF
             "archive_name string, path string, status string, size_bytes bigint, sha256 string",
         )
     )
-    refusals = refused_archives(inventory).groupBy("status").agg(F.count("*"), F.min("archive_name"))
+    refusals = refused_archives(inventory).groupBy("status").agg(
+        F.count("*"), F.min("archive_name")
+    )
     for status, count, example in refusals.collect():
         log.warning("refused %d %s archive(s), among them %s", count, status, example)
     return inventory

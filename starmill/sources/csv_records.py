@@ -8,13 +8,14 @@ table of headers says where each file keeps each column. Nothing is inferred and
 from __future__ import annotations
 
 import re
+from collections import namedtuple
 from collections.abc import Iterator, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.csv_fields import split_fields, unquote, without_carriage_return
+from starmill.functions.csv_fields import split_fields, without_carriage_return
 from starmill.operators.frames import empty_frame, local_frame, union_all
 from starmill.schemas import Schema, Source
 from starmill.sources.input_root import InputFile
@@ -33,6 +34,7 @@ _LAYOUT: Schema = {
     "positions": "array<int>",
     "unknown_column": "boolean",
 }
+_Layout = namedtuple("_Layout", _LAYOUT)
 _IS_HEADER = "line <=> header"
 
 # Spark reports the file of a row as an escaped URI.
@@ -67,7 +69,10 @@ def read_records_in_passes(
     counted = lines.observe(seen, F.expr(f"count_if({_IS_HEADER}) as n_headers"))
     yield _split(counted.where(f"not ({_IS_HEADER})"), source, files)
     n_headed_files = len(_files_with_lines(source, files))
-    if n_headed_files and seen.get["n_headers"] > n_headed_files:
+    n_headers = seen.get["n_headers"] if n_headed_files else 0
+    if n_headers < n_headed_files:
+        raise OSError(f"files for {source.table} changed or vanished while they were being read")
+    if n_headers > n_headed_files:
         yield _split(_repeated_headers(lines), source, files)
 
 
@@ -77,7 +82,7 @@ def _files_with_lines(source: Source, files: Sequence[InputFile]) -> list[InputF
 
 def _read_lines(spark: SparkSession, source: Source, files: Sequence[InputFile]) -> DataFrame:
     layouts = [
-        (
+        _Layout(
             piece,
             file.path,
             file.batchid,
@@ -97,17 +102,24 @@ def _read_lines(spark: SparkSession, source: Source, files: Sequence[InputFile])
     return union_all(_scan(spark, layouts[start : start + PIECES_PER_SCAN]) for start in starts)
 
 
-def _scan(spark: SparkSession, layouts: Sequence[tuple]) -> DataFrame:
-    literal_paths = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", piece) for piece, *_ in layouts]
+def _literal(text: str) -> str:
+    return re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", text)
+
+
+def _scan(spark: SparkSession, layouts: Sequence[_Layout]) -> DataFrame:
+    # Listing a few folders is far cheaper than asking for each file. The name filter lets little
+    # else through, and the join drops the lines of whatever it does.
+    folders = sorted({_literal(layout.piece.rpartition("/")[0]) for layout in layouts})
+    sources = ",".join(sorted({_literal(layout.source) for layout in layouts}))
+    names = f"*.{{{sources}}}{{,.*}}.csv{{,.piece-*}}"
     return (
-        spark.read.text(literal_paths, lineSep="\n")
+        spark.read.text(folders, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
         .select(
             F.expr(f"{_PIECE_OF_ROW} as piece"),
             without_carriage_return(F.col("value")).alias("line"),
         )
         .where("line != ''")
-        .join(F.broadcast(local_frame(spark, layouts, _LAYOUT)), "piece", "left")
-        .withColumn("path", F.expr("coalesce(path, raise_error('no header known for ' || piece))"))
+        .join(F.broadcast(local_frame(spark, layouts, _LAYOUT)), "piece")
     )
 
 
@@ -127,7 +139,6 @@ def _split(lines: DataFrame, source: Source, files: Sequence[InputFile]) -> Data
     delimiters = {file.delimiter for file in _files_with_lines(source, files)} or {";"}
     fields = split_fields(F.col("line"), F.col("delimiter"), delimiters)
     by_name = [f"get(fields, positions[{i}]) as {name}" for i, name in enumerate(source.columns)]
-    unquoted, without_null_tokens = _value_steps(source)
     return (
         lines.withColumn("fields", fields)
         .selectExpr(
@@ -135,15 +146,13 @@ def _split(lines: DataFrame, source: Source, files: Sequence[InputFile]) -> Data
             *["path", "batchid", "source", "line", "unknown_column"],
             "size(fields) > width as surplus",
         )
-        .withColumns(unquoted)
-        .withColumns(without_null_tokens)
+        .withColumns(_without_null_tokens(source))
     )
 
 
 @cache
-def _value_steps(source: Source) -> tuple[dict[str, Column], dict[str, Column]]:
-    text = {field: F.col(field.name) for field in source.fields}
-    return (
-        {field.name: unquote(value) for field, value in text.items()},
-        {field.name: F.when(~value.isin(*field.null_tokens), value) for field, value in text.items()},
-    )
+def _without_null_tokens(source: Source) -> dict[str, Column]:
+    return {
+        field.name: F.when(~F.col(field.name).isin(*field.null_tokens), F.col(field.name))
+        for field in source.fields
+    }

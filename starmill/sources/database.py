@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.filesystem import qualified
+from starmill.scratch import scratch_folder
+from starmill.session import runs_in_one_process
+
 URL_SETTING = "spark.starmill.database.url"
 
 
@@ -33,12 +36,15 @@ class Database:
         url = spark.conf.get(URL_SETTING, None)
         if url:
             return cls(url)
-        if not spark.sparkContext.master.startswith("local"):
+        scheme, _, folder = qualified(spark, scratch_folder(spark, "database")).partition(":")
+        if not (runs_in_one_process(spark) and scheme == "file"):
             raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
-        return cls(f"jdbc:derby:memory:{uuid4().hex};create=true")
+        # Derby would otherwise leave its log in the working directory.
+        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/log")
+        return cls(f"jdbc:derby:{folder}/derby;create=true")
 
     def replace_rows(self, table: str, rows: DataFrame) -> None:
-        """Empty a table, keeping its definition, and insert ``rows``. A missing table is created."""
+        """Empty a table, keeping its definition, or create it; then insert ``rows``."""
         (
             rows.write.option("truncate", "true")
             .option("batchsize", self.rows_per_insert)
@@ -46,7 +52,14 @@ class Database:
             .jdbc(self.url, table, "overwrite", dict(self.properties))
         )
 
-    def read(self, spark: SparkSession, table: str, split_on: str, low: int, high: int) -> DataFrame:
+    def count(self, spark: SparkSession, table: str) -> int:
+        """The number of rows in a table, counted by the database."""
+        counted = f"(select count(*) as n from {table}) counted"
+        return spark.read.jdbc(self.url, counted, properties=dict(self.properties)).first()[0]
+
+    def read(
+        self, spark: SparkSession, table: str, split_on: str, low: int, high: int
+    ) -> DataFrame:
         """Read a whole table in parallel, by ranges of an integer column.
 
         ``low`` and ``high`` only place the splits; rows outside them are read as well.

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from starmill import filesystem
 from starmill.functions.csv_fields import header_names
 from starmill.operators.frames import local_frame
+from starmill.schemas import ddl
 from starmill.sources.manifest import route_files
 from starmill.sources.registry import DEFAULT_REGISTRY, Registry
 from starmill.sources.task_files import Folder, flat_map
@@ -66,33 +67,44 @@ class InputRoot:
         names = filesystem.list_names(self.spark, self.location, folders_only=True)
         return [day for day in map(_folder_date, names) if day]
 
-    def files(self, batches: Sequence[date]) -> list[InputFile]:
-        """The routed files of some batches. Executors list the folders and read the headers."""
-        folder = Folder(self.location)
-        names = local_frame(self.spark, [(folder_name(day),) for day in batches], {"name": "string"})
-        stored = flat_map(names, folder.files_under, "piece string, size bigint, modified bigint")
+    def manifest(self, batches: Sequence[date]) -> DataFrame:
+        """The rows of ``route_files`` for all files of some batches, as listed by the executors."""
+        folders = [(folder_name(batch),) for batch in batches]
+        stored = flat_map(
+            local_frame(self.spark, folders, {"folder": "string"}),
+            Folder(self.location).files_under,
+            "piece string, size bigint, modified bigint",
+        )
         files = (
             stored.withColumn("path", F.regexp_replace("piece", _PIECE_SUFFIX, ""))
+            # Few bytes, but each row will cost a request to the store: spread them by count.
             .repartition(self.spark.sparkContext.defaultParallelism, "path")
             .groupBy("path")
-            .agg(F.expr("sort_array(collect_list(piece))"), F.sum("size"), F.max("modified"))
+            .agg(
+                F.expr("sort_array(collect_list(piece)) as pieces"),
+                F.expr("sum(size) as size"),
+                F.expr("max(modified) as modified"),
+            )
         )
-        routed = route_files(files, self.registry).where("status = 'routed'").drop("status")
+        return route_files(files, self.registry)
+
+    def files(self, batches: Sequence[date]) -> list[InputFile]:
+        """The routed files of some batches, with headers that the executors have read.
+
+        Like the file index of any scan, this holds one short entry per file and no records.
+        """
+        folder = Folder(self.location)
 
         def with_header(path: str, pieces: list[str], *rest: object) -> Iterator[tuple]:
             yield path, pieces, *rest, _first_filled_line(folder, pieces)
 
-        headed = flat_map(
-            routed,
-            with_header,
-            """path string, pieces array<string>, size bigint, modified bigint, batchid date,
-            source string, table_name string, delimiter string, header binary""",
-        )
+        routed = self.manifest(batches).where("status = 'routed'").drop("status")
+        headed = flat_map(routed, with_header, ddl(dict(routed.dtypes) | {"header": "binary"}))
         delimiters = [route.delimiter for route in self.registry.values()]
-        columns = header_names(F.col("header").cast("string"), F.col("delimiter"), delimiters)
+        names = header_names(F.col("header").cast("string"), F.col("delimiter"), delimiters)
         return [
             InputFile(**row.asDict() | {"pieces": [f"{self.location}/{p}" for p in row.pieces]})
-            for row in sorted(headed.withColumn("names", columns).collect())
+            for row in sorted(headed.withColumn("names", names).collect())
         ]
 
 
@@ -128,7 +140,8 @@ def restore_input_root(
 ) -> InputRoot:
     """Lay a table of lines (``path``, ``line_no`` from 1, ``line``) out as files in a new folder.
 
-    No task holds more than ``lines_per_piece`` lines of a file, however long the file is.
+    No task holds more than ``lines_per_piece`` lines of a file, however long the file is. Files
+    outside any folder belong to no batch and are left out.
     """
     root = InputRoot(lines.sparkSession, location, registry)
     filesystem.make_folder(root.spark, root.location)
@@ -138,12 +151,13 @@ def restore_input_root(
         path, number = key[0].as_py(), key[1].as_py()
         text = "\n".join(piece.sort_by("line_no")["line"].to_pylist())
         with folder.create(f"{path}.piece-{number:06d}" if number else path) as stream:
-            stream.write((f"\n{text}" if number else text).encode())
+            stream.write((f"\n{text}" if number else text or "\n").encode())
         return pa.table({"n_lines": [piece.num_rows]})
 
     piece_number = f"greatest(line_no - 1, 0) div {lines_per_piece} as piece"
     (
-        lines.selectExpr("path", piece_number, "line_no", "line")
+        lines.where("contains(path, '/')")
+        .selectExpr("path", piece_number, "line_no", "line")
         .groupBy("path", "piece")
         .applyInArrow(write_piece, "n_lines bigint")
         .write.format("noop")

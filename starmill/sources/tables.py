@@ -41,7 +41,7 @@ def _read(spark: SparkSession, folder: str, name: str, schema: Schema) -> DataFr
 
 
 def read_raw_tables(spark: SparkSession, folder: str) -> SourceTables:
-    """The seven raw tables: records split into columns and stamped with a batch, but not cleaned."""
+    """The seven raw tables: records split into columns and dated by batch, but not cleaned."""
     return SourceTables(lambda source: _read(spark, folder, source.raw_table, source.raw_schema))
 
 

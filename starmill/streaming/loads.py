@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.plans.folder_load import FolderLoader
-from starmill.plans.staging import take_in_raw
-from starmill.plans.star_load import append_facts, check_changes, merge_dimensions
+from starmill.plans.staging import Intake, take_in_raw
+from starmill.plans.star_steps import append_facts, check_changes, merge_dimensions
 from starmill.plans.warehouse import (
     DIM_CUSTOMER,
     DIM_EMPLOYEE,
@@ -67,8 +67,8 @@ def maintain_dimension(
     ``lookups`` supplies the staged categories, cities and countries.
     """
 
-    def merge(snapshot: Snapshot, rows: DataFrame) -> Snapshot:
-        staged = lookups.with_table(source, rows)
+    def merge(snapshot: Snapshot, intake: Intake) -> Snapshot:
+        staged = lookups.with_table(source, warehouse.read(intake.accepted))
         return merge_dimensions(warehouse, snapshot, staged, [_DIMENSION_OF[source]])
 
     return _cleaned_into_warehouse(warehouse, source, raw_rows, merge)
@@ -80,20 +80,22 @@ def maintain_facts(warehouse: Warehouse, raw_sales: DataFrame) -> DataStreamWrit
     Sales must come in whole batches and in date order, after the dimensions of their batch. The
     dimensions may be further ahead: a sale still gets the versions and price of its own batch.
     """
-    return _cleaned_into_warehouse(
-        warehouse, SALES, raw_sales, lambda snapshot, rows: append_facts(warehouse, snapshot, rows)
-    )
+
+    def append(snapshot: Snapshot, intake: Intake) -> Snapshot:
+        return append_facts(warehouse, snapshot, warehouse.read(intake.accepted), intake.batches)
+
+    return _cleaned_into_warehouse(warehouse, SALES, raw_sales, append)
 
 
 def _cleaned_into_warehouse(
     warehouse: Warehouse,
     source: Source,
     raw_rows: DataFrame,
-    load: Callable[[Snapshot, DataFrame], Snapshot],
+    load: Callable[[Snapshot, Intake], Snapshot],
 ) -> DataStreamWriter:
     def apply(snapshot: Snapshot, rows: DataFrame) -> Snapshot:
         intake = take_in_raw(warehouse, source, rows)
-        draft = load(snapshot, warehouse.read(intake.accepted))
+        draft = load(snapshot, intake)
         check_changes(warehouse, snapshot, draft)
         return draft.with_tables({QUARANTINE: draft[QUARANTINE] + intake.rejected})
 

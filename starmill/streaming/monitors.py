@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmill.analytics.revenue import n_sales, revenue, units
+from starmill.analytics.measures import n_sales, revenue, units
 from starmill.functions.parsing import COMPACT_DAY
 from starmill.model.cleaning import clean
-from starmill.model.facts import first_deliveries, price_sales, without_loaded
+from starmill.model.facts import Sales
 from starmill.model.products import price_periods, product_states
 from starmill.plans.summaries import Summary, merge_summary, read_summary
 from starmill.plans.warehouse import Snapshot, Table, Warehouse
@@ -38,7 +38,14 @@ _COUNTED: Schema = {
     "batchid": "date",
 }
 
-_QUALITY_COUNTS = ("n_rows", "n_missing_id", "n_bad_date", "n_no_date", "n_unknown_product", "n_unusable")
+_QUALITY_COUNTS = (
+    "n_rows",
+    "n_missing_id",
+    "n_bad_date",
+    "n_no_date",
+    "n_unknown_product",
+    "n_unusable",
+)
 SALES_QUALITY = Summary(
     "live.sales_quality",
     keys={"batchid": "date"},
@@ -58,8 +65,9 @@ def maintain_daily_sales(
 
     def apply(snapshot: Snapshot, rows: DataFrame) -> Snapshot:
         counted = snapshot.tables.get(COUNTED_SALES, Table(_COUNTED))
-        unseen = without_loaded(first_deliveries(clean(rows, SALES).drop("transactionnumber")), warehouse.read(counted))
-        priced = price_sales(unseen, prices).withColumnsRenamed({"salesid": "sales_id", "salesdate": "sale_date"})
+        unseen = Sales.of(clean(rows, SALES), receipts=False).without(warehouse.read(counted))
+        names = {"salesid": "sales_id", "salesdate": "sale_date"}
+        priced = unseen.priced(prices).rows.withColumnsRenamed(names)
         added = warehouse.write(COUNTED_SALES, priced.selectExpr(*_COUNTED))
         totals = (
             warehouse.read(added)

@@ -36,7 +36,9 @@ def replay_table(
     folder = scratch_folder(spark, "replay")
     arrival = F.col("batchid") if whole_batches else F.pmod(F.hash(*raw.columns), F.lit(triggers))
     raw.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(f"{folder}/waiting")
-    _release(spark, folder, triggers, lambda watched: writer(read_raw_stream(spark, source, watched)))
+    _release(
+        spark, folder, triggers, lambda watched: writer(read_raw_stream(spark, source, watched))
+    )
 
 
 def replay_input_root(

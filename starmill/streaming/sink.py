@@ -27,7 +27,7 @@ def read_raw_stream(spark: SparkSession, source: Source, folder: str) -> DataFra
 def on_each_trigger(
     warehouse: Warehouse, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer whose checkpoint lives in the warehouse, and starts over when that is rolled back."""
+    """A writer whose checkpoint lives in the warehouse, and starts over after a rollback."""
     checkpoint = f"{warehouse.location}/_streams/{warehouse.snapshot().generation}/{name}"
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 
