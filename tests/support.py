@@ -2,11 +2,91 @@
 
 from __future__ import annotations
 
+import io
 import math
+import warnings
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from zipfile import ZIP_DEFLATED, ZipFile
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from starmill.schemas import SOURCES, Schema
+from starmill.sources.tables import INPUT_ARCHIVES, LANDING_LINES
+
+_TABLES = {source.raw_table: source.raw_schema for source in SOURCES}
+_TABLES |= {"landing_lines": LANDING_LINES, "input_archives": INPUT_ARCHIVES}
+
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "boolean": pa.bool_(),
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "decimal(6,2)": pa.decimal128(6, 2),
+    "decimal(18,2)": pa.decimal128(18, 2),
+}
+
+# Settings under which small data takes the paths of large data: shuffled joins and many partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def _arrow_table(schema: Schema, rows: Sequence[tuple]) -> pa.Table:
+    fields = pa.schema({name: _ARROW_TYPES[kind] for name, kind in schema.items()})
+    return pa.Table.from_pylist([dict(zip(schema, row, strict=True)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, schema: Schema, rows: Sequence[tuple]) -> DataFrame:
+    """A small DataFrame."""
+    return spark.createDataFrame(_arrow_table(schema, rows))
+
+
+def write_tables(folder: Path, **rows: Sequence[tuple]) -> str:
+    """Write a folder of delivered tables; those that aren't given are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, schema in _TABLES.items():
+        pq.write_table(_arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_files(root: Path, files: Mapping[str, str | bytes]) -> str:
+    """Write files under a folder, byte for byte."""
+    root.mkdir(parents=True, exist_ok=True)
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(root)
+
+
+def zipped(*members: tuple[str, str | bytes]) -> bytes:
+    """A ZIP archive of (name, content) pairs, in which a name may repeat."""
+    buffer = io.BytesIO()
+    with ZipFile(buffer, "w", ZIP_DEFLATED) as archive, warnings.catch_warnings(action="ignore"):
+        for name, content in members:
+            archive.writestr(name, content)
+    return buffer.getvalue()
 
 
 def query_tables(folder: str | Path, sql: str) -> pa.Table:
@@ -18,9 +98,17 @@ def query_tables(folder: str | Path, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    rows = zip(*[column.to_pylist() for column in table.columns])
-    return sorted(rows, key=lambda row: repr([v for v in row if not isinstance(v, float)]))
+def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """The rows of a result as tuples, sorted with nulls last; floats only break ties."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    rows = zip(*[table[name].to_pylist() for name in columns or table.column_names])
+    kinds = [table.schema.field(name).type for name in columns or table.column_names]
+    order = sorted(range(len(kinds)), key=lambda i: pa.types.is_floating(kinds[i]))
+    return sorted(rows, key=lambda row: [_sortable(row[i]) for i in order])
+
+
+def _sortable(value: object) -> tuple:
+    return value is None, [_sortable(v) for v in value] if isinstance(value, list) else value
 
 
 def _same(got: object, expected: object) -> bool:
@@ -33,9 +121,16 @@ def differences(got: pa.Table, expected: pa.Table) -> str:
     """How two results differ, apart from row order and float noise; empty if they don't."""
     if got.column_names != expected.column_names:
         return f"columns {got.column_names} instead of {expected.column_names}"
-    for row, wanted in zip(_sorted_rows(got), _sorted_rows(expected)):
+    for row, wanted in zip(rows_of(got), rows_of(expected)):
         if not all(map(_same, row, wanted)):
             return f"{row} instead of {wanted} ({got.num_rows} and {expected.num_rows} rows)"
     if got.num_rows != expected.num_rows:
         return f"{got.num_rows} rows instead of {expected.num_rows}"
     return ""
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan after adaptive execution has run it."""
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return plan.split("== Initial Plan ==")[0]
