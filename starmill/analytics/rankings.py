@@ -13,7 +13,7 @@ from starmill.analytics.measures import n_receipts, n_sales, revenue, units
 from starmill.functions.money import share
 from starmill.model.star import Star
 from starmill.operators.dedupe import top_per_key
-from starmill.operators.joins import lookup
+from starmill.operators.joins import Spread, lookup
 from starmill.operators.ranking import running_totals
 from starmill.scratch import materialize
 
@@ -75,7 +75,8 @@ def monthly_leaderboard(star: Star) -> DataFrame:
     names = star.employees.where("is_current").selectExpr(
         "employee_id", "employee_first_name as first_name", "employee_last_name as last_name"
     )
-    return lookup(totals.join(names, "employee_id"), ranks, [*month, "revenue"]).select(
+    ranked = lookup(totals, ranks, [*month, "revenue"], spread=Spread(totals, "employee_id"))
+    return ranked.join(names, "employee_id").select(
         *[*month, "employee_id", "first_name", "last_name"],
         *["n_sales", "n_discounted", "n_receipts", "revenue", "revenue_rank"],
     )

@@ -27,15 +27,15 @@ def summarize(star: Star, attributes: Sequence[str]) -> DataFrame:
 
 def monthly_kpis(star: Star) -> DataFrame:
     """Headline figures per month of sale. ``growth`` compares with the previous calendar month."""
-    month = ["year", "month_id", "month_name"]
     month_before = "over (order by year * 12 + month_id range between 1 preceding and 1 preceding)"
+    n_customers = F.count_distinct("customer_id").alias("n_customers")
     return (
-        star.sales(*month, "transaction_no", "customer_id", "total_price")
-        .where("year is not null")
-        .groupBy(*month)
-        .agg(
-            n_sales(), n_receipts(), F.count_distinct("customer_id").alias("n_customers"), revenue()
-        )
+        star.sales("sale_date", "transaction_no", "customer_id", "total_price")
+        .where("sale_date is not null")
+        .groupBy(F.trunc("sale_date", "month").alias("month"))
+        .agg(n_sales(), n_receipts(), n_customers, revenue())
+        .withColumns(day_attributes(F.col("month")))
+        .select("year", "month_id", "month_name", "n_sales", "n_receipts", "n_customers", "revenue")
         .withColumn("revenue_per_receipt", share(F.col("revenue"), F.col("n_receipts")))
         .withColumn("growth", share(F.col("revenue"), F.expr(f"max(revenue) {month_before}")) - 1)
         .selectExpr("*", "sum(revenue) over (partition by year order by month_id) as revenue_ytd")

@@ -24,6 +24,13 @@ def without_byte_order_mark(line: Column) -> Column:
     return F.regexp_replace(line, rf"\A{BYTE_ORDER_MARK}", "")
 
 
+def split_records(content: Column, delimiter: str) -> Column:
+    """The records in a whole file: its lines, except that a quoted value may span several."""
+    quoted_value = rf"(?<![^{re.escape(delimiter)}\n]){_QUOTED}"
+    record = rf"((?:{quoted_value}|[^\n])++)"
+    return F.regexp_extract_all(without_byte_order_mark(content), F.lit(record), 1)
+
+
 def split_fields(line: Column, delimiter: Column, delimiters: Iterable[str]) -> Column:
     """The value of every field of the line, trailing empty ones included. Nothing is trimmed.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,11 @@ class _Rules:
     faults: dict[str, Column]
     staged: list[str]
 
+    @cached_property
+    def fault_list(self) -> Column:
+        """The names of a row's faults."""
+        return label_list(joined_labels(self.faults))
+
 
 def _rules(source: Source, text_fields: Sequence[Field]) -> _Rules:
     value = {f.name: f"_parsed_{f.name}" if f in text_fields else f.name for f in source.fields}
@@ -66,19 +71,18 @@ def length_faults(source: Source) -> dict[str, Column]:
     }
 
 
-def _screen(frame: DataFrame, source: Source, rules: _Rules, path: str, record: str) -> DataFrame:
+def _screen(frame: DataFrame, source: Source, rules: _Rules, record: str) -> DataFrame:
     return (
         frame.withColumns(rules.parsed)
-        .withColumn("faults", joined_labels(rules.faults))
+        .withColumn("faults", rules.fault_list)
         .selectExpr(
             *rules.staged,
             f"'{source.table}' as table_name",
-            f"{path} as path",
-            f"if(faults = '', null, {record}) as record",
+            "path",
+            f"if(size(faults) = 0, null, {record}) as record",
             "faults",
-            "faults = '' as accepted",
+            "size(faults) = 0 as accepted",
         )
-        .withColumn("faults", label_list(F.col("faults")))
     )
 
 
@@ -88,7 +92,7 @@ def screen_raw(raw: DataFrame, source: Source) -> DataFrame:
     The ``record`` of a faulty row is the raw row as JSON.
     """
     as_json = f"to_json(struct({', '.join(source.columns)}))"
-    return _screen(raw, source, _raw_rules(source), path="string(null)", record=as_json)
+    return _screen(raw.selectExpr("*", "string(null) as path"), source, _raw_rules(source), as_json)
 
 
 def screen_records(records: DataFrame, source: Source) -> DataFrame:
@@ -96,9 +100,7 @@ def screen_records(records: DataFrame, source: Source) -> DataFrame:
 
     The ``record`` of a faulty row is its line in the file.
     """
-    return _screen(
-        records, source, _file_rules(source), path="path", record="make_valid_utf8(line)"
-    )
+    return _screen(records, source, _file_rules(source), record="make_valid_utf8(line)")
 
 
 def clean(raw: DataFrame, source: Source) -> DataFrame:

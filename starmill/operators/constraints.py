@@ -1,4 +1,10 @@
-"""Key constraints for tables whose storage enforces none."""
+"""Key constraints for tables whose storage enforces none.
+
+Uniqueness, presence and foreign keys all reduce to one rule: every key in use is defined exactly
+once, and no definition lacks its key. So one scan of each table and one aggregation check them
+together. Counting starts before the shuffle, which makes a key that most facts point to as cheap as
+any other.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +20,7 @@ _EXAMPLES_IN_MESSAGE = 5
 
 
 class ConstraintViolation(Exception):
-    """A load produced keys that are missing, repeated or unknown, and was not published."""
+    """Keys are missing, repeated or unknown. A load that finds this publishes nothing."""
 
 
 @dataclass(frozen=True)
@@ -32,6 +38,9 @@ class KeyUse:
     defines: str = "true"
 
 
+KeyedTables = Sequence[tuple[DataFrame, Sequence[KeyUse]]]
+
+
 def foreign_key(column: str) -> KeyUse:
     """A column that points to the key of the same name, or is null."""
     return KeyUse(column, column, defines="false")
@@ -42,37 +51,61 @@ def unique_key(column: str) -> KeyUse:
     return KeyUse(column, column)
 
 
-def judge_keys(tables: Sequence[tuple[DataFrame, Sequence[KeyUse]]]) -> DataFrame:
-    """Check that every key in use is defined exactly once, and that no definition lacks its key.
+def _constraint_names(tables: KeyedTables) -> list[str]:
+    return sorted({use.constraint for _, uses in tables for use in uses})
+
+
+def _mentions(tables: KeyedTables) -> DataFrame:
+    """One row per row and use of a key; ``number`` is the constraint's place among the names."""
+    number = _constraint_names(tables).index
+
+    def of(table: DataFrame, uses: Sequence[KeyUse]) -> DataFrame:
+        values = ", ".join(f"{number(u.constraint)}, bigint({u.column}), {u.defines}" for u in uses)
+        return table.selectExpr(f"stack({len(uses)}, {values}) as (number, key_value, defines)")
 
-    Uniqueness, presence and foreign keys all reduce to that rule, so one scan of each table and
-    one aggregation check them together. Counting starts before the shuffle, which makes a key that
-    most facts point to as cheap as any other.
+    return union_all(of(*table) for table in tables).where("defines or key_value is not null")
 
-    Returns:
-        One row per ``constraint`` and ``key_value``, with ``n_defined``, ``n_rows`` and its
-        ``problem``: 'null', 'repeated', 'undefined', or null if there is none.
+
+def judge_keys(tables: KeyedTables) -> DataFrame:
+    """One row per ``constraint`` and ``key_value``, with ``n_defined``, ``n_rows`` and ``problem``.
+
+    The problem is 'null', 'repeated' or 'undefined', or null if there is none.
     """
-    mentions = union_all(_mentions(table, uses) for table, uses in tables)
     problem = """case when key_value is null then 'null' when n_defined > 1 then 'repeated'
         when n_defined = 0 then 'undefined' end"""
     return (
-        mentions.where("defines or key_value is not null")
-        .groupBy("constraint", "key_value")
+        _mentions(tables)
+        .groupBy("number", "key_value")
         .agg(F.expr("count_if(defines) as n_defined"), F.expr("count(*) as n_rows"))
-        .selectExpr("*", f"{problem} as problem")
+        .withColumn("constraint", F.get(F.lit(_constraint_names(tables)), "number"))
+        .selectExpr("`constraint`", "key_value", "n_defined", "n_rows", f"{problem} as problem")
     )
 
 
-def _mentions(table: DataFrame, uses: Sequence[KeyUse]) -> DataFrame:
-    values = ", ".join(f"'{use.constraint}', bigint({use.column}), {use.defines}" for use in uses)
-    return table.selectExpr(f"stack({len(uses)}, {values}) as (`constraint`, key_value, defines)")
+def keys_hold(tables: KeyedTables) -> bool:
+    """Whether ``judge_keys`` would find no problem.
+
+    Keys mostly count up, so they are compared 64 at a time, as the bits of one word. That is just
+    as exact, and shuffles up to 64 times fewer rows.
+    """
+    bit = "shiftleft(1L, int(key_value & 63))"
+    words = (
+        _mentions(tables)
+        .groupBy("number", F.expr("shiftright(key_value, 6) as word"))
+        .agg(
+            F.expr(f"bit_or({bit}) as used"),
+            F.expr(f"bit_or(if(defines, {bit}, 0)) as defined"),
+            F.expr("count_if(defines) as n_defined"),
+        )
+    )
+    broken = "word is null or used != defined or bit_count(defined) != n_defined"
+    return words.where(broken).count() == 0
 
 
-def enforce(judged: DataFrame) -> None:
-    """Raise ``ConstraintViolation``, with a few examples, if ``judge_keys`` found any problem."""
-    violations = judged.where("problem is not null")
-    examples = violations.orderBy("constraint", "key_value").take(_EXAMPLES_IN_MESSAGE)
-    if examples:
+def enforce(tables: KeyedTables) -> None:
+    """Raise ``ConstraintViolation``, with a few examples, unless all keys hold."""
+    if not keys_hold(tables):
+        violations = judge_keys(tables).where("problem is not null")
+        examples = violations.orderBy("constraint", "key_value").take(_EXAMPLES_IN_MESSAGE)
         found = "; ".join(f"{v.constraint} {v.key_value} is {v.problem}" for v in examples)
         raise ConstraintViolation(found)

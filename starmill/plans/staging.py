@@ -32,7 +32,7 @@ from starmill.sources.input_root import InputFile, InputRoot
 class Intake:
     """Screened records of one source, written but not yet part of any table.
 
-    One write holds them all, partitioned by verdict and batch, so taking a batch into staging or
+    One write holds them all, partitioned by batch and verdict, so taking a batch into staging or
     into the quarantine later moves no data.
     """
 
@@ -65,7 +65,7 @@ class Intake:
 
 
 def _write_screened(warehouse: Warehouse, source: Source, screened: DataFrame) -> Table:
-    return warehouse.write(staging_name(source), screened, ["accepted", "batchid"])
+    return warehouse.write(staging_name(source), screened, ["batchid", "accepted"])
 
 
 def take_in_raw(warehouse: Warehouse, source: Source, raw: DataFrame) -> Intake:

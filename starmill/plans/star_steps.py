@@ -25,7 +25,7 @@ from starmill.model.products import (
     upsert_products,
     with_keys,
 )
-from starmill.operators.constraints import KeyUse, enforce, foreign_key, judge_keys, unique_key
+from starmill.operators.constraints import KeyedTables, KeyUse, enforce, foreign_key, unique_key
 from starmill.operators.history import merge_versions
 from starmill.plans.warehouse import (
     CATEGORY_LISTS,
@@ -146,9 +146,9 @@ def append_facts(
     return snapshot.with_tables({FACT_SALES: snapshot[FACT_SALES] + added})
 
 
-def judge_star_keys(warehouse: Warehouse, tables: Changes) -> DataFrame:
-    """The rows of ``judge_keys`` for some tables of the star, under ``CONSTRAINTS``."""
-    return judge_keys([(warehouse.read(t), CONSTRAINTS[name]) for name, t in tables.items()])
+def with_constraints(warehouse: Warehouse, tables: Changes) -> KeyedTables:
+    """The rows of some tables of the star, each with its ``CONSTRAINTS``."""
+    return [(warehouse.read(table), CONSTRAINTS[name]) for name, table in tables.items()]
 
 
 def check_changes(warehouse: Warehouse, before: Snapshot, draft: Snapshot) -> None:
@@ -164,7 +164,7 @@ def check_changes(warehouse: Warehouse, before: Snapshot, draft: Snapshot) -> No
     else:
         tables = {name: draft[name] for name in DIMENSIONS if draft[name] != before[name]}
     if tables:
-        enforce(judge_star_keys(warehouse, tables))
+        enforce(with_constraints(warehouse, tables))
 
 
 def publish_checked(warehouse: Warehouse, before: Snapshot, draft: Snapshot) -> Snapshot:

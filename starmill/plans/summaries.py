@@ -24,7 +24,7 @@ class Summary:
         name: The table's name in the warehouse.
         keys: The columns that identify a row, with their types.
         measures: The other columns, each with its type and the aggregate that combines its values.
-        part: For a large summary, a SQL expression over the keys that gives plain text. The table
+        part: For a large summary, a SQL expression that names ranges of the first key. The table
             is partitioned by it, and a merge rewrites only the parts that it touches.
     """
 
@@ -53,23 +53,21 @@ def merge_summary(
 ) -> Snapshot:
     """Write a summary as it is after adding ``new_rows``, which have its columns.
 
-    For a summary with parts, ``new_rows`` is read twice and should be cheap to read.
+    For a summary with parts, ``new_rows`` should be stored and have one row per key.
     """
-
-    def combined_with(stored: Table) -> DataFrame:
-        rows = warehouse.read(stored).unionByName(new_rows.selectExpr(*summary.schema))
-        totals = [F.expr(f"{how}({name}) as {name}") for name, (_, how) in summary.measures.items()]
-        return rows.groupBy(*summary.keys).agg(*totals)
-
-    stored = summary.table(snapshot)
+    stored, keys = summary.table(snapshot), list(summary.keys)
+    new_rows = new_rows.selectExpr(*summary.schema)
+    totals = [F.expr(f"{how}({name}) as {name}") for name, (_, how) in summary.measures.items()]
     if summary.part is None:
-        merged = warehouse.write(summary.name, combined_with(stored))
+        rows = warehouse.read(stored).union(new_rows).groupBy(keys).agg(*totals)
+        merged = warehouse.write(summary.name, rows)
     else:
         parts = [part for (part,) in new_rows.selectExpr(summary.part).distinct().collect()]
         touched = stored.among("part", parts)
-        rows = combined_with(touched).withColumn("part", F.expr(summary.part))
-        rewritten = warehouse.write(summary.name, rows.hint("rebalance", "part"), ["part"])
-        merged = stored - touched + rewritten
+        # One shuffle by key ranges serves the aggregation and leaves each task few parts to write.
+        rows = warehouse.read(touched).union(new_rows).repartitionByRange(*keys)
+        rows = rows.groupBy(keys).agg(*totals).withColumn("part", F.expr(summary.part))
+        merged = stored - touched + warehouse.write(summary.name, rows, ["part"])
     return snapshot.with_tables({summary.name: merged})
 
 

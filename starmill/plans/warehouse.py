@@ -4,7 +4,7 @@ Every write goes to a new folder, and nothing is overwritten or removed. A small
 *snapshot*, lists the folders that make up each table; publishing the next snapshot is the only step
 that readers notice. A job that dies on the way leaves the warehouse as it was::
 
-    <location>/stg/sales/run=<id>/accepted=true/batchid=2022-10-03/
+    <location>/stg/sales/run=<id>/batchid=2022-10-03/accepted=true/
     <location>/dm/dim_customer/run=<id>/is_current=true/
     <location>/dm/fact_sales/run=<id>/insert_date=2022-10-03/
     <location>/_snapshots/00000007.json

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.money import MONEY, money_sum
+from starmill.operators.constraints import judge_keys
 from starmill.operators.frames import union_all
-from starmill.plans.star_steps import CONSTRAINTS, judge_star_keys
+from starmill.plans.star_steps import CONSTRAINTS, with_constraints
 from starmill.plans.warehouse import PRODUCT_STATES, PUBLIC_TABLES, Snapshot, Warehouse
 
 
@@ -37,7 +38,7 @@ def constraint_report(warehouse: Warehouse) -> DataFrame:
     """
     snapshot = warehouse.snapshot()
     return (
-        judge_star_keys(warehouse, {name: snapshot[name] for name in CONSTRAINTS})
+        judge_keys(with_constraints(warehouse, {name: snapshot[name] for name in CONSTRAINTS}))
         .groupBy(F.col("constraint").alias("constraint_name"))
         .agg(
             F.expr("count_if(n_defined > 0) as n_keys"),

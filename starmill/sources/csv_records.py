@@ -8,16 +8,17 @@ table of headers says where each file keeps each column. Nothing is inferred and
 from __future__ import annotations
 
 import re
-from collections import namedtuple
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cache
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.csv_fields import split_fields, without_carriage_return
+from starmill.functions.csv_fields import split_fields, split_records, without_carriage_return
 from starmill.operators.frames import empty_frame, local_frame, union_all
-from starmill.schemas import Schema, Source
+from starmill.schemas import Field, Schema, Source
 from starmill.sources.input_root import InputFile
 
 # Bounds the header table that each scan broadcasts; more files make more scans.
@@ -34,7 +35,6 @@ _LAYOUT: Schema = {
     "positions": "array<int>",
     "unknown_column": "boolean",
 }
-_Layout = namedtuple("_Layout", _LAYOUT)
 _IS_HEADER = "line <=> header"
 
 # Spark reports the file of a row as an escaped URI.
@@ -81,46 +81,46 @@ def _files_with_lines(source: Source, files: Sequence[InputFile]) -> list[InputF
 
 
 def _read_lines(spark: SparkSession, source: Source, files: Sequence[InputFile]) -> DataFrame:
-    layouts = [
-        _Layout(
-            piece,
-            file.path,
-            file.batchid,
-            file.source,
-            file.delimiter,
-            file.header,
-            len(file.names),
-            [file.names.index(name) if name in file.names else -1 for name in source.columns],
-            not set(file.names) <= set(source.columns),
-        )
-        for file in _files_with_lines(source, files)
-        for piece in file.pieces
+    """Every line that isn't empty, headers included, with the ``_LAYOUT`` of its file."""
+    by_sender = defaultdict(list)
+    for file in _files_with_lines(source, files):
+        by_sender[file.source] += [(piece, file) for piece in file.pieces]
+    scans = [
+        _scan(spark, source, dict(some))
+        for pieces in by_sender.values()
+        for some in batched(pieces, PIECES_PER_SCAN)
     ]
-    if not layouts:
-        return empty_frame(spark, _LAYOUT | {"line": "string"})
-    starts = range(0, len(layouts), PIECES_PER_SCAN)
-    return union_all(_scan(spark, layouts[start : start + PIECES_PER_SCAN]) for start in starts)
+    return union_all(scans) if scans else empty_frame(spark, _LAYOUT | {"line": "string"})
+
+
+def _layout(source: Source, piece: str, file: InputFile) -> tuple:
+    positions = [file.names.index(name) if name in file.names else -1 for name in source.columns]
+    unknown_column = not set(file.names) <= set(source.columns)
+    origin = (piece, file.path, file.batchid, file.source, file.delimiter)
+    return *origin, file.header, len(file.names), positions, unknown_column
 
 
 def _literal(text: str) -> str:
-    return re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", text)
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", text)
 
 
-def _scan(spark: SparkSession, layouts: Sequence[_Layout]) -> DataFrame:
+def _scan(spark: SparkSession, source: Source, pieces: dict[str, InputFile]) -> DataFrame:
+    """The lines of some pieces whose files all have the same entry in the registry."""
+    first = next(iter(pieces.values()))
     # Listing a few folders is far cheaper than asking for each file. The name filter lets little
     # else through, and the join drops the lines of whatever it does.
-    folders = sorted({_literal(layout.piece.rpartition("/")[0]) for layout in layouts})
-    sources = ",".join(sorted({_literal(layout.source) for layout in layouts}))
-    names = f"*.{{{sources}}}{{,.*}}.csv{{,.piece-*}}"
-    return (
-        spark.read.text(folders, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
-        .select(
-            F.expr(f"{_PIECE_OF_ROW} as piece"),
-            without_carriage_return(F.col("value")).alias("line"),
-        )
-        .where("line != ''")
-        .join(F.broadcast(local_frame(spark, layouts, _LAYOUT)), "piece")
-    )
+    text = spark.read.text(
+        sorted({_literal(piece.rpartition("/")[0]) for piece in pieces}),
+        pathGlobFilter=f"*.{_literal(first.source)}{{,.*}}.csv{{,.piece-*}}",
+        recursiveFileLookup=True,
+        wholetext=first.multiline,
+        lineSep="\n",
+    ).selectExpr(f"{_PIECE_OF_ROW} as piece", "value as line")
+    if first.multiline:
+        text = text.withColumn("line", F.explode(split_records(F.col("line"), first.delimiter)))
+    layouts = local_frame(spark, [_layout(source, *piece) for piece in pieces.items()], _LAYOUT)
+    lines = text.withColumn("line", without_carriage_return(F.col("line"))).where("line != ''")
+    return lines.join(F.broadcast(layouts), "piece")
 
 
 def _repeated_headers(lines: DataFrame) -> DataFrame:
@@ -137,22 +137,20 @@ def _repeated_headers(lines: DataFrame) -> DataFrame:
 
 def _split(lines: DataFrame, source: Source, files: Sequence[InputFile]) -> DataFrame:
     delimiters = {file.delimiter for file in _files_with_lines(source, files)} or {";"}
-    fields = split_fields(F.col("line"), F.col("delimiter"), delimiters)
+    kept = ["path", "batchid", "source", "line", "unknown_column"]
     by_name = [f"get(fields, positions[{i}]) as {name}" for i, name in enumerate(source.columns)]
     return (
-        lines.withColumn("fields", fields)
-        .selectExpr(
-            *by_name,
-            *["path", "batchid", "source", "line", "unknown_column"],
-            "size(fields) > width as surplus",
-        )
-        .withColumns(_without_null_tokens(source))
+        lines.withColumn("fields", _fields(frozenset(delimiters)))
+        .selectExpr(*by_name, *kept, "size(fields) > width as surplus")
+        .selectExpr(*map(_without_null_tokens, source.fields), *kept, "surplus")
     )
 
 
 @cache
-def _without_null_tokens(source: Source) -> dict[str, Column]:
-    return {
-        field.name: F.when(~F.col(field.name).isin(*field.null_tokens), F.col(field.name))
-        for field in source.fields
-    }
+def _fields(delimiters: frozenset[str]) -> Column:
+    return split_fields(F.col("line"), F.col("delimiter"), delimiters)
+
+
+def _without_null_tokens(field: Field) -> str:
+    tokens = ", ".join(f"'{token}'" for token in field.null_tokens)
+    return f"if({field.name} in ({tokens}), null, {field.name}) as {field.name}"

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starmill import filesystem
@@ -45,6 +45,7 @@ class InputFile:
     source: str
     table_name: str
     delimiter: str
+    multiline: bool
     size: int
     modified: int | None
     pieces: list[str]
@@ -102,10 +103,11 @@ class InputRoot:
         headed = flat_map(routed, with_header, ddl(dict(routed.dtypes) | {"header": "binary"}))
         delimiters = [route.delimiter for route in self.registry.values()]
         names = header_names(F.col("header").cast("string"), F.col("delimiter"), delimiters)
-        return [
-            InputFile(**row.asDict() | {"pieces": [f"{self.location}/{p}" for p in row.pieces]})
-            for row in sorted(headed.withColumn("names", names).collect())
-        ]
+        return [self._file(row) for row in sorted(headed.withColumn("names", names).collect())]
+
+    def _file(self, row: Row) -> InputFile:
+        described = row.asDict() | {"pieces": [f"{self.location}/{piece}" for piece in row.pieces]}
+        return InputFile(**described, multiline=self.registry[row.source].multiline)
 
 
 def folder_name(batch: date) -> str:
@@ -149,7 +151,7 @@ def restore_input_root(
 
     def write_piece(key: tuple[pa.Scalar, pa.Scalar], piece: pa.Table) -> pa.Table:
         path, number = key[0].as_py(), key[1].as_py()
-        text = "\n".join(piece.sort_by("line_no")["line"].to_pylist())
+        text = "\n".join(piece.sort_by("line_no")["line"].to_numpy())
         with folder.create(f"{path}.piece-{number:06d}" if number else path) as stream:
             stream.write((f"\n{text}" if number else text or "\n").encode())
         return pa.table({"n_lines": [piece.num_rows]})

@@ -11,10 +11,18 @@ from starmill.schemas import SOURCE_OF_TABLE
 
 @dataclass(frozen=True)
 class Route:
-    """Where the files of one source go, and what separates their fields."""
+    """Where the files of one source go, and how they are written.
+
+    Attributes:
+        table: The staging table.
+        delimiter: The character between fields.
+        multiline: Whether a quoted value may hold a line break. Such a file can't be split, so one
+            task reads it whole; it should stay well below 1 GB.
+    """
 
     table: str
     delimiter: str
+    multiline: bool = False
 
     def __post_init__(self) -> None:
         if self.table not in SOURCE_OF_TABLE:
@@ -40,9 +48,11 @@ DEFAULT_REGISTRY: Registry = {
 def parse_registry(text: str | None) -> Registry:
     """Read JSON such as ``{"tills": {"table": "sales", "delimiter": ","}}``.
 
-    Other keys of an entry are ignored. ``None`` gives the default registry.
+    An entry may also set ``multiline``; other keys are ignored. ``None`` gives the default.
     """
     if text is None:
         return DEFAULT_REGISTRY
-    entries = json.loads(text)
-    return {name: Route(entry["table"], entry["delimiter"]) for name, entry in entries.items()}
+    return {
+        name: Route(entry["table"], entry["delimiter"], entry.get("multiline", False))
+        for name, entry in json.loads(text).items()
+    }

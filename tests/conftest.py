@@ -17,7 +17,7 @@ from tests.support import write_tables
 def spark():
     settings = {
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "2",
         # Lets planning and tasks share generated classes, which halves the compiling.
         "spark.sql.artifact.isolation.enabled": "false",
     }

@@ -87,6 +87,15 @@ def test_a_registry_can_feed_one_table_from_sources_with_different_delimiters(sp
     assert records(root, CITIES, "cityid", "cityname") == [("1", "a;b"), ("2", "c,d")]
 
 
+def test_quoted_line_breaks_are_kept_where_the_registry_allows_them(spark, tmp_path, warehouse):
+    registry = parse_registry('{"towns": {"table": "cities", "delimiter": ";", "multiline": true}}')
+    content = '\ufeffcityname;cityid\r\n"Upper\r\n\n""Elm""";1\r\n\n5" Oak;2\nAsh;"3"'
+    folder = write_files(tmp_path / "in", {"20221003/20221003.towns.csv": content})
+    staged = stage_source_files(warehouse, CITIES, InputRoot(spark, folder, registry))
+    expected = [(1, 'Upper\r\n\n"Elm"'), (2, '5" Oak'), (3, "Ash")]
+    assert rows_of(staged, "cityid", "cityname") == expected
+
+
 @pytest.mark.parametrize(
     "route", ['"table": "x", "delimiter": ";"', '"table": "sales", "delimiter": ""']
 )

@@ -17,6 +17,7 @@ from starmill.operators.constraints import (
     enforce,
     foreign_key,
     judge_keys,
+    keys_hold,
     unique_key,
 )
 from starmill.operators.dedupe import one_per_key
@@ -152,12 +153,11 @@ def test_key_problems(spark):
         [(1, 10, True), (2, 10, True), (2, 11, False), (None, 12, True)],
     )
     facts = frame(spark, {"sk": "bigint"}, [(1,), (1,), (9,), (None,)])
-    judged = judge_keys(
-        [
-            (versions, [unique_key("sk"), KeyUse("current", "id", "is_current")]),
-            (facts, [foreign_key("sk")]),
-        ]
-    )
+    tables = [
+        (versions, [unique_key("sk"), KeyUse("current", "id", "is_current")]),
+        (facts, [foreign_key("sk")]),
+    ]
+    judged = judge_keys(tables)
     assert rows_of(judged.where("problem is not null"), "constraint", "key_value", "problem") == [
         ("current", 10, "repeated"),
         ("current", 11, "undefined"),
@@ -166,7 +166,22 @@ def test_key_problems(spark):
         ("sk", None, "null"),
     ]
     with pytest.raises(ConstraintViolation, match="sk 9 is undefined"):
-        enforce(judged)
+        enforce(tables)
+
+
+@pytest.mark.parametrize(
+    ("defined", "used", "holds"),
+    [
+        ([-1, 0, 63, 64, 2**63 - 1, -(2**63)], [-1, 63, 63, None], True),
+        ([63, 63], [], False),
+        ([1, None], [], False),
+        ([1], [65], False),
+        ([1], [2], False),
+    ],
+)
+def test_the_quick_check_misses_no_problem(spark, defined, used, holds):
+    keys, pointers = (frame(spark, {"k": "bigint"}, [(k,) for k in ks]) for ks in (defined, used))
+    assert keys_hold([(keys, [unique_key("k")]), (pointers, [foreign_key("k")])]) is holds
 
 
 def test_conform_fills_only_omitted_columns(spark):
