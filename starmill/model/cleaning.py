@@ -2,7 +2,7 @@
 
 ``screen_raw`` and ``screen_records`` keep every input row and give it a verdict, so one pass can
 write both the staging table and the quarantine. Their rows have the source's staging columns, the
-columns of ``QUARANTINE`` and the flag ``accepted``.
+columns of ``QUARANTINE_SCHEMA`` and the flag ``accepted``.
 """
 
 from __future__ import annotations

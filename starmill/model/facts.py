@@ -13,13 +13,13 @@ from starmill.model.people import CUSTOMER, EMPLOYEE
 from starmill.operators.dedupe import one_per_key
 from starmill.operators.history import VersionedDimension, version_periods
 from starmill.operators.joins import Spread, lookup, lookup_as_of, possibly_among
-from starmill.schemas import FACT_SALES, Schema
+from starmill.schemas import FACT_SALES_SCHEMA, Schema
 
 ROLES = ("customer", "employee", "product")
 
 # Beside its ten columns, a fact's file keeps the ids that found no dimension row at load time.
 # They are null otherwise, and let a later repair work without the original deliveries.
-FACT_FILE: Schema = FACT_SALES | {f"awaited_{role}_id": "bigint" for role in ROLES}
+FACT_FILE: Schema = FACT_SALES_SCHEMA | {f"awaited_{role}_id": "bigint" for role in ROLES}
 AWAITS_ANY = " or ".join(f"awaited_{role}_id is not null" for role in ROLES)
 
 
@@ -112,7 +112,7 @@ def build_facts(
             "sk_product",
             "salesid as sales_id",
             "transactionnumber as transaction_no",
-            f"cast(quantity as {FACT_SALES['quantity']}) as quantity",
+            f"cast(quantity as {FACT_SALES_SCHEMA['quantity']}) as quantity",
             "discount",
             "total_price",
             "batchid as insert_date",

@@ -11,16 +11,16 @@ from starmill.schemas import (
     CITIES,
     COUNTRIES,
     CUSTOMERS,
-    DIM_CUSTOMER,
-    DIM_EMPLOYEE,
+    DIM_CUSTOMER_SCHEMA,
+    DIM_EMPLOYEE_SCHEMA,
     EMPLOYEES,
     Source,
 )
 from starmill.sources.tables import SourceTables
 
 # A customer's version ends on the day its successor starts, an employee's on the day before.
-CUSTOMER = VersionedDimension(DIM_CUSTOMER, days_before_next=0)
-EMPLOYEE = VersionedDimension(DIM_EMPLOYEE, days_before_next=1)
+CUSTOMER = VersionedDimension(DIM_CUSTOMER_SCHEMA, days_before_next=0)
+EMPLOYEE = VersionedDimension(DIM_EMPLOYEE_SCHEMA, days_before_next=1)
 
 
 def _one_per_batch(staged: SourceTables, source: Source) -> DataFrame:

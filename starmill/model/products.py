@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from starmill.operators.dedupe import one_per_key
 from starmill.operators.joins import lookup_as_of
 from starmill.operators.ranking import assign_keys
-from starmill.schemas import DIM_PRODUCT, Schema
+from starmill.schemas import DIM_PRODUCT_SCHEMA, Schema
 
-PRODUCT_STATE: Schema = {name: kind for name, kind in DIM_PRODUCT.items() if name != "sk_product"}
+PRODUCT_STATE: Schema = {
+    name: kind for name, kind in DIM_PRODUCT_SCHEMA.items() if name != "sk_product"
+}
 
 
 def product_states(products: DataFrame, categories: DataFrame | None = None) -> DataFrame:
@@ -108,7 +110,7 @@ def upsert_products(stored: DataFrame | None, states: DataFrame, new_keys: DataF
 def with_keys(states: DataFrame, keys: DataFrame) -> DataFrame:
     """States as rows of the dimension, with the ``sk_product`` that ``keys`` has for each id."""
     keyed = states.join(keys.select("product_id", "sk_product"), "product_id")
-    return keyed.selectExpr(*DIM_PRODUCT)
+    return keyed.selectExpr(*DIM_PRODUCT_SCHEMA)
 
 
 def price_periods(states: DataFrame, *carry: str) -> DataFrame:

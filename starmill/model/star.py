@@ -20,7 +20,15 @@ from starmill.model.people import CUSTOMER, EMPLOYEE, flatten_customers, flatten
 from starmill.model.products import latest_states, price_periods, product_states
 from starmill.operators.history import VersionedDimension, opened_versions, version_periods
 from starmill.operators.joins import Spread, lookup
-from starmill.schemas import CATEGORIES, CUSTOMERS, EMPLOYEES, FACT_SALES, PRODUCTS, SALES, Source
+from starmill.schemas import (
+    CATEGORIES,
+    CUSTOMERS,
+    EMPLOYEES,
+    FACT_SALES_SCHEMA,
+    PRODUCTS,
+    SALES,
+    Source,
+)
 from starmill.sources.tables import SourceTables
 
 
@@ -77,9 +85,13 @@ def _asked(offer: dict[str, str], columns: Sequence[str]) -> list[str]:
 
 @dataclass(frozen=True)
 class StoredStar:
-    """The star of a loaded warehouse, joined on its surrogate keys."""
+    """The star of a loaded warehouse, joined on its surrogate keys.
+
+    ``typical_facts`` is a small part of ``facts``, used only to find out which keys are hot.
+    """
 
     facts: DataFrame
+    typical_facts: DataFrame
     calendar: DataFrame
     products: DataFrame
     product_states: DataFrame
@@ -88,7 +100,7 @@ class StoredStar:
 
     def sales(self, *columns: str) -> DataFrame:
         """See ``Star.sales``. The four surrogate keys can be asked for as well."""
-        sales, spread = self.facts, Spread(like=self.facts, by="sales_id")
+        sales, spread = self.facts, Spread(like=self.typical_facts, by="sales_id")
         for key, dimension, offer in (
             ("sk_date", self.calendar, _CALENDAR),
             ("sk_customer", self.customers, _CUSTOMER),
@@ -148,7 +160,7 @@ class DerivedStar:
         }
         return (
             sales.rows.withColumnsRenamed(renamed)
-            .withColumn("quantity", F.col("quantity").cast(FACT_SALES["quantity"]))
+            .withColumn("quantity", F.col("quantity").cast(FACT_SALES_SCHEMA["quantity"]))
             .withColumns({"sale_date": sale_date, **day_attributes(sale_date)})
             .selectExpr(*columns)
         )

@@ -16,6 +16,7 @@ from starmill.model.star import POINTED_TO, Star
 from starmill.operators.dedupe import one_per_key
 from starmill.operators.frames import union_all
 from starmill.operators.history import rewind_versions
+from starmill.plans.snapshot import Changes, Snapshot, Table
 from starmill.plans.star_steps import VERSIONED, publish_checked
 from starmill.plans.table_load import with_pending_loaded
 from starmill.plans.warehouse import (
@@ -24,9 +25,6 @@ from starmill.plans.warehouse import (
     FACT_SALES,
     PRODUCT_STATES,
     QUARANTINE,
-    Changes,
-    Snapshot,
-    Table,
     Warehouse,
 )
 from starmill.scratch import materialize

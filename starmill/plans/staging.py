@@ -11,18 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill import schemas
 from starmill.model.cleaning import screen_raw, screen_records
 from starmill.operators.frames import conform, local_frame, union_all
-from starmill.plans.warehouse import (
-    QUARANTINE,
-    Changes,
-    Snapshot,
-    Table,
-    Warehouse,
-    staging_name,
-)
-from starmill.schemas import SOURCES, Source
+from starmill.plans.snapshot import Changes, Snapshot, Table
+from starmill.plans.warehouse import QUARANTINE, Warehouse, staging_name
+from starmill.schemas import QUARANTINE_SCHEMA, SOURCES, Schema, Source
 from starmill.session import concurrently
 from starmill.sources.csv_records import read_records_in_passes
 from starmill.sources.input_root import InputFile, InputRoot
@@ -47,7 +40,7 @@ class Intake:
     @property
     def rejected(self) -> Table:
         """The quarantine rows."""
-        return replace(self.written.among("accepted", ["false"]), schema=schemas.QUARANTINE)
+        return replace(self.written.among("accepted", ["false"]), schema=QUARANTINE_SCHEMA)
 
     @property
     def batches(self) -> list[date]:
@@ -91,7 +84,7 @@ def take_in_files(
 
 def rejected_records(intakes: Mapping[Source, Intake]) -> Table:
     """The faulty records of several intakes, as rows of the quarantine."""
-    return sum((intake.rejected for intake in intakes.values()), Table(schemas.QUARANTINE))
+    return sum((intake.rejected for intake in intakes.values()), Table(QUARANTINE_SCHEMA))
 
 
 def record_counts(warehouse: Warehouse, intakes: Mapping[Source, Intake]) -> DataFrame:
@@ -143,7 +136,7 @@ def stage_source_files(warehouse: Warehouse, source: Source, root: InputRoot) ->
     return _publish_whole(warehouse, intake, source.schema | {"path": "string"})
 
 
-def _publish_whole(warehouse: Warehouse, intake: Intake, columns: schemas.Schema) -> DataFrame:
+def _publish_whole(warehouse: Warehouse, intake: Intake, columns: Schema) -> DataFrame:
     staged = warehouse.snapshot().with_tables({staging_name(intake.source): intake.accepted})
     warehouse.publish(with_quarantined(staged, intake))
     return warehouse.read(replace(intake.accepted, schema=columns))

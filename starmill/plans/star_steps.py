@@ -27,6 +27,7 @@ from starmill.model.products import (
 )
 from starmill.operators.constraints import KeyedTables, KeyUse, enforce, foreign_key, unique_key
 from starmill.operators.history import merge_versions
+from starmill.plans.snapshot import Changes, Snapshot, Table
 from starmill.plans.warehouse import (
     CATEGORY_LISTS,
     DIM_CUSTOMER,
@@ -35,9 +36,6 @@ from starmill.plans.warehouse import (
     DIM_TIME,
     FACT_SALES,
     PRODUCT_STATES,
-    Changes,
-    Snapshot,
-    Table,
     Warehouse,
 )
 from starmill.schemas import CATEGORIES, PRODUCTS

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from starmill.functions.money import MONEY_SUM, money_sum, unit_sum
 from starmill.model.star import Star
-from starmill.plans.warehouse import Snapshot, Table, Warehouse
+from starmill.plans.snapshot import Snapshot, Table
+from starmill.plans.warehouse import Warehouse
 from starmill.schemas import Schema
 from starmill.scratch import materialize, scratch_scope
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.frames import union_all
 from starmill.operators.history import seed_versions
+from starmill.plans.snapshot import Load, Snapshot
 from starmill.plans.staging import take_in_raw, with_quarantined
 from starmill.plans.star_steps import (
     DIMENSIONS,
@@ -19,7 +20,7 @@ from starmill.plans.star_steps import (
     merge_dimensions,
     publish_checked,
 )
-from starmill.plans.warehouse import QUARANTINE, Load, Snapshot, Warehouse
+from starmill.plans.warehouse import QUARANTINE, Warehouse
 from starmill.schemas import CATEGORIES, SALES, SOURCES
 from starmill.scratch import scratch_scope
 from starmill.session import concurrently

@@ -17,20 +17,33 @@ from __future__ import annotations
 import hashlib
 import json
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from datetime import UTC, date, datetime
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
+from datetime import UTC, datetime
 from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill import filesystem, schemas
+from starmill import filesystem
 from starmill.model.calendar import DEFAULT_CALENDAR, Calendar
 from starmill.model.products import PRODUCT_STATE, one_state_per_batch
 from starmill.model.star import DASHBOARD_COLUMNS, StoredStar
 from starmill.operators.frames import empty_frame, local_frame, union_all
-from starmill.schemas import NO_MARK, SOURCES, Schema, Source, ddl
+from starmill.plans.snapshot import Changes, Snapshot, Table, table_folder, tables_from
+from starmill.schemas import (
+    CATEGORIES,
+    DIM_CUSTOMER_SCHEMA,
+    DIM_EMPLOYEE_SCHEMA,
+    DIM_PRODUCT_SCHEMA,
+    DIM_TIME_SCHEMA,
+    FACT_SALES_SCHEMA,
+    QUARANTINE_SCHEMA,
+    SOURCES,
+    Schema,
+    Source,
+    ddl,
+)
 from starmill.sources.tables import SourceTables
 
 DIM_TIME = "dm.dim_time"
@@ -53,156 +66,26 @@ def staging_name(source: Source) -> str:
 
 PUBLIC_TABLES: dict[str, Schema] = {
     **{staging_name(source): source.schema for source in SOURCES},
-    DIM_TIME: schemas.DIM_TIME,
-    DIM_PRODUCT: schemas.DIM_PRODUCT,
-    DIM_CUSTOMER: schemas.DIM_CUSTOMER,
-    DIM_EMPLOYEE: schemas.DIM_EMPLOYEE,
-    FACT_SALES: schemas.FACT_SALES,
+    DIM_TIME: DIM_TIME_SCHEMA,
+    DIM_PRODUCT: DIM_PRODUCT_SCHEMA,
+    DIM_CUSTOMER: DIM_CUSTOMER_SCHEMA,
+    DIM_EMPLOYEE: DIM_EMPLOYEE_SCHEMA,
+    FACT_SALES: FACT_SALES_SCHEMA,
 }
 _ALL_TABLES = PUBLIC_TABLES | {
     PRODUCT_STATES: PRODUCT_STATE,
-    CATEGORY_LISTS: schemas.CATEGORIES.schema,
-    QUARANTINE: schemas.QUARANTINE,
+    CATEGORY_LISTS: CATEGORIES.schema,
+    QUARANTINE: QUARANTINE_SCHEMA,
 }
 
+# Reports look for hot keys in about this many fact partitions, evenly spaced back from the latest.
+_TYPICAL_FOLDERS = 8
+
 
 class ConcurrentUpdate(Exception):
     """Another job published a snapshot while this one was working."""
 
 
-def _table_folder(name: str) -> str:
-    return name.replace(".", "/")
-
-
-def _partition_value(folder: str, column: str) -> str:
-    return dict(part.split("=", 1) for part in folder.split("/") if "=" in part)[column]
-
-
-@dataclass(frozen=True)
-class Table:
-    """A set of rows in the warehouse.
-
-    Attributes:
-        schema: The columns that reading it gives.
-        folders: Its Parquet folders, relative to the warehouse.
-        through: The last batch that it has taken in, as an ISO date, for tables that track that.
-    """
-
-    schema: Schema
-    folders: list[str] = field(default_factory=list)
-    through: str | None = None
-
-    def __add__(self, other: Table) -> Table:
-        return replace(self, folders=[*self.folders, *other.folders])
-
-    def __sub__(self, other: Table) -> Table:
-        removed = set(other.folders)
-        return self._keeping(lambda folder: folder not in removed)
-
-    def _keeping(self, test: Callable[[str], bool]) -> Table:
-        return replace(self, folders=[folder for folder in self.folders if test(folder)])
-
-    def among(self, column: str, values: Iterable[str | date]) -> Table:
-        """The partitions in which ``column`` has one of some values."""
-        wanted = set(map(str, values))
-        return self._keeping(lambda folder: _partition_value(folder, column) in wanted)
-
-    def up_to(self, column: str, day: date) -> Table:
-        """The partitions in which the date ``column`` is not after ``day``."""
-        return self._keeping(lambda folder: _partition_value(folder, column) <= day.isoformat())
-
-    def written_for(self, name: str) -> Table:
-        """The folders that were written under a given table name."""
-        return self._keeping(lambda folder: folder.startswith(f"{_table_folder(name)}/"))
-
-    def days(self, column: str) -> list[date]:
-        """The distinct values of a date column by which it is partitioned, oldest first."""
-        values = {_partition_value(folder, column) for folder in self.folders}
-        return sorted(map(date.fromisoformat, values))
-
-
-Changes = dict[str, Table]
-"""New contents for some tables, by name."""
-
-
-def _tables_from(stored: dict[str, dict]) -> Changes:
-    return {name: Table(**table) for name, table in stored.items()}
-
-
-@dataclass(frozen=True)
-class Load:
-    """The record of one loaded batch."""
-
-    batchid: str
-    n_staged: int
-    n_quarantined: int
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """The whole warehouse at one moment.
-
-    Attributes:
-        tables: Every table, by name.
-        calendar_days: The first and last day of ``dim_time``.
-        loads: The loaded batches, oldest first.
-        epochs: The last trigger that each stream has applied.
-        generation: Changes when history is undone, which makes streams start over.
-        repaired_through: The youngest dimension batch that a key repair may have used.
-        version: The number under which it was published, or of the snapshot it builds on.
-    """
-
-    tables: Mapping[str, Table]
-    calendar_days: Sequence[str]
-    loads: Sequence[Load] = ()
-    epochs: Mapping[str, int] = field(default_factory=dict)
-    generation: str = field(default_factory=lambda: uuid4().hex)
-    repaired_through: str | None = None
-    version: int = 0
-
-    def __getitem__(self, name: str) -> Table:
-        return self.tables[name]
-
-    @property
-    def mark(self) -> date:
-        """The high-water mark: the latest loaded batch, whether or not it brought any sales."""
-        return date.fromisoformat(self.loads[-1].batchid) if self.loads else NO_MARK
-
-    @property
-    def calendar(self) -> Calendar:
-        """The calendar that ``dim_time`` holds."""
-        return Calendar(*map(date.fromisoformat, self.calendar_days))
-
-    def with_tables(self, *changes: Changes) -> Snapshot:
-        """A copy in which the given tables are replaced or added."""
-        changed = {name: table for change in changes for name, table in change.items()}
-        return replace(self, tables={**self.tables, **changed})
-
-    def changes_since(self, earlier: Snapshot) -> Changes:
-        """The tables that differ from those of an earlier snapshot."""
-        return {name: t for name, t in self.tables.items() if t != earlier.tables.get(name)}
-
-    def without(self, *namespaces: str) -> Snapshot:
-        """A copy that lacks the tables of some namespaces."""
-        kept = {name: t for name, t in self.tables.items() if name.split(".")[0] not in namespaces}
-        return replace(self, tables=kept)
-
-    def with_loads(self, loads: Iterable[Load]) -> Snapshot:
-        """A copy in which further batches count as loaded."""
-        return replace(self, loads=[*self.loads, *loads])
-
-    def to_json(self) -> str:
-        """The stored form."""
-        return json.dumps(asdict(self), indent=1)
-
-    @classmethod
-    def from_json(cls, text: str) -> Snapshot:
-        """The inverse of ``to_json``."""
-        stored = json.loads(text)
-        loads = [Load(**load) for load in stored["loads"]]
-        return cls(**stored | {"tables": _tables_from(stored["tables"]), "loads": loads})
-
-
 class Warehouse:
     """Reads, writes and publishes the tables under one location."""
 
@@ -210,15 +93,21 @@ class Warehouse:
         self.spark = spark
         self.location = filesystem.qualified(spark, location)
         self._snapshots = f"{self.location}/_snapshots"
+        self._seen = 0
         # Written folders never change, so their files need to be listed only once.
         self._scan = lru_cache(maxsize=32)(self._new_scan)
 
     def latest_version(self) -> int:
         """The number of the latest snapshot; 0 if the warehouse isn't set up."""
-        if not filesystem.exists(self.spark, self._snapshots):
-            return 0
-        names = filesystem.list_names(self.spark, self._snapshots)
-        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        if not self._seen and filesystem.exists(self.spark, self._snapshots):
+            names = filesystem.list_names(self.spark, self._snapshots)
+            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+            self._seen = max(numbers, default=0)
+        latest = self._seen
+        while filesystem.exists(self.spark, self._snapshot_file(latest + 1)):
+            latest += 1
+        self._seen = latest
+        return latest
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest published snapshot, or an earlier one by number."""
@@ -234,10 +123,9 @@ class Warehouse:
             ConcurrentUpdate: If the snapshot that it builds on is no longer the latest.
         """
         published = replace(draft, version=draft.version + 1)
+        path = self._snapshot_file(published.version)
         try:
-            filesystem.create_text(
-                self.spark, self._snapshot_file(published.version), published.to_json()
-            )
+            filesystem.create_text(self.spark, path, published.to_json())
         except FileExistsError as taken:
             raise ConcurrentUpdate(f"{self.location} has changed since it was read") from taken
         return published
@@ -247,14 +135,9 @@ class Warehouse:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
         """Store rows in a new folder of the named table. No reader sees them before publishing."""
-        run = f"{_table_folder(name)}/run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
+        run = f"{table_folder(name)}/run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.location}/{run}")
-        folders = [run]
-        for _ in partition_by:
-            folders = [
-                f"{folder}/{part}" for folder in folders for part in self._subfolders(folder)
-            ]
-        return Table(dict(rows.dtypes), folders)
+        return Table(dict(rows.dtypes), self._folders_below([run], depth=len(partition_by)))
 
     def write_once(self, description: str, work: Callable[[], Changes]) -> Changes:
         """The tables that ``work`` writes, reused if work of the same description has finished.
@@ -266,7 +149,7 @@ class Warehouse:
             written = work()
             filesystem.create_text(self.spark, note, json.dumps(written, default=asdict))
             return written
-        noted = _tables_from(json.loads(filesystem.read_text(self.spark, note)))
+        noted = tables_from(json.loads(filesystem.read_text(self.spark, note)))
         folders = [f"{self.location}/{folder}" for t in noted.values() for folder in t.folders]
         return noted if all(filesystem.exists(self.spark, f) for f in folders) else work()
 
@@ -298,8 +181,11 @@ class Warehouse:
     def star(self, snapshot: Snapshot | None = None) -> StoredStar:
         """The facts and dimensions of one snapshot, by default the latest."""
         snapshot = snapshot or self.snapshot()
+        facts = snapshot[FACT_SALES]
+        stride = max(len(facts.folders) // _TYPICAL_FOLDERS, 1)
         return StoredStar(
-            facts=self.read(snapshot[FACT_SALES]),
+            facts=self.read(facts),
+            typical_facts=self.read(replace(facts, folders=facts.folders[::-stride])),
             calendar=self.read(snapshot[DIM_TIME]),
             products=self.read(snapshot[DIM_PRODUCT]),
             product_states=one_state_per_batch(self.read(snapshot[PRODUCT_STATES])),
@@ -324,12 +210,14 @@ class Warehouse:
         """
         tables = self.snapshot().tables.values()
         used = {"/".join(folder.split("/")[:3]) for table in tables for folder in table.folders}
-        folders = [name for name in self._subfolders(".") if not name.startswith("_")]
-        for _level in ("table", "run"):
-            folders = [
-                f"{folder}/{name}" for folder in folders for name in self._subfolders(folder)
-            ]
-        return [f"{self.location}/{run}" for run in folders if "/run=" in run and run not in used]
+        namespaces = [name for name in self._subfolders(".") if not name.startswith("_")]
+        runs = self._folders_below(namespaces, depth=2)
+        return [f"{self.location}/{run}" for run in runs if "/run=" in run and run not in used]
+
+    def _folders_below(self, folders: list[str], depth: int) -> list[str]:
+        for _ in range(depth):
+            folders = [f"{above}/{name}" for above in folders for name in self._subfolders(above)]
+        return folders
 
     def _subfolders(self, folder: str) -> list[str]:
         return filesystem.list_names(self.spark, f"{self.location}/{folder}", folders_only=True)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from starmill.functions.money import MONEY, money_sum
 from starmill.operators.constraints import judge_keys
 from starmill.operators.frames import union_all
+from starmill.plans.snapshot import Snapshot
 from starmill.plans.star_steps import CONSTRAINTS, with_constraints
-from starmill.plans.warehouse import PRODUCT_STATES, PUBLIC_TABLES, Snapshot, Warehouse
+from starmill.plans.warehouse import PRODUCT_STATES, PUBLIC_TABLES, Warehouse
 
 
 def table_sizes(warehouse: Warehouse, snapshot: Snapshot | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from starmill.model.cleaning import clean_tables
 from starmill.model.star import POINTED_TO, DerivedStar
 from starmill.plans.folder_load import FolderLoader
 from starmill.plans.warehouse import Warehouse, set_up
-from starmill.schemas import FACT_SALES
+from starmill.schemas import FACT_SALES_SCHEMA
 from starmill.scratch import scratch_folder
 from starmill.session import concurrently
 from starmill.sources.input_root import InputRoot, restore_input_root
@@ -54,4 +54,4 @@ def scratch_loader(spark: SparkSession, data_dir: str, quarantine: bool = False)
 
 def published_facts(warehouse: Warehouse) -> DataFrame:
     """The stored facts, with the natural ids and start dates of the rows that they point to."""
-    return warehouse.star().sales(*FACT_SALES, *POINTED_TO)
+    return warehouse.star().sales(*FACT_SALES_SCHEMA, *POINTED_TO)

@@ -189,7 +189,7 @@ COUNTRIES = Source(
 SOURCES = (SALES, CATEGORIES, CITIES, COUNTRIES, CUSTOMERS, EMPLOYEES, PRODUCTS)
 SOURCE_OF_TABLE = {source.table: source for source in SOURCES}
 
-DIM_TIME: Schema = {
+DIM_TIME_SCHEMA: Schema = {
     "sk_date": "int",
     "date": "date",
     "days": "string",
@@ -198,7 +198,7 @@ DIM_TIME: Schema = {
     "year": "int",
 }
 
-DIM_PRODUCT: Schema = {
+DIM_PRODUCT_SCHEMA: Schema = {
     "sk_product": "bigint",
     "product_id": "bigint",
     "product_name": "string",
@@ -211,7 +211,7 @@ DIM_PRODUCT: Schema = {
 
 VALIDITY: Schema = {"start_date": "date", "end_date": "date", "is_current": "boolean"}
 
-DIM_CUSTOMER: Schema = {
+DIM_CUSTOMER_SCHEMA: Schema = {
     "sk_customer": "bigint",
     "customer_id": "bigint",
     "customer_first_name": "string",
@@ -227,7 +227,7 @@ DIM_CUSTOMER: Schema = {
     **VALIDITY,
 }
 
-DIM_EMPLOYEE: Schema = {
+DIM_EMPLOYEE_SCHEMA: Schema = {
     "sk_employee": "bigint",
     "employee_id": "bigint",
     "employee_first_name": "string",
@@ -244,7 +244,7 @@ DIM_EMPLOYEE: Schema = {
     **VALIDITY,
 }
 
-FACT_SALES: Schema = {
+FACT_SALES_SCHEMA: Schema = {
     "sk_date": "int",
     "sk_customer": "bigint",
     "sk_employee": "bigint",
@@ -258,7 +258,7 @@ FACT_SALES: Schema = {
 }
 
 # Records that were set aside: the record as delivered, and its faults as "column:rule".
-QUARANTINE: Schema = {
+QUARANTINE_SCHEMA: Schema = {
     "batchid": "date",
     "table_name": "string",
     "path": "string",

@@ -58,6 +58,15 @@ def read_zip_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _on_all_cores(archives: DataFrame) -> DataFrame:
+    """Splits are sized for reading, but unpacking costs far more per byte: use idle cores too."""
+    rows = archives.select("archive_name", "content")
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < n_cores:
+        return rows.repartition(n_cores, "archive_name")
+    return rows
+
+
 def _members(archive: ZipFile, subtree: str) -> list[tuple[str, ZipInfo]]:
     return [
         (member.filename.partition("/")[2], member)
@@ -97,17 +106,10 @@ def inspect_archives(archives: DataFrame, subtree: str = INPUT_SUBTREE) -> DataF
             return [(name, None, "unsafe", None, None)]
         return [(name, path, "sound", *measures) for path, measures in files.items()]
 
-    inventory = materialize(
-        flat_map(
-            archives.select("archive_name", "content"),
-            inspect,
-            "archive_name string, path string, status string, size_bytes bigint, sha256 string",
-        )
-    )
-    refusals = refused_archives(inventory).groupBy("status").agg(
-        F.count("*"), F.min("archive_name")
-    )
-    for status, count, example in refusals.collect():
+    columns = "archive_name string, path string, status string, size_bytes bigint, sha256 string"
+    inventory = materialize(flat_map(_on_all_cores(archives), inspect, columns))
+    by_status = refused_archives(inventory).groupBy("status")
+    for status, count, example in by_status.agg(F.count("*"), F.min("archive_name")).collect():
         log.warning("refused %d %s archive(s), among them %s", count, status, example)
     return inventory
 
@@ -120,7 +122,7 @@ def refused_archives(inventory: DataFrame) -> DataFrame:
 def _accepted(archives: DataFrame, inventory: DataFrame) -> DataFrame:
     # Joining against the few exceptions lets Spark broadcast them, so the archives don't move.
     refused = materialize(refused_archives(inventory))
-    return archives.select("archive_name", "content").join(refused, "archive_name", "left_anti")
+    return _on_all_cores(archives).join(refused, "archive_name", "left_anti")
 
 
 def unpack_archives(archives: DataFrame, output: str, subtree: str = INPUT_SUBTREE) -> DataFrame:

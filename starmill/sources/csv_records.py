@@ -24,6 +24,11 @@ from starmill.sources.input_root import InputFile
 # Bounds the header table that each scan broadcasts; more files make more scans.
 PIECES_PER_SCAN = 50_000
 
+# Spark starts a task for every few dozen files, and each task writes staging files of its own. So
+# where files are small on average, more of them share a task.
+_SMALL_FILE = 2**20
+_BYTES_PER_TASK = 32 * 2**20
+
 _LAYOUT: Schema = {
     "piece": "string",
     "path": "string",
@@ -116,6 +121,9 @@ def _scan(spark: SparkSession, source: Source, pieces: dict[str, InputFile]) ->
         wholetext=first.multiline,
         lineSep="\n",
     ).selectExpr(f"{_PIECE_OF_ROW} as piece", "value as line")
+    n_bytes = sum(file.size // len(file.pieces) for file in pieces.values())
+    if n_bytes < len(pieces) * _SMALL_FILE:
+        text = text.coalesce(max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK))
     if first.multiline:
         text = text.withColumn("line", F.explode(split_records(F.col("line"), first.delimiter)))
     layouts = local_frame(spark, [_layout(source, *piece) for piece in pieces.items()], _LAYOUT)

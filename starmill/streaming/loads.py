@@ -13,16 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.plans.folder_load import FolderLoader
+from starmill.plans.snapshot import Snapshot
 from starmill.plans.staging import Intake, take_in_raw
 from starmill.plans.star_steps import append_facts, check_changes, merge_dimensions
-from starmill.plans.warehouse import (
-    DIM_CUSTOMER,
-    DIM_EMPLOYEE,
-    DIM_PRODUCT,
-    QUARANTINE,
-    Snapshot,
-    Warehouse,
-)
+from starmill.plans.warehouse import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, QUARANTINE, Warehouse
 from starmill.schemas import CUSTOMERS, EMPLOYEES, PRODUCTS, SALES, Source
 from starmill.sources.manifest import batch_of
 from starmill.sources.tables import SourceTables

@@ -11,8 +11,9 @@ from starmill.functions.parsing import COMPACT_DAY
 from starmill.model.cleaning import clean
 from starmill.model.facts import Sales
 from starmill.model.products import price_periods, product_states
+from starmill.plans.snapshot import Snapshot, Table
 from starmill.plans.summaries import Summary, merge_summary, read_summary
-from starmill.plans.warehouse import Snapshot, Table, Warehouse
+from starmill.plans.warehouse import Warehouse
 from starmill.schemas import SALES, Schema
 from starmill.streaming.sink import into_warehouse
 

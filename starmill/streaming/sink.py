@@ -13,7 +13,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmill.plans.warehouse import Snapshot, Warehouse
+from starmill.plans.snapshot import Snapshot
+from starmill.plans.warehouse import Warehouse
 from starmill.schemas import Source, ddl
 from starmill.scratch import scratch_scope
 
