@@ -23,18 +23,20 @@ def forecast_units(star: Star, history_days: int, horizon_days: int) -> DataFram
         raise ValueError("a trend beside seven weekday levels needs more than seven days")
     sales = star.sales("category_id", "sale_date", "insert_date", "quantity")
     daily, today = totals_and_today(sales, ["category_id", "sale_date"], units())
-    observed = daily.select(
-        "category_id", F.datediff("sale_date", today).alias("t"), "units"
-    ).where(
-        f"category_id is not null and t between {1 - history_days} and 0"
+    # Time t counts days from today, so the history ends at 0 and the forecast starts at 1.
+    first = 1 - history_days
+    observed = (
+        daily.withColumn("t", F.datediff("sale_date", today))
+        .where(f"category_id is not null and t between {first} and 0")
+        .select("category_id", "t", "units")
     )
-    zeros = (
+    series = (
         observed.select("category_id")
         .distinct()
-        .selectExpr("category_id", f"explode(sequence({1 - history_days}, 0)) as t", "0L as units")
-    )
-    series = observed.union(zeros).groupBy("category_id", "t").agg(
-        F.expr("double(sum(units)) as y")
+        .selectExpr("category_id", f"explode(sequence({first}, 0)) as t", "0L as units")
+        .union(observed)
+        .groupBy("category_id", "t")
+        .agg(F.expr("double(sum(units)) as y"))
     )
 
     category = "over (partition by category_id)"

@@ -20,6 +20,7 @@ from starmill.schemas import OPEN_END
 
 def people_on(star: Star, day: date) -> DataFrame:
     """Customers and employees as the warehouse knew them on a day, beside their city of today."""
+    shown = ("first_name", "last_name", "city_name", "country_name")
 
     def of(role: str, dimension: VersionedDimension, versions: DataFrame) -> DataFrame:
         person = f"over (partition by {dimension.id})"
@@ -28,10 +29,7 @@ def people_on(star: Star, day: date) -> DataFrame:
         return valid_on(dimension, described, day).selectExpr(
             f"'dim_{role}' as dimension",
             f"{dimension.id} as natural_id",
-            *[
-                f"{role}_{c} as {c}"
-                for c in ("first_name", "last_name", "city_name", "country_name")
-            ],
+            *[f"{role}_{name} as {name}" for name in shown],
             *["start_date", "end_date", "is_current", "current_city_name"],
         )
 

@@ -1 +1 @@
-"""Column expressions. All are built-in Spark functions, so they run inside generated code."""
+"""Column expressions. All are built from Spark's own functions, so they run in the JVM."""

@@ -8,11 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def joined_labels(conditions: Mapping[str, Column]) -> Column:
-    """The labels whose condition is true, in the given order, joined by commas."""
-    return F.concat_ws(",", *[F.when(holds, label) for label, holds in conditions.items()])
-
-
-def label_list(joined: Column) -> Column:
-    """``joined_labels`` as an array; empty if no condition held."""
+def labels_that_hold(conditions: Mapping[str, Column]) -> Column:
+    """An array of the labels whose condition is true, in order. A label can't have a comma."""
+    # Filtering an array would take a higher-order function, which Spark can't generate code for.
+    joined = F.concat_ws(",", *[F.when(holds, label) for label, holds in conditions.items()])
     return F.when(joined != "", F.split(joined, ",")).otherwise(F.array())

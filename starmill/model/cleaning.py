@@ -14,7 +14,7 @@ from functools import cache, cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.labels import joined_labels, label_list
+from starmill.functions.labels import labels_that_hold
 from starmill.schemas import Field, Source
 from starmill.sources.tables import SourceTables
 
@@ -33,7 +33,7 @@ class _Rules:
     @cached_property
     def fault_list(self) -> Column:
         """The names of a row's faults."""
-        return label_list(joined_labels(self.faults))
+        return labels_that_hold(self.faults)
 
 
 def _rules(source: Source, text_fields: Sequence[Field]) -> _Rules:

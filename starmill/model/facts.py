@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.labels import labels_that_hold
 from starmill.functions.money import line_total
 from starmill.model.calendar import Calendar
 from starmill.model.people import CUSTOMER, EMPLOYEE
@@ -142,15 +143,13 @@ def link_awaited(
         names = {f"{role}_id": f"awaited_{role}_id", f"sk_{role}": f"_first_{role}"}
         facts = lookup(facts, rows.withColumnsRenamed(names), [f"awaited_{role}_id"], spread=spread)
     key = {role: f"if(awaited_{role}_id is null, sk_{role}, _first_{role})" for role in ROLES}
-    moved = ", ".join(f"if(sk_{role} <=> {key[role]}, null, '{role}')" for role in ROLES)
-    late_total = line_total(
-        F.col("quantity").cast("int"), F.col("product_price"), F.col("discount")
-    )
+    moved = {role: F.expr(f"not (sk_{role} <=> {key[role]})") for role in ROLES}
+    quantity = F.col("quantity").cast("int")
+    late_total = line_total(quantity, F.col("product_price"), F.col("discount"))
     total = F.when(F.col("awaited_product_id").isNull(), F.col("total_price")).otherwise(late_total)
-    return facts.withColumns(
-        {f"sk_{role}": F.expr(key[role]) for role in ROLES}
-        | {"total_price": total, "relinked": F.expr(f"array_compact(array({moved}))")}
-    ).selectExpr(*FACT_FILE, "relinked")
+    updates = {f"sk_{role}": F.expr(key[role]) for role in ROLES}
+    updates |= {"total_price": total, "relinked": labels_that_hold(moved)}
+    return facts.withColumns(updates).selectExpr(*FACT_FILE, "relinked")
 
 
 def _first_keys(dimension: VersionedDimension, versions: DataFrame) -> DataFrame:

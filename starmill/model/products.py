@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.dedupe import one_per_key
-from starmill.operators.joins import lookup_as_of
+from starmill.operators.joins import lookup_as_of, with_neighbouring_days
 from starmill.operators.ranking import assign_keys
 from starmill.schemas import DIM_PRODUCT_SCHEMA, Schema
 
@@ -71,18 +71,12 @@ def category_lists(categories: DataFrame) -> DataFrame:
 
 
 def _category_periods(categories: DataFrame) -> DataFrame:
-    # A list replaces the one before it whole. The window sees one row per delivery day.
-    replaced = (
-        categories.select("batchid")
-        .distinct()
-        .selectExpr("batchid", "lead(batchid) over (order by batchid) as valid_to")
-    )
-    return (
-        category_lists(categories)
-        .join(F.broadcast(replaced), "batchid")
-        .selectExpr(
-            "categoryid", "categoryname as category_name", "batchid as valid_from", "valid_to"
-        )
+    # A list replaces the one before it whole.
+    return with_neighbouring_days(category_lists(categories), "batchid", categories).selectExpr(
+        "categoryid",
+        "categoryname as category_name",
+        "batchid as valid_from",
+        "next_day as valid_to",
     )
 
 
@@ -113,6 +107,12 @@ def with_keys(states: DataFrame, keys: DataFrame) -> DataFrame:
     return keyed.selectExpr(*DIM_PRODUCT_SCHEMA)
 
 
+def current_prices(products: DataFrame) -> DataFrame:
+    """The dimension's own prices as open ``price_periods`` that carry ``sk_product``."""
+    period = ["insert_date as valid_from", "date(null) as valid_to"]
+    return products.selectExpr("product_id", *period, "product_price", "sk_product")
+
+
 def price_periods(states: DataFrame, *carry: str) -> DataFrame:
     """One row per stretch of batches in which a product kept its price, for ``lookup_as_of``.
 

@@ -116,7 +116,7 @@ class DerivedStar:
     """The star that loading the ``staged`` deliveries would give, computed on demand.
 
     Nothing is stored and no surrogate keys are handed out: each sale looks up its attributes
-    directly. This suits a one-off report or a preview of a delivery.
+    directly. This suits a one-off report or a first look at a delivery.
     """
 
     def __init__(self, staged: SourceTables, calendar: Calendar = DEFAULT_CALENDAR) -> None:

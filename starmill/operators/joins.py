@@ -117,6 +117,19 @@ def _salts_by_route(spread: Spread, route: str) -> dict[int, int]:
     return {hot: n for hot, n in salts.items() if n > 1}
 
 
+def with_neighbouring_days(rows: DataFrame, day: str, among: DataFrame | None = None) -> DataFrame:
+    """Add ``previous_day`` and ``next_day``: the nearest other values of a date column, or null.
+
+    The values are those of ``among``, by default of ``rows`` itself. There is at most one per day
+    of the calendar, so they are broadcast.
+    """
+    days = (rows if among is None else among).selectExpr(f"sort_array(collect_set({day})) as days")
+    neighbours = days.selectExpr("days", f"posexplode(days) as (place, {day})").selectExpr(
+        day, "get(days, place - 1) as previous_day", "get(days, place + 1) as next_day"
+    )
+    return rows.join(F.broadcast(neighbours), day, "left")
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether Spark will probably broadcast a table, going by the size of the files behind it.
 

@@ -7,12 +7,18 @@ written once and both steps read that copy.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.operators.dedupe import one_per_key
+from starmill.operators.frames import local_frame
 from starmill.scratch import materialize
+from starmill.session import concurrently
 
 # monotonically_increasing_id holds the position within the partition in its lower 33 bits.
 _POSITION_IN_SLICE = f"monotonically_increasing_id() % {2**33} + 1"
@@ -59,14 +65,19 @@ def running_totals(
 def _add_earlier_slices(
     rows: DataFrame, per_slice: DataFrame, by: Sequence[str], names: Sequence[str]
 ) -> DataFrame:
-    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Only the last group of a slice can go on in the next, so this is one row per partition.
+    endings = one_per_key(per_slice, ["_slice"], list(map(F.desc, by))) if by else per_slice
+    totals, offsets = defaultdict(int), []
+    for ending, following in pairwise(sorted(endings.collect(), key=itemgetter("_slice"))):
+        group = tuple(ending[column] for column in by)
+        for name in names:
+            totals[group, name] += ending[name]
+        offsets.append((*group, following["_slice"], *(totals[group, name] for name in names)))
     carried = {name: f"_carried_{name}" for name in names}
-    # Only the first group of a slice can have begun earlier: at most one row per partition.
-    offsets = per_slice.select(
-        *by, "_slice", *[F.sum(name).over(earlier).alias(carried[name]) for name in names]
-    ).where(f"{carried[names[0]]} is not null")
+    schema = dict(per_slice.withColumnsRenamed(carried).dtypes)
+    earlier = F.broadcast(local_frame(rows.sparkSession, offsets, schema))
     return (
-        rows.join(F.broadcast(offsets), [*by, "_slice"], "left")
+        rows.join(earlier, [*by, "_slice"], "left")
         .withColumns({name: F.expr(f"{name} + coalesce({carried[name]}, 0)") for name in names})
         .drop("_slice", *carried.values())
     )
@@ -79,8 +90,11 @@ def assign_keys(
 
     Keys follow ``order``, so a rebuild from the same input hands out the same numbers.
     """
-    numbered = number_rows(new_rows, order, key)
     if stored is None:
-        return numbered
-    greatest = stored.selectExpr(f"coalesce(max({key}), 0)").scalar()
+        return number_rows(new_rows, order, key)
+    numbered, (greatest,) = concurrently(
+        new_rows.sparkSession,
+        lambda: number_rows(new_rows, order, key),
+        stored.selectExpr(f"coalesce(max({key}), 0)").first,
+    )
     return numbered.withColumn(key, F.col(key) + greatest)

@@ -18,6 +18,7 @@ from starmill.model.facts import ROLES, Sales, build_facts
 from starmill.model.people import CUSTOMER, EMPLOYEE, flatten_customers, flatten_employees
 from starmill.model.products import (
     category_lists,
+    current_prices,
     new_product_keys,
     one_state_per_batch,
     price_periods,
@@ -126,13 +127,16 @@ def append_facts(
     new_sales = Sales.of(sales)
     if snapshot[FACT_SALES].folders:
         new_sales = new_sales.without(warehouse.read(snapshot[FACT_SALES]))
-    states = warehouse.read(snapshot[DIM_PRODUCT])
-    if len(batches) > 1 or not states.where(F.col("insert_date") > since).isEmpty():
-        # The dimension has moved on since the first of these batches, so earlier prices count.
-        states = with_keys(one_state_per_batch(warehouse.read(snapshot[PRODUCT_STATES])), states)
+    products = warehouse.read(snapshot[DIM_PRODUCT])
+    if len(batches) == 1 and products.where(F.col("insert_date") > since).isEmpty():
+        # The usual daily load: no later batch has touched a price yet.
+        prices = current_prices(products)
+    else:
+        states = one_state_per_batch(warehouse.read(snapshot[PRODUCT_STATES]))
+        prices = price_periods(with_keys(states, products), "sk_product")
     facts = build_facts(
         new_sales,
-        price_periods(states, "sk_product"),
+        prices,
         warehouse.read(snapshot[DIM_CUSTOMER]).where(F.col("end_date") >= since),
         warehouse.read(snapshot[DIM_EMPLOYEE]).where(F.col("end_date") >= since),
         snapshot.calendar,

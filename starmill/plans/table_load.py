@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.frames import union_all
@@ -27,13 +27,17 @@ from starmill.session import concurrently
 from starmill.sources.tables import SourceTables
 
 
+def _is_pending(snapshot: Snapshot) -> Column:
+    return F.col("batchid") > F.lit(snapshot.mark) if snapshot.loads else F.lit(True)
+
+
 def load_raw_tables(warehouse: Warehouse, raw: SourceTables) -> Snapshot:
     """Stage and load every batch of the raw tables after the mark, and publish it all together.
 
     Unusable rows go to the quarantine. Each staging table ends up with its latest batch.
     """
     before = warehouse.snapshot()
-    pending = raw.where(F.col("batchid") > F.lit(before.mark))
+    pending = raw.where(_is_pending(before))
     steps = [partial(take_in_raw, warehouse, source, pending[source]) for source in SOURCES]
     intakes = dict(zip(SOURCES, concurrently(warehouse.spark, *steps)))
     delivered = [intake for intake in intakes.values() if intake.batches]
@@ -55,7 +59,7 @@ def load_star(warehouse: Warehouse, staged: SourceTables) -> Snapshot:
 
 def with_pending_loaded(warehouse: Warehouse, snapshot: Snapshot, staged: SourceTables) -> Snapshot:
     """The unpublished result of ``load_star``; ``snapshot`` itself if nothing is pending."""
-    is_pending = F.col("batchid") > F.lit(snapshot.mark)
+    is_pending = _is_pending(snapshot)
     pending = staged.where(is_pending)
     accepted = [pending[source].selectExpr("batchid", "true as staged") for source in SOURCES]
     quarantined = warehouse.read(snapshot[QUARANTINE]).selectExpr("batchid", "false as staged")

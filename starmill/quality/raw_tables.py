@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.labels import joined_labels, label_list
+from starmill.functions.labels import labels_that_hold
 from starmill.model.cleaning import length_faults
 from starmill.operators.frames import union_all
 from starmill.schemas import (
@@ -79,7 +79,7 @@ def domain_violations(raw: SourceTables) -> DataFrame:
         values = " ".join(f"when '{fault}' then {fault.partition(':')[0]}" for fault in faults)
         return (
             raw[source]
-            .select("*", F.explode(label_list(joined_labels(faults))).alias("fault"))
+            .select("*", F.explode(labels_that_hold(faults)).alias("fault"))
             .selectExpr(
                 f"'{source.raw_table}' as table_name",
                 "batchid",

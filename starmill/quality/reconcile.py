@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.labels import joined_labels, label_list
+from starmill.functions.labels import labels_that_hold
 from starmill.functions.money import MONEY_SUM, money_sum, unit_sum
 from starmill.model.cleaning import screen_raw
 from starmill.model.facts import Sales, first_deliveries
@@ -14,7 +14,7 @@ from starmill.model.products import price_periods, product_states
 from starmill.model.star import Star
 from starmill.operators.frames import union_all
 from starmill.operators.history import classify
-from starmill.operators.joins import Spread, lookup
+from starmill.operators.joins import Spread, lookup, with_neighbouring_days
 from starmill.schemas import CATEGORIES, EMPLOYEES, NO_MARK, PRODUCTS, SALES
 from starmill.scratch import materialize
 from starmill.sources.tables import SourceTables
@@ -90,7 +90,7 @@ def ignored_corrections(sales: DataFrame) -> DataFrame:
         .groupBy(F.expr("salesid as sales_id"), "batchid", "insert_date")
         .agg(
             F.count("*").alias("n_rows"),
-            label_list(joined_labels(differs)).alias("changed_columns"),
+            labels_that_hold(differs).alias("changed_columns"),
         )
     )
 
@@ -103,17 +103,13 @@ def departed_employees(staged: SourceTables) -> DataFrame:
     credited to them from that batch on.
     """
     staff = staged[EMPLOYEES]
-    # The window sees one row per delivery day.
-    lists = (
-        staff.selectExpr("batchid as last_listed")
-        .distinct()
-        .selectExpr("*", "lead(last_listed) over (order by last_listed) as missing_since")
-        .where("missing_since is not null")
+    listed = staff.groupBy(F.expr("employeeid as employee_id")).agg(
+        F.min("batchid").alias("first_listed"), F.max("batchid").alias("last_listed")
     )
     departed = (
-        staff.groupBy(F.expr("employeeid as employee_id"))
-        .agg(F.min("batchid").alias("first_listed"), F.max("batchid").alias("last_listed"))
-        .join(F.broadcast(lists), "last_listed")
+        with_neighbouring_days(listed, "last_listed", staff.selectExpr("batchid as last_listed"))
+        .withColumnRenamed("next_day", "missing_since")
+        .where("missing_since is not null")
     )
     facts = first_deliveries(staged[SALES].select("salesid", "salespersonid", "batchid"))
     credited = facts.groupBy("salespersonid", "batchid").count()
@@ -133,21 +129,15 @@ def arrival_lags(star: Star) -> DataFrame:
     """
     dates = ["insert_date", "sale_date"]
     per_day = materialize(star.sales(*dates).groupBy(*dates).count())
-    # The window sees one row per batch.
-    batches = (
-        per_day.select("insert_date")
-        .distinct()
-        .selectExpr("insert_date", "lag(insert_date) over (order by insert_date) as previous_batch")
-    )
     return (
-        per_day.join(F.broadcast(batches), "insert_date")
+        with_neighbouring_days(per_day, "insert_date")
         .withColumn("lag", F.when(F.expr("sale_date <= insert_date"), F.datediff(*dates)))
         .groupBy("insert_date")
         .agg(
             F.expr("sum(count) as n_sales"),
             F.expr("sum(if(sale_date is null, count, 0)) as n_undated"),
             F.expr("sum(if(sale_date > insert_date, count, 0)) as n_future"),
-            F.expr("sum(if(sale_date <= previous_batch, count, 0)) as n_late"),
+            F.expr("sum(if(sale_date <= previous_day, count, 0)) as n_late"),
             F.expr("max(lag) as max_lag_days"),
             F.expr("sum(lag * count) / sum(if(lag is null, null, count)) as mean_lag_days"),
         )

@@ -14,8 +14,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Staging splits accepted from faulty rows while writing; open writers spare it a sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A load generates more classes than the default cache holds, and the next load reuses them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

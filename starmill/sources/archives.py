@@ -31,7 +31,8 @@ log = logging.getLogger(__name__)
 INPUT_SUBTREE = "bundle/INPUT/"
 """The folder of an archive that holds input files. Its first level is dropped from their paths."""
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 2**20
+_SPLIT_BYTES = 128 * 2**20
 
 # What decoding damaged, encrypted or unsupported data raises. The bytes are in memory, so none of
 # these can be a passing storage failure.
@@ -60,11 +61,11 @@ def read_zip_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _on_all_cores(archives: DataFrame) -> DataFrame:
     """Splits are sized for reading, but unpacking costs far more per byte: use idle cores too."""
-    rows = archives.select("archive_name", "content")
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < n_cores:
-        return rows.repartition(n_cores, "archive_name")
-    return rows
+    rows, spark = archives.select("archive_name", "content"), archives.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
+    if filesystem.larger_than(spark, rows.inputFiles(), n_cores * _SPLIT_BYTES):
+        return rows
+    return rows.repartition(n_cores, "archive_name")
 
 
 def _members(archive: ZipFile, subtree: str) -> list[tuple[str, ZipInfo]]:

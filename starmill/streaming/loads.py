@@ -20,7 +20,7 @@ from starmill.plans.warehouse import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, QU
 from starmill.schemas import CUSTOMERS, EMPLOYEES, PRODUCTS, SALES, Source
 from starmill.sources.manifest import batch_of
 from starmill.sources.tables import SourceTables
-from starmill.streaming.sink import into_warehouse, on_each_trigger
+from starmill.streaming.sink import ALL_NEW_FILES, into_warehouse, on_each_trigger
 
 _DIMENSION_OF = {PRODUCTS: DIM_PRODUCT, CUSTOMERS: DIM_CUSTOMER, EMPLOYEES: DIM_EMPLOYEE}
 
@@ -36,9 +36,7 @@ def watch_input_root(loader: FolderLoader) -> DataStreamWriter:
     noticed = (
         root.spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
-        .option("recursiveFileLookup", "true")
-        # By default a file is overlooked if it is a week older than the newest one seen.
-        .option("maxFileAge", "36500d")
+        .options(**ALL_NEW_FILES)
         .load(root.location)
         .select(batch_of(F.expr(below_root)).alias("batchid"))
     )

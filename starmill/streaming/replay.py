@@ -36,9 +36,7 @@ def replay_table(
     folder = scratch_folder(spark, "replay")
     arrival = F.col("batchid") if whole_batches else F.pmod(F.hash(*raw.columns), F.lit(triggers))
     raw.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(f"{folder}/waiting")
-    _release(
-        spark, folder, triggers, lambda watched: writer(read_raw_stream(spark, source, watched))
-    )
+    _release(spark, folder, triggers, lambda path: writer(read_raw_stream(spark, source, path)))
 
 
 def replay_input_root(
@@ -48,7 +46,7 @@ def replay_input_root(
     spark = lines.sparkSession
     folder = scratch_folder(spark, "replay")
     restore_input_root(lines, f"{folder}/waiting")
-    _release(spark, folder, triggers, lambda watched: writer(InputRoot(spark, watched)))
+    _release(spark, folder, triggers, lambda path: writer(InputRoot(spark, path)))
 
 
 def _release(

@@ -18,11 +18,13 @@ from starmill.plans.warehouse import Warehouse
 from starmill.schemas import Source, ddl
 from starmill.scratch import scratch_scope
 
+# By default a file stream overlooks a file that is a week older than the newest one it has seen.
+ALL_NEW_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def read_raw_stream(spark: SparkSession, source: Source, folder: str) -> DataFrame:
     """The raw rows of a source, from Parquet files that appear at any depth under a folder."""
-    reader = spark.readStream.schema(ddl(source.raw_schema)).option("recursiveFileLookup", "true")
-    return reader.parquet(folder)
+    return spark.readStream.schema(ddl(source.raw_schema)).options(**ALL_NEW_FILES).parquet(folder)
 
 
 def on_each_trigger(
