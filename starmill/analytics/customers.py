@@ -96,7 +96,7 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
         .agg(F.min("customerid").alias("least_id"), F.max("customerid").alias("greatest_id"))
         .where("least_id < greatest_id")
     )
-    links = lookup(identities, shared, identity, "inner", Spread(identities, "customerid"))
+    links = lookup(identities, shared, identity, "inner", Spread(identities))
     merged = connected_components(links, "customerid", "least_id").toDF("customer_id", "master_id")
     sizes = merged.groupBy("master_id").agg(F.count("*").alias("n_merged"))
     masters = (

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.dates import date_literal
 from starmill.functions.money import money_sum, unit_sum
 from starmill.scratch import materialize
 
@@ -40,4 +41,4 @@ def totals_and_today(
     """
     totals = materialize(sales.groupBy(*by).agg(F.max("insert_date").alias("_latest"), *aggregates))
     today = totals.agg(F.max("_latest")).first()[0]
-    return totals.drop("_latest"), F.lit(today).cast("date")
+    return totals.drop("_latest"), date_literal(today)

@@ -84,7 +84,7 @@ def _shelves(bought: DataFrame) -> DataFrame:
     totals = shelved.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
     best_first = [F.desc("buyers"), "product_id"]
     places = running_totals(shelved, best_first, {"place": F.lit(1)}, by=["shelf"])
-    return materialize(lookup(places, totals, ["shelf"]))
+    return materialize(lookup(places, totals, ["shelf"], spread=Spread(shelved, "product_id")))
 
 
 def _tastes(bought: DataFrame, customers: DataFrame) -> DataFrame:

@@ -59,9 +59,12 @@ def _init(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _pending(warehouse: Warehouse, args: Namespace) -> None:
-    """Show the tables that each pending batch would refresh, and the files it would skip."""
+    """Show what each pending batch would refresh or skip, and folders that the mark has passed."""
     root = InputRoot(warehouse.spark, args.input_root, args.registry)
-    manifest = root.manifest(FolderLoader(warehouse, root).pending())
+    loader = FolderLoader(warehouse, root)
+    for batch in loader.missed():
+        log.warning("batch %s lies behind the mark, but was never loaded", batch)
+    manifest = root.manifest(loader.pending())
     tables_per_batch(manifest).orderBy("batchid", "table_name").show(ROWS_SHOWN, False)
     manifest.where("status != 'routed'").select("path", "status").show(ROWS_SHOWN, False)
 

@@ -8,6 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.functions.dates import date_literal
+
 
 def day_attributes(day: Column) -> dict[str, Column]:
     """The descriptive columns of the calendar; ``days`` is a label such as 'May 08, 2018'."""
@@ -35,11 +37,11 @@ class Calendar:
 
     def key(self, day: Column) -> Column:
         """The ``sk_date`` of a day, or null if the calendar lacks it."""
-        return F.datediff(self.within(day), F.lit(self.first)) + 1
+        return F.datediff(self.within(day), date_literal(self.first)) + 1
 
     def day(self, key: Column) -> Column:
         """The day that an ``sk_date`` stands for."""
-        return F.date_add(F.lit(self.first), key - 1)
+        return F.date_add(date_literal(self.first), key - 1)
 
     def dimension(self, spark: SparkSession) -> DataFrame:
         """The rows of ``dim_time``."""

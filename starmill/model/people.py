@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from starmill.operators.dedupe import one_per_key
 from starmill.operators.history import VersionedDimension
-from starmill.operators.joins import lookup
+from starmill.operators.joins import Spread, lookup
 from starmill.schemas import (
     CITIES,
     COUNTRIES,
@@ -30,10 +30,10 @@ def _one_per_batch(staged: SourceTables, source: Source) -> DataFrame:
 def _with_geography(staged: SourceTables, people: Source) -> DataFrame:
     """Geography comes from the person's own batch only; a batch without it leaves nulls."""
     countries = _one_per_batch(staged, COUNTRIES).selectExpr("*", "countryid as known_countryid")
-    in_cities = lookup(
-        _one_per_batch(staged, people), _one_per_batch(staged, CITIES), ["cityid", "batchid"]
-    )
-    return lookup(in_cities, countries, ["countryid", "batchid"])
+    rows = _one_per_batch(staged, people)
+    for places, key in ((_one_per_batch(staged, CITIES), "cityid"), (countries, "countryid")):
+        rows = lookup(rows, places, [key, "batchid"], spread=Spread(rows, people.id))
+    return rows
 
 
 def flatten_customers(staged: SourceTables) -> DataFrame:

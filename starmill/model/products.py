@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.dedupe import one_per_key
-from starmill.operators.joins import lookup_as_of, with_neighbouring_days
+from starmill.operators.joins import Spread, lookup_as_of, with_neighbouring_days
 from starmill.operators.ranking import assign_keys
 from starmill.schemas import DIM_PRODUCT_SCHEMA, Schema
 
@@ -44,6 +44,7 @@ def product_states(products: DataFrame, categories: DataFrame | None = None) ->
         row_key="category_id",
         period_key="categoryid",
         day="insert_date",
+        spread=Spread(states, "product_id"),
     ).selectExpr(*PRODUCT_STATE)
 
 

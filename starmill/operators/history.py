@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.dates import date_literal
 from starmill.operators.frames import conform
 from starmill.operators.joins import possibly_among
 from starmill.operators.ranking import assign_keys
@@ -54,7 +55,9 @@ class VersionedDimension:
     def validity(self, next_start: Column) -> dict[str, Column]:
         """``end_date`` and ``is_current`` of a version whose successor starts on ``next_start``."""
         return {
-            "end_date": F.coalesce(F.date_sub(next_start, self.days_before_next), F.lit(OPEN_END)),
+            "end_date": F.coalesce(
+                F.date_sub(next_start, self.days_before_next), date_literal(OPEN_END)
+            ),
             "is_current": next_start.isNull(),
         }
 
@@ -141,7 +144,11 @@ def seed_versions(
     from ``today``, and omitted attributes are null.
     """
     unknown = rows.join(current.select(dimension.id), dimension.id, "left_anti")
-    defaults = {"start_date": F.lit(today), "end_date": F.lit(OPEN_END), "is_current": F.lit(True)}
+    defaults = {
+        "start_date": date_literal(today),
+        "end_date": date_literal(OPEN_END),
+        "is_current": F.lit(True),
+    }
     keyed = assign_keys(unknown, [dimension.id], dimension.key, current)
     return conform(keyed, dimension.schema, defaults)
 
@@ -149,8 +156,8 @@ def seed_versions(
 def rewind_versions(dimension: VersionedDimension, versions: DataFrame, day: date) -> DataFrame:
     """The dimension as it stood after ``day``: later versions gone, their forerunners open."""
     next_start = dimension.next_start()
-    surviving_successor = F.when(next_start <= F.lit(day), next_start)
-    return versions.where(F.col("start_date") <= F.lit(day)).withColumns(
+    surviving_successor = F.when(next_start <= date_literal(day), next_start)
+    return versions.where(F.col("start_date") <= date_literal(day)).withColumns(
         dimension.validity(surviving_successor)
     )
 
@@ -164,8 +171,10 @@ def version_periods(dimension: VersionedDimension, versions: DataFrame, *columns
 
 def valid_on(dimension: VersionedDimension, versions: DataFrame, day: date) -> DataFrame:
     """The version of each id that held on ``day``."""
-    started = F.col("start_date") <= F.lit(day)
-    return versions.where(started & (F.col("is_current") | (dimension.next_start() > F.lit(day))))
+    started = F.col("start_date") <= date_literal(day)
+    return versions.where(
+        started & (F.col("is_current") | (dimension.next_start() > date_literal(day)))
+    )
 
 
 def attribute_changes(dimension: VersionedDimension, versions: DataFrame) -> DataFrame:

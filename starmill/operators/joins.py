@@ -43,11 +43,12 @@ class Spread:
 
     Attributes:
         like: A frame that is cheap to scan and has the rows' key columns, similarly distributed.
-        by: A SQL expression that differs among the rows of one key.
+        by: A SQL expression that differs among the rows of one key. The default, a row's place in
+            its scan, tells even exact copies apart, but only suits rows read straight from files.
     """
 
     like: DataFrame
-    by: str
+    by: str = "monotonically_increasing_id()"
 
 
 def lookup(
@@ -77,6 +78,8 @@ def lookup_as_of(
     A period runs from ``valid_from`` up to but excluding ``valid_to``, which is null while it is
     open. The periods of a key must not overlap. Rows without a period get nulls. Both key columns
     are kept, so ``period_key`` tells whether a row matched.
+
+    A row is compared with the periods of its own key only, and never yields more than one row.
     """
     rows, periods = _routed(rows, [row_key], periods, [period_key], spread)
     matches = F.expr(

@@ -57,7 +57,9 @@ def running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     sums = {name: F.sum(amount) for name, amount in amounts.items()}
-    within = sliced.withColumns({name: total.over(so_far) for name, total in sums.items()})
+    # Hashing the slice number would put several slices in one task and leave others idle.
+    side_by_side = sliced.repartitionById(len(sliced.inputFiles()) + 1, "_slice")
+    within = side_by_side.withColumns({name: total.over(so_far) for name, total in sums.items()})
     per_slice = sliced.groupBy(*by, "_slice").agg(*[s.alias(name) for name, s in sums.items()])
     return _add_earlier_slices(within, per_slice, by, list(amounts))
 

@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.dates import date_literal
 from starmill.model.facts import AWAITS_ANY, FACT_FILE, link_awaited
 from starmill.model.products import latest_states, with_keys
 from starmill.model.star import POINTED_TO, Star
@@ -81,8 +82,10 @@ def _rewind_people(warehouse: Warehouse, snapshot: Snapshot, name: str, day: dat
 
 
 def _rewind_products(warehouse: Warehouse, snapshot: Snapshot, day: date) -> Changes:
-    states = warehouse.read(snapshot[PRODUCT_STATES]).where(F.col("insert_date") <= F.lit(day))
-    lists = warehouse.read(snapshot[CATEGORY_LISTS]).where(F.col("batchid") <= F.lit(day))
+    states = warehouse.read(snapshot[PRODUCT_STATES]).where(
+        F.col("insert_date") <= date_literal(day)
+    )
+    lists = warehouse.read(snapshot[CATEGORY_LISTS]).where(F.col("batchid") <= date_literal(day))
     products = with_keys(latest_states(states), warehouse.read(snapshot[DIM_PRODUCT]))
     frames = {DIM_PRODUCT: products, PRODUCT_STATES: states, CATEGORY_LISTS: lists}
     writes = [partial(warehouse.write, name, rows) for name, rows in frames.items()]
@@ -91,8 +94,7 @@ def _rewind_products(warehouse: Warehouse, snapshot: Snapshot, day: date) -> Cha
 
 def batches_to_replay(snapshot: Snapshot, late_batch: date) -> list[date]:
     """A late batch and the loaded batches after it. Batches skipped on purpose stay skipped."""
-    loaded = [date.fromisoformat(load.batchid) for load in snapshot.loads]
-    return [late_batch, *(batch for batch in loaded if batch > late_batch)]
+    return [late_batch, *(batch for batch in snapshot.batches if batch > late_batch)]
 
 
 def backfill(warehouse: Warehouse, staged: SourceTables, late_batch: date) -> DataFrame:
@@ -106,7 +108,8 @@ def backfill(warehouse: Warehouse, staged: SourceTables, late_batch: date) -> Da
         The rows of ``restated_facts``.
     """
     before = warehouse.snapshot()
-    replayed = staged.where(F.col("batchid").isin(batches_to_replay(before, late_batch)))
+    batches = batches_to_replay(before, late_batch)
+    replayed = staged.where(F.col("batchid").isin(*map(date_literal, batches)))
     start = rewound(warehouse, before, late_batch - timedelta(days=1))
     start = start.with_tables({QUARANTINE: before[QUARANTINE]})
     after = publish_checked(warehouse, before, with_pending_loaded(warehouse, start, replayed))
@@ -126,7 +129,7 @@ def restated_facts(
 
     def side(snapshot: Snapshot, name: str) -> DataFrame:
         facts = warehouse.star(snapshot).sales("sales_id", *compared)
-        recent = facts.where(F.col("insert_date") >= F.lit(since))
+        recent = facts.where(F.col("insert_date") >= date_literal(since))
         return recent.selectExpr("sales_id", f"struct({', '.join(compared)}) as {name}")
 
     return (
@@ -178,7 +181,7 @@ def _relinked(warehouse: Warehouse, snapshot: Snapshot) -> tuple[Snapshot, DataF
 
     touched = stored.among("insert_date", batches)
     settled = warehouse.read(touched).where(f"not ({AWAITS_ANY})")
-    relinked = linked.where(F.col("insert_date").isin(batches)).drop("relinked")
+    relinked = linked.where(F.col("insert_date").isin(*map(date_literal, batches))).drop("relinked")
     rows = settled.unionByName(relinked.hint("rebalance", "insert_date"))
     rewritten, youngest = concurrently(
         warehouse.spark,

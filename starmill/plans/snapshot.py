@@ -107,6 +107,11 @@ class Snapshot:
     def __getitem__(self, name: str) -> Table:
         return self.tables[name]
 
+    @property
+    def batches(self) -> list[date]:
+        """The dates of the loaded batches, oldest first."""
+        return [date.fromisoformat(load.batchid) for load in self.loads]
+
     @property
     def mark(self) -> date:
         """The high-water mark: the latest loaded batch, whether or not it brought any sales."""

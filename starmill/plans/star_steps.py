@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.dates import date_literal
 from starmill.model.facts import ROLES, Sales, build_facts
 from starmill.model.people import CUSTOMER, EMPLOYEE, flatten_customers, flatten_employees
 from starmill.model.products import (
@@ -123,7 +124,7 @@ def append_facts(
     """
     if not batches:
         return snapshot
-    since = F.lit(batches[0])
+    since = date_literal(batches[0])
     new_sales = Sales.of(sales)
     if snapshot[FACT_SALES].folders:
         new_sales = new_sales.without(warehouse.read(snapshot[FACT_SALES]))

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.dates import date_literal
 from starmill.functions.money import MONEY_SUM, money_sum, unit_sum
 from starmill.model.star import Star
 from starmill.plans.snapshot import Snapshot, Table
@@ -97,9 +98,9 @@ def refresh_daily_product_sales(
     summary, snapshot = DAILY_PRODUCT_SALES, warehouse.snapshot()
     star = star or warehouse.star(snapshot)
     facts = star.sales(*summary.keys, "quantity", "total_price", "insert_date")
-    facts = facts.where(F.col("insert_date") <= F.lit(through))
+    facts = facts.where(F.col("insert_date") <= date_literal(through))
     if merged_through := summary.table(snapshot).through:
-        facts = facts.where(F.col("insert_date") > F.lit(date.fromisoformat(merged_through)))
+        facts = facts.where(F.col("insert_date") > date_literal(date.fromisoformat(merged_through)))
     with scratch_scope():
         new_rows = materialize(
             facts.groupBy(*summary.keys).agg(

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.dates import date_literal
 from starmill.operators.frames import union_all
 from starmill.operators.history import seed_versions
 from starmill.plans.snapshot import Load, Snapshot
@@ -28,7 +29,7 @@ from starmill.sources.tables import SourceTables
 
 
 def _is_pending(snapshot: Snapshot) -> Column:
-    return F.col("batchid") > F.lit(snapshot.mark) if snapshot.loads else F.lit(True)
+    return F.col("batchid") > date_literal(snapshot.mark) if snapshot.loads else F.lit(True)
 
 
 def load_raw_tables(warehouse: Warehouse, raw: SourceTables) -> Snapshot:
@@ -86,8 +87,10 @@ def load_dimensions(
     """
     before = warehouse.snapshot()
     if batch:
-        lists_so_far = staged[CATEGORIES].where(F.col("batchid") <= F.lit(batch))
-        staged = staged.where(F.col("batchid") == F.lit(batch)).with_table(CATEGORIES, lists_so_far)
+        lists_so_far = staged[CATEGORIES].where(F.col("batchid") <= date_literal(batch))
+        staged = staged.where(F.col("batchid") == date_literal(batch)).with_table(
+            CATEGORIES, lists_so_far
+        )
     draft = merge_dimensions(warehouse, before, staged, dimensions)
     return publish_checked(warehouse, before, draft)
 
@@ -98,7 +101,9 @@ def load_facts(warehouse: Warehouse, sales: DataFrame, batch: date) -> Snapshot:
     Loading a batch again adds nothing. The mark doesn't move.
     """
     before = warehouse.snapshot()
-    draft = append_facts(warehouse, before, sales.where(F.col("batchid") == F.lit(batch)), [batch])
+    draft = append_facts(
+        warehouse, before, sales.where(F.col("batchid") == date_literal(batch)), [batch]
+    )
     return publish_checked(warehouse, before, draft)
 
 

@@ -77,15 +77,13 @@ def ignored_corrections(sales: DataFrame) -> DataFrame:
     compared = [name for name in SALES.columns if name != SALES.id]
     batches = sales.groupBy("salesid").agg(F.expr("min(batchid) < max(batchid) as resent"))
     resent_ids = materialize(batches.where("resent").select("salesid"))
-    # Copies of a sale can be equal in every column, so only their place in the scan spreads them.
-    place = "monotonically_increasing_id()"
-    resent = materialize(lookup(sales, resent_ids, ["salesid"], "inner", Spread(sales, place)))
+    resent = materialize(lookup(sales, resent_ids, ["salesid"], "inner", Spread(sales)))
     loaded = first_deliveries(resent).selectExpr(
         "salesid", "batchid as insert_date", f"struct({', '.join(compared)}) as loaded"
     )
     differs = {name: F.expr(f"bool_or(not ({name} <=> loaded.{name}))") for name in compared}
     return (
-        lookup(resent, loaded, ["salesid"], spread=Spread(resent, place))
+        lookup(resent, loaded, ["salesid"], spread=Spread(resent))
         .where(f"batchid > insert_date and loaded != struct({', '.join(compared)})")
         .groupBy(F.expr("salesid as sales_id"), "batchid", "insert_date")
         .agg(

@@ -17,6 +17,7 @@ from starmill.functions.csv_fields import (
     without_byte_order_mark,
     without_carriage_return,
 )
+from starmill.functions.dates import date_literal
 from starmill.functions.parsing import COMPACT_DAY
 from starmill.schemas import NO_MARK
 from starmill.sources.registry import DEFAULT_REGISTRY, Registry
@@ -103,7 +104,7 @@ def queue_batches(files: DataFrame, mark: date = NO_MARK) -> DataFrame:
         files.groupBy(batch_of(F.col("path")).alias("batchid"))
         .agg(F.count("*").alias("n_files"))
         .where("batchid is not null")
-        .withColumn("pending", F.col("batchid") > F.lit(mark))
+        .withColumn("pending", F.col("batchid") > date_literal(mark))
     )
     turn = F.row_number().over(Window.partitionBy("pending").orderBy("batchid"))
     return batches.withColumn("queue_position", F.when(F.col("pending"), turn))
