@@ -59,7 +59,7 @@ def versions_at_sale(
         )
 
     facts = (
-        Sales.of(sales, receipts=False)
+        Sales.of(sales, up_to="salesdate")
         .adding(sale_date=calendar.within(F.col("salesdate")))
         .adding(day=F.coalesce("sale_date", "batchid"))
         .with_customer(periods("customer", CUSTOMER, customers), "day")

@@ -12,4 +12,4 @@ def labels_that_hold(conditions: Mapping[str, Column]) -> Column:
     """An array of the labels whose condition is true, in order. A label can't have a comma."""
     # Filtering an array would take a higher-order function, which Spark can't generate code for.
     joined = F.concat_ws(",", *[F.when(holds, label) for label, holds in conditions.items()])
-    return F.when(joined != "", F.split(joined, ",")).otherwise(F.array())
+    return F.coalesce(F.split(F.nullif(joined, F.lit("")), ","), F.array())

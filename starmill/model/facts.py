@@ -14,7 +14,7 @@ from starmill.model.people import CUSTOMER, EMPLOYEE
 from starmill.operators.dedupe import one_per_key
 from starmill.operators.history import VersionedDimension, version_periods
 from starmill.operators.joins import Spread, lookup, lookup_as_of, possibly_among
-from starmill.schemas import FACT_SALES_SCHEMA, Schema
+from starmill.schemas import FACT_SALES_SCHEMA, SALES, Schema
 
 ROLES = ("customer", "employee", "product")
 
@@ -42,14 +42,14 @@ class Sales:
     staged: DataFrame
 
     @classmethod
-    def of(cls, staged: DataFrame, *, receipts: bool = True) -> Sales:
-        """Deduplicate staged sales.
+    def of(cls, staged: DataFrame, up_to: str = SALES.columns[-1]) -> Sales:
+        """Deduplicate staged sales, keeping ``batchid`` and their columns ``up_to`` a given one.
 
-        The receipt code is the widest column and the last tie-breaker, so it decides nothing else.
-        Leave it out with ``receipts=False`` where it isn't needed.
+        Ties are broken column by column, so later columns have no say in the earlier ones. Leaving
+        out those that aren't needed narrows the largest shuffle and changes nothing else.
         """
-        rows = staged if receipts else staged.drop("transactionnumber")
-        return cls(first_deliveries(rows), staged)
+        unneeded = SALES.columns[SALES.columns.index(up_to) + 1 :]
+        return cls(first_deliveries(staged.drop(*unneeded)), staged)
 
     def without(self, loaded: DataFrame) -> Sales:
         """Drop the sales whose id is among the ``sales_id`` of ``loaded``."""

@@ -83,6 +83,12 @@ def _asked(offer: dict[str, str], columns: Sequence[str]) -> list[str]:
     return [offer[name] for name in columns if name in offer]
 
 
+def _last_staged_column(columns: Sequence[str]) -> str:
+    if "transaction_no" in columns:
+        return "transactionnumber"
+    return "salesdate" if _asked(_CALENDAR, columns) else "discount"
+
+
 @dataclass(frozen=True)
 class StoredStar:
     """The star of a loaded warehouse, joined on its surrogate keys.
@@ -145,14 +151,16 @@ class DerivedStar:
 
     def sales(self, *columns: str) -> DataFrame:
         """See ``Star.sales``."""
-        sales = Sales.of(self._staged[SALES], receipts="transaction_no" in columns)
+        sales = Sales.of(self._staged[SALES], up_to=_last_staged_column(columns))
         if asked := _asked(_CUSTOMER, columns):
             sales = sales.with_customer(self._periods(CUSTOMER, CUSTOMERS, asked))
         if (asked := _asked(_PRODUCT, columns)) or "total_price" in columns:
             sales = sales.priced(self._prices([name for name in asked if name != "product_id"]))
         if asked := _asked(_EMPLOYEE, columns):
             sales = sales.with_employee(self._periods(EMPLOYEE, EMPLOYEES, asked))
-        sale_date = self._calendar.within(F.col("salesdate"))
+        if _asked(_CALENDAR, columns):
+            sale_date = self._calendar.within(F.col("salesdate"))
+            sales = sales.adding(sale_date=sale_date, **day_attributes(sale_date))
         renamed = {
             "salesid": "sales_id",
             "transactionnumber": "transaction_no",
@@ -161,7 +169,6 @@ class DerivedStar:
         return (
             sales.rows.withColumnsRenamed(renamed)
             .withColumn("quantity", F.col("quantity").cast(FACT_SALES_SCHEMA["quantity"]))
-            .withColumns({"sale_date": sale_date, **day_attributes(sale_date)})
             .selectExpr(*columns)
         )
 

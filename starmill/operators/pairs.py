@@ -57,9 +57,11 @@ def _count(pairs: DataFrame) -> DataFrame:
 
 
 def _pairs_in_small_baskets(contents: DataFrame) -> DataFrame:
-    baskets = contents.groupBy("basket").agg(F.expr("sort_array(collect_list(item)) as items"))
-    return baskets.selectExpr("items", "posexplode(items) as (place, a)").selectExpr(
-        "a", "explode(slice(items, place + 2, size(items))) as b"
+    """The pairs of baskets that are known to fit in one block."""
+    return (
+        contents.selectExpr("item as a", "collect_list(item) over (partition by basket) as items")
+        .selectExpr("a", "explode(items) as b")
+        .where("a < b")
     )
 
 

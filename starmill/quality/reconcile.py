@@ -54,7 +54,7 @@ def batch_accounts(raw_sales: DataFrame) -> DataFrame:
 def till_agreement(staged: SourceTables) -> DataFrame:
     """Per batch, how the warehouse's line totals compare with those that the tills reported."""
     prices = price_periods(product_states(staged[PRODUCTS]))
-    facts = Sales.of(staged[SALES], receipts=False).priced(prices).rows
+    facts = Sales.of(staged[SALES], up_to="totalprice").priced(prices).rows
     outcome = """case when total_price is null then 'unpriced'
         when totalprice is null then 'not_reported'
         when totalprice = total_price then 'equal'
@@ -109,7 +109,7 @@ def departed_employees(staged: SourceTables) -> DataFrame:
         .withColumnRenamed("next_day", "missing_since")
         .where("missing_since is not null")
     )
-    facts = first_deliveries(staged[SALES].select("salesid", "salespersonid", "batchid"))
+    facts = Sales.of(staged[SALES], up_to="salespersonid").rows
     credited = facts.groupBy("salespersonid", "batchid").count()
     since = F.expr("salespersonid = employee_id and batchid >= missing_since")
     return (

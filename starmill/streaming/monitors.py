@@ -66,7 +66,7 @@ def maintain_daily_sales(
 
     def apply(snapshot: Snapshot, rows: DataFrame) -> Snapshot:
         counted = snapshot.tables.get(COUNTED_SALES, Table(_COUNTED))
-        unseen = Sales.of(clean(rows, SALES), receipts=False).without(warehouse.read(counted))
+        unseen = Sales.of(clean(rows, SALES), up_to="salesdate").without(warehouse.read(counted))
         names = {"salesid": "sales_id", "salesdate": "sale_date"}
         priced = unseen.priced(prices).rows.withColumnsRenamed(names)
         added = warehouse.write(COUNTED_SALES, priced.selectExpr(*_COUNTED))

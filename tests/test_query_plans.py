@@ -14,7 +14,7 @@ from starmill.model.facts import Sales
 from starmill.plans.table_load import load_star
 from starmill.queries import checks, reports
 from starmill.queries.inputs import scratch_input_root, scratch_warehouse, staged_tables
-from starmill.schemas import SALES
+from starmill.schemas import SALES, SOURCES
 from starmill.sources.csv_records import read_records_in_passes
 from tests.support import AS_IF_LARGE, final_plan, settings
 
@@ -77,6 +77,18 @@ def test_repeats_are_dropped_before_sales_meet_the_stored_ids(spark, small_dir,
     ) < plan.index("Partial")
 
 
+def test_screening_compiles_to_methods_that_the_jvm_will_optimise(spark, small_dir, capsys):
+    # The JVM only interprets methods of more than 8000 bytes, which halves the speed of staging.
+    root = scratch_input_root(spark, small_dir)
+    files = root.files(root.batches())
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for source in SOURCES:
+            records = next(read_records_in_passes(spark, source, files))
+            screen_records(records, source).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_csv_files_are_screened_in_one_scan_without_a_shuffle(spark, small_dir):
     root = scratch_input_root(spark, small_dir)
     passes = read_records_in_passes(spark, SALES, root.files(root.batches()))
