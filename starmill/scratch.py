@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -13,6 +13,8 @@ from starmill.filesystem import TemporaryFolder
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -61,3 +63,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "table")
     frame.write.mode("append").parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of several steps, and free the disk that the steps took.
+
+    Their scratch folders go once the result is written. Shuffle files go with each step, rather
+    than whenever the application next collects garbage.
+    """
+    folder = scratch_folder(spark, "table")
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        with scratch_scope():
+            result = steps()
+            result.write.mode("append").parquet(folder)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    return spark.read.schema(result.schema).parquet(folder)
