@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm.linking import Banding, similarity_classes
 from starmill.llm.ragged import Ragged, run_starts
-from starmill.llm.tasks import sliced_udf, valid_text
+from starmill.llm.tasks import sliced_udf, struct_of, valid_text
 from starmill.llm.words import mix, shingle_sets
 
 # So many shingles are permuted at a time, which keeps them in the processor's cache.
@@ -38,13 +38,22 @@ class MinHash:
 
     def signature(self, text: Column | str = "text") -> Column:
         """The signature of each whole text, as an array of 32-bit integers."""
+        return self.signatures(only=text)["only"]
 
-        def sign(texts: pa.Array) -> pa.Array:
-            least = self.least_hashes(shingle_sets(texts, self.shingle_words))
-            values = (least >> 32).astype(np.uint32).view(np.int32).ravel()
-            return Ragged(values, self.n_hashes * np.arange(len(texts) + 1)).to_list()
+    def signatures(self, **texts: Column | str) -> Column:
+        """A struct of the signatures of several text columns, which share one Python worker."""
+        names = list(texts)
 
-        return sliced_udf(sign, "array<int>")(valid_text(text))
+        def sign(*columns: pa.Array) -> pa.Array:
+            return struct_of(**dict(zip(names, map(self._sign, columns))))
+
+        returns = f"struct<{', '.join(f'`{name}`: array<int>' for name in names)}>"
+        return sliced_udf(sign, returns)(*map(valid_text, texts.values()))
+
+    def _sign(self, texts: pa.Array) -> pa.Array:
+        least = self.least_hashes(shingle_sets(texts, self.shingle_words))
+        values = (least >> 32).astype(np.uint32).view(np.int32).ravel()
+        return Ragged(values, self.n_hashes * np.arange(len(texts) + 1)).to_list()
 
     def least_hashes(self, sets: Ragged) -> np.ndarray:
         """One row per set, with its least 64-bit value under each hash function."""
@@ -72,7 +81,7 @@ class MinHash:
 
 def as_text(signature: Column | str) -> Column:
     """A signature in lower-case hexadecimal, eight digits per hash."""
-    digits = F.transform(signature, lambda value: F.lpad(F.hex(value.bitwiseAND(2**32 - 1)), 8, "0"))
+    digits = F.transform(signature, lambda h: F.lpad(F.hex(h.bitwiseAND(2**32 - 1)), 8, "0"))
     return F.lower(F.array_join(digits, ""))
 
 

@@ -26,15 +26,20 @@ def valid_text(text: Column | str = "text") -> Column:
 
 
 def slices(columns: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
-    """Cut a batch between rows, by the length of the values in its first column."""
-    first = columns[0]
-    length = pc.list_value_length if pa.types.is_list(first.type) else pc.binary_length
-    ends = np.cumsum(length(first).fill_null(0).to_numpy(), dtype=np.int64)
+    """Cut a batch between rows, by the length of their texts and lists."""
+    ends = np.cumsum(sum(map(_lengths, columns)), dtype=np.int64)
     starts = np.flatnonzero(run_starts(ends // SLICE_BYTES)).tolist()
-    for start, end in zip(starts, [*starts[1:], len(first)]):
+    for start, end in zip(starts, [*starts[1:], len(ends)]):
         yield [column[start:end] for column in columns]
 
 
+def _lengths(column: pa.Array) -> np.ndarray:
+    if pa.types.is_primitive(column.type):
+        return np.zeros(len(column), np.int64)
+    length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+    return length(column).fill_null(0).to_numpy()
+
+
 def sliced_udf(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that calls ``compute`` with one Arrow array per argument."""
     kind = DataType.fromDDL(returns)
