@@ -12,16 +12,16 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
-from functools import cached_property
-from itertools import batched
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from starmill.llm.ragged import Ragged, prefix_sums
 from starmill.llm.tasks import map_slices, valid_text
@@ -31,9 +31,8 @@ from starmill.scratch import materialize
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
 
 # A task remembers the tokens of the words that it has seen, within about this many bytes.
-_MEMORY_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 130
-_WORDS_PER_CALL = 1024
+_MEMORY_BYTES = 48 << 20
+_WORDS_PER_CALL = 512
 
 
 def pack_documents(
@@ -64,7 +63,7 @@ def cut_pieces(
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
-    encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = _encoder_for(Path(tokenizer_file).read_text(encoding="utf-8"))
     sizes = max_length >> np.arange(max_length.bit_length())
 
     def cut(texts: pa.Array, doc_ids: pa.Array) -> list:
@@ -110,14 +109,11 @@ def bucket_by_length(pieces: DataFrame) -> DataFrame:
     )
 
 
-class _Encoder:
-    """Gives the tokenizer's ids for whole texts, but asks it about each distinct word only once."""
+class _TextEncoder:
+    """Asks the tokenizer about each text."""
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._by_word = _never_merges_words(json.loads(definition))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -128,38 +124,75 @@ class _Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    def encode(self, strings: pa.Array) -> Ragged:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [np.array(encode([text or ""])[0].ids, "<u4") for text in strings.to_pylist()]
+        return Ragged(np.concatenate(ids), prefix_sums(np.array(list(map(len, ids)))))
+
+
+class _WordEncoder(_TextEncoder):
+    """Gives the same ids, but asks a byte-level tokenizer about each distinct word only once."""
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        self._words = self._tokens = pa.array([], pa.large_binary())
+
+    @cached_property
+    def _token_sizes(self) -> np.ndarray:
+        """How many bytes each id stands for. The vocabulary spells a byte with one character."""
+        sizes = {i: len(token) for token, i in self._tokenizer.get_vocab().items()}
+        added = self._tokenizer.get_added_tokens_decoder()
+        sizes |= {i: len(token.content.encode()) for i, token in added.items()}
+        return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
+
     def encode(self, strings: pa.Array) -> Ragged:
         texts = Ragged.of_bytes(strings)
-        words, by_text = texts.cut(_after_word(texts.values) & self._by_word)
+        words, by_text = texts.cut(_after_word(texts.values))
         distinct, which = words.distinct()
-        tokens = self._tokens_of(distinct.cast(pa.large_string()).to_pylist())
-        return Ragged.of_bytes(tokens.take(which), "<u4").regroup(by_text)
-
-    def _tokens_of(self, words: list[str]) -> pa.Array:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        for new in batched([word for word in words if word not in known], _WORDS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            tokens = [array("I", encoding.ids).tobytes() for encoding in encodings]
-            known.update(zip(new, tokens))
-            self._known_bytes += _BYTES_PER_ENTRY * len(new) + 2 * sum(map(len, tokens))
-        return pa.array([known[word] for word in words], pa.large_binary())
-
-
-def _never_merges_words(definition: dict) -> bool:
-    """Whether a tokenizer starts afresh wherever white space follows a word."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        definition.get("normalizer") is None
+        places = self._remember(distinct)
+        return Ragged.of_bytes(self._tokens, "<u4").take(places).take(which).regroup(by_text)
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """Make sure that some different words are known, and return their places."""
+        if self._words.nbytes + self._tokens.nbytes > _MEMORY_BYTES:
+            self._words = self._tokens = pa.array([], pa.large_binary())
+        matches = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        if new := words.filter(places < 0):
+            places[places < 0] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, new])
+            self._tokens = pa.concat_arrays([self._tokens, self._tokenize(new).to_binary()])
+        return places
+
+    def _tokenize(self, new: pa.Array) -> Ragged:
+        """A call costs more than a word, so words are strung together where they part again."""
+        words = Ragged.of_bytes(new)
+        apart = ~_after_word(words.values)[words.offsets[:-1]]
+        apart[::_WORDS_PER_CALL] = True
+        strung = words.regroup(np.flatnonzero(np.append(apart, True)))
+        ids = super().encode(strung.to_binary().cast(pa.large_string())).values
+        return Ragged(ids, np.searchsorted(prefix_sums(self._token_sizes[ids]), words.offsets))
+
+
+def _encoder_for(definition: str) -> _TextEncoder:
+    """Go by words if the tokenizer spells out every byte, and starts afresh after each word."""
+    parts = json.loads(definition)
+    model, splitter = parts["model"], parts.get("pre_tokenizer") or {}
+    by_word = (
+        parts.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and "merges" in model
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and not any(
             token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
-            for token in definition["added_tokens"]
+            for token in parts["added_tokens"]
         )
     )
+    return _WordEncoder(definition) if by_word else _TextEncoder(definition)
 
 
 def _after_word(content: np.ndarray) -> np.ndarray:

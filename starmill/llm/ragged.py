@@ -67,6 +67,12 @@ class Ragged:
         """The same sequences with only the flagged values."""
         return Ragged(self.values[keep], prefix_sums(self.sums(keep)))
 
+    def take(self, which: np.ndarray) -> Ragged:
+        """The sequences with some numbers, in that order."""
+        starts = self.offsets[which]
+        lengths = self.offsets[which + 1] - starts
+        return Ragged(self.values[ranges(starts, lengths)], prefix_sums(lengths))
+
     def cut(self, before: np.ndarray) -> tuple[Ragged, np.ndarray]:
         """Cut before the flagged values. Returns the parts, and the offsets that regroup them."""
         starts = np.append(before, True)
