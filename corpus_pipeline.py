@@ -51,7 +51,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Rows without an id come last, and repeated rows are cut alike.
     """
     cleaned = remove_repeats(docs, spans=None).where(F.col("text") != "")
-    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Exact Jaccard similarity within blocks of candidate documents.
 
-A task holds the few hundred hosts of one block at a time, and lets any number of visitors stream
-past them. Intersections come from products of incidence matrices, so no pair is ever a row.
+A task holds the few hundred hosts of one block at a time, and lets its visitors stream past them.
+Intersections come from products of incidence matrices, so no pair is ever a row.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ class Role(IntEnum):
 
 
 class _Seat(NamedTuple):
-    block: tuple[int, int]
+    block: list[int]
     visits: bool
     doc_id: int
     shingles: np.ndarray
@@ -51,7 +51,8 @@ def link_blocks(
     """Compare each block's visitors with its hosts, and on request the hosts with each other.
 
     Args:
-        seats: ``cell`` and ``block``, which name a block, ``role``, ``doc_id`` and ``text``.
+        seats: ``role``, ``doc_id`` and ``text``, in the blocks that ``cell``, ``block`` and
+            ``sitting`` name together.
         least: The similarity that makes a link.
 
     Returns:
@@ -62,8 +63,8 @@ def link_blocks(
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Seat]:
         for texts, *others in chain.from_iterable(slices(batch.columns) for batch in batches):
             sets = shingle_sets(texts, shingle_words).split()
-            for shingles, cell, block, role, doc_id in zip(sets, *(c.to_pylist() for c in others)):
-                yield _Seat((cell, block), role == Role.VISITOR, doc_id, shingles)
+            for shingles, role, doc_id, *block in zip(sets, *(c.to_pylist() for c in others)):
+                yield _Seat(block, role == Role.VISITOR, doc_id, shingles)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = groupby(read(batches), attrgetter("block"))
@@ -71,8 +72,9 @@ def link_blocks(
         for some in batched(links, _LINKS_AT_ONCE):
             yield pa.record_batch(list(np.array(some, np.int64).T), ["doc_id", "linked_to"])
 
-    in_order = seats.repartition("cell", "block").sortWithinPartitions("cell", "block", "role")
-    columns = in_order.select("text", "cell", "block", "role", "doc_id")
+    block = ["cell", "block", "sitting"]
+    in_order = seats.repartition(*block).sortWithinPartitions(*block, "role", "doc_id")
+    columns = in_order.select("text", "role", "doc_id", *block)
     return columns.mapInArrow(run, "doc_id bigint, linked_to bigint")
 
 

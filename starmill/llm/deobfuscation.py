@@ -236,7 +236,8 @@ def _lattice(spans: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     literal_cost = _LITERAL_SIGN_COST * np.isin(codes[at], list(map(ord, _RARELY_LITERAL)))
     meant = _MEANT.take(codes[at], axis=0, mode="clip")
     readings = np.column_stack([_as_written(codes[at]), np.zeros_like(codes[at]), meant])
-    costs = np.column_stack([literal_cost, skipping_cost, np.where(meant, _LOOK_ALIKE_COST, np.inf)])
+    swapping_costs = np.where(meant, _LOOK_ALIKE_COST, np.inf)
+    costs = np.column_stack([literal_cost, skipping_cost, swapping_costs])
     opens_window = ranges(0, spans.lengths[in_doubt]) % _WINDOW == 0
     return at, readings, costs, np.diff(np.flatnonzero(np.append(opens_window, True)))
 

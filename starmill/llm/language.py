@@ -159,7 +159,7 @@ def _count_ngrams(texts: pa.Array, langs: pa.Array) -> list:
 
 def _bloom_filters(typical: DataFrame, n_languages: int) -> np.ndarray:
     """One row of 64-bit words per language ``number``, with the bits of its ``gram`` values set."""
-    probes = [f"shiftright(gram * {factor} % {2**32}, {32 - _SLOT_BITS})" for factor in _MULTIPLIERS]
+    probes = [f"shiftright(gram * {m} % {2**32}, {32 - _SLOT_BITS})" for m in _MULTIPLIERS]
     words = (
         typical.selectExpr("number", f"explode(array({', '.join(probes)})) as slot")
         .groupBy("number", F.expr("slot div 64"))

@@ -135,14 +135,14 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     texts = local_frame(spark, rows, {"template": "int", "license": "string", "text": "string"})
     idf = _inverse_frequency(F.count("*").over(Window.partitionBy("term")), len(templates))
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
-    posting = F.expr("struct(template, license, length as template_length, weight / length as unit)")
+    posting = "struct(template, license, length as template_length, weight / length as unit)"
     return (
         _term_counts(texts.coalesce(1), ["template", "license"])
         .withColumn("idf", idf)
         .withColumn("weight", F.col("tf") * F.col("idf"))
         .withColumn("length", length)
         .groupBy("term", "idf")
-        .agg(F.collect_list(posting).alias("postings"))
+        .agg(F.expr(f"collect_list({posting}) as postings"))
     )
 
 
@@ -175,24 +175,18 @@ def _best_matches(
 def _inherit(files: DataFrame) -> DataFrame:
     """Fill in the licence of files that declare none from the nearest licence file above them."""
     found = "struct(license, similarity, path as declared_in)"
-    preference = [F.col("found.similarity").desc_nulls_last()]
-    covering = files.where("is_license_file").selectExpr("directory as ancestor", f"{found} as found")
-    ancestors = (
+    declarations = files.where("is_license_file").selectExpr("directory", found)
+    most_similar = [F.col("found.similarity").desc_nulls_last()]
+    covering = one_per_key(declarations.toDF("ancestor", "found"), ["ancestor"], most_similar)
+    ancestors = materialize(
         files.where("license is null and directory is not null")
         .select("directory")
         .distinct()
         .selectExpr("directory", "explode(sequence(1, size(directory))) as depth")
         .selectExpr("directory", "depth", "slice(directory, 1, depth) as ancestor")
     )
-    ancestors = materialize(ancestors)
     nearest = (
-        lookup(
-            ancestors,
-            one_per_key(covering, ["ancestor"], preference),
-            ["ancestor"],
-            "inner",
-            Spread(ancestors),
-        )
+        lookup(ancestors, covering, ["ancestor"], "inner", Spread(ancestors))
         .groupBy("directory")
         .agg(F.max_by("found", "depth").alias("inherited"))
     )

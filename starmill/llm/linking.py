@@ -39,6 +39,10 @@ from starmill.scratch import materialize, materialize_steps
 # not what is linked.
 _CROWD = 64
 
+_VISITORS_PER_SITTING = 1024
+
+_SKETCH = "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, bands array<bigint>"
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -104,8 +108,7 @@ def _sketch(docs: DataFrame, banding: Banding, shingle_words: int) -> DataFrame:
         return [ids, text_hashes, sets.lengths, _rows(digests).to_binary(), bands]
 
     named = docs.where("doc_id is not null").select(valid_text(), "doc_id", F.xxhash64("text"))
-    schema = "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, bands array<bigint>"
-    sketches = map_slices(named, sketch, schema)
+    sketches = map_slices(named, sketch, _SKETCH)
     return top_per_key(sketches, ["doc_id"], ["text_hash"], 1, "first").drop("first")
 
 
@@ -131,9 +134,9 @@ def _shared_bands(sketches: DataFrame, banding: Banding) -> DataFrame:
 
 
 def _with_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
-    texts = docs.select("doc_id", F.xxhash64("text").alias("found_hash"), valid_text().alias("text"))
-    matched = candidates.join(texts, "doc_id").where("text_hash = found_hash")
-    return top_per_key(matched, ["doc_id"], ["doc_id"], 1, "first").drop("first", "found_hash")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("found"), valid_text().alias("text"))
+    matched = candidates.join(texts, "doc_id").where("text_hash = found")
+    return top_per_key(matched, ["doc_id"], ["doc_id"], 1, "first").drop("first", "found")
 
 
 def _loners(candidates: DataFrame, least: Fraction, shingle_words: int) -> DataFrame:
@@ -194,11 +197,17 @@ def _verify(
 
     residents = _seats(followers, Role.RESIDENT)
     leaders = _seats(followers.withColumn("doc_id", F.col("cell")), Role.LEADER).distinct()
-    at_home = materialize(compare(residents.union(leaders), among_hosts=True))
+    alone = residents.union(leaders).withColumn("sitting", F.lit(0))
+    at_home = materialize(compare(alone, among_hosts=True))
+
+    # A block with many visitors is copied, and each copy receives some of them.
     visitors = materialize(_seats(_visits(followers, at_home), Role.VISITOR))
-    visited = visitors.select("cell", "block").distinct()
-    hosts = residents.join(visited, ["cell", "block"], "left_semi")
-    return at_home.union(compare(hosts.unionByName(visitors), among_hosts=False))
+    block = ["cell", "block"]
+    visited = visitors.groupBy(block).agg(F.ceil(F.count("*") / _VISITORS_PER_SITTING).alias("n"))
+    hosts = residents.join(visited, block).selectExpr("*", "explode(sequence(0, n - 1)) as sitting")
+    guests = lookup(visitors, visited, block, "inner", Spread(visitors, "doc_id"))
+    guests = guests.withColumn("sitting", F.pmod(F.hash("doc_id"), "n"))
+    return at_home.union(compare(hosts.unionByName(guests), among_hosts=False))
 
 
 def _seats(rows: DataFrame, role: Role) -> DataFrame:

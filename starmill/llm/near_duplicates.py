@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.fingerprints import MinHash
 from starmill.llm.linking import Banding, similarity_classes
+from starmill.operators.dedupe import top_per_key
 
 
 def near_duplicate_classes(
@@ -51,9 +52,9 @@ def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
         F.xxhash64(F.to_json(F.struct(others))).alias("rest_hash"),
     )
     dropped = classes.where("not kept").selectExpr("doc_id as id", "doc_id is not null as named")
-    choice = F.row_number().over(Window.partitionBy("id", "named").orderBy("text_hash", "rest_hash"))
-    left = rows.join(dropped, ["id", "named"], "left_anti").withColumn("choice", choice)
-    return left.where("choice = 1").select("row.*")
+    left = rows.join(dropped, ["id", "named"], "left_anti")
+    chosen = top_per_key(left, ["id", "named"], ["text_hash", "rest_hash"], 1, "choice")
+    return chosen.select("row.*")
 
 
 def bands_needed(threshold: float, band_size: int, miss_rate: float) -> int:
@@ -66,6 +67,8 @@ def bands_needed(threshold: float, band_size: int, miss_rate: float) -> int:
 
 def _pairs_of(bands: Column) -> Column:
     """One table key for every two bands."""
-    return F.flatten(
-        F.transform(bands, lambda a, i: F.transform(F.slice(bands, 1, i), lambda b: a.bitwiseXOR(b)))
-    )
+
+    def with_earlier(band: Column, place: Column) -> Column:
+        return F.transform(F.slice(bands, 1, place), lambda earlier: earlier.bitwiseXOR(band))
+
+    return F.flatten(F.transform(bands, with_earlier))

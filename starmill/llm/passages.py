@@ -137,23 +137,21 @@ def _cut(texts: pa.Array, units: pa.Array, min_words: int) -> pa.Array:
     """Take the long runs of repeated units out of each text."""
     touched = units.is_valid()
     words, units = Words.of(texts.filter(touched)), units.filter(touched)
-    firsts, lengths = (field.to_numpy() for field in units.flatten().flatten())
     bounds = prefix_sums(pc.list_value_length(units).to_numpy())
-    shortened, spans = [], []
-    for number, content in enumerate(words.texts.split()):
-        own, listed = slice(*words.offsets[number : number + 2]), slice(*bounds[number : number + 2])
-        origin = words.texts.offsets[number]
+    firsts, lengths = (Ragged(f.to_numpy(), bounds).split() for f in units.flatten().flatten())
+    shortened, spans, n_spans = [], [], np.zeros(len(texts), np.int64)
+    for number, (row, content) in enumerate(zip(np.flatnonzero(touched), words.texts.split())):
+        own, origin = slice(*words.offsets[number : number + 2]), words.texts.offsets[number]
         # Gap i is the white space before word i.
         gap_starts = np.append(0, words.ends[own] - origin)
         gap_ends = np.append(words.starts[own] - origin, len(content))
-        runs = _long_runs(firsts[listed], firsts[listed] + lengths[listed], min_words)
+        runs = _long_runs(firsts[number], firsts[number] + lengths[number], min_words)
         text, removed = _without(content.tobytes(), runs, gap_starts, gap_ends)
         shortened.append(text)
-        spans.append(removed)
+        spans += removed
+        n_spans[row] = len(removed)
 
-    n_spans = np.zeros(len(texts), np.int64)
-    n_spans[np.asarray(touched)] = list(map(len, spans))
-    start, end = np.array([span for removed in spans for span in removed], np.int64).reshape(-1, 2).T
+    start, end = np.array(spans, np.int64).reshape(-1, 2).T
     return struct_of(
         text=pc.replace_with_mask(texts, touched, pa.array(shortened, texts.type)),
         removed=Ragged(struct_of(start=start, end=end), prefix_sums(n_spans)).to_list(),

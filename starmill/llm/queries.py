@@ -46,9 +46,8 @@ def pack_sequences(
         tokenizer_file(BYTE_PAIR_TOKENIZER, tokenizer_dir),
         end_id=END_OF_DOCUMENT,
     )
-    return bucket_by_length(
-        pieces.selectExpr("doc_id", "start", "length", "crc32(token_ids) as ids_crc32", "doc_tokens")
-    )
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return bucket_by_length(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
 def match_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +68,9 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     ``grown_shard`` can be promised.
     """
     docs = read_table(spark, data_dir, "documents")
-    return assign_shards(docs, ["lang", "source", "n_chars"], n_shards=8).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' as law", "shard", "slot", "int(null) as grown_shard"
+    placed = assign_shards(docs, ["lang", "source", "n_chars"], n_shards=8)
+    return placed.selectExpr(
+        "* except (shard, slot)", "'bytes' as law", "shard", "slot", "int(null) as grown_shard"
     )
 
 

@@ -88,7 +88,7 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, placement: DataFrame, folder: str) -> None:
-    """Write ``doc_id``, ``text`` and ``slot`` in slot order, to one new Parquet folder per shard."""
+    """Write ``doc_id``, ``text`` and ``slot`` in slot order, to a new Parquet folder per shard."""
     content = F.coalesce("text", F.lit("")).cast("binary")
     key = F.struct("doc_id", F.crc32(content).alias("text_crc32")).alias("key")
     texts = docs.select(key, "text").dropDuplicates(["key"])

@@ -2,7 +2,7 @@
 
 A few words make a long document toxic, so an average over all its words would drown them. Instead,
 training finds cues: words and word beginnings that are far more common in toxic documents than
-chance allows. A document's evidence is the weight of the cues among its distinct restored words,
+chance allows. A document's evidence is the weight of the cues among its restored words,
 and a small logistic regression turns that evidence, and the document's length, into a probability.
 No word list is built in; everything is learned from the labels.
 """
@@ -29,10 +29,12 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 # A cue is at least this many times as common in toxic documents as in others.
 _MIN_RATIO = 6
 
-_N_FEATURES = 5
-_RIDGE = 0.1
+_N_FEATURES = 6
 _NEWTON_STEPS = 50
 
+# The intercept is hardly penalised, or a text's length would stand in for it.
+_RIDGE = np.array([1e-4, *[0.1] * (_N_FEATURES - 1)])
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -52,16 +54,18 @@ class ToxicityModel:
         return sliced_udf(probabilities, "double")(valid_text(text))
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """Per text: 1, its strongest cue, and the logs of its cues' weight, number and its length."""
-        words, by_text = _distinct_words(self.characters, texts)
+        """Per text: 1, its strongest cue, and logs of its cues' weight and number, and its size."""
+        words, by_text = _restored_words(self.characters, texts)
         stems = [pc.utf8_slice_codeunits(words, 0, length) for length in _STEM_LENGTHS]
         matches = pc.index_in(pa.concat_arrays([words, *stems]), self.cues).fill_null(-1)
-        by_word = np.append(self.weights, 0)[matches.to_numpy()].reshape(len(stems) + 1, len(words))
-        weights = by_word.max(axis=0)[by_text.values]
-        hits = Ragged(weights, by_text.offsets).where(weights > 0)
+        by_cue = np.append(self.weights, 0)[matches.to_numpy()].reshape(len(stems) + 1, len(words))
+        weights = by_cue.max(axis=0)
+        hits = by_text.where(weights[by_text.values] > 0)
+        distinct = _without_repeats(hits)
         strongest = np.zeros(len(texts))
-        np.maximum.at(strongest, hits.owners(), hits.values)
-        amounts = [np.bincount(hits.owners(), hits.values, len(texts)), hits.lengths, by_text.lengths]
+        np.maximum.at(strongest, distinct.owners(), weights[distinct.values])
+        total = np.bincount(distinct.owners(), weights[distinct.values], len(texts))
+        amounts = [total, distinct.lengths, hits.lengths, by_text.lengths]
         return np.column_stack([np.ones(len(texts)), strongest, *map(np.log1p, amounts)])
 
 
@@ -115,21 +119,25 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, *, threshold: float = 0.5)
     return docs.where(model.score() < threshold)
 
 
-def _distinct_words(characters: CharacterModel, texts: pa.Array) -> tuple[pa.Array, Ragged]:
-    """The restored words of a slice, each with its space, and which of them each text holds."""
+def _restored_words(characters: CharacterModel, texts: pa.Array) -> tuple[pa.Array, Ragged]:
+    """The different restored words of a slice, each with its space, and the texts in numbers."""
     restored = Ragged.of_bytes(characters.restore_slice(texts))
     words, offsets = restored.cut(np.roll(restored.values == ord(" "), 1))
     distinct, which = words.distinct()
-    pairs = np.sort(Ragged(which, offsets).owners() << 32 | which)
-    by_text = Ragged(pairs & 0xFFFFFFFF, offsets).where(run_starts(pairs))
-    return distinct.cast(pa.large_string()), by_text
+    return distinct.cast(pa.large_string()), Ragged(which, offsets)
+
+
+def _without_repeats(by_text: Ragged) -> Ragged:
+    pairs = np.sort(by_text.owners() << 32 | by_text.values)
+    return Ragged(pairs & 0xFFFFFFFF, by_text.offsets).where(run_starts(pairs))
 
 
 def _find_cues(examples: DataFrame, characters: CharacterModel, max_cues: int) -> pa.Table:
     """Each ``cue`` that passes a likelihood-ratio test, and its log odds ratio as ``weight``."""
 
     def count(texts: pa.Array, toxic: pa.Array) -> list:
-        words, by_text = _distinct_words(characters, texts)
+        words, by_text = _restored_words(characters, texts)
+        by_text = _without_repeats(by_text)
         in_toxic = np.repeat(np.asarray(toxic), by_text.lengths)
         sides = (by_text.values[in_toxic], by_text.values[~in_toxic])
         return [words, *(np.bincount(side, minlength=len(words)) for side in sides)]
@@ -171,7 +179,7 @@ def _fit_logistic(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
         predicted = _logistic(features @ coefficients)
         slope = features.T @ (predicted - toxic) + _RIDGE * coefficients
         curvature = features.T * (predicted * (1 - predicted)) @ features
-        step = np.linalg.solve(curvature + _RIDGE * np.eye(_N_FEATURES), slope)
+        step = np.linalg.solve(curvature + np.diag(_RIDGE), slope)
         coefficients -= step / max(1, np.abs(step).max())
     return coefficients
 
