@@ -71,7 +71,8 @@ def remove_repeats(
         F.xxhash64("text").alias("text_hash"),
     )
     repeats = materialize_steps(docs.sparkSession, lambda: _repeats(rows, unit, min_words))
-    cut = sliced_udf(lambda texts, units: _cut(texts, units, min_words), _EDIT)
+    # Otherwise a filter on the new text would make Spark cut twice, in two Python workers.
+    cut = sliced_udf(lambda texts, units: _cut(texts, units, min_words), _EDIT).asNondeterministic()
     edited = rows.join(repeats, ["rank", "id", "text_hash"], "left").select(
         "row", cut(valid_text("row.text"), "units").alias("edit")
     )

@@ -31,6 +31,8 @@ def slices(columns: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
     starts = np.flatnonzero(run_starts(ends // SLICE_BYTES)).tolist()
     for start, end in zip(starts, [*starts[1:], len(ends)]):
         yield [column[start:end] for column in columns]
+    # A worker outlives its task, and would keep the most that Arrow has ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def _lengths(column: pa.Array) -> np.ndarray:
