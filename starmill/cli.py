@@ -8,11 +8,16 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
+from starmill.model.calendar import Calendar
 from starmill.operators.constraints import ConstraintViolation
 from starmill.plans import restate
-from starmill.plans.export import IncompleteExport, control_totals, export_sales
+from starmill.plans.calendar import UNCOVERED_DATES, rebuild_calendar
+from starmill.plans.export import control_totals, export_raw_tables, export_sales
 from starmill.plans.folder_load import CatchUp, FolderLoader, LoadRefused, load_archives
 from starmill.plans.summaries import refresh_daily_product_sales
+from starmill.plans.sync import sync_star
 from starmill.plans.table_load import load_raw_tables
 from starmill.plans.warehouse import ConcurrentUpdate, Warehouse, set_up, staging_name
 from starmill.quality.files import fault_counts, validate
@@ -20,7 +25,7 @@ from starmill.quality.warehouse import constraint_report, load_history
 from starmill.schemas import SALES
 from starmill.session import build_session
 from starmill.sources.archives import INPUT_SUBTREE, read_zip_files
-from starmill.sources.database import Database
+from starmill.sources.database import Database, IncompleteExport
 from starmill.sources.input_root import InputRoot
 from starmill.sources.manifest import tables_per_batch
 from starmill.sources.registry import DEFAULT_REGISTRY, Registry, parse_registry
@@ -29,8 +34,6 @@ from starmill.streaming.loads import watch_input_root
 
 log = logging.getLogger(__name__)
 
-ROWS_SHOWN = 200
-
 _EXPECTED_FAILURES = (
     ConcurrentUpdate,
     ConstraintViolation,
@@ -47,6 +50,14 @@ def _loader(warehouse: Warehouse, args: Namespace) -> FolderLoader:
     return FolderLoader(warehouse, root, args.quarantine, args.require)
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    """Write a whole result to a new folder, or else show its first rows."""
+    if args.output:
+        result.write.save(args.output, args.format, header=True)
+    else:
+        result.show(args.rows, truncate=False)
+
+
 def _report(outcome: CatchUp) -> None:
     log.info("loaded %d batch(es)", len(outcome.loaded))
     if outcome.refused:
@@ -65,8 +76,9 @@ def _pending(warehouse: Warehouse, args: Namespace) -> None:
     for batch in loader.missed():
         log.warning("batch %s lies behind the mark, but was never loaded", batch)
     manifest = root.manifest(loader.pending())
-    tables_per_batch(manifest).orderBy("batchid", "table_name").show(ROWS_SHOWN, False)
-    manifest.where("status != 'routed'").select("path", "status").show(ROWS_SHOWN, False)
+    skipped = manifest.where("status != 'routed'").select("batchid", "path", "status")
+    plan = tables_per_batch(manifest).unionByName(skipped, allowMissingColumns=True)
+    _deliver(plan.orderBy("batchid", "path", "table_name"), args)
 
 
 def _validate(warehouse: Warehouse, args: Namespace) -> None:
@@ -74,7 +86,7 @@ def _validate(warehouse: Warehouse, args: Namespace) -> None:
     root = InputRoot(warehouse.spark, args.input_root, args.registry)
     faulty = validate(warehouse, root, FolderLoader(warehouse, root).pending())
     if not faulty.isEmpty():
-        fault_counts(faulty).orderBy("path", "column_name", "rule").show(ROWS_SHOWN, False)
+        _deliver(fault_counts(faulty).orderBy("path", "column_name", "rule"), args)
         raise LoadRefused("the pending batches have faulty records")
 
 
@@ -90,13 +102,17 @@ def _catch_up(warehouse: Warehouse, args: Namespace) -> None:
 
 def _watch(warehouse: Warehouse, args: Namespace) -> None:
     """Keep loading batch folders as they appear."""
-    stream = watch_input_root(_loader(warehouse, args))
-    stream.trigger(processingTime=args.every).start().awaitTermination()
+    watch_input_root(_loader(warehouse, args), args.every)
 
 
 def _backfill(warehouse: Warehouse, args: Namespace) -> None:
     """Take in a batch folder that arrived after later ones were loaded."""
-    _loader(warehouse, args).backfill(args.batch).groupBy("change").count().show()
+    _deliver(_loader(warehouse, args).backfill(args.batch), args)
+
+
+def _late_files(warehouse: Warehouse, args: Namespace) -> None:
+    """Take in all files that landed after the mark had passed their batch."""
+    _deliver(_loader(warehouse, args).take_in_late_files(), args)
 
 
 def _load_archives(warehouse: Warehouse, args: Namespace) -> None:
@@ -131,7 +147,25 @@ def _export(warehouse: Warehouse, args: Namespace) -> None:
     """Replace a database table with the staged sales, and show its control totals."""
     sales = warehouse.read(staging_name(SALES))
     exported = export_sales(warehouse, sales, Database(args.url), args.table)
-    control_totals(exported).orderBy("batchid").show(ROWS_SHOWN, False)
+    _deliver(control_totals(exported).orderBy("batchid"), args)
+
+
+def _export_tables(warehouse: Warehouse, args: Namespace) -> None:
+    """Replace a database's staging tables with the rows of the raw tables."""
+    raw = read_raw_tables(warehouse.spark, args.tables)
+    export_raw_tables(warehouse, raw, Database(args.url), args.batch)
+
+
+def _sync(warehouse: Warehouse, args: Namespace) -> None:
+    """Send the star's new and changed rows to a database."""
+    for name, n_rows in sync_star(warehouse, Database(args.url)).items():
+        log.info("sent %d row(s) of %s", n_rows, name)
+
+
+def _calendar(warehouse: Warehouse, args: Namespace) -> None:
+    """Rebuild the calendar, and show the staged sale dates that it doesn't cover."""
+    rebuild_calendar(warehouse, Calendar(args.first, args.last), warehouse.staged()[SALES])
+    _deliver(warehouse.read(UNCOVERED_DATES).orderBy("salesdate"), args)
 
 
 def _check(warehouse: Warehouse, _args: Namespace) -> None:
@@ -142,15 +176,21 @@ def _check(warehouse: Warehouse, _args: Namespace) -> None:
     log.info("all constraints hold")
 
 
-def _history(warehouse: Warehouse, _args: Namespace) -> None:
+def _history(warehouse: Warehouse, args: Namespace) -> None:
     """Show the latest loaded batches and what each added."""
-    load_history(warehouse).orderBy("batchid", ascending=False).show(ROWS_SHOWN, False)
+    _deliver(load_history(warehouse).orderBy("batchid", ascending=False), args)
 
 
 def _sql(warehouse: Warehouse, args: Namespace) -> None:
-    """Run Spark SQL on views such as sales_star and dm_dim_customer."""
+    """Run Spark SQL on names such as dm.fact_sales, stg.sales and sales_star."""
+    warehouse.serve()
     warehouse.register_views()
-    warehouse.spark.sql(args.statement).show(ROWS_SHOWN, False)
+    _deliver(warehouse.spark.sql(args.statement), args)
+
+
+def _serve(warehouse: Warehouse, _args: Namespace) -> None:
+    """Enter the tables in the configured metastore, as stg.* and dm.*."""
+    warehouse.serve()
 
 
 def _unused(warehouse: Warehouse, _args: Namespace) -> None:
@@ -172,6 +212,8 @@ _ARGUMENTS = {
     "tables": {"help": "the folder with raw_sales.parquet and the other raw tables"},
     "batch": {**_DAY, "help": "the date of the late batch"},
     "day": {**_DAY, "help": "the last batch date to keep"},
+    "first": {**_DAY, "help": "the calendar's first day"},
+    "last": {**_DAY, "help": "the calendar's last day"},
     "url": {"help": "the JDBC address of the database"},
     "statement": {"help": "the query"},
     "--reset": {"action": "store_true", "help": "empty all tables but the calendar"},
@@ -185,19 +227,25 @@ _ARGUMENTS = {
     "--require": {"nargs": "+", "default": (), "metavar": "SOURCE", "help": "needed in each batch"},
     "--after": {**_DAY, "help": "skip the batches up to this date"},
     "--through": {**_DAY, "help": "leave later batches pending"},
-    "--every": {"default": "1 minute", "help": "how often to look for new files"},
+    "--batch": {**_DAY, "help": "send only this batch, and replace only the tables it delivers"},
+    "--every": {"type": int, "default": 60, "help": "the seconds between looks for new files"},
     "--subtree": {"default": INPUT_SUBTREE, "help": "the archives' folder of input files"},
-    "--table": {"default": "stg_sales", "help": "the table to replace"},
+    "--table": {"default": "stg.sales", "help": "the table to replace"},
+    "--rows": {"type": int, "default": 200, "help": "how many rows to show"},
+    "--output": {"metavar": "FOLDER", "help": "write the whole result there instead"},
+    "--format": {"choices": ("parquet", "csv", "json"), "default": "parquet", "help": "to write"},
 }
+_RESULT = ("--rows", "--output", "--format")
 _FOLDER_LOAD = ("input_root", "--registry", "--quarantine", "--require")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "init": (_init, ["--reset"]),
-    "pending": (_pending, ["input_root", "--registry"]),
-    "validate": (_validate, ["input_root", "--registry"]),
+    "pending": (_pending, ["input_root", "--registry", *_RESULT]),
+    "validate": (_validate, ["input_root", "--registry", *_RESULT]),
     "load-next": (_load_next, [*_FOLDER_LOAD, "--after"]),
     "catch-up": (_catch_up, [*_FOLDER_LOAD, "--through"]),
     "watch": (_watch, [*_FOLDER_LOAD, "--every"]),
-    "backfill": (_backfill, [*_FOLDER_LOAD, "batch"]),
+    "backfill": (_backfill, [*_FOLDER_LOAD, "batch", *_RESULT]),
+    "late-files": (_late_files, [*_FOLDER_LOAD, *_RESULT]),
     "load-archives": (
         _load_archives,
         ["archives", "unpack_to", "--subtree", "--registry", "--quarantine"],
@@ -206,10 +254,14 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "roll-back": (_roll_back, ["day"]),
     "repair": (_repair, []),
     "refresh": (_refresh, []),
-    "export": (_export, ["url", "--table"]),
+    "export": (_export, ["url", "--table", *_RESULT]),
+    "export-tables": (_export_tables, ["tables", "url", "--batch"]),
+    "sync": (_sync, ["url"]),
+    "calendar": (_calendar, ["first", "last", *_RESULT]),
     "check": (_check, []),
-    "history": (_history, []),
-    "sql": (_sql, ["statement"]),
+    "history": (_history, _RESULT),
+    "sql": (_sql, ["statement", *_RESULT]),
+    "serve": (_serve, []),
     "unused": (_unused, []),
 }
 

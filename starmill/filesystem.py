@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from itertools import accumulate
 from urllib.parse import unquote
@@ -22,6 +23,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
+def glob_literal(text: str) -> str:
+    """A path or name with its wildcard characters escaped, for use in a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", text)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, target = _resolve(spark, path)

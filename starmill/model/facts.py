@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +12,10 @@ from starmill.functions.labels import labels_that_hold
 from starmill.functions.money import line_total
 from starmill.model.calendar import Calendar
 from starmill.model.people import CUSTOMER, EMPLOYEE
+from starmill.model.products import current_prices
 from starmill.operators.dedupe import one_per_key
 from starmill.operators.history import VersionedDimension, version_periods
-from starmill.operators.joins import Spread, lookup, lookup_as_of, possibly_among
+from starmill.operators.joins import Spread, lookup, lookup_as_of, search_as_of
 from starmill.schemas import FACT_SALES_SCHEMA, SALES, Schema
 
 ROLES = ("customer", "employee", "product")
@@ -53,58 +55,60 @@ class Sales:
 
     def without(self, loaded: DataFrame) -> Sales:
         """Drop the sales whose id is among the ``sales_id`` of ``loaded``."""
-        known = possibly_among(loaded.select("sales_id"), "sales_id", self.staged.select("salesid"))
         # Catalyst would push an anti join below the deduplication, and with it every copy of a
         # much-repeated sale into one task. An outer join stays above and reuses its shuffle.
-        matched = self.rows.join(known, F.expr("salesid = sales_id"), "left")
+        matched = self.rows.join(loaded.select("sales_id"), F.expr("salesid = sales_id"), "left")
         return replace(self, rows=matched.where("sales_id is null").drop("sales_id"))
 
     def with_customer(self, periods: DataFrame, day: str = "batchid") -> Sales:
         """Add the columns of the customer's period that contains ``day``."""
-        return self._as_of(periods, "customerid", CUSTOMER.id, day)
+        return self._as_of(lookup_as_of, periods, "customerid", CUSTOMER.id, day)
 
     def with_employee(self, periods: DataFrame, day: str = "batchid") -> Sales:
         """Add the columns of the salesperson's period that contains ``day``."""
-        return self._as_of(periods, "salespersonid", EMPLOYEE.id, day)
+        return self._as_of(lookup_as_of, periods, "salespersonid", EMPLOYEE.id, day)
 
     def priced(self, prices: DataFrame) -> Sales:
         """Add the columns of the ``price_periods`` row of each sale's batch, and ``total_price``.
 
         The till's own ``totalprice`` plays no part.
         """
+        # People change now and then, but a price may change with every batch.
+        return self._as_of(search_as_of, prices, "productid", "product_id", "batchid")._totalled()
+
+    def priced_now(self, products: DataFrame) -> Sales:
+        """``priced`` by the product dimension itself, which no later batch may have touched."""
+        prices = current_prices(products)
+        return self._as_of(lookup_as_of, prices, "productid", "product_id", "batchid")._totalled()
+
+    def _totalled(self) -> Sales:
         total = line_total(F.col("quantity"), F.col("product_price"), F.col("discount"))
-        return self._as_of(prices, "productid", "product_id", "batchid").adding(total_price=total)
+        return self.adding(total_price=total)
 
     def adding(self, **columns: Column) -> Sales:
         """Add computed columns."""
         return replace(self, rows=self.rows.withColumns(columns))
 
-    def _as_of(self, periods: DataFrame, row_key: str, period_key: str, day: str) -> Sales:
+    def _as_of(
+        self, join: Callable[..., DataFrame], periods: DataFrame, key: str, id_: str, day: str
+    ) -> Sales:
         # Catch-all accounts and best sellers are salted where a dimension is too big to broadcast.
         spread = Spread(like=self.staged, by="salesid")
-        rows = lookup_as_of(
-            self.rows, periods, row_key=row_key, period_key=period_key, day=day, spread=spread
-        )
+        rows = join(self.rows, periods, row_key=key, period_key=id_, day=day, spread=spread)
         return replace(self, rows=rows)
 
 
 def build_facts(
-    sales: Sales,
-    prices: DataFrame,
-    customers: DataFrame,
-    employees: DataFrame,
-    calendar: Calendar,
+    sales: Sales, customers: DataFrame, employees: DataFrame, calendar: Calendar
 ) -> DataFrame:
-    """The sales as rows of ``FACT_FILE``.
+    """Priced sales that carry ``sk_product``, as rows of ``FACT_FILE``.
 
-    Each sale takes the versions and the price that were current after its own batch, whatever its
-    date and however far the dimensions have moved on since. What matches nothing gives a null key.
-    ``prices`` are ``price_periods`` that carry ``sk_product``.
+    Each sale takes the versions that were current after its own batch, whatever its date and
+    however far the dimensions have moved on since. What matches nothing gives a null key.
     """
     return (
         sales.with_employee(version_periods(EMPLOYEE, employees, EMPLOYEE.key))
         .with_customer(version_periods(CUSTOMER, customers, CUSTOMER.key))
-        .priced(prices)
         .adding(sk_date=calendar.key(F.col("salesdate")))
         .rows.selectExpr(
             "sk_date",

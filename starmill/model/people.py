@@ -27,21 +27,26 @@ def _one_per_batch(staged: SourceTables, source: Source) -> DataFrame:
     return one_per_key(staged[source].where(f"{source.id} is not null"), [source.id, "batchid"])
 
 
-def _with_geography(staged: SourceTables, people: Source) -> DataFrame:
-    """Geography comes from the person's own batch only; a batch without it leaves nulls."""
+def places_of(staged: SourceTables) -> DataFrame:
+    """One row per city and batch, with the country of that same batch."""
     countries = _one_per_batch(staged, COUNTRIES).selectExpr("*", "countryid as known_countryid")
-    rows = _one_per_batch(staged, people)
-    for places, key in ((_one_per_batch(staged, CITIES), "cityid"), (countries, "countryid")):
-        rows = lookup(rows, places, [key, "batchid"], spread=Spread(rows, people.id))
-    return rows
+    return _one_per_batch(staged, CITIES).join(countries, ["countryid", "batchid"], "left")
+
+
+def _with_geography(staged: SourceTables, people: Source, places: DataFrame | None) -> DataFrame:
+    """Geography comes from the person's own batch only; a batch without it leaves nulls."""
+    places = places_of(staged) if places is None else places
+    spread = Spread(staged[people], people.id)
+    return lookup(_one_per_batch(staged, people), places, ["cityid", "batchid"], spread=spread)
 
 
-def flatten_customers(staged: SourceTables) -> DataFrame:
+def flatten_customers(staged: SourceTables, places: DataFrame | None = None) -> DataFrame:
     """One row per customer and batch, with city, zip code and country.
 
-    The country id is that of the country row, so it is null for an unknown country.
+    The country id is that of the country row, so it is null for an unknown country. ``places``
+    is ``places_of(staged)``, if the caller already has it.
     """
-    return _with_geography(staged, CUSTOMERS).selectExpr(
+    return _with_geography(staged, CUSTOMERS, places).selectExpr(
         "batchid",
         "customerid as customer_id",
         "firstname as customer_first_name",
@@ -57,12 +62,12 @@ def flatten_customers(staged: SourceTables) -> DataFrame:
     )
 
 
-def flatten_employees(staged: SourceTables) -> DataFrame:
+def flatten_employees(staged: SourceTables, places: DataFrame | None = None) -> DataFrame:
     """One row per employee and batch, with city and country.
 
     The country id is that of the city row, so it is kept even for an unknown country.
     """
-    return _with_geography(staged, EMPLOYEES).selectExpr(
+    return _with_geography(staged, EMPLOYEES, places).selectExpr(
         "batchid",
         "employeeid as employee_id",
         "firstname as employee_first_name",

@@ -20,31 +20,30 @@ PRODUCT_STATE: Schema = {
 }
 
 
-def product_states(products: DataFrame, categories: DataFrame | None = None) -> DataFrame:
+def product_states(products: DataFrame, lists: DataFrame | None = None) -> DataFrame:
     """One state per product and batch of the staged ``products``.
 
-    ``category_name`` comes from the latest list of ``categories`` that is not after the batch.
-    Without ``categories`` that column is left out.
+    ``category_name`` comes from the latest of the ``category_lists`` that is not after the batch.
+    Without ``lists`` that column is left out.
     """
-    states = one_state_per_batch(
-        products.selectExpr(
-            "productid as product_id",
-            "productname as product_name",
-            "price as product_price",
-            "categoryid as category_id",
-            "modifydate as modify_datetime",
-            "batchid as insert_date",
-        )
+    delivered = products.selectExpr(
+        "productid as product_id",
+        "productname as product_name",
+        "price as product_price",
+        "categoryid as category_id",
+        "modifydate as modify_datetime",
+        "batchid as insert_date",
     )
-    if categories is None:
+    states = one_state_per_batch(delivered)
+    if lists is None:
         return states
     return lookup_as_of(
         states,
-        _category_periods(categories),
+        _category_periods(lists),
         row_key="category_id",
         period_key="categoryid",
         day="insert_date",
-        spread=Spread(states, "product_id"),
+        spread=Spread(delivered, "product_id"),
     ).selectExpr(*PRODUCT_STATE)
 
 
@@ -71,9 +70,9 @@ def category_lists(categories: DataFrame) -> DataFrame:
     return names.selectExpr("categoryid", "name as categoryname", "batchid")
 
 
-def _category_periods(categories: DataFrame) -> DataFrame:
+def _category_periods(lists: DataFrame) -> DataFrame:
     # A list replaces the one before it whole.
-    return with_neighbouring_days(category_lists(categories), "batchid", categories).selectExpr(
+    return with_neighbouring_days(lists, "batchid").selectExpr(
         "categoryid",
         "categoryname as category_name",
         "batchid as valid_from",
@@ -81,13 +80,15 @@ def _category_periods(categories: DataFrame) -> DataFrame:
     )
 
 
-def new_product_keys(products: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def new_product_keys(
+    products: DataFrame, stored: DataFrame | None = None, last_key: int = 0
+) -> DataFrame:
     """``sk_product`` for each staged product that ``stored`` lacks, by ``first_batch`` and id."""
     ids = products.groupBy(F.expr("productid as product_id"))
     arrivals = ids.agg(F.expr("min(batchid) as first_batch"))
     if stored is not None:
         arrivals = arrivals.join(stored.select("product_id"), "product_id", "left_anti")
-    return assign_keys(arrivals, ["first_batch", "product_id"], "sk_product", stored)
+    return assign_keys(arrivals, ["first_batch", "product_id"], "sk_product", last_key)
 
 
 def upsert_products(stored: DataFrame | None, states: DataFrame, new_keys: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmill.model.calendar import DEFAULT_CALENDAR, Calendar, day_attributes
 from starmill.model.facts import Sales
 from starmill.model.people import CUSTOMER, EMPLOYEE, flatten_customers, flatten_employees
-from starmill.model.products import latest_states, price_periods, product_states
+from starmill.model.products import category_lists, latest_states, price_periods, product_states
 from starmill.operators.history import VersionedDimension, opened_versions, version_periods
 from starmill.operators.joins import Spread, lookup
 from starmill.schemas import (
@@ -132,7 +132,7 @@ class DerivedStar:
     @cached_property
     def product_states(self) -> DataFrame:
         """See ``Star``."""
-        return product_states(self._staged[PRODUCTS], self._staged[CATEGORIES])
+        return product_states(self._staged[PRODUCTS], category_lists(self._staged[CATEGORIES]))
 
     @cached_property
     def products(self) -> DataFrame:
@@ -142,12 +142,12 @@ class DerivedStar:
     @cached_property
     def customers(self) -> DataFrame:
         """See ``Star``."""
-        return opened_versions(CUSTOMER, flatten_customers(self._staged))
+        return opened_versions(CUSTOMER, flatten_customers(self._staged)).drop("is_next")
 
     @cached_property
     def employees(self) -> DataFrame:
         """See ``Star``."""
-        return opened_versions(EMPLOYEE, flatten_employees(self._staged))
+        return opened_versions(EMPLOYEE, flatten_employees(self._staged)).drop("is_next")
 
     def sales(self, *columns: str) -> DataFrame:
         """See ``Star.sales``."""

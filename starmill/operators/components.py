@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     )
     graph = materialize(downward.distinct())
     while not _is_stars(graph):
-        graph = materialize(_small_star(_large_star(graph)))
+        graph = materialize(_small_star(_large_star(graph), like=graph))
     return graph
 
 
@@ -40,9 +40,12 @@ def _large_star(graph: DataFrame) -> DataFrame:
     return linked.selectExpr("node", "coalesce(least, root) as root").distinct()
 
 
-def _small_star(graph: DataFrame) -> DataFrame:
-    """Each node ties itself and its lesser neighbours to the least of them."""
-    linked = lookup(graph, _least_neighbours(graph, "node"), ["node"])
+def _small_star(graph: DataFrame, like: DataFrame) -> DataFrame:
+    """Each node ties itself and its lesser neighbours to the least of them.
+
+    ``like`` is a stored graph with the same hubs.
+    """
+    linked = lookup(graph, _least_neighbours(graph, "node"), ["node"], spread=Spread(like, "root"))
     return linked.selectExpr("if(root = least, node, root) as node", "least as root").distinct()
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_literal
 from starmill.operators.frames import conform
-from starmill.operators.joins import possibly_among
+from starmill.operators.joins import lookup_as_of
 from starmill.operators.ranking import assign_keys
 from starmill.schemas import OPEN_END, VALIDITY, Schema
 
@@ -88,55 +88,70 @@ def opened_versions(
     """The versions that ``arrivals`` opens after the ``current`` ones, still without keys.
 
     ``arrivals`` has one row per id and ``batchid``. Rows that are not newer than their id's
-    current version are ignored, so applying a batch again opens nothing.
+    current version open nothing, so a batch can be applied again; see also ``late_changes``.
+    ``is_next`` marks each id's first new version.
     """
     state = _state(dimension.attributes)
     by_batch = f"over (partition by {dimension.id} order by batchid)"
-    before = f"lag({state}) {by_batch}"
+    rows = arrivals.selectExpr(dimension.id, *dimension.attributes, "batchid", "true as _arrives")
     if current is not None:
-        touched = possibly_among(current, dimension.id, arrivals.select(dimension.id))
-        stored = touched.selectExpr(dimension.id, "start_date as _since", f"{state} as _stored")
-        arrivals = arrivals.join(stored, dimension.id, "left")
-        arrivals = arrivals.where("_since is null or batchid > _since")
-        before = f"coalesce({before}, _stored)"
+        stored = current.selectExpr(dimension.id, *dimension.attributes, "start_date", "false")
+        since = f"max(if(_arrives, null, batchid)) over (partition by {dimension.id})"
+        rows = rows.union(stored).selectExpr("*", f"{since} as _since")
+        rows = rows.where("not _arrives or _since is null or batchid > _since")
     return (
-        arrivals.selectExpr("*", f"{before} as _before")
-        .where(f"not (_before <=> {state})")
-        .selectExpr("*", "batchid as start_date", f"lead(batchid) {by_batch} as _next_start")
+        rows.selectExpr("*", f"lag({state}) {by_batch} as _before")
+        .where(f"_arrives and not (_before <=> {state})")
+        .selectExpr(
+            "*",
+            "batchid as start_date",
+            f"lead(batchid) {by_batch} as _next_start",
+            f"lag(batchid) {by_batch} is null as is_next",
+        )
         .withColumns(dimension.validity(F.col("_next_start")))
-        .selectExpr(dimension.id, *dimension.attributes, *VALIDITY)
+        .selectExpr(dimension.id, *dimension.attributes, *VALIDITY, "is_next")
     )
 
 
-def with_new_keys(
-    dimension: VersionedDimension, opened: DataFrame, current: DataFrame | None = None
+def late_changes(
+    dimension: VersionedDimension, versions: DataFrame, arrivals: DataFrame
 ) -> DataFrame:
+    """The arrivals that come too late to open a version, yet differ from the history of their day.
+
+    A batch that is merely applied again has none.
+    """
+    state = _state(dimension.attributes)
+    newest = versions.where("is_current").selectExpr(dimension.id, "start_date as _since")
+    late = arrivals.join(newest, dimension.id).where("batchid <= _since")
+    periods = version_periods(dimension, versions, f"{state} as _stored")
+    periods = periods.withColumnRenamed(dimension.id, "_id")
+    compared = lookup_as_of(late, periods, row_key=dimension.id, period_key="_id", day="batchid")
+    return compared.where(f"not (_stored <=> {state})").select(arrivals.columns)
+
+
+def with_new_keys(dimension: VersionedDimension, opened: DataFrame, last_key: int = 0) -> DataFrame:
     """Number new versions by start date and then id, after the keys that are already given."""
-    # An id's current version is its youngest, so the greatest key is among the current rows.
-    return assign_keys(opened, ["start_date", dimension.id], dimension.key, current)
+    return assign_keys(opened, ["start_date", dimension.id], dimension.key, last_key)
 
 
 def merge_versions(
-    dimension: VersionedDimension, current: DataFrame | None, arrivals: DataFrame
+    dimension: VersionedDimension, current: DataFrame, opened: DataFrame
 ) -> DataFrame:
-    """What becomes of the ``current`` versions: kept or closed, plus the newly opened ones.
+    """What becomes of the ``current`` versions: kept or closed, plus the newly ``opened`` ones.
 
     Versions closed earlier never change, so they are neither read nor returned.
     """
-    opened = with_new_keys(dimension, opened_versions(dimension, arrivals, current), current)
-    if current is None:
-        return opened.selectExpr(*dimension.schema)
-    successors = opened.groupBy(dimension.id).agg(F.min("start_date").alias("_next_start"))
+    successors = opened.where("is_next").selectExpr(dimension.id, "start_date as _next_start")
     carried_over = (
         current.join(successors, dimension.id, "left")
         .withColumns(dimension.validity(F.col("_next_start")))
         .selectExpr(*dimension.schema)
     )
-    return carried_over.unionByName(opened)
+    return carried_over.unionByName(opened.drop("is_next"))
 
 
 def seed_versions(
-    dimension: VersionedDimension, current: DataFrame, rows: DataFrame, today: date
+    dimension: VersionedDimension, current: DataFrame, rows: DataFrame, today: date, last_key: int
 ) -> DataFrame:
     """First versions for the ids in ``rows`` (one row each) that the dimension doesn't know.
 
@@ -149,7 +164,7 @@ def seed_versions(
         "end_date": date_literal(OPEN_END),
         "is_current": F.lit(True),
     }
-    keyed = assign_keys(unknown, [dimension.id], dimension.key, current)
+    keyed = assign_keys(unknown, [dimension.id], dimension.key, last_key)
     return conform(keyed, dimension.schema, defaults)
 
 

@@ -1,4 +1,4 @@
-"""Joins that stay cheap when one key holds most of the rows, or one side has grown for years.
+"""Joins that stay cheap when one key holds most of the rows, or has years of history.
 
 No lookup forces a broadcast: Spark makes one when the table's size allows it, and hot keys then
 don't matter. Beyond that size the join shuffles, and two things keep a hot key out of one task:
@@ -13,18 +13,17 @@ don't matter. Beyond that size the join shuffles, and two things keep a hot key
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill import filesystem
 from starmill.session import broadcast_limit, shuffle_partitions
 
-# How many of the most frequent keys can be salted, and into how many parts one partition's fair
-# share of rows is cut. Smaller parts even out better when they are hashed to partitions.
-_SALTED_KEYS = 64
+# Into how many parts one partition's fair share of rows is cut. Smaller parts even out better when
+# they are hashed to partitions.
 _SALTS_PER_PARTITION = 16
 
 # Hot keys only steer partitioning, never the result, so a 16th of the rows is enough to find them.
@@ -33,8 +32,8 @@ _LOOKED_AT = "shiftrightunsigned(hash({}), 28) = 0"
 # Roughly how much larger rows are in memory than in Parquet.
 _INFLATION = 4
 
-# The filter of ``possibly_among`` has this many 64-bit words, whatever the size of its input.
-FILTER_WORDS = 2**22
+# Periods start on different days, and there are fewer than 2 ** 22 days from year 1 to year 9999.
+_HALVINGS = 22
 
 
 @dataclass(frozen=True)
@@ -90,6 +89,44 @@ def lookup_as_of(
     return joined.drop("valid_from", "valid_to", "_route", "_table_route")
 
 
+def search_as_of(
+    rows: DataFrame,
+    periods: DataFrame,
+    *,
+    row_key: str,
+    period_key: str,
+    day: str,
+    spread: Spread | None = None,
+) -> DataFrame:
+    """The result of ``lookup_as_of``, for keys that have many periods.
+
+    Each key's periods, at most one per day, become one sorted array. A row meets just that one row
+    of the table and finds its period by binary search.
+    """
+    payload = [name for name in periods.columns if name not in ("valid_from", "valid_to")]
+    in_order = F.sort_array(F.collect_list(F.struct("valid_from", "valid_to", *payload)))
+    histories = (
+        periods.groupBy(F.col(period_key).alias("_key"))
+        .agg(in_order.alias("_periods"))
+        .selectExpr("*", "_periods.valid_from as _starts")
+    )
+    routed, histories = _routed(rows, [row_key], histories, ["_key"], spread)
+    joined = routed.join(histories, F.expr(f"{row_key} = _key and _route = _table_route"), "left")
+
+    # The steps are spelled out, since a higher-order function would end code generation and copy
+    # the arrays for every row. Each step has a better count of the periods that have begun.
+    steps, n_begun = [], "0"
+    for power in reversed(range(_HALVINGS)):
+        has_begun = f"get(_starts, {n_begun} | {2**power - 1}) <= {day}"
+        steps.append(f"if({has_begun}, {n_begun} | {2**power}, {n_begun}) as _begun_{power}")
+        n_begun = f"_begun_{power}"
+    latest = f"get(_periods, {n_begun} - 1)"
+    # Catalyst would copy all steps into each other to push a filter down. A generator stops that.
+    found = f"inline(array(if({latest}.valid_to <= {day}, null, {latest})))"
+    searched = joined.selectExpr("*", *steps).selectExpr(*rows.columns, found)
+    return searched.drop("valid_from", "valid_to")
+
+
 def _routed(
     rows: DataFrame,
     row_key: Sequence[str],
@@ -99,10 +136,9 @@ def _routed(
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with their extra join column: the key's hash, plus a salt if the key is hot."""
     route, table_route = (f"bigint(hash({', '.join(key)}))" for key in (row_key, table_key))
-    if spread and not is_small(table) and (salts := _salts_by_route(spread, route)):
-        cases = " ".join(f"when {hot} then {n}" for hot, n in salts.items())
-        route = f"{route} + pmod(xxhash64({spread.by}), case {route} {cases} else 1 end)"
-        last_route = f"{table_route} + case {table_route} {cases} else 1 end - 1"
+    if spread and not is_small(table) and (hot := _hot_routes(spread, route)):
+        last_route = f"{table_route} + {_n_salts(table_route, hot)} - 1"
+        route = f"{route} + pmod(xxhash64({spread.by}), {_n_salts(route, hot)})"
         table_route = f"explode(sequence({table_route}, {last_route}))"
     return (
         rows.selectExpr("*", f"{route} as _route"),
@@ -110,14 +146,22 @@ def _routed(
     )
 
 
-def _salts_by_route(spread: Spread, route: str) -> dict[int, int]:
-    """The number of salts for each hot route, in proportion to its share of the rows."""
+def _hot_routes(spread: Spread, route: str) -> dict[int, list[int]]:
+    """All routes with more than two parts' worth of rows, by the power of two of salts they get."""
     routes = spread.like.where(_LOOKED_AT.format(spread.by)).selectExpr(f"{route} as route")
-    counts = dict(routes.rollup("route").count().orderBy(F.desc("count")).take(1 + _SALTED_KEYS))
-    total = counts.pop(None, 0)
     n_parts = _SALTS_PER_PARTITION * shuffle_partitions(routes.sparkSession)
-    salts = {hot: n_parts * count // total for hot, count in counts.items()}
-    return {hot: n for hot, n in salts.items() if n > 1}
+    counts = dict(routes.rollup("route").count().orderBy(F.desc("count")).take(1 + n_parts // 2))
+    total = counts.pop(None, 0)
+    by_salts = defaultdict(list)
+    for hot, count in counts.items():
+        if (parts := min(n_parts * count // total, count)) > 1:
+            by_salts[1 << (parts - 1).bit_length()].append(hot)
+    return by_salts
+
+
+def _n_salts(route: str, hot: dict[int, list[int]]) -> str:
+    cases = [f"when {route} in ({', '.join(map(str, hot[n]))}) then {n}" for n in hot]
+    return f"case {' '.join(cases)} else 1 end"
 
 
 def with_neighbouring_days(rows: DataFrame, day: str, among: DataFrame | None = None) -> DataFrame:
@@ -134,32 +178,11 @@ def with_neighbouring_days(rows: DataFrame, day: str, among: DataFrame | None =
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether Spark will probably broadcast a table, going by the size of the files behind it.
-
-    This only decides whether precautions are worth their cost; a wrong guess changes no result.
-    """
-    spark = table.sparkSession
-    limit = broadcast_limit(spark) / _INFLATION
-    return not filesystem.larger_than(spark, table.inputFiles(), limit)
-
-
-def possibly_among(stored: DataFrame, key: str, ids: DataFrame) -> DataFrame:
-    """The rows of ``stored`` whose bigint ``key`` is in the one column of ``ids``, and a few more.
+    """Whether Spark will probably broadcast a table, going by the size of the sources behind it.
 
-    Put this before joining a batch to a much larger table, so that only a sliver of that table is
-    shuffled. The range of the ids goes down to the Parquet scan. What passes is tested against a
-    Bloom filter of the ids, whose size is fixed and which is therefore safe to broadcast.
+    A source of unknown size, such as a database table, is not small. This only decides whether
+    precautions are worth their cost; a wrong guess changes no result.
     """
-    if is_small(stored):
-        return stored
-    ids = ids.toDF(key)
-    low, high, n_ids = ids.selectExpr(f"min({key})", f"max({key})", "count(*)").first()
-    stored = stored.where(F.col(key).between(low, high))
-    if n_ids > FILTER_WORDS:
-        # Ids mostly count up. Those above all stored ones would only fill the filter.
-        ids = ids.where(F.col(key) <= stored.agg(F.max(key)).scalar())
-    word = f"pmod(xxhash64({key}), {FILTER_WORDS})"
-    bits = f"shiftleft(1L, pmod(hash({key}), 64)) | shiftleft(1L, pmod(hash({key}, 1), 64))"
-    words = ids.groupBy(F.expr(f"{word} as _word")).agg(F.expr(f"bit_or({bits}) as _bits"))
-    passes = F.expr(f"_word = {word} and _bits | {bits} = _bits")
-    return stored.join(F.broadcast(words), passes, "left_semi")
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    return n_bytes * _INFLATION <= broadcast_limit(table.sparkSession)

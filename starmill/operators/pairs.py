@@ -46,12 +46,23 @@ def frequent_pairs(
         large = materialize(sizes.where(f"size > {block_size}"))
         sized = lookup(frequent, large, ["basket"], spread=Spread(contents, "item"))
         pairs = _count_around_large_baskets(sized, min_baskets, block_size)
-    pairs = pairs.where(f"n_both >= {min_baskets}")
-    for side in "ab":
-        pairs = lookup(pairs, support.toDF(side, f"n_{side}"), [side])
+    pairs = _look_up_both(pairs.where(f"n_both >= {min_baskets}"), support, "n")
     return pairs.selectExpr("a", "b", "n_both", "n_a", "n_b", f"bigint({n_baskets}) as n_baskets")
 
 
+def _look_up_both(pairs: DataFrame, table: DataFrame, value: str, *key: str) -> DataFrame:
+    """Add the ``value`` that a table has for each of a pair's items, as ``<value>_a`` and ``_b``.
+
+    A best seller is in a pair with nearly everything, so the pairs are stored and salted.
+    """
+    pairs = materialize(pairs)
+    spread = Spread(pairs, "a, b")
+    for side in "ab":
+        of_side = table.select(*key, "item", value).toDF(*key, side, f"{value}_{side}")
+        pairs = lookup(pairs, of_side, [*key, side], spread=spread)
+    return pairs
+
+
 def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.count("*").alias("n_both"))
 
@@ -98,13 +109,10 @@ def _count_around_large_baskets(sized: DataFrame, min_baskets: int, block_size:
     from_small = _pairs_in_small_baskets(sized.where("size is null"))
     seen = _count(from_small.unionByName(_pairs_by_blocks(still_paired, block_size)))
     per_item = set_aside.groupBy("item").agg(F.collect_list("basket").alias("aside"))
-    for side in "ab":
-        seen = lookup(seen, per_item.toDF(side, f"aside_{side}"), [side])
+    seen = _look_up_both(seen, per_item, "aside")
     unseen = "array_union(coalesce(aside_a, array()), coalesce(aside_b, array()))"
     probes = seen.where(f"n_both + size({unseen}) >= {min_baskets}").selectExpr(
         "a", "b", "n_both", f"explode_outer({unseen}) as basket"
     )
-    for side in "ab":
-        holds = in_large.selectExpr("basket", f"item as {side}", f"true as has_{side}")
-        probes = lookup(probes, holds, ["basket", side])
+    probes = _look_up_both(probes, in_large.withColumn("has", F.lit(True)), "has", "basket")
     return probes.groupBy("a", "b").agg(F.expr("max(n_both) + count_if(has_a and has_b) as n_both"))

@@ -12,13 +12,12 @@ from collections.abc import Mapping, Sequence
 from itertools import pairwise
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from starmill.operators.dedupe import one_per_key
 from starmill.operators.frames import local_frame
 from starmill.scratch import materialize
-from starmill.session import concurrently
 
 # monotonically_increasing_id holds the position within the partition in its lower 33 bits.
 _POSITION_IN_SLICE = f"monotonically_increasing_id() % {2**33} + 1"
@@ -26,13 +25,16 @@ _POSITION_IN_SLICE = f"monotonically_increasing_id() % {2**33} + 1"
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column ``name`` with 1, 2, 3, ... along ``order``, which must have no ties."""
+    seen = Observation()
     sliced = materialize(
         frame.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .selectExpr("*", "spark_partition_id() as _slice", f"{_POSITION_IN_SLICE} as {name}")
+        .observe(seen, F.count("*").alias("n_rows"))
     )
     if len(sliced.inputFiles()) <= 1:
-        return sliced.drop("_slice")
+        # The constant lets Catalyst know when there is nothing, so no job has to find that out.
+        return sliced.drop("_slice").where(F.lit(seen.get["n_rows"] > 0))
     sizes = sliced.groupBy("_slice").agg(F.count("*").alias(name))
     return _add_earlier_slices(sliced, sizes, [], [name])
 
@@ -86,17 +88,10 @@ def _add_earlier_slices(
 
 
 def assign_keys(
-    new_rows: DataFrame, order: Sequence[Column | str], key: str, stored: DataFrame | None = None
+    new_rows: DataFrame, order: Sequence[Column | str], key: str, last_key: int = 0
 ) -> DataFrame:
-    """Give new dimension rows gapless surrogate keys that continue after those of ``stored``.
+    """Give new dimension rows gapless surrogate keys that continue after ``last_key``.
 
     Keys follow ``order``, so a rebuild from the same input hands out the same numbers.
     """
-    if stored is None:
-        return number_rows(new_rows, order, key)
-    numbered, (greatest,) = concurrently(
-        new_rows.sparkSession,
-        lambda: number_rows(new_rows, order, key),
-        stored.selectExpr(f"coalesce(max({key}), 0)").first,
-    )
-    return numbered.withColumn(key, F.col(key) + greatest)
+    return number_rows(new_rows, order, key).withColumn(key, F.col(key) + last_key)

@@ -17,13 +17,15 @@ from starmill.model.star import POINTED_TO, Star
 from starmill.operators.dedupe import one_per_key
 from starmill.operators.frames import union_all
 from starmill.operators.history import rewind_versions
-from starmill.plans.snapshot import Changes, Snapshot, Table
+from starmill.plans.snapshot import Changes, Snapshot
 from starmill.plans.star_steps import VERSIONED, publish_checked
 from starmill.plans.table_load import with_pending_loaded
 from starmill.plans.warehouse import (
     CATEGORY_LISTS,
     DIM_PRODUCT,
     FACT_SALES,
+    LATE_CHANGES,
+    LOADED_FILES,
     PRODUCT_STATES,
     QUARANTINE,
     Warehouse,
@@ -37,11 +39,13 @@ def roll_back(warehouse: Warehouse, day: date) -> Snapshot:
     """Undo every batch after ``day``, so that those batches are pending again.
 
     Later facts, products and versions go, versions closed later are open again, and overwritten
-    products get their earlier values back. The remaining rows keep their surrogate keys. Summaries
-    in ``mart`` and ``live`` are dropped, and rebuilt by their next refresh.
+    products and staging tables get their earlier rows back. The remaining rows keep their surrogate
+    keys. Summaries in ``mart`` and ``live`` are dropped, and rebuilt by their next refresh.
     """
     before = warehouse.snapshot()
-    return publish_checked(warehouse, before, rewound(warehouse, before, day))
+    draft = rewound(warehouse, before, day)
+    skips = [skip for skip in draft.skips if skip[-1] < draft.mark.isoformat()]
+    return publish_checked(warehouse, before, replace(draft, skips=skips))
 
 
 def rewound(warehouse: Warehouse, snapshot: Snapshot, day: date) -> Snapshot:
@@ -55,17 +59,12 @@ def rewound(warehouse: Warehouse, snapshot: Snapshot, day: date) -> Snapshot:
         partial(_rewind_products, warehouse, snapshot, day),
         *[partial(_rewind_people, warehouse, snapshot, name, day) for name in VERSIONED],
     )
-    outdated_staging = {
-        name: Table(table.schema)
-        for name, table in snapshot.tables.items()
-        if is_undone(table.through)
-    }
+    by_batch = [QUARANTINE, LOADED_FILES, *LATE_CHANGES.values()]
     partitioned = {
-        FACT_SALES: snapshot[FACT_SALES].up_to("insert_date", day),
-        QUARANTINE: snapshot[QUARANTINE].up_to("batchid", day),
-    }
+        name: snapshot[name].up_to("batchid", day) for name in by_batch if name in snapshot.tables
+    } | {FACT_SALES: snapshot[FACT_SALES].up_to("insert_date", day)}
     draft = replace(
-        snapshot.with_tables(*dimensions, outdated_staging, partitioned).without("mart", "live"),
+        snapshot.with_tables(*dimensions, partitioned).with_staging_of(day).without("mart", "live"),
         loads=[load for load in snapshot.loads if not is_undone(load.batchid)],
         epochs={},
         generation=uuid4().hex,
@@ -73,7 +72,7 @@ def rewound(warehouse: Warehouse, snapshot: Snapshot, day: date) -> Snapshot:
     if is_undone(snapshot.repaired_through):
         # Remaining facts may have been repaired with dimension rows that are now gone.
         draft, _ = _relinked(warehouse, draft)
-    return draft
+    return warehouse.measured(draft)
 
 
 def _rewind_people(warehouse: Warehouse, snapshot: Snapshot, name: str, day: date) -> Changes:
@@ -111,7 +110,9 @@ def backfill(warehouse: Warehouse, staged: SourceTables, late_batch: date) -> Da
     batches = batches_to_replay(before, late_batch)
     replayed = staged.where(F.col("batchid").isin(*map(date_literal, batches)))
     start = rewound(warehouse, before, late_batch - timedelta(days=1))
-    start = start.with_tables({QUARANTINE: before[QUARANTINE]})
+    # Nothing is staged anew here, so the staging tables and the quarantine stay as they are.
+    untouched = {name: before[name] for name in (QUARANTINE, *before.stagings)}
+    start = replace(start.with_tables(untouched), stagings=before.stagings)
     after = publish_checked(warehouse, before, with_pending_loaded(warehouse, start, replayed))
     return restated_facts(warehouse, before, after, late_batch)
 

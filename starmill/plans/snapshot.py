@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from decimal import Decimal
+from typing import NamedTuple
 from uuid import uuid4
 
 from starmill.model.calendar import Calendar
@@ -21,6 +24,16 @@ def _partition_value(folder: str, column: str) -> str:
     return dict(part.split("=", 1) for part in folder.split("/") if "=" in part)[column]
 
 
+class Extent(NamedTuple):
+    """What one folder holds: its rows, their range of keys, their latest day and their amount."""
+
+    n_rows: int = 0
+    least_key: int | None = None
+    greatest_key: int | None = None
+    latest: str | None = None
+    amount: str = "0"
+
+
 @dataclass(frozen=True)
 class Table:
     """A set of rows in the warehouse. ``+`` and ``-`` add and take away whole folders.
@@ -29,21 +42,52 @@ class Table:
         schema: The columns that reading it gives.
         folders: Its Parquet folders, relative to the warehouse.
         through: The last batch that it has taken in, as an ISO date, for tables that track that.
+        extents: What each folder holds, for the tables of the star. They save later loads from
+            scanning history, and are complete in every published snapshot.
     """
 
     schema: Schema
     folders: list[str] = field(default_factory=list)
     through: str | None = None
+    extents: dict[str, Extent] = field(default_factory=dict, compare=False)
+
+    @property
+    def n_rows(self) -> int:
+        """The number of rows, by the extents."""
+        return sum(extent.n_rows for extent in self.extents.values())
+
+    @property
+    def last_key(self) -> int:
+        """The greatest key, by the extents; 0 without rows."""
+        return max((extent.greatest_key or 0 for extent in self.extents.values()), default=0)
+
+    @property
+    def latest(self) -> date:
+        """The latest batch that has left a row, by the extents."""
+        days = [date.fromisoformat(e.latest) for e in self.extents.values() if e.latest]
+        return max(days, default=date.min)
+
+    @property
+    def amount(self) -> Decimal:
+        """The sum of the rows' amounts, by the extents."""
+        return sum((Decimal(extent.amount) for extent in self.extents.values()), Decimal(0))
 
     def __add__(self, other: Table) -> Table:
-        return replace(self, folders=[*self.folders, *other.folders])
+        folders = [*self.folders, *other.folders]
+        return replace(self, folders=folders, extents=self.extents | other.extents)
 
     def __sub__(self, other: Table) -> Table:
         removed = set(other.folders)
         return self._keeping(lambda folder: folder not in removed)
 
     def _keeping(self, test: Callable[[str], bool]) -> Table:
-        return replace(self, folders=[folder for folder in self.folders if test(folder)])
+        folders = [folder for folder in self.folders if test(folder)]
+        extents = {folder: self.extents[folder] for folder in folders if folder in self.extents}
+        return replace(self, folders=folders, extents=extents)
+
+    def unmeasured(self) -> Table:
+        """The folders that have no extent yet."""
+        return self._keeping(lambda folder: folder not in self.extents)
 
     def among(self, column: str, values: Iterable[str | date]) -> Table:
         """The partitions in which ``column`` has one of some values."""
@@ -58,6 +102,14 @@ class Table:
         """The folders that were written under a given table name."""
         return self._keeping(lambda folder: folder.startswith(f"{table_folder(name)}/"))
 
+    def scans(self) -> list[tuple[str, tuple[str, ...]]]:
+        """The folders in groups that one scan can read, each relative to the group's base."""
+        by_layout = defaultdict(list)
+        for folder in self.folders:
+            base, _, rest = folder.partition("/run=")
+            by_layout[base, rest.count("/")].append(f"run={rest}")
+        return [(base, tuple(folders)) for (base, _), folders in by_layout.items()]
+
     def days(self, column: str) -> list[date]:
         """The distinct values of a date column by which it is partitioned, oldest first."""
         values = {_partition_value(folder, column) for folder in self.folders}
@@ -70,16 +122,22 @@ Changes = dict[str, Table]
 
 def tables_from(stored: dict[str, dict]) -> Changes:
     """Tables by name, from their decoded JSON form."""
-    return {name: Table(**table) for name, table in stored.items()}
+
+    def table(fields: dict) -> Table:
+        extents = {folder: Extent(*values) for folder, values in fields.get("extents", {}).items()}
+        return Table(**fields | {"extents": extents})
+
+    return {name: table(fields) for name, fields in stored.items()}
 
 
 @dataclass(frozen=True)
 class Load:
-    """The record of one loaded batch."""
+    """The record of one loaded batch, which came either ``from_files`` or from tables."""
 
     batchid: str
     n_staged: int
     n_quarantined: int
+    from_files: bool = False
 
 
 @dataclass(frozen=True)
@@ -90,6 +148,8 @@ class Snapshot:
         tables: Every table, by name.
         calendar_days: The first and last day of ``dim_time``.
         loads: The loaded batches, oldest first.
+        stagings: For each staging table, its folders after every batch that refreshed it.
+        skips: The stretches that an operator skipped, each after one date and through another.
         epochs: The last trigger that each stream has applied.
         generation: Changes when history is undone, which makes streams start over.
         repaired_through: The youngest dimension batch that a key repair may have used.
@@ -99,6 +159,8 @@ class Snapshot:
     tables: Mapping[str, Table]
     calendar_days: Sequence[str]
     loads: Sequence[Load] = ()
+    stagings: Mapping[str, Mapping[str, list[str]]] = field(default_factory=dict)
+    skips: Sequence[Sequence[str]] = field(default_factory=list)
     epochs: Mapping[str, int] = field(default_factory=dict)
     generation: str = field(default_factory=lambda: uuid4().hex)
     repaired_through: str | None = None
@@ -127,6 +189,31 @@ class Snapshot:
         changed = {name: table for change in changes for name, table in change.items()}
         return replace(self, tables={**self.tables, **changed})
 
+    def with_staged(self, refreshed: Changes) -> Snapshot:
+        """A copy with refreshed staging tables, which a rollback to their batch will return to."""
+        stagings = {
+            name: {**self.stagings.get(name, {}), table.through: table.folders}
+            for name, table in refreshed.items()
+        }
+        return replace(self.with_tables(refreshed), stagings={**self.stagings, **stagings})
+
+    def with_staging_of(self, day: date) -> Snapshot:
+        """A copy in which staging tables that were refreshed after ``day`` are as they were."""
+        stagings = {
+            name: {batch: folders for batch, folders in held.items() if batch <= day.isoformat()}
+            for name, held in self.stagings.items()
+        }
+        restored = {}
+        for name, held in stagings.items():
+            if (self[name].through or "") > day.isoformat():
+                last = max(held, default=None)
+                restored[name] = Table(self[name].schema, held.get(last, []), last)
+        return replace(self.with_tables(restored), stagings=stagings)
+
+    def was_skipped(self, batch: date) -> bool:
+        """Whether an operator has told the loads to pass over a batch."""
+        return any(after < batch.isoformat() <= through for after, through in self.skips)
+
     def changes_since(self, earlier: Snapshot) -> Changes:
         """The tables that differ from those of an earlier snapshot."""
         return {name: t for name, t in self.tables.items() if t != earlier.tables.get(name)}
@@ -142,7 +229,7 @@ class Snapshot:
 
     def to_json(self) -> str:
         """The stored form."""
-        return json.dumps(asdict(self), indent=1)
+        return json.dumps(asdict(self))
 
     @classmethod
     def from_json(cls, text: str) -> Snapshot:

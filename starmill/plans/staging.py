@@ -18,7 +18,7 @@ from starmill.plans.warehouse import QUARANTINE, Warehouse, staging_name
 from starmill.schemas import QUARANTINE_SCHEMA, SOURCES, Schema, Source
 from starmill.session import concurrently
 from starmill.sources.csv_records import read_records_in_passes
-from starmill.sources.input_root import InputFile, InputRoot
+from starmill.sources.input_root import InputFiles, InputRoot
 
 
 @dataclass(frozen=True)
@@ -67,14 +67,14 @@ def take_in_raw(warehouse: Warehouse, source: Source, raw: DataFrame) -> Intake:
 
 
 def take_in_files(
-    warehouse: Warehouse, files: Sequence[InputFile], sources: Sequence[Source] = SOURCES
+    warehouse: Warehouse, files: InputFiles, sources: Sequence[Source] = SOURCES
 ) -> dict[Source, Intake]:
     """Read, screen and write CSV files of any number of batches, the sources side by side."""
 
     def take_in(source: Source) -> Intake:
         written = Table(source.schema)
-        if any(file.table_name == source.table for file in files):
-            for records in read_records_in_passes(warehouse.spark, source, files):
+        if any(delivery.route.table == source.table for delivery in files.deliveries):
+            for records in read_records_in_passes(source, files):
                 written += _write_screened(warehouse, source, screen_records(records, source))
         return Intake(source, written)
 
@@ -87,15 +87,15 @@ def rejected_records(intakes: Mapping[Source, Intake]) -> Table:
     return sum((intake.rejected for intake in intakes.values()), Table(QUARANTINE_SCHEMA))
 
 
-def record_counts(warehouse: Warehouse, intakes: Mapping[Source, Intake]) -> DataFrame:
-    """``n_staged`` and ``n_quarantined`` per ``batchid`` and ``table_name`` that has records."""
+def record_counts(warehouse: Warehouse, intakes: Mapping[Source, Intake], *by: str) -> DataFrame:
+    """``n_staged`` and ``n_quarantined``, by ``batchid``, ``table_name`` or both."""
 
     def verdicts(intake: Intake) -> DataFrame:
         folder_columns = replace(intake.written, schema={"accepted": "boolean", "batchid": "date"})
         return warehouse.read(folder_columns).withColumn("table_name", F.lit(intake.source.table))
 
     records = union_all(map(verdicts, intakes.values()))
-    return records.groupBy("batchid", "table_name").agg(
+    return records.groupBy(*by).agg(
         F.expr("count_if(accepted) as n_staged"), F.expr("count_if(not accepted) as n_quarantined")
     )
 
@@ -108,13 +108,13 @@ def with_quarantined(snapshot: Snapshot, intake: Intake) -> Snapshot:
 
 
 def with_batch_staged(
-    snapshot: Snapshot, intakes: Mapping[Source, Intake], files: Sequence[InputFile], batch: date
+    snapshot: Snapshot, intakes: Mapping[Source, Intake], files: InputFiles, batch: date
 ) -> Snapshot:
     """Replace just those staging tables for which the batch has a file, even an empty one."""
-    delivered = {file.table_name for file in files if file.batchid == batch}
+    delivered = {delivery.route.table for delivery in files.deliveries if delivery.batchid == batch}
     for source, intake in intakes.items():
         if source.table in delivered:
-            refreshed = snapshot.with_tables(intake.as_staging(batch))
+            refreshed = snapshot.with_staged(intake.as_staging(batch))
             snapshot = with_quarantined(refreshed, intake.of([batch]))
     return snapshot
 
@@ -163,7 +163,9 @@ def stage_batches(warehouse: Warehouse, root: InputRoot, batches: Sequence[date]
     """
     files = root.files(batches)
     intakes = take_in_files(warehouse, files)
-    n_files = Counter((file.table_name, file.batchid.isoformat()) for file in files)
+    n_files = Counter()
+    for delivery in files.deliveries:
+        n_files[delivery.route.table, delivery.batchid.isoformat()] += delivery.n_files
     snapshot, states = warehouse.snapshot(), []
     for batch in sorted(batches):
         snapshot = warehouse.publish(with_batch_staged(snapshot, intakes, files, batch))
@@ -171,7 +173,8 @@ def stage_batches(warehouse: Warehouse, root: InputRoot, batches: Sequence[date]
             held = snapshot[staging_name(source)].through
             states.append((batch, source.table, held, n_files[source.table, held]))
     columns = {"batchid": "date", "table_name": "string", "held_batch": "date", "n_files": "bigint"}
-    counts = record_counts(warehouse, intakes).withColumnRenamed("batchid", "held_batch")
+    counts = record_counts(warehouse, intakes, "batchid", "table_name")
+    counts = counts.withColumnRenamed("batchid", "held_batch")
     return (
         local_frame(warehouse.spark, states, columns)
         .join(counts, ["table_name", "held_batch"], "left")

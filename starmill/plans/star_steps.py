@@ -7,6 +7,7 @@ passes as a single day.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -16,10 +17,15 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_literal
 from starmill.model.facts import ROLES, Sales, build_facts
-from starmill.model.people import CUSTOMER, EMPLOYEE, flatten_customers, flatten_employees
+from starmill.model.people import (
+    CUSTOMER,
+    EMPLOYEE,
+    flatten_customers,
+    flatten_employees,
+    places_of,
+)
 from starmill.model.products import (
     category_lists,
-    current_prices,
     new_product_keys,
     one_state_per_batch,
     price_periods,
@@ -28,7 +34,8 @@ from starmill.model.products import (
     with_keys,
 )
 from starmill.operators.constraints import KeyedTables, KeyUse, enforce, foreign_key, unique_key
-from starmill.operators.history import merge_versions
+from starmill.operators.history import late_changes, merge_versions, opened_versions, with_new_keys
+from starmill.plans.extents import rows_with_keys
 from starmill.plans.snapshot import Changes, Snapshot, Table
 from starmill.plans.warehouse import (
     CATEGORY_LISTS,
@@ -37,17 +44,21 @@ from starmill.plans.warehouse import (
     DIM_PRODUCT,
     DIM_TIME,
     FACT_SALES,
+    LATE_CHANGES,
     PRODUCT_STATES,
     Warehouse,
 )
-from starmill.schemas import CATEGORIES, PRODUCTS
-from starmill.scratch import scratch_scope
+from starmill.schemas import CATEGORIES, CUSTOMERS, EMPLOYEES, PRODUCTS
+from starmill.scratch import materialize, scratch_scope
 from starmill.session import concurrently
 from starmill.sources.tables import SourceTables
 
+log = logging.getLogger(__name__)
+
 DIMENSIONS = (DIM_PRODUCT, DIM_CUSTOMER, DIM_EMPLOYEE)
 VERSIONED = {DIM_CUSTOMER: CUSTOMER, DIM_EMPLOYEE: EMPLOYEE}
 _FLATTEN = {DIM_CUSTOMER: flatten_customers, DIM_EMPLOYEE: flatten_employees}
+_PEOPLE = {DIM_CUSTOMER: CUSTOMERS, DIM_EMPLOYEE: EMPLOYEES}
 
 CONSTRAINTS = {
     DIM_TIME: [unique_key("sk_date")],
@@ -69,17 +80,32 @@ def merge_dimensions(
     snapshot: Snapshot,
     staged: SourceTables,
     dimensions: Sequence[str] = DIMENSIONS,
+    first_batch: date = date.min,
 ) -> Snapshot:
-    """Write the named dimensions, side by side, as they are after the staged rows."""
+    """Write the named dimensions, side by side, as they are after the staged rows.
+
+    A changed person who isn't newer than their current version can't open another. Such rows are
+    kept in the tables ``LATE_CHANGES``, for a backfill to take in. Naming the ``first_batch`` of
+    the staged rows saves looking for them where there can't be any.
+    """
+
+    def products() -> list[Changes]:
+        return [_merge_products(warehouse, snapshot, staged)] if DIM_PRODUCT in dimensions else []
+
+    def people() -> list[Changes]:
+        names = [name for name in dimensions if name in VERSIONED]
+        places = materialize(places_of(staged)) if len(names) > 1 else None
 
-    def merge(name: str) -> Changes:
-        if name == DIM_PRODUCT:
-            return _merge_products(warehouse, snapshot, staged)
-        return _merge_people(warehouse, snapshot, name, _FLATTEN[name](staged))
+        def merge(name: str) -> Changes:
+            arrivals = _FLATTEN[name](staged, places)
+            late = _keep_late_changes(warehouse, snapshot, name, arrivals, first_batch)
+            return late | _merge_people(warehouse, snapshot, name, arrivals, staged)
+
+        return concurrently(warehouse.spark, *[partial(merge, name) for name in names])
 
     with scratch_scope():
-        changes = concurrently(warehouse.spark, *[partial(merge, name) for name in dimensions])
-    return snapshot.with_tables(*changes)
+        of_products, of_people = concurrently(warehouse.spark, products, people)
+    return snapshot.with_tables(*of_products, *of_people)
 
 
 def _rows_if_any(warehouse: Warehouse, table: Table) -> DataFrame | None:
@@ -88,13 +114,20 @@ def _rows_if_any(warehouse: Warehouse, table: Table) -> DataFrame | None:
 
 def _merge_products(warehouse: Warehouse, snapshot: Snapshot, staged: SourceTables) -> Changes:
     products, stored = staged[PRODUCTS], _rows_if_any(warehouse, snapshot[DIM_PRODUCT])
-    # An earlier category list still applies to a batch that brings none.
-    categories = warehouse.read(snapshot[CATEGORY_LISTS]).unionByName(staged[CATEGORIES])
-    lists, states, new_keys = concurrently(
+
+    def write_states() -> tuple[Table, Table]:
+        # An earlier category list still applies to a batch that brings none.
+        lists = snapshot[CATEGORY_LISTS]
+        if not (lists.folders and staged[CATEGORIES].isEmpty()):
+            delivered = warehouse.read(lists).unionByName(staged[CATEGORIES])
+            lists = warehouse.write(CATEGORY_LISTS, category_lists(delivered))
+        named = product_states(products, warehouse.read(lists))
+        return lists, warehouse.write(PRODUCT_STATES, named)
+
+    (lists, states), new_keys = concurrently(
         warehouse.spark,
-        lambda: warehouse.write(CATEGORY_LISTS, category_lists(categories)),
-        lambda: warehouse.write(PRODUCT_STATES, product_states(products, categories)),
-        lambda: new_product_keys(products, stored),
+        write_states,
+        lambda: new_product_keys(products, stored, snapshot[DIM_PRODUCT].last_key),
     )
     upserted = upsert_products(stored, warehouse.read(states), new_keys)
     return {
@@ -105,48 +138,102 @@ def _merge_products(warehouse: Warehouse, snapshot: Snapshot, staged: SourceTabl
 
 
 def _merge_people(
-    warehouse: Warehouse, snapshot: Snapshot, name: str, arrivals: DataFrame
+    warehouse: Warehouse, snapshot: Snapshot, name: str, arrivals: DataFrame, staged: SourceTables
 ) -> Changes:
-    """Only the current versions are rewritten; closed ones stay in the files they are in."""
-    closed = snapshot[name].among("is_current", ["false"])
-    current = _rows_if_any(warehouse, snapshot[name].among("is_current", ["true"]))
-    merged = merge_versions(VERSIONED[name], current, arrivals)
-    return {name: closed + warehouse.write(name, merged, ["is_current"])}
+    """Only the current versions are rewritten, and only if the batches open any."""
+    dimension, stored = VERSIONED[name], snapshot[name]
+    current = warehouse.read(stored.among("is_current", ["true"]))
+    delivered = staged[_PEOPLE[name]].selectExpr(f"{_PEOPLE[name].id} as {dimension.id}")
+    touched = current.join(delivered, dimension.id, "left_semi") if stored.folders else None
+    opened = opened_versions(dimension, arrivals, touched)
+    opened = with_new_keys(dimension, opened, stored.last_key)
+    if stored.folders and opened.isEmpty():
+        return {}
+    merged = warehouse.write(name, merge_versions(dimension, current, opened), ["is_current"])
+    return {name: stored.among("is_current", ["false"]) + merged}
 
 
+def _keep_late_changes(
+    warehouse: Warehouse, snapshot: Snapshot, name: str, arrivals: DataFrame, first_batch: date
+) -> Changes:
+    if not snapshot[name].folders or first_batch > snapshot[name].latest:
+        return {}
+    old = arrivals.where(F.col("batchid") <= date_literal(snapshot[name].latest))
+    rows = late_changes(VERSIONED[name], warehouse.read(snapshot[name]), old)
+    found = warehouse.write(LATE_CHANGES[name], rows, ["batchid"])
+    if not found.folders:
+        return {}
+    log.warning("changes came too late for %s; see %s", name, LATE_CHANGES[name])
+    known = snapshot.tables.get(LATE_CHANGES[name], found)
+    return {LATE_CHANGES[name]: known - known.among("batchid", found.days("batchid")) + found}
+
+
+def stored_facts_among(warehouse: Warehouse, facts: Table, sales_ids: DataFrame) -> DataFrame:
+    """The facts with some ids, however old. Folders that can't hold one of them aren't read."""
+    return rows_with_keys(warehouse.read, facts, "sales_id", sales_ids)
+
+
+def _priced(
+    warehouse: Warehouse, start: Snapshot, snapshot: Snapshot, sales: Sales, batches: Sequence[date]
+) -> Sales:
+    products = warehouse.read(snapshot[DIM_PRODUCT])
+    new_states = snapshot[PRODUCT_STATES] - start[PRODUCT_STATES]
+    if start[DIM_PRODUCT].latest > batches[0]:
+        states = warehouse.read(snapshot[PRODUCT_STATES])
+    elif len(batches) > 1 and new_states.folders:
+        before = warehouse.read(start[DIM_PRODUCT]).drop("sk_product")
+        states = before.unionByName(warehouse.read(new_states))
+    else:
+        return sales.priced_now(products)
+    keyed_states = with_keys(one_state_per_batch(states), products)
+    return sales.priced(price_periods(keyed_states, "sk_product"))
+
+
+@scratch_scope()
 def append_facts(
-    warehouse: Warehouse, snapshot: Snapshot, sales: DataFrame, batches: Sequence[date]
+    warehouse: Warehouse,
+    snapshot: Snapshot,
+    sales: DataFrame,
+    batches: Sequence[date],
+    start: Snapshot | None = None,
 ) -> Snapshot:
     """Write the facts of those staged sales that no earlier batch has loaded.
 
-    ``batches`` lists, oldest first, every batch that ``sales`` may hold. History that ended before
-    them isn't read.
+    See ``keyed_facts`` for ``batches`` and ``start``.
     """
     if not batches:
         return snapshot
-    since = date_literal(batches[0])
     new_sales = Sales.of(sales)
     if snapshot[FACT_SALES].folders:
-        new_sales = new_sales.without(warehouse.read(snapshot[FACT_SALES]))
-    products = warehouse.read(snapshot[DIM_PRODUCT])
-    if len(batches) == 1 and products.where(F.col("insert_date") > since).isEmpty():
-        # The usual daily load: no later batch has touched a price yet.
-        prices = current_prices(products)
-    else:
-        states = one_state_per_batch(warehouse.read(snapshot[PRODUCT_STATES]))
-        prices = price_periods(with_keys(states, products), "sk_product")
+        loaded = stored_facts_among(warehouse, snapshot[FACT_SALES], sales.select("salesid"))
+        new_sales = new_sales.without(loaded)
+    facts = keyed_facts(warehouse, snapshot, new_sales, batches, start)
+    added = warehouse.write(FACT_SALES, facts, ["insert_date"])
+    return snapshot.with_tables({FACT_SALES: snapshot[FACT_SALES] + added})
+
+
+def keyed_facts(
+    warehouse: Warehouse,
+    snapshot: Snapshot,
+    sales: Sales,
+    batches: Sequence[date],
+    start: Snapshot | None = None,
+) -> DataFrame:
+    """Sales as facts, keyed and priced by a snapshot's dimensions as of each sale's batch.
+
+    ``batches`` lists, oldest first, every batch that ``sales`` may hold. ``start`` is the snapshot
+    before the dimensions of those same batches were merged, if this load merged them. History that
+    ended before the batches is only read if the products were already further ahead.
+    """
+    since = date_literal(batches[0])
     facts = build_facts(
-        new_sales,
-        prices,
+        _priced(warehouse, start or snapshot, snapshot, sales, batches),
         warehouse.read(snapshot[DIM_CUSTOMER]).where(F.col("end_date") >= since),
         warehouse.read(snapshot[DIM_EMPLOYEE]).where(F.col("end_date") >= since),
         snapshot.calendar,
     )
-    if len(batches) > 1:
-        # Otherwise every task would write a small file for every batch.
-        facts = facts.hint("rebalance", "insert_date")
-    added = warehouse.write(FACT_SALES, facts, ["insert_date"])
-    return snapshot.with_tables({FACT_SALES: snapshot[FACT_SALES] + added})
+    # Without regrouping, every task would write a small file for every batch.
+    return facts.hint("rebalance", "insert_date") if len(batches) > 1 else facts
 
 
 def with_constraints(warehouse: Warehouse, tables: Changes) -> KeyedTables:
@@ -154,23 +241,44 @@ def with_constraints(warehouse: Warehouse, tables: Changes) -> KeyedTables:
     return [(warehouse.read(table), CONSTRAINTS[name]) for name, table in tables.items()]
 
 
+def new_fact_constraints(
+    warehouse: Warehouse, snapshot: Snapshot, new_facts: DataFrame, clashes: DataFrame
+) -> KeyedTables:
+    """New facts, with the dimensions and the stored facts with their ids to hold them against."""
+    dimensions = {name: snapshot[name] for name in (DIM_TIME, *DIMENSIONS)}
+    facts = [(new_facts, CONSTRAINTS[FACT_SALES]), (clashes, [unique_key("sales_id")])]
+    return [*with_constraints(warehouse, dimensions), *facts]
+
+
+@scratch_scope()
 def check_changes(warehouse: Warehouse, before: Snapshot, draft: Snapshot) -> None:
     """Check the changed dimensions and the newly written facts against ``CONSTRAINTS``.
 
     Raises:
-        ConstraintViolation: If a key is null or repeated, a person hasn't exactly one current
-            version, or a fact points to a row that its dimension lacks.
+        ConstraintViolation: If a key is null or repeated, a new fact's id is anywhere in the table
+            already, a person hasn't exactly one current version, or a fact points to a row that
+            its dimension lacks.
     """
     new_facts = draft[FACT_SALES] - before[FACT_SALES]
     if new_facts.folders:
-        tables = {name: draft[name] for name in CONSTRAINTS} | {FACT_SALES: new_facts}
-    else:
-        tables = {name: draft[name] for name in DIMENSIONS if draft[name] != before[name]}
-    if tables:
+        rows = warehouse.read(new_facts)
+        older = draft[FACT_SALES] - new_facts
+        clashes = stored_facts_among(warehouse, older, rows.select("sales_id"))
+        enforce(new_fact_constraints(warehouse, draft, rows, clashes))
+    elif tables := {name: draft[name] for name in DIMENSIONS if draft[name] != before[name]}:
         enforce(with_constraints(warehouse, tables))
 
 
+def checked(warehouse: Warehouse, before: Snapshot, draft: Snapshot) -> Snapshot:
+    """A draft that has passed ``check_changes``, and was measured meanwhile."""
+    _, measured = concurrently(
+        warehouse.spark,
+        lambda: check_changes(warehouse, before, draft),
+        lambda: warehouse.measured(draft),
+    )
+    return measured
+
+
 def publish_checked(warehouse: Warehouse, before: Snapshot, draft: Snapshot) -> Snapshot:
     """Publish a draft if it passes ``check_changes``."""
-    check_changes(warehouse, before, draft)
-    return warehouse.publish(draft)
+    return warehouse.publish(checked(warehouse, before, draft))

@@ -9,11 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.dates import date_literal
 from starmill.functions.money import MONEY_SUM, money_sum, unit_sum
-from starmill.model.star import Star
 from starmill.plans.snapshot import Snapshot, Table
-from starmill.plans.warehouse import Warehouse
+from starmill.plans.warehouse import FACT_SALES, Warehouse
 from starmill.schemas import Schema
 from starmill.scratch import materialize, scratch_scope
 
@@ -87,20 +85,23 @@ DAILY_PRODUCT_SALES = Summary(
 )
 
 
-def refresh_daily_product_sales(
-    warehouse: Warehouse, star: Star | None = None, through: date = date.max
-) -> DataFrame:
+def unmerged_sales(warehouse: Warehouse, snapshot: Snapshot, through: date) -> DataFrame:
+    """The facts up to a batch that the day-by-product summary lacks. No other folder is listed."""
+    facts = snapshot[FACT_SALES].up_to("insert_date", through)
+    if merged_through := DAILY_PRODUCT_SALES.table(snapshot).through:
+        facts -= facts.up_to("insert_date", date.fromisoformat(merged_through))
+    star = warehouse.star(snapshot.with_tables({FACT_SALES: facts}))
+    return star.sales(*DAILY_PRODUCT_SALES.keys, "quantity", "total_price", "insert_date")
+
+
+def refresh_daily_product_sales(warehouse: Warehouse, through: date = date.max) -> DataFrame:
     """Merge the facts loaded since the last refresh into the day-by-product summary; return it.
 
     A late sale updates the row of its own day, however old. The summary remembers the last batch
-    that it holds, so a second refresh adds nothing. ``star`` defaults to the warehouse's own.
+    that it holds, so a second refresh adds nothing.
     """
     summary, snapshot = DAILY_PRODUCT_SALES, warehouse.snapshot()
-    star = star or warehouse.star(snapshot)
-    facts = star.sales(*summary.keys, "quantity", "total_price", "insert_date")
-    facts = facts.where(F.col("insert_date") <= date_literal(through))
-    if merged_through := summary.table(snapshot).through:
-        facts = facts.where(F.col("insert_date") > date_literal(date.fromisoformat(merged_through)))
+    facts = unmerged_sales(warehouse, snapshot, through)
     with scratch_scope():
         new_rows = materialize(
             facts.groupBy(*summary.keys).agg(

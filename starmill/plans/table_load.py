@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -46,7 +46,9 @@ def load_raw_tables(warehouse: Warehouse, raw: SourceTables) -> Snapshot:
         return before
     draft = before
     for intake in delivered:
-        draft = with_quarantined(draft.with_tables(intake.as_staging(intake.batches[-1])), intake)
+        draft = with_quarantined(draft, intake)
+        for batch in intake.batches:
+            draft = draft.with_staged(intake.as_staging(batch))
     staged = SourceTables(lambda source: warehouse.read(intakes[source].accepted))
     return publish_checked(warehouse, before, with_pending_loaded(warehouse, draft, staged))
 
@@ -68,11 +70,12 @@ def with_pending_loaded(warehouse: Warehouse, snapshot: Snapshot, staged: Source
     if snapshot.loads and records.isEmpty():
         return snapshot
     sizes = records.groupBy("batchid").agg(F.count_if("staged"), F.count_if(~F.col("staged")))
-    draft, counted = concurrently(
-        warehouse.spark, lambda: merge_dimensions(warehouse, snapshot, pending), sizes.collect
-    )
+    first_batch = snapshot.mark + timedelta(days=1) if snapshot.loads else date.min
+    merge = partial(merge_dimensions, warehouse, snapshot, pending, first_batch=first_batch)
+    draft, counted = concurrently(warehouse.spark, merge, sizes.collect)
     loads = {batch: Load(batch.isoformat(), *counts) for batch, *counts in sorted(counted)}
-    return append_facts(warehouse, draft, pending[SALES], list(loads)).with_loads(loads.values())
+    draft = append_facts(warehouse, draft, pending[SALES], list(loads), start=snapshot)
+    return draft.with_loads(loads.values())
 
 
 def load_dimensions(
@@ -118,6 +121,7 @@ def seed_dimension(
     before = warehouse.snapshot()
     current = warehouse.read(before[name].among("is_current", ["true"]))
     with scratch_scope():
-        seeds = seed_versions(VERSIONED[name], current, rows, today or date.today())
+        today = today or date.today()
+        seeds = seed_versions(VERSIONED[name], current, rows, today, before[name].last_key)
         added = warehouse.write(name, seeds, ["is_current"])
     return publish_checked(warehouse, before, before.with_tables({name: before[name] + added}))

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from datetime import UTC, datetime
@@ -30,6 +29,8 @@ from starmill.model.calendar import DEFAULT_CALENDAR, Calendar
 from starmill.model.products import PRODUCT_STATE, one_state_per_batch
 from starmill.model.star import DASHBOARD_COLUMNS, StoredStar
 from starmill.operators.frames import empty_frame, local_frame, union_all
+from starmill.plans.catalog import Catalog
+from starmill.plans.extents import Measured, with_extents
 from starmill.plans.snapshot import Changes, Snapshot, Table, table_folder, tables_from
 from starmill.schemas import (
     CATEGORIES,
@@ -57,6 +58,8 @@ STAR_VIEW = "sales_star"
 PRODUCT_STATES = "etl.product_states"
 CATEGORY_LISTS = "etl.category_lists"
 QUARANTINE = "etl.quarantine"
+LOADED_FILES = "etl.loaded_files"
+LATE_CHANGES = {DIM_CUSTOMER: "etl.late_customers", DIM_EMPLOYEE: "etl.late_employees"}
 
 
 def staging_name(source: Source) -> str:
@@ -77,6 +80,12 @@ _ALL_TABLES = PUBLIC_TABLES | {
     CATEGORY_LISTS: CATEGORIES.schema,
     QUARANTINE: QUARANTINE_SCHEMA,
 }
+_MEASURED = {
+    DIM_PRODUCT: Measured("sk_product", "insert_date"),
+    DIM_CUSTOMER: Measured("sk_customer", "start_date"),
+    DIM_EMPLOYEE: Measured("sk_employee", "start_date"),
+    FACT_SALES: Measured("sales_id", "insert_date", "total_price"),
+}
 
 # Reports look for hot keys in about this many fact partitions, evenly spaced back from the latest.
 _TYPICAL_FOLDERS = 8
@@ -114,7 +123,9 @@ class Warehouse:
         version = version or self.latest_version()
         if not version:
             raise FileNotFoundError(f"no warehouse is set up at {self.location}")
-        return Snapshot.from_json(filesystem.read_text(self.spark, self._snapshot_file(version)))
+        stored = filesystem.read_text(self.spark, self._snapshot_file(version))
+        # Only a snapshot from before extents were kept has anything left to measure.
+        return self.measured(Snapshot.from_json(stored))
 
     def publish(self, draft: Snapshot) -> Snapshot:
         """Make a changed snapshot the latest one.
@@ -122,14 +133,22 @@ class Warehouse:
         Raises:
             ConcurrentUpdate: If the snapshot that it builds on is no longer the latest.
         """
-        published = replace(draft, version=draft.version + 1)
+        published = replace(self.measured(draft), version=draft.version + 1)
         path = self._snapshot_file(published.version)
         try:
             filesystem.create_text(self.spark, path, published.to_json())
         except FileExistsError as taken:
             raise ConcurrentUpdate(f"{self.location} has changed since it was read") from taken
+        catalog = Catalog(self.spark, self.location, list(PUBLIC_TABLES))
+        if shown := catalog.shown_version():
+            catalog.switch(self.snapshot(min(shown, published.version)), published)
         return published
 
+    def measured(self, draft: Snapshot) -> Snapshot:
+        """A snapshot with the extents of the star's new folders filled in."""
+        tables = {name: (draft[name], columns) for name, columns in _MEASURED.items()}
+        return draft.with_tables(with_extents(self.read, tables))
+
     def _snapshot_file(self, version: int) -> str:
         return f"{self._snapshots}/{version:08d}.json"
 
@@ -159,18 +178,13 @@ class Warehouse:
             table = self.snapshot()[table]
         if not table.folders:
             return empty_frame(self.spark, table.schema)
-        by_layout = defaultdict(list)
-        for folder in table.folders:
-            base, _, partitions = folder.partition("/run=")
-            by_layout[base, partitions.count("/")].append(f"{self.location}/{folder}")
         columns = tuple(table.schema.items())
-        return union_all(
-            self._scan(base, tuple(folders), columns) for (base, _), folders in by_layout.items()
-        )
+        return union_all(self._scan(base, folders, columns) for base, folders in table.scans())
 
     def _new_scan(self, base: str, folders: Sequence[str], columns: tuple) -> DataFrame:
         reader = self.spark.read.schema(ddl(dict(columns)))
-        rows = reader.option("basePath", f"{self.location}/{base}").parquet(*folders)
+        base = f"{self.location}/{base}"
+        rows = reader.option("basePath", base).parquet(*[f"{base}/{name}" for name in folders])
         return rows.selectExpr(*[f"`{name}`" for name, _ in columns])
 
     def staged(self) -> SourceTables:
@@ -203,13 +217,15 @@ class Warehouse:
         )
 
     def unused_folders(self) -> list[str]:
-        """The written folders that the latest snapshot doesn't use.
+        """The written folders that neither the latest snapshot nor a rollback of it needs.
 
         They are superseded or left over from failed jobs. Nothing here removes them: do that when
         no job is running or waiting to be resumed, and nobody needs an earlier snapshot any more.
         """
-        tables = self.snapshot().tables.values()
-        used = {"/".join(folder.split("/")[:3]) for table in tables for folder in table.folders}
+        snapshot = self.snapshot()
+        lists = [table.folders for table in snapshot.tables.values()]
+        lists += [folders for held in snapshot.stagings.values() for folders in held.values()]
+        used = {"/".join(folder.split("/")[:3]) for folders in lists for folder in folders}
         namespaces = [name for name in self._subfolders(".") if not name.startswith("_")]
         runs = self._folders_below(namespaces, depth=2)
         return [f"{self.location}/{run}" for run in runs if "/run=" in run and run not in used]
@@ -226,8 +242,16 @@ class Warehouse:
         """Offer the facts with their dashboard attributes to SQL, under the name ``STAR_VIEW``."""
         self.star(snapshot).sales(*DASHBOARD_COLUMNS).createOrReplaceTempView(STAR_VIEW)
 
+    def serve(self) -> None:
+        """Offer the twelve public tables to SQL under their own names, such as ``dm.fact_sales``.
+
+        The names live in the session's catalog, in place of those of any other warehouse. From then
+        on, every job that uses that catalog moves them along when it publishes.
+        """
+        Catalog(self.spark, self.location, list(PUBLIC_TABLES)).show(self.snapshot())
+
     def register_views(self) -> None:
-        """Offer the latest snapshot to SQL: ``dm_fact_sales`` and so on, and ``STAR_VIEW``."""
+        """Offer the latest snapshot as temporary views: ``STAR_VIEW``, ``etl_quarantine``, etc."""
         snapshot = self.snapshot()
         for name, table in snapshot.tables.items():
             self.read(table).createOrReplaceTempView(name.replace(".", "_"))

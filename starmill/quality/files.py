@@ -12,9 +12,9 @@ from starmill.functions.csv_fields import header_names
 from starmill.operators.frames import local_frame
 from starmill.plans.staging import rejected_records, take_in_files
 from starmill.plans.warehouse import Warehouse
-from starmill.schemas import SOURCES
 from starmill.scratch import materialize
 from starmill.sources.input_root import InputRoot
+from starmill.sources.manifest import declared_columns
 from starmill.sources.registry import DEFAULT_REGISTRY, Registry
 
 FAULTY_RECORDS = "etl.faulty_records"
@@ -28,11 +28,10 @@ def header_drift(manifest: DataFrame, registry: Registry = DEFAULT_REGISTRY) ->
     ``reordered`` is harmless but shows that the sender's export has changed.
     """
     delimiters = [route.delimiter for route in registry.values()]
-    declared = [F.when(F.col("table_name") == s.table, F.lit(s.columns)) for s in SOURCES]
     return (
         manifest.where("status = 'routed'")
         .withColumn("names", header_names(F.col("header"), F.col("delimiter"), delimiters))
-        .withColumn("declared", F.coalesce(*declared))
+        .withColumn("declared", declared_columns())
         .selectExpr(
             "path",
             "batchid",

@@ -10,7 +10,7 @@ from starmill.functions.money import MONEY_SUM, money_sum, unit_sum
 from starmill.model.cleaning import screen_raw
 from starmill.model.facts import Sales, first_deliveries
 from starmill.model.people import CUSTOMER, EMPLOYEE, flatten_customers, flatten_employees
-from starmill.model.products import price_periods, product_states
+from starmill.model.products import category_lists, price_periods, product_states
 from starmill.model.star import Star
 from starmill.operators.frames import union_all
 from starmill.operators.history import classify
@@ -147,7 +147,7 @@ def dimension_churn(staged: SourceTables) -> DataFrame:
 
     A batch that changes most keys usually lacks a lookup file rather than bringing real news.
     """
-    states = product_states(staged[PRODUCTS], staged[CATEGORIES])
+    states = product_states(staged[PRODUCTS], category_lists(staged[CATEGORIES]))
     arrivals = {
         "dim_product": (
             states.withColumnRenamed("insert_date", "batchid"),

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.money import MONEY, money_sum
+from starmill.functions.money import MONEY, MONEY_SUM, money_sum
 from starmill.operators.constraints import judge_keys
-from starmill.operators.frames import union_all
+from starmill.operators.frames import local_frame, union_all
 from starmill.plans.snapshot import Snapshot
 from starmill.plans.star_steps import CONSTRAINTS, with_constraints
-from starmill.plans.warehouse import PRODUCT_STATES, PUBLIC_TABLES, Warehouse
+from starmill.plans.warehouse import FACT_SALES, PRODUCT_STATES, PUBLIC_TABLES, Warehouse
 
 
 def table_sizes(warehouse: Warehouse, snapshot: Snapshot | None = None) -> DataFrame:
@@ -30,6 +30,33 @@ def table_sizes(warehouse: Warehouse, snapshot: Snapshot | None = None) -> DataF
     return union_all(map(size, PUBLIC_TABLES))
 
 
+def served_totals(spark: SparkSession) -> DataFrame:
+    """What SQL gets by the name of each public table, once a warehouse is served.
+
+    Returns:
+        The columns of ``table_sizes``, the table's ``last_batch``, and the sum of its ``amount``.
+    """
+
+    def rows(name: str) -> DataFrame:
+        table = spark.table(name)
+        day = {"batchid", "start_date", "insert_date"}.intersection(table.columns)
+        amount = {"totalprice", "price", "product_price", "total_price"}.intersection(table.columns)
+        labels = [f"'{part}'" for part in (*name.split("."), ",".join(table.columns))]
+        found = [f"date({min(day, default='null')})", min(amount, default="null")]
+        # The added row, which counts for nothing, keeps an empty table in the result.
+        nothing = spark.sql(f"select {', '.join(labels)}, 0, null, null")
+        return table.selectExpr(*labels, "1", *found).union(nothing).toDF(*columns)
+
+    columns = ("namespace", "table_name", "names", "n", "day", "amount")
+    return (
+        union_all(map(rows, PUBLIC_TABLES))
+        .groupBy("namespace", "table_name", "names")
+        .agg(F.sum("n"), F.max("day"), money_sum("amount"))
+        .withColumn("names", F.split("names", ","))
+        .toDF("namespace", "table_name", "column_names", "n_rows", "last_batch", "amount")
+    )
+
+
 def constraint_report(warehouse: Warehouse) -> DataFrame:
     """Check the whole published star against its key constraints; a load checks only what it wrote.
 
@@ -86,12 +113,16 @@ def _totals(contents: DataFrame, by: str) -> DataFrame:
 
 
 def star_totals(warehouse: Warehouse, snapshots: dict[int, Snapshot], label: str) -> DataFrame:
-    """Row counts and revenue of some snapshots, each under its number in the column ``label``."""
-    contents = union_all(
-        star_contents(warehouse, snapshot).withColumn(label, F.lit(number))
-        for number, snapshot in snapshots.items()
-    )
-    return _totals(contents, label)
+    """Row counts and revenue of some snapshots, each under its number in the column ``label``.
+
+    Every folder was measured when it was published, so no table is read.
+    """
+    rows = [
+        (number, *(shot[f"dm.{t}"].n_rows for t in _ROW_COUNTS.values()), shot[FACT_SALES].amount)
+        for number, shot in snapshots.items()
+    ]
+    columns = {label: "int", **dict.fromkeys(_ROW_COUNTS, "bigint"), "revenue": MONEY_SUM}
+    return local_frame(warehouse.spark, rows, columns)
 
 
 def load_history(warehouse: Warehouse) -> DataFrame:

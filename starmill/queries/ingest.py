@@ -19,7 +19,12 @@ from starmill.queries.inputs import (
 )
 from starmill.schemas import CUSTOMERS, EMPLOYEES, NO_MARK, PRODUCTS, SALES, SOURCES, Source
 from starmill.scratch import scratch_folder
-from starmill.sources.archives import read_archive_lines, unpack_archives
+from starmill.sources.archives import (
+    inspect_archives,
+    read_archive_lines,
+    refused_archives,
+    unpack_archives,
+)
 from starmill.sources.csv_records import read_records
 from starmill.sources.manifest import queue_batches
 from starmill.sources.registry import parse_registry
@@ -34,12 +39,19 @@ from starmill.sources.tables import (
 def extract_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unpack the input files of all archives; list the written files and the refused archives."""
     archives = read_input_archives(spark, data_dir)
-    return unpack_archives(archives, output or scratch_folder(spark, "unpacked"))
+    return unpack_archives(archives, output or scratch_folder(spark, "unpacked")).drop("stored_as")
+
 
+def scan_archive_lines(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """The numbered lines of the input files in all sound archives.
 
-def scan_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered lines of the input files in all sound archives."""
-    return read_archive_lines(read_input_archives(spark, data_dir))
+    Every refused archive is logged, and listed in the new Parquet folder ``report`` if given.
+    """
+    archives = read_input_archives(spark, data_dir)
+    inventory = inspect_archives(archives)
+    if report:
+        refused_archives(inventory).write.parquet(report)
+    return read_archive_lines(archives, inventory)
 
 
 def discover_batches(
@@ -62,7 +74,7 @@ def scan_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_input_root(spark, data_dir)
     files = root.files(root.batches())
     return union_all(
-        read_records(spark, source, files).select(
+        read_records(source, files).select(
             "path", "batchid", "source", F.array(*source.columns).alias("fields"), "surplus"
         )
         for source in SOURCES

@@ -11,7 +11,8 @@ from starmill.plans.warehouse import Warehouse, set_up
 from starmill.schemas import FACT_SALES_SCHEMA
 from starmill.scratch import scratch_folder
 from starmill.session import concurrently
-from starmill.sources.input_root import InputRoot, restore_input_root
+from starmill.sources.input_root import InputRoot
+from starmill.sources.landing import restore_input_root
 from starmill.sources.manifest import describe_files, route_files
 from starmill.sources.registry import DEFAULT_REGISTRY, Registry
 from starmill.sources.tables import SourceTables, read_landing_lines, read_raw_tables

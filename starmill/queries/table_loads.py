@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.model.calendar import Calendar
 from starmill.model.people import CUSTOMER, EMPLOYEE, flatten_customers
 from starmill.model.products import new_product_keys
 from starmill.model.star import DerivedStar
 from starmill.operators.dedupe import one_per_key
-from starmill.operators.frames import union_all
+from starmill.operators.frames import local_frame, union_all
 from starmill.operators.history import VersionedDimension, with_new_keys
-from starmill.plans.export import control_totals, export_sales
+from starmill.plans.calendar import UNCOVERED_DATES, rebuild_calendar
+from starmill.plans.export import (
+    control_totals,
+    export_raw_tables,
+    export_sales,
+    profile_staging_tables,
+)
+from starmill.plans.offers import Offer, offer_each_batch
 from starmill.plans.restate import repair_keys, roll_back
 from starmill.plans.staging import append_to_staging
 from starmill.plans.summaries import refresh_daily_product_sales
@@ -22,6 +33,7 @@ from starmill.plans.warehouse import (
     DIM_CUSTOMER,
     DIM_EMPLOYEE,
     DIM_PRODUCT,
+    FACT_SALES,
     STAR_VIEW,
     Warehouse,
     set_up,
@@ -33,6 +45,19 @@ from starmill.session import concurrently
 from starmill.sources.database import Database
 from starmill.sources.tables import read_raw_tables
 
+log = logging.getLogger(__name__)
+
+_OFFER_COLUMNS = {
+    "batchid": "date",
+    "attempt": "int",
+    "status": "string",
+    "n_offered": "bigint",
+    "n_clashes": "bigint",
+    "oldest_clash": "date",
+    "fact_rows": "bigint",
+    "revenue": "decimal(38,2)",
+}
+
 
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse, stage the lookups, and show its tables after a new setup and a reset."""
@@ -58,6 +83,29 @@ def export_staging_to_database(
     return control_totals(export_sales(warehouse, sales, database))
 
 
+def stage_sources_in_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Export all seven sources twice, as a rerun would, and profile what the database holds."""
+    warehouse, database = scratch_warehouse(spark), database or Database.of_session(spark)
+    raw = read_raw_tables(spark, data_dir)
+    export_raw_tables(warehouse, raw, database)
+    export_raw_tables(warehouse, raw, database)
+    return profile_staging_tables(spark, database)
+
+
+def build_dim_time(
+    spark: SparkSession, data_dir: str, first: str = "2000-01-01", last: str = "2100-12-31"
+) -> DataFrame:
+    """Rebuild and return the calendar; sale dates that it doesn't cover are kept and logged."""
+    warehouse = scratch_warehouse(spark)
+    calendar = Calendar(date.fromisoformat(first), date.fromisoformat(last))
+    days = rebuild_calendar(warehouse, calendar, staged_tables(spark, data_dir)[SALES])
+    if uncovered := sorted(str(day) for day, _ in warehouse.read(UNCOVERED_DATES).collect()):
+        log.warning("sale dates outside the calendar: %s", ", ".join(uncovered))
+    return days
+
+
 def _load_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     load_dimensions(warehouse, staged_tables(spark, data_dir), [name])
@@ -96,9 +144,36 @@ def sales_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(STAR_VIEW)
 
 
-def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all batches, then audit the star's unique keys, foreign keys and current versions."""
-    return constraint_report(_loaded_warehouse(spark, data_dir))
+def check_warehouse_constraints(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Audit a star's unique keys, foreign keys and current versions.
+
+    That is the warehouse at ``location`` as it is now, or else a new one with all batches loaded.
+    """
+    warehouse = Warehouse(spark, location) if location else _loaded_warehouse(spark, data_dir)
+    return constraint_report(warehouse)
+
+
+def publish_checked_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer each batch's sales, redeliveries included, and show what the fact table let in."""
+    warehouse, staged = scratch_warehouse(spark), staged_tables(spark, data_dir)
+    load_dimensions(warehouse, staged)
+
+    def described(batch: date, attempt: int, offer: Offer) -> tuple:
+        status, clashes = "published", (0, None)
+        if offer.violations is not None:
+            status = "refused"
+            clashes = offer.violations.agg(F.count("stored_on"), F.min("stored_on")).first()
+        stored = (offer.facts.n_rows, offer.facts.amount)
+        return batch, attempt, status, offer.n_offered, *clashes, *stored
+
+    rows = [
+        described(batch, attempt, offer)
+        for batch, offers in groupby(offer_each_batch(warehouse, staged[SALES]), itemgetter(0))
+        for attempt, (_, offer) in enumerate(offers, start=1)
+    ]
+    return local_frame(spark, rows, _OFFER_COLUMNS)
 
 
 def repair_late_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,10 +224,10 @@ def seed_dimension_with_defaults(
     return warehouse.read(DIM_CUSTOMER)
 
 
-def refresh_daily_summary(
-    spark: SparkSession, data_dir: str, first_refresh: str = "2022-08-31"
-) -> DataFrame:
-    """Build the day-by-product summary as of ``first_refresh``, then merge in the later batches."""
-    warehouse, star = scratch_warehouse(spark), DerivedStar(staged_tables(spark, data_dir))
-    refresh_daily_product_sales(warehouse, star, through=date.fromisoformat(first_refresh))
-    return refresh_daily_product_sales(warehouse, star)
+def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all batches, summarize the earlier half by day and product, then merge in the rest."""
+    warehouse = _loaded_warehouse(spark, data_dir)
+    batches = warehouse.snapshot()[FACT_SALES].days("insert_date")
+    if earlier := batches[: len(batches) // 2]:
+        refresh_daily_product_sales(warehouse, through=earlier[-1])
+    return refresh_daily_product_sales(warehouse)

@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from starmill import filesystem
 from starmill.functions.csv_fields import without_carriage_return
-from starmill.operators.joins import lookup
+from starmill.operators.dedupe import one_per_key
+from starmill.operators.joins import Spread, lookup
 from starmill.scratch import materialize
+from starmill.sources.stored_paths import stored_path, with_folder_clashes
 from starmill.sources.task_files import Folder, flat_map
 
 log = logging.getLogger(__name__)
@@ -86,7 +88,7 @@ def _measure(archive: ZipFile, member: ZipInfo) -> tuple[int, str]:
 
 
 def inspect_archives(archives: DataFrame, subtree: str = INPUT_SUBTREE) -> DataFrame:
-    """Test every archive, log how many are refused, and return the stored inventory.
+    """Test every archive, log each one that is refused, and return the stored inventory.
 
     An archive is refused whole: as 'unreadable' if its listing or a member under ``subtree`` is
     damaged, else as 'unsafe' if such a member's name has a '..' segment.
@@ -109,9 +111,8 @@ def inspect_archives(archives: DataFrame, subtree: str = INPUT_SUBTREE) -> DataF
 
     columns = "archive_name string, path string, status string, size_bytes bigint, sha256 string"
     inventory = materialize(flat_map(_on_all_cores(archives), inspect, columns))
-    by_status = refused_archives(inventory).groupBy("status")
-    for status, count, example in by_status.agg(F.count("*"), F.min("archive_name")).collect():
-        log.warning("refused %d %s archive(s), among them %s", count, status, example)
+    for name, status in refused_archives(inventory).hint("rebalance").toLocalIterator():
+        log.warning("refused archive %s as %s", name, status)
     return inventory
 
 
@@ -134,41 +135,49 @@ def unpack_archives(archives: DataFrame, output: str, subtree: str = INPUT_SUBTR
 
     Returns:
         The rows of ``inspect_archives`` for the refused archives and, with status 'extracted',
-        for the written files.
+        for the written files. ``stored_as`` is where a file went: its path, unless that is too
+        long, is also a folder or holds something that file systems refuse (see ``stored_path``).
     """
     folder = Folder(filesystem.qualified(archives.sparkSession, output))
     inventory = inspect_archives(archives, subtree)
-    files = inventory.where("path is not null").select("archive_name", "path")
-    contested = (
-        files.groupBy("path")
-        .agg(F.max("archive_name").alias("winner"), F.count("*").alias("n_archives"))
-        .where("n_archives > 1")
+    winners = one_per_key(inventory.where("path is not null"), ["path"], [F.desc("archive_name")])
+    written = materialize(
+        with_folder_clashes(winners)
+        .withColumn("status", F.lit("extracted"))
+        .select(*inventory.columns, stored_path(F.col("path"), F.col("clashes")).alias("stored_as"))
     )
-    outranked = materialize(
-        lookup(files, contested, ["path"], "inner")
-        .where("archive_name != winner")
-        .select("archive_name", "path")
+    # One archive's list is no longer than the archive's own table of contents. Only exceptions are
+    # listed, which lets Spark broadcast them, so the archives don't move.
+    files = inventory.where("path is not null").select("archive_name", "path")
+    targets = written.selectExpr("path", "archive_name as winner", "stored_as")
+    exceptions = materialize(
+        lookup(files, targets, ["path"], "inner", Spread(files, "archive_name"))
+        .selectExpr("archive_name", "path", "if(archive_name = winner, stored_as, null) as target")
+        .where("not (target <=> path)")
+        .groupBy("archive_name")
+        .agg(F.collect_list(F.array("path", "target")).alias("exceptions"))
     )
-    # One archive's list is no longer than the archive's own table of contents.
-    skips = outranked.groupBy("archive_name").agg(F.collect_list("path").alias("skip"))
 
-    def unpack(name: str, content: bytes, skip: list[str] | None) -> Iterator[tuple]:
+    def unpack(name: str, content: bytes, exceptions: list[list] | None) -> Iterator[tuple]:
+        elsewhere = dict(exceptions or ())
         with ZipFile(io.BytesIO(content)) as archive:
-            members = dict(_members(archive, subtree))
-            for path in members.keys() - set(skip or ()):
-                with archive.open(members[path]) as packed, folder.create(path) as unpacked:
-                    shutil.copyfileobj(packed, unpacked, CHUNK_BYTES)
+            for path, member in dict(_members(archive, subtree)).items():
+                if target := elsewhere.get(path, path):
+                    with archive.open(member) as packed, folder.create(target) as unpacked:
+                        shutil.copyfileobj(packed, unpacked, CHUNK_BYTES)
         yield (name,)
 
-    work = _accepted(archives, inventory).join(skips, "archive_name", "left")
+    work = _accepted(archives, inventory).join(exceptions, "archive_name", "left")
     flat_map(work, unpack, "archive_name string").write.format("noop").mode("append").save()
-    report = inventory.join(outranked, ["archive_name", "path"], "left_anti")
-    return report.replace("sound", "extracted", subset="status")
+    return written.unionByName(inventory.where("path is null"), allowMissingColumns=True)
 
 
-def read_archive_lines(archives: DataFrame, subtree: str = INPUT_SUBTREE) -> DataFrame:
+def read_archive_lines(
+    archives: DataFrame, inventory: DataFrame, subtree: str = INPUT_SUBTREE
+) -> DataFrame:
     """The lines of the files under ``subtree`` of every accepted archive, without unpacking them.
 
+    ``inventory`` is the result of ``inspect_archives``, which also lists the refused ones.
     Text is UTF-8 with bad bytes replaced; byte order marks and line ends are dropped.
 
     Returns:
@@ -182,7 +191,7 @@ def read_archive_lines(archives: DataFrame, subtree: str = INPUT_SUBTREE) -> Dat
                     yield from ((name, path, *chunk) for chunk in _whole_line_chunks(stream))
 
     texts = flat_map(
-        _accepted(archives, inspect_archives(archives, subtree)),
+        _accepted(archives, inventory),
         chunks,
         "archive_name string, path string, first_line_no bigint, text string",
         flush_every=32,

@@ -1,53 +1,45 @@
 """Reading CSV files into records that are aligned by column name.
 
 Spark's CSV reader binds columns by position, so files with different headers would each need a
-scan of their own. Here all files of a source are read by one splittable text scan, and a small
-table of headers says where each file keeps each column. Nothing is inferred and nothing shuffles.
+scan of their own. Here all files of a source are read by one splittable text scan, and a table of
+layouts says where each file keeps each column. Nothing is inferred, and nothing shuffles as long as
+Spark finds that table small enough to broadcast.
 """
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starmill.filesystem import glob_literal
 from starmill.functions.csv_fields import split_fields, split_records, without_carriage_return
-from starmill.operators.frames import empty_frame, local_frame, union_all
+from starmill.operators.frames import empty_frame, union_all
 from starmill.schemas import Field, Schema, Source
-from starmill.sources.input_root import InputFile
-
-# Bounds the header table that each scan broadcasts; more files make more scans.
-PIECES_PER_SCAN = 50_000
+from starmill.sources.input_root import LAYOUT, Delivery, InputFiles
+from starmill.sources.stored_paths import stored_names
 
 # Spark starts a task for every few dozen files, and each task writes staging files of its own. So
 # where files are small on average, more of them share a task.
 _SMALL_FILE = 2**20
 _BYTES_PER_TASK = 32 * 2**20
 
-_LAYOUT: Schema = {
-    "piece": "string",
-    "path": "string",
-    "batchid": "date",
-    "source": "string",
+_OF_FILE = ("path", "batchid", "source", "width", "positions", "unknown_column")
+_LINE: Schema = {name: LAYOUT[name] for name in _OF_FILE} | {
     "delimiter": "string",
-    "header": "string",
-    "width": "int",
-    "positions": "array<int>",
-    "unknown_column": "boolean",
+    "line": "string",
+    "is_header": "boolean",
 }
-_IS_HEADER = "line <=> header"
 
 # Spark reports the file of a row as an escaped URI.
 _PIECE_OF_ROW = """if(contains(_metadata.file_path, '%'),
     url_decode(replace(_metadata.file_path, '+', '%2B')), _metadata.file_path)"""
 
 
-def read_records(spark: SparkSession, source: Source, files: Sequence[InputFile]) -> DataFrame:
+def read_records(source: Source, files: InputFiles) -> DataFrame:
     """One row per record in those ``files`` that feed the source's table.
 
     Returns:
@@ -55,25 +47,22 @@ def read_records(spark: SparkSession, source: Source, files: Sequence[InputFile]
         ``path``, ``batchid``, ``source``, ``line``, ``surplus`` (the line has more fields than its
         header) and ``unknown_column`` (the header names a column that the source lacks).
     """
-    lines = _read_lines(spark, source, files)
-    bodies = lines.where(f"not ({_IS_HEADER})").unionByName(_repeated_headers(lines))
-    return _split(bodies, source, files)
+    lines = _read_lines(source, files)
+    return _split(lines.where("not is_header").unionByName(_repeated_headers(lines)), source, files)
 
 
-def read_records_in_passes(
-    spark: SparkSession, source: Source, files: Sequence[InputFile]
-) -> Iterator[DataFrame]:
+def read_records_in_passes(source: Source, files: InputFiles) -> Iterator[DataFrame]:
     """The rows of ``read_records`` for a caller that writes each frame before asking for the next.
 
     A scan doesn't number its lines, so it recognises a header by its text. Later lines with that
     same text are records, and finding them takes a second scan. The first frame counts such lines
     while it is written, and that second scan is only yielded if there are any.
     """
-    lines = _read_lines(spark, source, files)
+    lines = _read_lines(source, files)
     seen = Observation()
-    counted = lines.observe(seen, F.expr(f"count_if({_IS_HEADER}) as n_headers"))
-    yield _split(counted.where(f"not ({_IS_HEADER})"), source, files)
-    n_headed_files = len(_files_with_lines(source, files))
+    counted = lines.observe(seen, F.expr("count_if(is_header) as n_headers"))
+    yield _split(counted.where("not is_header"), source, files)
+    n_headed_files = sum(delivery.n_headed for delivery in _with_lines(source, files))
     n_headers = seen.get["n_headers"] if n_headed_files else 0
     if n_headers < n_headed_files:
         raise OSError(f"files for {source.table} changed or vanished while they were being read")
@@ -81,70 +70,64 @@ def read_records_in_passes(
         yield _split(_repeated_headers(lines), source, files)
 
 
-def _files_with_lines(source: Source, files: Sequence[InputFile]) -> list[InputFile]:
-    return [file for file in files if file.table_name == source.table and file.header]
+def _with_lines(source: Source, files: InputFiles) -> list[Delivery]:
+    return [d for d in files.deliveries if d.route.table == source.table and d.n_headed]
 
 
-def _read_lines(spark: SparkSession, source: Source, files: Sequence[InputFile]) -> DataFrame:
-    """Every line that isn't empty, headers included, with the ``_LAYOUT`` of its file."""
+def _read_lines(source: Source, files: InputFiles) -> DataFrame:
+    """Every line that isn't empty, headers included, with the layout of its file."""
     by_sender = defaultdict(list)
-    for file in _files_with_lines(source, files):
-        by_sender[file.source] += [(piece, file) for piece in file.pieces]
-    scans = [
-        _scan(spark, source, dict(some))
-        for pieces in by_sender.values()
-        for some in batched(pieces, PIECES_PER_SCAN)
-    ]
-    return union_all(scans) if scans else empty_frame(spark, _LAYOUT | {"line": "string"})
-
-
-def _layout(source: Source, piece: str, file: InputFile) -> tuple:
-    positions = [file.names.index(name) if name in file.names else -1 for name in source.columns]
-    unknown_column = not set(file.names) <= set(source.columns)
-    origin = (piece, file.path, file.batchid, file.source, file.delimiter)
-    return *origin, file.header, len(file.names), positions, unknown_column
-
+    for delivery in _with_lines(source, files):
+        by_sender[delivery.source].append(delivery)
+    scans = [_scan(files, deliveries) for deliveries in by_sender.values()]
+    return union_all(scans) if scans else empty_frame(files.layouts.sparkSession, _LINE)
 
-def _literal(text: str) -> str:
-    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", text)
 
-
-def _scan(spark: SparkSession, source: Source, pieces: dict[str, InputFile]) -> DataFrame:
-    """The lines of some pieces whose files all have the same entry in the registry."""
-    first = next(iter(pieces.values()))
+def _scan(files: InputFiles, deliveries: Sequence[Delivery]) -> DataFrame:
+    """The lines of some deliveries that have the same entry in the registry."""
+    spark, sender, route = files.layouts.sparkSession, deliveries[0].source, deliveries[0].route
     # Listing a few folders is far cheaper than asking for each file. The name filter lets little
     # else through, and the join drops the lines of whatever it does.
     text = spark.read.text(
-        sorted({_literal(piece.rpartition("/")[0]) for piece in pieces}),
-        pathGlobFilter=f"*.{_literal(first.source)}{{,.*}}.csv{{,.piece-*}}",
+        [glob_literal(f"{files.location}/{name}") for d in deliveries for name in d.folders],
+        pathGlobFilter=stored_names(f"*.{glob_literal(sender)}{{,.*}}.csv"),
         recursiveFileLookup=True,
-        wholetext=first.multiline,
+        wholetext=route.multiline,
         lineSep="\n",
     ).selectExpr(f"{_PIECE_OF_ROW} as piece", "value as line")
-    n_bytes = sum(file.size // len(file.pieces) for file in pieces.values())
-    if n_bytes < len(pieces) * _SMALL_FILE:
+    n_bytes = sum(delivery.n_bytes for delivery in deliveries)
+    if n_bytes < sum(delivery.n_pieces for delivery in deliveries) * _SMALL_FILE:
         text = text.coalesce(max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK))
-    if first.multiline:
-        text = text.withColumn("line", F.explode(split_records(F.col("line"), first.delimiter)))
-    layouts = local_frame(spark, [_layout(source, *piece) for piece in pieces.items()], _LAYOUT)
-    lines = text.withColumn("line", without_carriage_return(F.col("line"))).where("line != ''")
-    return lines.join(F.broadcast(layouts), "piece")
+    if route.multiline:
+        text = text.withColumn("line", F.explode(split_records(F.col("line"), route.delimiter)))
+    layouts = (
+        files.layouts.where(F.col("source") == sender)
+        .selectExpr(*_OF_FILE, "header_size", "header_digest", "explode(pieces) as piece")
+        .withColumn("piece", F.concat(F.lit(f"{files.location}/"), "piece"))
+    )
+    is_header = F.expr("octet_length(line) = header_size and xxhash64(line) = header_digest")
+    return (
+        text.withColumn("line", without_carriage_return(F.col("line")))
+        .where("line != ''")
+        .join(layouts, "piece")
+        .withColumns({"delimiter": F.lit(route.delimiter), "is_header": is_header})
+        .selectExpr(*_LINE)
+    )
 
 
 def _repeated_headers(lines: DataFrame) -> DataFrame:
-    per_file = [name for name in lines.columns if name != "piece"]
     return (
-        lines.where(_IS_HEADER)
-        .groupBy(per_file)
-        .agg(F.min("piece").alias("piece"), F.count("*").alias("n_lines"))
+        lines.where("is_header")
+        .groupBy(lines.columns)
+        .agg(F.count("*").alias("n_lines"))
         .where("n_lines > 1")
         .selectExpr("*", "explode(sequence(2, n_lines)) as repetition")
         .drop("n_lines", "repetition")
     )
 
 
-def _split(lines: DataFrame, source: Source, files: Sequence[InputFile]) -> DataFrame:
-    delimiters = {file.delimiter for file in _files_with_lines(source, files)} or {";"}
+def _split(lines: DataFrame, source: Source, files: InputFiles) -> DataFrame:
+    delimiters = {delivery.route.delimiter for delivery in _with_lines(source, files)} or {";"}
     kept = ["path", "batchid", "source", "line", "unknown_column"]
     by_name = [f"get(fields, positions[{i}]) as {name}" for i, name in enumerate(source.columns)]
     return (

@@ -1,19 +1,135 @@
-"""A relational database as a sink and a source, over JDBC."""
+"""A relational database as a sink and a source, over JDBC.
+
+Each task commits its own rows, and Spark may run a task again after it has. So tasks never write to
+a target: they fill a side table, whose repeats are then dropped by a stable row id, and one
+transaction in the database moves the rest over. Readers see the old rows or the new ones.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
+from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.filesystem import qualified
+from starmill.schemas import Schema
 from starmill.scratch import scratch_folder
 from starmill.session import runs_in_one_process
 
 URL_SETTING = "spark.starmill.database.url"
 
 
+class IncompleteExport(Exception):
+    """The database doesn't hold what was sent to it. The target tables are unchanged."""
+
+
+@dataclass(frozen=True)
+class DatabaseTable:
+    """The definition of a table.
+
+    Attributes:
+        name: Its name, which may start with a schema.
+        schema: Its columns. The first is an integer, by which reads are split.
+        widths: The limits of its text columns; the others have none.
+        constraints: Clauses such as ``primary key ({id})``, with column names in braces.
+    """
+
+    name: str
+    schema: Schema
+    widths: Mapping[str, int] = field(default_factory=dict)
+    constraints: Sequence[str] = ()
+
+
+class Transaction:
+    """Statements that the database runs by itself, and that take effect together."""
+
+    def __init__(self, spark: SparkSession, connection: JavaObject, dialect: JavaObject) -> None:
+        self._connection, self._quoted = connection, dialect.quoteIdentifier
+        own = dialect.getJDBCType(spark._jsparkSession.parseDataType('"string"'))
+        self._long_text = own.get().databaseTypeDefinition() if own.isDefined() else "text"
+
+    def execute(self, sql: str) -> None:
+        """Run a statement that returns no rows."""
+        with closing(self._connection.createStatement()) as statement:
+            statement.execute(sql)
+
+    def first_row(self, table: DatabaseTable, *values: str) -> list[str | None] | None:
+        """Some expressions, with column names in braces, as text; ``None`` if there is no row."""
+        sql = f"select {', '.join(self._with_names(table, v) for v in values)} from {table.name}"
+        with closing(self._connection.createStatement()) as statement:
+            rows = statement.executeQuery(sql)
+            return [rows.getString(i + 1) for i in range(len(values))] if rows.next() else None
+
+    def widths(self, table: DatabaseTable) -> dict[str, int]:
+        """The limits that the database has for a table's text columns."""
+        with closing(self._connection.createStatement()) as statement:
+            about = statement.executeQuery(f"select * from {table.name} where 1 = 0").getMetaData()
+            return {
+                about.getColumnName(i): about.getPrecision(i)
+                for i in range(1, about.getColumnCount() + 1)
+                if "char" in about.getColumnTypeName(i).lower()
+            }
+
+    def create_if_absent(self, table: DatabaseTable) -> None:
+        """Create a table, and its schema, unless they exist."""
+        about = self._connection.getMetaData()
+        stored = table.name.upper() if about.storesUpperCaseIdentifiers() else table.name.lower()
+        namespace, _, name = stored.rpartition(".")
+        with closing(about.getTables(None, namespace or None, name, None)) as found:
+            if found.next():
+                return
+        with closing(about.getSchemas(None, namespace)) as found:
+            lacks_namespace = namespace and not found.next()
+        if lacks_namespace:
+            self.execute(f"create schema {namespace}")
+        kinds = {"string": self._long_text, "timestamp_ntz": "timestamp"}
+        types = {column: kinds.get(kind, kind) for column, kind in table.schema.items()}
+        types |= {column: f"varchar({width})" for column, width in table.widths.items()}
+        parts = [f"{self._quoted(column)} {kind}" for column, kind in types.items()]
+        parts += [self._with_names(table, constraint) for constraint in table.constraints]
+        self.execute(f"create table {table.name} ({', '.join(parts)})")
+
+    def clear(self, table: DatabaseTable) -> None:
+        """Remove all rows of a table."""
+        self.execute(f"delete from {table.name}")
+
+    def insert(self, table: DatabaseTable, side: DatabaseTable) -> None:
+        """Add the rows of a side table."""
+        self._make_room(table, side)
+        columns = ", ".join(map(self._quoted, table.schema))
+        self.execute(f"insert into {table.name} ({columns}) select {columns} from {side.name}")
+
+    def delete_matching(self, table: DatabaseTable, side: DatabaseTable, key: str) -> None:
+        """Remove the rows whose key a side table has."""
+        key = self._quoted(key)
+        self.execute(f"delete from {table.name} where {key} in (select {key} from {side.name})")
+
+    def drop_repeats(self, side: DatabaseTable) -> None:
+        """Keep only the earliest attempt at each row of a side table."""
+        row, attempt = self._quoted("row_id"), self._quoted("attempt")
+        self.execute(f"create index rows_{uuid4().hex[:12]} on {side.name} ({row}, {attempt})")
+        self.execute(
+            f"""delete from {side.name} where exists (select 1 from {side.name} other
+            where other.{row} = {side.name}.{row} and other.{attempt} < {side.name}.{attempt})"""
+        )
+
+    def _make_room(self, table: DatabaseTable, side: DatabaseTable) -> None:
+        """Text is never cut. Derby counts some characters twice, so what fits may need more."""
+        widths = {name: width for name, width in self.widths(table).items() if name in table.widths}
+        longest = self.first_row(side, *[f"max(length({{{name}}}))" for name in widths], "count(*)")
+        for (name, width), needed in zip(widths.items(), longest):
+            if int(needed or 0) > width:
+                wider = f"{self._quoted(name)} set data type varchar({needed})"
+                self.execute(f"alter table {table.name} alter column {wider}")
+
+    def _with_names(self, table: DatabaseTable, sql: str) -> str:
+        return sql.format_map({column: self._quoted(column) for column in table.schema})
+
+
 @dataclass(frozen=True)
 class Database:
     """Connection settings.
@@ -43,27 +159,79 @@ class Database:
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/log")
         return cls(f"jdbc:derby:{folder}/derby;create=true")
 
-    def replace_rows(self, table: str, rows: DataFrame) -> None:
-        """Empty a table, keeping its definition, or create it; then insert ``rows``."""
+    @contextmanager
+    def transaction(self, spark: SparkSession) -> Iterator[Transaction]:
+        """A transaction that commits when the block ends, unless it fails."""
+        sql = spark._jvm.org.apache.spark.sql
+        dialect = sql.jdbc.JdbcDialects.get(self.url)
+        settings = spark._jvm.PythonUtils.toScalaMap(dict(self.properties))
+        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", settings)
+        with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield Transaction(spark, connection, dialect)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    @contextmanager
+    def side_table(self, table: DatabaseTable, rows: DataFrame) -> Iterator[DatabaseTable]:
+        """A new table that holds each of ``rows`` exactly once, for the length of a block.
+
+        ``rows`` must come straight from stored files, so that a repeated task numbers them alike.
+
+        Raises:
+            IncompleteExport: If rows are missing from it.
+        """
+        spark, name = rows.sparkSession, f"{table.name}_{uuid4().hex[:12]}"
+        side = DatabaseTable(name, table.schema | {"row_id": "bigint", "attempt": "bigint"})
+        numbered = rows.selectExpr(
+            *table.schema,
+            "monotonically_increasing_id() as row_id",
+            "bigint(java_method('java.lang.System', 'nanoTime')) as attempt",
+        )
+        with self.transaction(spark) as transaction:
+            transaction.create_if_absent(side)
+        try:
+            self.append(side.name, numbered)
+            sent = [str(rows.count())]
+            with self.transaction(spark) as transaction:
+                if (arrived := transaction.first_row(side, "count(*)")) != sent:
+                    transaction.drop_repeats(side)
+                    arrived = transaction.first_row(side, "count(*)")
+            if arrived != sent:
+                raise IncompleteExport(f"{arrived[0]} of {sent[0]} rows arrived for {table.name}")
+            yield side
+        finally:
+            with self.transaction(spark) as transaction:
+                transaction.execute(f"drop table {side.name}")
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Insert rows from the tasks, at least once each."""
         (
-            rows.write.option("truncate", "true")
-            .option("batchsize", self.rows_per_insert)
+            rows.write.option("batchsize", self.rows_per_insert)
             .option("numPartitions", self.connections)
-            .jdbc(self.url, table, "overwrite", dict(self.properties))
+            .jdbc(self.url, table, "append", dict(self.properties))
         )
 
-    def count(self, spark: SparkSession, table: str) -> int:
-        """The number of rows in a table, counted by the database."""
-        counted = f"(select count(*) as n from {table}) counted"
-        return spark.read.jdbc(self.url, counted, properties=dict(self.properties)).first()[0]
+    def replace_rows(
+        self, spark: SparkSession, contents: Sequence[tuple[DatabaseTable, DataFrame]]
+    ) -> None:
+        """Replace the rows of some tables together. Absent tables are created, others kept."""
+        with ExitStack() as stack:
+            sides = [stack.enter_context(self.side_table(*content)) for content in contents]
+            with self.transaction(spark) as transaction:
+                for (table, _), side in zip(contents, sides):
+                    transaction.create_if_absent(table)
+                    transaction.clear(table)
+                    transaction.insert(table, side)
 
-    def read(
-        self, spark: SparkSession, table: str, split_on: str, low: int, high: int
-    ) -> DataFrame:
-        """Read a whole table in parallel, by ranges of an integer column.
-
-        ``low`` and ``high`` only place the splits; rows outside them are read as well.
-        """
-        return spark.read.option("fetchsize", 10_000).jdbc(
-            self.url, table, split_on, low, high, self.connections, properties=dict(self.properties)
+    def read(self, spark: SparkSession, table: DatabaseTable) -> DataFrame:
+        """Read a whole table in parallel, by ranges of its first column."""
+        split_on = next(iter(table.schema))
+        with self.transaction(spark) as transaction:
+            bounds = transaction.first_row(table, f"min({{{split_on}}})", f"max({{{split_on}}})")
+        low, high = (int(bound or 0) for bound in bounds)
+        return spark.read.options(fetchsize=10_000, preferTimestampNTZ=True).jdbc(
+            self.url, table.name, split_on, low, high, self.connections, None, dict(self.properties)
         )

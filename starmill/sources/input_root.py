@@ -1,7 +1,7 @@
 """The folder into which batches of CSV files are delivered.
 
-A long file may be stored in pieces: ``name`` followed by ``name.piece-000001`` and so on, which
-put end to end give the file. That lets many tasks write one file.
+Executors list the files and read their headers, and what they find stays a DataFrame. Only one
+summary per batch and source is collected, however many files there are and whatever they hold.
 """
 
 from __future__ import annotations
@@ -13,55 +13,94 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill import filesystem
 from starmill.functions.csv_fields import header_names
-from starmill.operators.frames import local_frame
-from starmill.schemas import ddl
-from starmill.sources.manifest import route_files
-from starmill.sources.registry import DEFAULT_REGISTRY, Registry
+from starmill.operators.frames import empty_frame, local_frame
+from starmill.schemas import Schema, ddl
+from starmill.scratch import materialize
+from starmill.sources.manifest import declared_columns, route_files
+from starmill.sources.registry import DEFAULT_REGISTRY, Registry, Route
 from starmill.sources.task_files import Folder, flat_map
 
-LINES_PER_PIECE = 250_000
-_PIECE_SUFFIX = r"\.piece-[0-9]{6,}\z"
+# Files that aren't stored under their delivered ``path``. One file may be stored in several pieces,
+# which put end to end by ``place`` give its lines.
+ALIASES: Schema = {"piece": "string", "path": "string", "place": "bigint"}
+
+# A routed file. ``positions`` says where its header has each declared column, or -1. The header,
+# its first line that isn't empty, is known by size and digest; both are null if it has none.
+LAYOUT: Schema = {
+    "path": "string",
+    "source": "string",
+    "table_name": "string",
+    "pieces": "array<string>",
+    "size": "bigint",
+    "modified": "bigint",
+    "header_size": "int",
+    "header_digest": "bigint",
+    "width": "int",
+    "positions": "array<int>",
+    "unknown_column": "boolean",
+    "batchid": "date",
+}
+
+# A scan of a batch folder passes over hidden subfolders, so it has to start inside the last one.
+_SCAN_START = r"(?s)\A(.*/[._][^/]*|[^/]*)/"
 
 
 @dataclass(frozen=True)
-class InputFile:
-    """A delivered file that the registry routes to a staging table.
+class Delivery:
+    """The files of one source in one batch.
 
     Attributes:
-        path: Its name relative to the input root.
-        pieces: The full paths under which it is stored, in order; usually one.
-        header: Its first line that isn't empty, as stored; ``None`` if it has none.
-        names: The lower-cased column names in that line.
+        n_headed: How many of the files have a header, and so may have records.
+        folders: Where a scan has to start to find them; as a rule just the batch folder.
+        digest: Changes if any file is added, removed or edited.
     """
 
-    path: str
     batchid: date
     source: str
-    table_name: str
-    delimiter: str
-    multiline: bool
-    size: int
-    modified: int | None
-    pieces: list[str]
-    header: bytes | None
-    names: list[str]
+    route: Route
+    n_files: int
+    n_headed: int
+    n_pieces: int
+    n_bytes: int
+    folders: list[str]
+    digest: int
+
+
+@dataclass(frozen=True)
+class InputFiles:
+    """The routed files under ``location``: a stored ``LAYOUT`` row for each, and their summary."""
+
+    location: str
+    layouts: DataFrame
+    deliveries: list[Delivery]
 
 
 class InputRoot:
-    """A folder of dated batch folders, read through a source registry."""
+    """A folder of dated batch folders, read through a source registry.
+
+    Files go by their names in the folder, unless ``aliases`` (see ``ALIASES``) lists them.
+    """
 
     def __init__(
-        self, spark: SparkSession, location: str, registry: Registry = DEFAULT_REGISTRY
+        self,
+        spark: SparkSession,
+        location: str,
+        registry: Registry = DEFAULT_REGISTRY,
+        aliases: DataFrame | None = None,
     ) -> None:
         self.spark = spark
         self.location = filesystem.qualified(spark, location)
         self.registry = registry
+        self.aliases = empty_frame(spark, ALIASES) if aliases is None else aliases
+
+    def at(self, location: str) -> InputRoot:
+        """The root to which some of this one's batch folders have been moved."""
+        return InputRoot(self.spark, location, self.registry, self.aliases)
 
     def batches(self) -> list[date]:
         """The dates of the batch folders, oldest first. Other folders are skipped."""
@@ -77,37 +116,64 @@ class InputRoot:
             "piece string, size bigint, modified bigint",
         )
         files = (
-            stored.withColumn("path", F.regexp_replace("piece", _PIECE_SUFFIX, ""))
+            stored.join(self.aliases, "piece", "left")
+            .withColumn("path", F.coalesce("path", "piece"))
             # Few bytes, but each row will cost a request to the store: spread them by count.
             .repartition(self.spark.sparkContext.defaultParallelism, "path")
             .groupBy("path")
             .agg(
-                F.expr("sort_array(collect_list(piece)) as pieces"),
+                F.expr("sort_array(collect_list(struct(place, piece))).piece as pieces"),
                 F.expr("sum(size) as size"),
                 F.expr("max(modified) as modified"),
             )
         )
         return route_files(files, self.registry)
 
-    def files(self, batches: Sequence[date]) -> list[InputFile]:
-        """The routed files of some batches, with headers that the executors have read.
-
-        Like the file index of any scan, this holds one short entry per file and no records.
-        """
+    def layouts(self, batches: Sequence[date]) -> DataFrame:
+        """The ``LAYOUT`` of each routed file of some batches."""
         folder = Folder(self.location)
 
         def with_header(path: str, pieces: list[str], *rest: object) -> Iterator[tuple]:
             yield path, pieces, *rest, _first_filled_line(folder, pieces)
 
-        routed = self.manifest(batches).where("status = 'routed'").drop("status")
-        headed = flat_map(routed, with_header, ddl(dict(routed.dtypes) | {"header": "binary"}))
+        routed = self.manifest(batches).where("status = 'routed'")
+        schema = ddl(dict(routed.dtypes) | {"header": "binary"})
         delimiters = [route.delimiter for route in self.registry.values()]
         names = header_names(F.col("header").cast("string"), F.col("delimiter"), delimiters)
-        return [self._file(row) for row in sorted(headed.withColumn("names", names).collect())]
+        return (
+            flat_map(routed, with_header, schema, flush_every=32)
+            .withColumns({"names": names, "declared": declared_columns()})
+            .selectExpr(
+                "*",
+                "octet_length(header) as header_size",
+                "if(header is null, null, xxhash64(header)) as header_digest",
+                "size(names) as width",
+                "transform(declared, name -> int(array_position(names, name)) - 1) as positions",
+                "exists(names, name -> not array_contains(declared, name)) as unknown_column",
+            )
+            .selectExpr(*LAYOUT)
+        )
 
-    def _file(self, row: Row) -> InputFile:
-        described = row.asDict() | {"pieces": [f"{self.location}/{piece}" for piece in row.pieces]}
-        return InputFile(**described, multiline=self.registry[row.source].multiline)
+    def files(self, batches: Sequence[date]) -> InputFiles:
+        """The routed files of some batches."""
+        return self.summarize(materialize(self.layouts(batches)))
+
+    def summarize(self, layouts: DataFrame) -> InputFiles:
+        """The files whose ``layouts`` have been stored."""
+        folder = F.regexp_extract(F.col("pieces")[0], _SCAN_START, 1)
+        summaries = layouts.groupBy("batchid", "source").agg(
+            F.expr("count(*) as n_files"),
+            F.expr("count(header_size) as n_headed"),
+            F.expr("sum(size(pieces)) as n_pieces"),
+            F.expr("sum(size) as n_bytes"),
+            F.sort_array(F.collect_set(folder)).alias("folders"),
+            F.expr("bit_xor(xxhash64(path, size, modified, header_digest)) as digest"),
+        )
+        deliveries = [
+            Delivery(**row.asDict(), route=self.registry[row.source])
+            for row in sorted(summaries.collect())
+        ]
+        return InputFiles(self.location, layouts, deliveries)
 
 
 def folder_name(batch: date) -> str:
@@ -132,38 +198,3 @@ def _first_filled_line(folder: Folder, pieces: list[str]) -> bytes | None:
                 if text := text.removesuffix(b"\n").removesuffix(b"\r"):
                     return text
     return None
-
-
-def restore_input_root(
-    lines: DataFrame,
-    location: str,
-    registry: Registry = DEFAULT_REGISTRY,
-    lines_per_piece: int = LINES_PER_PIECE,
-) -> InputRoot:
-    """Lay a table of lines (``path``, ``line_no`` from 1, ``line``) out as files in a new folder.
-
-    No task holds more than ``lines_per_piece`` lines of a file, however long the file is. Files
-    outside any folder belong to no batch and are left out.
-    """
-    root = InputRoot(lines.sparkSession, location, registry)
-    filesystem.make_folder(root.spark, root.location)
-    folder = Folder(root.location)
-
-    def write_piece(key: tuple[pa.Scalar, pa.Scalar], piece: pa.Table) -> pa.Table:
-        path, number = key[0].as_py(), key[1].as_py()
-        text = "\n".join(piece.sort_by("line_no")["line"].to_numpy())
-        with folder.create(f"{path}.piece-{number:06d}" if number else path) as stream:
-            stream.write((f"\n{text}" if number else text or "\n").encode())
-        return pa.table({"n_lines": [piece.num_rows]})
-
-    piece_number = f"greatest(line_no - 1, 0) div {lines_per_piece} as piece"
-    (
-        lines.where("contains(path, '/')")
-        .selectExpr("path", piece_number, "line_no", "line")
-        .groupBy("path", "piece")
-        .applyInArrow(write_piece, "n_lines bigint")
-        .write.format("noop")
-        .mode("append")
-        .save()
-    )
-    return root

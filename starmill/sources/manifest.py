@@ -19,7 +19,7 @@ from starmill.functions.csv_fields import (
 )
 from starmill.functions.dates import date_literal
 from starmill.functions.parsing import COMPACT_DAY
-from starmill.schemas import NO_MARK
+from starmill.schemas import NO_MARK, SOURCES
 from starmill.sources.registry import DEFAULT_REGISTRY, Registry
 
 
@@ -92,6 +92,12 @@ def route_files(files: DataFrame, registry: Registry = DEFAULT_REGISTRY) -> Data
     )
 
 
+def declared_columns() -> Column:
+    """The columns of the staging table that a routed file's ``table_name`` names."""
+    cases = [f"when '{s.table}' then split('{','.join(s.columns)}', ',')" for s in SOURCES]
+    return F.expr(f"case table_name {' '.join(cases)} end")
+
+
 def tables_per_batch(manifest: DataFrame) -> DataFrame:
     """The distinct staging tables that each batch touches, with their ``n_files``."""
     routed = manifest.where("status = 'routed'")

@@ -20,8 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_ESCAPED_SEGMENTS = {"": "%2F", ".": "%2E", "..": "%2E%2E"}
-
 
 def flat_map(
     frame: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str, flush_every: int = 1024
@@ -39,12 +37,6 @@ def flat_map(
     return frame.mapInArrow(run, output)
 
 
-def storable(path: str) -> str:
-    """A relative path that can't leave its folder and that Hadoop file systems accept."""
-    segments = path.replace(":", "%3A").split("/")
-    return "/".join(_ESCAPED_SEGMENTS.get(segment, segment) for segment in segments)
-
-
 class Folder:
     """A folder on shared storage, named by a qualified path. It connects on first use."""
 
@@ -71,8 +63,8 @@ class Folder:
 
     @contextmanager
     def create(self, path: str) -> Iterator[pa.NativeFile]:
-        """Write a file so that two attempts of one task can't mix their bytes."""
-        system, target = self._resolve(storable(path))
+        """Write a file at a ``stored_path``; two attempts of one task can't mix their bytes."""
+        system, target = self._resolve(path)
         parent = target.rpartition("/")[0]
         # Object stores publish a file when it is closed and HDFS admits one writer; only a mounted
         # file system needs the detour through a private name.

@@ -1,4 +1,4 @@
-"""Streams that keep the star current. Each returns a writer: choose a trigger and start it.
+"""Streams that keep the star current. ``maintain_`` ones return a writer, for you to start.
 
 They run the same steps as the batch loads, so the result doesn't depend on how the input is
 grouped into triggers or on where a stream was restarted.
@@ -7,46 +7,61 @@ grouped into triggers or on where a stream was restarted.
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.plans.folder_load import FolderLoader
 from starmill.plans.snapshot import Snapshot
 from starmill.plans.staging import Intake, take_in_raw
-from starmill.plans.star_steps import append_facts, check_changes, merge_dimensions
+from starmill.plans.star_steps import append_facts, checked, merge_dimensions
 from starmill.plans.warehouse import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, QUARANTINE, Warehouse
 from starmill.schemas import CUSTOMERS, EMPLOYEES, PRODUCTS, SALES, Source
-from starmill.sources.manifest import batch_of
 from starmill.sources.tables import SourceTables
-from starmill.streaming.sink import ALL_NEW_FILES, into_warehouse, on_each_trigger
+from starmill.streaming.sink import ALL_NEW_FILES, into_warehouse, on_each_trigger, run_until_idle
 
 _DIMENSION_OF = {PRODUCTS: DIM_PRODUCT, CUSTOMERS: DIM_CUSTOMER, EMPLOYEES: DIM_EMPLOYEE}
 
 
-def watch_input_root(loader: FolderLoader) -> DataStreamWriter:
+def watch_input_root(loader: FolderLoader, every_seconds: int | None = None) -> None:
     """Load batch folders as they appear. A folder must be moved into the root whole.
 
-    The stream only notices files, without reading them. Files are noticed by modification time, but
-    history must be built in date order, so the loading itself goes by the high-water mark.
+    The stream only notices files, without reading them. History must be built in date order, so the
+    loading itself goes by the list of folders and the high-water mark. A file stream can't see a
+    folder that is empty or holds only hidden files, so that list is also checked when it is idle.
+
+    With ``every_seconds`` this runs until the stream is stopped; without, until all is loaded.
+
+    Raises:
+        InvalidBatch: For a folder that can't be loaded, inside Spark's exception if the stream
+            found it.
     """
-    root = loader.root
-    below_root = f"array_join(slice(split(path, '/'), {root.location.count('/') + 2}, 2), '/')"
+    root, one_at_a_time = loader.root, Lock()
+
+    def catch_up(*_trigger: object) -> None:
+        with one_at_a_time:
+            if refused := loader.catch_up().refused:
+                raise refused
+
     noticed = (
         root.spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
         .options(**ALL_NEW_FILES)
         .load(root.location)
-        .select(batch_of(F.expr(below_root)).alias("batchid"))
+        .select("path")
     )
-
-    def load(files: DataFrame, _epoch: int) -> None:
-        newest = files.agg(F.max("batchid")).first()[0]
-        if newest and (refused := loader.catch_up(through=newest).refused):
-            raise refused
-
-    return on_each_trigger(loader.warehouse, "input_root", noticed, load)
+    writer = on_each_trigger(loader.warehouse, "input_root", noticed, catch_up)
+    if every_seconds is None:
+        run_until_idle(writer)
+        catch_up()
+        return
+    stream = writer.trigger(processingTime=f"{every_seconds} seconds").start()
+    try:
+        while not stream.awaitTermination(every_seconds):
+            catch_up()
+    finally:
+        stream.stop()
 
 
 def maintain_dimension(
@@ -87,8 +102,7 @@ def _cleaned_into_warehouse(
 ) -> DataStreamWriter:
     def apply(snapshot: Snapshot, rows: DataFrame) -> Snapshot:
         intake = take_in_raw(warehouse, source, rows)
-        draft = load(snapshot, intake)
-        check_changes(warehouse, snapshot, draft)
+        draft = checked(warehouse, snapshot, load(snapshot, intake))
         return draft.with_tables({QUARANTINE: draft[QUARANTINE] + intake.rejected})
 
     return into_warehouse(warehouse, source.table, raw_rows, apply)

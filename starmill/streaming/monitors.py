@@ -11,6 +11,7 @@ from starmill.functions.parsing import COMPACT_DAY
 from starmill.model.cleaning import clean
 from starmill.model.facts import Sales
 from starmill.model.products import price_periods, product_states
+from starmill.plans.extents import Measured, rows_with_keys, with_extents
 from starmill.plans.snapshot import Snapshot, Table
 from starmill.plans.summaries import Summary, merge_summary, read_summary
 from starmill.plans.warehouse import Warehouse
@@ -66,7 +67,9 @@ def maintain_daily_sales(
 
     def apply(snapshot: Snapshot, rows: DataFrame) -> Snapshot:
         counted = snapshot.tables.get(COUNTED_SALES, Table(_COUNTED))
-        unseen = Sales.of(clean(rows, SALES), up_to="salesdate").without(warehouse.read(counted))
+        sales = clean(rows, SALES)
+        resent = rows_with_keys(warehouse.read, counted, "sales_id", sales.select("salesid"))
+        unseen = Sales.of(sales, up_to="salesdate").without(resent)
         names = {"salesid": "sales_id", "salesdate": "sale_date"}
         priced = unseen.priced(prices).rows.withColumnsRenamed(names)
         added = warehouse.write(COUNTED_SALES, priced.selectExpr(*_COUNTED))
@@ -83,7 +86,8 @@ def maintain_daily_sales(
             )
         )
         draft = merge_summary(warehouse, snapshot, DAILY_SALES, totals)
-        return draft.with_tables({COUNTED_SALES: counted + added})
+        to_measure = {COUNTED_SALES: (counted + added, Measured("sales_id", "batchid"))}
+        return draft.with_tables(with_extents(warehouse.read, to_measure))
 
     return into_warehouse(warehouse, "daily_sales", raw_sales, apply)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import batched
 from math import ceil
 
@@ -13,7 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from starmill import filesystem
 from starmill.schemas import Source
 from starmill.scratch import scratch_folder
-from starmill.sources.input_root import InputRoot, restore_input_root
+from starmill.sources.input_root import InputRoot
+from starmill.sources.landing import restore_input_root
 from starmill.streaming.sink import read_raw_stream, run_until_idle
 
 TRIGGERS = 3
@@ -36,26 +37,30 @@ def replay_table(
     folder = scratch_folder(spark, "replay")
     arrival = F.col("batchid") if whole_batches else F.pmod(F.hash(*raw.columns), F.lit(triggers))
     raw.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(f"{folder}/waiting")
-    _release(spark, folder, triggers, lambda path: writer(read_raw_stream(spark, source, path)))
+    for watched in _release(spark, folder, triggers):
+        run_until_idle(writer(read_raw_stream(spark, source, watched)))
 
 
 def replay_input_root(
-    lines: DataFrame, writer: Callable[[InputRoot], DataStreamWriter], triggers: int = TRIGGERS
+    lines: DataFrame, watch: Callable[[InputRoot], None], triggers: int = TRIGGERS
 ) -> None:
-    """Let the folders of a table of lines appear in an input root, whole and in name order."""
+    """Let the folders of a table of lines appear in an input root, whole and in name order.
+
+    ``watch`` is run until it returns after each instalment.
+    """
     spark = lines.sparkSession
     folder = scratch_folder(spark, "replay")
-    restore_input_root(lines, f"{folder}/waiting")
-    _release(spark, folder, triggers, lambda path: writer(InputRoot(spark, path)))
+    waiting = restore_input_root(lines, f"{folder}/waiting")
+    for watched in _release(spark, folder, triggers):
+        watch(waiting.at(watched))
 
 
-def _release(
-    spark: SparkSession, folder: str, triggers: int, writer: Callable[[str], DataStreamWriter]
-) -> None:
+def _release(spark: SparkSession, folder: str, triggers: int) -> Iterator[str]:
+    """Move the waiting folders in instalments, and yield where they went after each."""
     waiting, watched = f"{folder}/waiting", f"{folder}/watched"
     filesystem.make_folder(spark, watched)
     names = filesystem.list_names(spark, waiting, folders_only=True)
     for instalment in batched(names, max(ceil(len(names) / triggers), 1)):
         for name in instalment:
             filesystem.move(spark, f"{waiting}/{name}", f"{watched}/{name}")
-        run_until_idle(writer(watched))
+        yield watched

@@ -80,6 +80,31 @@ def test_unpacking_writes_the_winning_members_and_nothing_else(spark, tmp_path,
     assert files_under(output) == written
 
 
+def test_names_that_file_systems_refuse_each_get_a_file_of_their_own(spark, tmp_path, warehouse):
+    sales = [f"20221102/20221102.sales.{end}.csv" for end in ("1:2", "1%3A2", "n" * 300)]
+    members = {name: f"salesid\n{n}" for n, name in enumerate([*sales, "x", "x/y", "z"])}
+    contents = [
+        ("a.zip", zipped(*[(f"bundle/INPUT/{name}", text) for name, text in members.items()])),
+        ("b.zip", zipped(("bundle/INPUT/z/deep/er", "other"))),
+    ]
+    delivered = read_input_archives(spark, write_tables(tmp_path, input_archives=contents))
+    report = rows_of(archives.unpack_archives(delivered, f"{tmp_path}/out"), "path", "stored_as")
+    written = files_under(tmp_path / "out")
+    assert {path: written.pop(stored_as).decode() for path, stored_as in report} == {
+        f"INPUT/{name}": text for name, text in (members | {"z/deep/er": "other"}).items()
+    }
+    assert written == {}
+    load_archives(warehouse, delivered, f"{tmp_path}/out")
+    assert rows_of(star_contents(warehouse), "natural_id") == [(0,), (1,), (2,)]
+
+
+def test_reading_lines_reports_every_refused_archive(spark, tmp_path, deliveries, caplog):
+    scan_archive_lines(spark, deliveries, report=str(tmp_path / "refused"))
+    refused = [("cut.zip", "unreadable"), ("flipped.zip", "unreadable"), ("unsafe.zip", "unsafe")]
+    assert rows_of(spark.read.parquet(str(tmp_path / "refused"))) == refused
+    assert all(name in caplog.text for name, _ in refused)
+
+
 @pytest.mark.parametrize("chunk_bytes", [2, archives.CHUNK_BYTES])
 def test_lines_of_sound_archives(spark, deliveries, monkeypatch, chunk_bytes):
     monkeypatch.setattr(archives, "CHUNK_BYTES", chunk_bytes)

@@ -31,6 +31,11 @@ def test_an_operators_week(spark, tmp_path, capsys):
     for command in ("repair", "refresh", "check", "history", "unused"):
         assert main([command, location]) == 0
     assert main(["export", location, Database.of_session(spark).url]) == 0
+    assert main(["sync", location, Database.of_session(spark).url]) == 0
+    assert main(["late-files", location, root]) == 0
+    assert main(["calendar", location, "2000-01-01", "2101-01-10"]) == 0
+    assert main(["sql", location, "table dm.dim_time", "--output", str(tmp_path / "days")]) == 0
+    assert spark.read.parquet(str(tmp_path / "days")).count() == 36_900
 
     capsys.readouterr()
     assert main(["sql", location, "select sum(total_price) from sales_star"]) == 0

@@ -13,19 +13,20 @@ from starmill.plans.warehouse import QUARANTINE
 from starmill.quality.files import BATCH_VERDICTS, FAULTY_RECORDS, validate
 from starmill.queries.inputs import landing_manifest
 from starmill.schemas import CITIES, SALES
-from starmill.sources import csv_records
 from starmill.sources.csv_records import read_records
-from starmill.sources.input_root import InputRoot, restore_input_root
+from starmill.sources.input_root import InputRoot
+from starmill.sources.landing import restore_input_root
 from starmill.sources.manifest import tables_per_batch
 from starmill.sources.registry import parse_registry
 from starmill.sources.tables import read_landing_lines
-from tests.support import frame, rows_of, write_files
+from tests.support import AS_IF_LARGE, final_plan, frame, rows_of, settings, write_files
 
 DAY = date(2022, 10, 3)
+LINES = {"path": "string", "line_no": "bigint", "line": "string"}
 
 
 def records(root, source, *columns):
-    found = read_records(root.spark, source, root.files(root.batches()))
+    found = read_records(source, root.files(root.batches()))
     return rows_of(found, *columns)
 
 
@@ -35,7 +36,7 @@ def test_only_real_dates_are_batches_and_only_well_named_files_are_routed(spark,
     skipped += ["20221301/20221301.sales.csv", "old/20221003.sales.csv", "20221004"]
     root = InputRoot(spark, write_files(tmp_path, dict.fromkeys(routed + skipped, "")))
     assert root.batches() == [DAY]
-    assert [file.path for file in root.files([DAY])] == routed
+    assert [path for (path,) in rows_of(root.files([DAY]).layouts, "path")] == routed
 
 
 def test_columns_align_by_name_and_values_stay_as_written(spark, tmp_path):
@@ -57,7 +58,7 @@ def test_columns_align_by_name_and_values_stay_as_written(spark, tmp_path):
 def test_bytes_that_are_no_utf8_are_replaced(spark, tmp_path):
     files = {"20221003/20221003.cities.csv": b"cityid;cityname;n\xf6te\n1;K\xf6ln;x"}
     root = InputRoot(spark, write_files(tmp_path, files))
-    screened = screen_records(read_records(spark, CITIES, root.files([DAY])), CITIES)
+    screened = screen_records(read_records(CITIES, root.files([DAY])), CITIES)
     assert rows_of(screened, "cityname", "record", "faults") == [
         ("K\ufffdln", "1;K\ufffdln;x", ["*:unknown_column"])
     ]
@@ -104,21 +105,57 @@ def test_a_registry_is_checked(route):
         parse_registry(f'{{"sales": {{{route}}}}}')
 
 
-def test_cutting_files_into_pieces_and_scans_changes_nothing(
-    spark, tmp_path, awkward_dir, monkeypatch
-):
+def test_cutting_files_into_pieces_changes_nothing(spark, tmp_path, awkward_dir):
     lines = read_landing_lines(spark, awkward_dir)
     whole = records(restore_input_root(lines, str(tmp_path / "whole")), SALES)
-    monkeypatch.setattr(csv_records, "PIECES_PER_SCAN", 70)
     in_pieces = restore_input_root(lines, str(tmp_path / "pieces"), lines_per_piece=2)
     assert whole and records(in_pieces, SALES) == whole
 
 
+def test_line_numbers_only_give_the_order(spark, tmp_path):
+    numberings = [(1, 2, 3), (250_001, 250_002, 250_003), (-(2**63), -1, 2**63 - 1)]
+    lines = [
+        (f"20221003/20221003.sales.{file}.csv", number, line)
+        for file, numbers in enumerate(numberings)
+        for number, line in zip(numbers, ["\ufeffsalesid", "1", "\ufeff2"])
+    ]
+    root = restore_input_root(frame(spark, LINES, lines), str(tmp_path))
+    assert records(root, SALES, "salesid") == [("1",)] * 3 + [("\ufeff2",)] * 3
+
+
+def test_a_file_named_like_a_piece_of_another_is_skipped(spark, tmp_path):
+    name = "20221003/20221003.sales.csv"
+    files = {name: "salesid\n1", f"{name}.piece-000001": "2", f"{name}%FD1": "3"}
+    lines = [(path, *line) for path, text in files.items() for line in enumerate(text.split())]
+    delivered = InputRoot(spark, write_files(tmp_path / "a", files))
+    restored = restore_input_root(frame(spark, LINES, lines), f"{tmp_path}/b", lines_per_piece=1)
+    assert records(delivered, SALES, "salesid") == records(restored, SALES, "salesid") == [("1",)]
+
+
+def test_records_name_the_delivered_path_however_it_is_stored(spark, tmp_path):
+    paths = [f"20221003/20221003.sales.{end}.csv" for end in ("10:30", "10%3A30", "5%", "é" * 200)]
+    paths += ["20221003/20221003.sales.csv", "20221003/20221003.sales.csv/.//20221003.sales.csv"]
+    lines = [(path, n, line) for path in paths for n, line in enumerate(["salesid", path])]
+    root = restore_input_root(frame(spark, LINES, lines), str(tmp_path), lines_per_piece=1)
+    assert records(root, SALES, "path", "salesid") == [(path, path) for path in sorted(paths)]
+
+
+def test_neither_headers_nor_file_names_are_collected_or_forced_into_a_broadcast(spark, tmp_path):
+    files = {f"20221003/{n % 7}/20221003.sales.{n}.csv": f"salesid\n{n}" for n in range(2000)}
+    files["20221003/20221003.sales.csv"] = "salesid;quantity\r" + "1;2\r" * 300_000
+    found = InputRoot(spark, write_files(tmp_path, files)).files([DAY])
+    assert len(repr(found.deliveries)) < 400
+    assert found.layouts.toArrow().nbytes < 300 * len(files)
+    with settings(spark, AS_IF_LARGE):
+        sales = read_records(SALES, found).select("salesid")
+        assert "Broadcast" not in final_plan(sales)
+        assert sorted(int(row.salesid) for row in sales.collect()) == list(range(2000))
+
+
 def test_restoring_writes_nothing_outside_the_root(spark, tmp_path):
     paths = ["../up.csv", "/absolute.csv", "a/../../up.csv", "a//b.csv"]
-    schema = {"path": "string", "line_no": "bigint", "line": "string"}
     restore_input_root(
-        frame(spark, schema, [(path, 1, "x") for path in paths]), str(tmp_path / "in")
+        frame(spark, LINES, [(path, 1, "x") for path in paths]), str(tmp_path / "in")
     )
     written = [file for file in tmp_path.rglob("*") if file.is_file()]
     assert len(written) == len(paths)
@@ -128,7 +165,7 @@ def test_restoring_writes_nothing_outside_the_root(spark, tmp_path):
 def test_a_file_that_changes_after_listing_fails_the_staging(spark, tmp_path, warehouse):
     folder = write_files(tmp_path / "in", {"20221003/20221003.cities.csv": "cityid;zipcode\n1;2"})
     files = InputRoot(spark, folder).files([DAY])
-    Path(folder, files[0].path).write_text("zipcode;cityid\n2;1")
+    Path(folder, "20221003/20221003.cities.csv").write_text("zipcode;cityid\n2;1")
     with pytest.raises(OSError, match="changed or vanished"):
         take_in_files(warehouse, files)
 
@@ -152,6 +189,6 @@ def test_validation_keeps_faulty_records_and_gives_verdicts(spark, tmp_path, war
 
 def test_the_landing_table_and_its_folder_touch_the_same_tables(spark, tmp_path, awkward_dir):
     root = restore_input_root(read_landing_lines(spark, awkward_dir), str(tmp_path))
-    listed = {(file.batchid, file.table_name) for file in root.files(root.batches())}
+    listed = {(found.batchid, found.route.table) for found in root.files(root.batches()).deliveries}
     touched = tables_per_batch(landing_manifest(spark, awkward_dir))
     assert rows_of(touched, "batchid", "table_name") == sorted(listed)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations, pairwise
 from random import Random
@@ -9,7 +10,6 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from starmill.operators import joins
 from starmill.operators.components import connected_components
 from starmill.operators.constraints import (
     ConstraintViolation,
@@ -22,7 +22,7 @@ from starmill.operators.constraints import (
 )
 from starmill.operators.dedupe import one_per_key
 from starmill.operators.frames import conform
-from starmill.operators.joins import Spread, lookup, possibly_among
+from starmill.operators.joins import Spread, is_small, lookup, lookup_as_of, search_as_of
 from starmill.operators.pairs import frequent_pairs
 from starmill.operators.ranking import assign_keys, running_totals
 from starmill.scratch import materialize
@@ -80,22 +80,47 @@ def test_spark_can_split_a_lookup_between_two_aggregates_on_its_key(spark, skewe
         assert "skew=true" in final_plan(totals)
 
 
-@pytest.mark.parametrize("n_words", [4, 64, joins.FILTER_WORDS])
-def test_the_prefilter_keeps_every_match_and_little_else(spark, skewed, monkeypatch, n_words):
-    monkeypatch.setattr(joins, "FILTER_WORDS", n_words)
-    resent, new = range(7, 60_000, 1500), range(60_000, 61_000)
-    batch = frame(spark, {"id": "bigint"}, [(number,) for number in [*resent, *new, None]])
-    kept = {number for (number,) in rows_of(possibly_among(skewed, "id", batch), "id")}
-    assert set(resent) <= kept
-    assert len(kept) < 6000
-    assert possibly_among(skewed, "id", batch.limit(0)).isEmpty()
+def test_any_number_of_hot_keys_is_salted(spark):
+    rows = materialize(spark.range(200_000).selectExpr("id", "id % 100 as key"))
+    table = materialize(spark.range(100).selectExpr("id as key"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        placed = lookup(rows, table, ["key"], spread=Spread(rows, "id"))
+        tasks = placed.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+        assert tasks.agg(F.min("count")).first()[0] > 2
+
+
+def test_a_source_of_unknown_size_is_not_small(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert is_small(materialize(spark.range(9)).join(frame(spark, TWO_NUMBERS, [(1, 2)])))
+        assert not is_small(spark.sparkContext.parallelize([(1,)]).toDF("a bigint"))
+
+
+def test_searching_periods_equals_comparing_with_each(spark, capsys):
+    day = "date'2020-01-01' + int({})".format
+    # Key k has k periods of two days with gaps between, and the last is open if k is even.
+    periods = spark.range(1, 70).selectExpr("id as key", "explode(sequence(0, id - 1)) as value")
+    periods = periods.selectExpr(
+        "*",
+        f"{day('3 * value')} as valid_from",
+        f"if(value = key - 1 and key % 2 = 0, null, {day('3 * value + 2')}) as valid_to",
+    )
+    rows = spark.range(17_000).selectExpr(
+        "nullif(id % 71, 70) as wanted", f"{day('nullif(id div 71, 230) - 2')} as day"
+    )
+    on = {"row_key": "wanted", "period_key": "key", "day": "day"}
+    searched = search_as_of(rows, periods, **on)
+    assert rows_of(searched) == rows_of(lookup_as_of(rows, periods, **on))
+    searched = searched.where("value > 1")
+    assert not re.search("Join .*valid_from", final_plan(searched))
+    # The JVM only interprets methods of more than 8000 bytes.
+    searched.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
 def test_keys_are_gapless_ordered_and_continue_after_the_stored_ones(spark):
     random = Random(1)
     rows = list({(random.randrange(3), random.randrange(-(2**62), 2**62)) for _ in range(3000)})
-    stored = frame(spark, {"key": "bigint"}, [(40,), (7,)])
-    keyed = assign_keys(frame(spark, TWO_NUMBERS, rows), ["a", "b"], "key", stored)
+    keyed = assign_keys(frame(spark, TWO_NUMBERS, rows), ["a", "b"], "key", last_key=40)
     assert rows_of(keyed) == [(*row, key) for key, row in enumerate(sorted(rows), start=41)]
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from starmill.plans.folder_load import FolderLoader
+from starmill.plans.folder_load import FolderLoader, InvalidBatch
 from starmill.plans.summaries import read_summary
 from starmill.plans.warehouse import DIM_EMPLOYEE, DIM_PRODUCT, QUARANTINE
 from starmill.queries.inputs import staged_tables
@@ -86,5 +86,19 @@ def test_an_invalid_folder_fails_the_watching_stream(spark, tmp_path, warehouse)
     files = {"20221003/20221003.sales.csv": "salesid\nnone"}
     root = InputRoot(spark, write_files(tmp_path / "in put", files))
     with pytest.raises(StreamingQueryException, match="faulty records in sales"):
-        run_until_idle(watch_input_root(FolderLoader(warehouse, root)))
+        watch_input_root(FolderLoader(warehouse, root))
     assert warehouse.snapshot().mark == NO_MARK
+
+
+def test_a_folder_with_only_hidden_files_is_loaded_too(spark, tmp_path, warehouse):
+    for files in ({"20221003/20221003.sales.csv": "salesid\n1"}, {"20221004/_SUCCESS": ""}):
+        root = InputRoot(spark, write_files(tmp_path / "in", files))
+        watch_input_root(FolderLoader(warehouse, root))
+        assert warehouse.snapshot().batches == root.batches()
+
+
+def test_a_running_watcher_checks_the_folders_while_its_stream_is_idle(spark, tmp_path, warehouse):
+    root = InputRoot(spark, write_files(tmp_path / "in", {"20221004/_SUCCESS": ""}))
+    with pytest.raises(InvalidBatch, match="no file for sales"):
+        watch_input_root(FolderLoader(warehouse, root, required_sources=["sales"]), every_seconds=1)
+    assert spark.streams.active == []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -11,11 +12,17 @@ from pyspark.sql import functions as F
 from starmill.model.calendar import Calendar
 from starmill.model.star import DASHBOARD_COLUMNS, DerivedStar
 from starmill.operators.constraints import ConstraintViolation
-from starmill.plans.export import NOT_EXPORTED, export_sales
+from starmill.plans.calendar import UNCOVERED_DATES, rebuild_calendar
+from starmill.plans.offers import offer_facts
 from starmill.plans.restate import backfill, roll_back
 from starmill.plans.staging import stage_raw_table
-from starmill.plans.star_steps import DIMENSIONS, publish_checked
-from starmill.plans.summaries import DAILY_PRODUCT_SALES, publish_table, refresh_daily_product_sales
+from starmill.plans.star_steps import DIMENSIONS, publish_checked, stored_facts_among
+from starmill.plans.summaries import (
+    DAILY_PRODUCT_SALES,
+    publish_table,
+    refresh_daily_product_sales,
+    unmerged_sales,
+)
 from starmill.plans.table_load import (
     load_dimensions,
     load_facts,
@@ -27,17 +34,16 @@ from starmill.plans.warehouse import (
     DIM_CUSTOMER,
     DIM_TIME,
     FACT_SALES,
+    LATE_CHANGES,
     PUBLIC_TABLES,
     QUARANTINE,
     ConcurrentUpdate,
     set_up,
 )
-from starmill.quality.warehouse import constraint_report
 from starmill.queries.inputs import staged_tables
-from starmill.queries.table_loads import init_warehouse
-from starmill.schemas import CATEGORIES, CITIES, COUNTRIES, OPEN_END, SALES, SOURCES
+from starmill.queries.table_loads import check_warehouse_constraints, init_warehouse
+from starmill.schemas import CATEGORIES, CITIES, COUNTRIES, CUSTOMERS, OPEN_END, SALES, SOURCES
 from starmill.scratch import materialize, scratch_folder, scratch_scope
-from starmill.sources.database import Database
 from starmill.sources.tables import read_raw_tables
 from tests.awkward import RAW_BATCHES
 from tests.support import AS_IF_LARGE, frame, rows_of, settings
@@ -138,6 +144,7 @@ def test_loading_batch_by_batch_and_again_equals_loading_at_once(warehouse, stag
         load_dimensions(warehouse, staged, batch=batch)
         load_facts(warehouse, staged[SALES], batch)
     assert star_of(warehouse) == star_of(loaded_at_once)
+    assert warehouse.snapshot().tables.keys().isdisjoint(LATE_CHANGES.values())
 
 
 def test_raw_tables_load_in_instalments_on_many_partitions(
@@ -175,7 +182,7 @@ def test_the_stored_and_the_derived_star_agree(loaded_at_once, staged):
         assert rows_of(getattr(stored, table), *shared) == rows_of(getattr(derived, table))
 
 
-def test_a_load_that_breaks_a_constraint_is_not_published(spark, warehouse):
+def test_a_load_that_breaks_a_constraint_is_not_published(spark, warehouse, empty_dir):
     people = frame(spark, {"customer_id": "bigint"}, [(1,)])
     before = seed_dimension(warehouse, DIM_CUSTOMER, people)
     again = warehouse.write(DIM_CUSTOMER, warehouse.read(DIM_CUSTOMER), ["is_current"])
@@ -185,7 +192,7 @@ def test_a_load_that_breaks_a_constraint_is_not_published(spark, warehouse):
     assert warehouse.latest_version() == before.version
 
     warehouse.publish(doubled)
-    failed = constraint_report(warehouse).where("not passed")
+    failed = check_warehouse_constraints(spark, empty_dir, warehouse.location).where("not passed")
     assert rows_of(failed, "constraint_name") == [("current_customer",), ("sk_customer",)]
 
 
@@ -206,6 +213,8 @@ def test_the_daily_summary_follows_loads_and_rollbacks(warehouse, staged):
 
     load_star(warehouse, staged)
     refresh_daily_product_sales(warehouse, through=RAW_BATCHES[3])
+    files = " ".join(unmerged_sales(warehouse, warehouse.snapshot(), date.max).inputFiles())
+    assert min(re.findall("insert_date=([0-9-]+)", files)) > RAW_BATCHES[3].isoformat()
     assert total_sales() == warehouse.read(FACT_SALES).count()
     stored = warehouse.snapshot()[DAILY_PRODUCT_SALES.name]
     refresh_daily_product_sales(warehouse)
@@ -214,12 +223,67 @@ def test_the_daily_summary_follows_loads_and_rollbacks(warehouse, staged):
     assert total_sales() == warehouse.read(FACT_SALES).count()
 
 
-def test_an_export_comes_back_unchanged_and_keeps_the_table_definition(spark, warehouse, staged):
-    database, sales = Database.of_session(spark), staged[SALES]
-    database.replace_rows("stg_sales", sales.withColumn("remark", F.col("quantity")))
-    exported = export_sales(warehouse, sales, database)
-    too_long = rows_of(warehouse.read(NOT_EXPORTED), *sales.columns)
-    assert "remark" in exported.columns
-    assert too_long and all(len(row[-2]) > 255 for row in too_long)
-    together = exported.drop("remark").union(frame(spark, SALES.schema, too_long))
-    assert rows_of(together) == rows_of(sales)
+def facts(spark, day, *ids):
+    schema = {"sales_id": "bigint", "insert_date": "date"}
+    return frame(spark, schema, [(sales_id, date(2020, 1, day)) for sales_id in ids])
+
+
+def test_a_redelivery_is_only_looked_for_in_the_folders_that_can_hold_it(spark, warehouse):
+    for day, ids in enumerate([(-(2**63), 19), (20, 29), (25, 39), (50, 2**63 - 1)], start=1):
+        offer_facts(warehouse, facts(spark, day, *ids))
+
+    def probe(*ids):
+        wanted = facts(spark, 9, *ids).select("sales_id")
+        found = stored_facts_among(warehouse, warehouse.snapshot()[FACT_SALES], wanted)
+        days = set(re.findall("insert_date=2020-01-0(.)", " ".join(found.inputFiles())))
+        return [sales_id for (sales_id,) in rows_of(found, "sales_id")], sorted(map(int, days))
+
+    assert probe(20, 40, 49, None) == ([20], [2])
+    assert probe(29, 2**63 - 1) == ([29, 2**63 - 1], [2, 3, 4])
+    assert probe(45) == probe() == ([], [])
+
+
+def test_a_draft_with_a_stored_id_or_any_other_fault_is_refused_whole(spark, warehouse):
+    first, second = date(2020, 1, 1), date(2020, 1, 2)
+    assert offer_facts(warehouse, facts(spark, 1, 1, 5)).violations is None
+    before = warehouse.snapshot()
+    schema = {"sales_id": "bigint", "sk_date": "int", "sk_product": "bigint", "insert_date": "date"}
+    rows = [(sales_id, 1, None, second) for sales_id in (2, 5, 6, 6, None)] + [(7, 0, 3, None)]
+    offer = offer_facts(warehouse, frame(spark, schema, rows))
+    assert rows_of(offer.violations, "sales_id", "problems", "stored_on") == [
+        (5, ["sales_id:repeated"], first),
+        *[(6, ["sales_id:repeated"], None)] * 2,
+        (7, ["sk_date:undefined", "sk_product:undefined", "insert_date:null"], None),
+        (None, ["sales_id:null"], None),
+    ]
+    assert (offer.n_offered, warehouse.snapshot()) == (6, before)
+
+    resent = warehouse.write(FACT_SALES, facts(spark, 2, 5), ["insert_date"])
+    draft = before.with_tables({FACT_SALES: before[FACT_SALES] + resent})
+    with pytest.raises(ConstraintViolation, match="sales_id 5 is repeated"):
+        publish_checked(warehouse, before, draft)
+
+
+def test_a_change_dated_on_the_day_of_the_seed_is_reported(spark, warehouse, empty_dir, caplog):
+    day, schema = date(2020, 1, 1), {"customer_id": "bigint", "customer_last_name": "string"}
+    people = frame(spark, schema, [(1, "a"), (2, "b")])
+    seeded = seed_dimension(warehouse, DIM_CUSTOMER, people, day)[DIM_CUSTOMER]
+    rows = [(1, None, None, "a", None, None, day), (2, None, None, "changed", None, None, day)]
+    delivered = frame(spark, CUSTOMERS.schema, rows)
+    for _ in range(2):
+        staged = staged_tables(spark, empty_dir).with_table(CUSTOMERS, delivered)
+        assert load_dimensions(warehouse, staged, [DIM_CUSTOMER])[DIM_CUSTOMER] == seeded
+        assert rows_of(warehouse.read(LATE_CHANGES[DIM_CUSTOMER]), *schema) == [(2, "changed")]
+    assert "too late" in caplog.text
+
+
+def test_a_calendar_reports_what_it_lacks_and_only_grows_under_facts(spark, warehouse):
+    sold = [date(2019, 12, 31), date(2020, 1, 2), date(2020, 1, 4), date(2020, 1, 4), None]
+    sales = frame(spark, {"salesdate": "date"}, [(day,) for day in sold])
+    days = rebuild_calendar(warehouse, Calendar(date(2020, 1, 1), date(2020, 1, 2)), sales)
+    assert rows_of(days, "sk_date", "days") == [(1, "January 01, 2020"), (2, "January 02, 2020")]
+    assert rows_of(warehouse.read(UNCOVERED_DATES)) == [(sold[0], 1), (sold[2], 2)]
+    offer_facts(warehouse, facts(spark, 1, 1))
+    assert rebuild_calendar(warehouse, Calendar(date(2020, 1, 1), sold[2]), sales).count() == 4
+    with pytest.raises(ConstraintViolation):
+        rebuild_calendar(warehouse, Calendar(sold[0], sold[2]), sales)
