@@ -2,11 +2,13 @@
 
 A logistic regression learns from how customers looked one horizon before the cutoff and whether
 they then bought up to the cutoff. It is applied to how they look at the cutoff, and tested on the
-horizon after it, which it has never seen.
+horizon after it, which it has never seen. A history too short for that is split in the middle
+instead, and what is learned about that shorter window is scaled up to the horizon.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -18,14 +20,17 @@ from pyspark.sql import functions as F
 from starmill.analytics.measures import totals_and_today
 from starmill.analytics.saved import Saved
 from starmill.model.star import Star
+from starmill.operators.ranking import running_totals
 from starmill.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("sqrt(recency_days)", "ln(frequency)", "ln(1 + tenure_days)", "ln(1 + recent_visits)")
 
 _OUTCOME_COUNTS = ("count_if(bought_again)", "count_if(not bought_again)")
 
-# The area under the ROC curve is summed over this many equal steps of probability.
-_SCORE_STEPS = 10_000
+# With nothing to learn from, the odds start even and drop by this much with each feature.
+_GUESSED_WEIGHTS = [-0.1, 0.0, 0.0, 0.0]
 
 
 @dataclass(frozen=True)
@@ -33,45 +38,59 @@ class Examples:
     """Customers with their purchase history up to a day, and whether they ``bought_again`` after.
 
     Attributes:
-        training: As of one horizon before the cutoff; uses no sale dated after the cutoff.
-        held_out: As of the cutoff, which is one horizon before the latest batch with facts.
+        training: As of ``window_days`` before the cutoff; uses no sale dated after the cutoff.
+        held_out: As of the cutoff, which is ``horizon_days`` before the latest batch with facts.
     """
 
     training: DataFrame
     held_out: DataFrame
+    window_days: int
+    horizon_days: int
 
 
 def build_examples(star: Star, horizon_days: int) -> Examples:
     """Both sets of examples, from one pass over the facts."""
     sales = star.sales("customer_id", "sale_date", "insert_date")
     visits, today = totals_and_today(sales, ["customer_id", "sale_date"])
+    visits = visits.where("customer_id is not null and sale_date is not null")
+    visits = visits.withColumn("age", F.datediff(today, "sale_date"))
+    # Ages are whole days, so their exact median takes one count per day.
+    median_age = visits.where(f"age >= {horizon_days}").agg(F.median("age")).first()[0]
+    window_days = min(max(round((median_age or 0) - horizon_days), 1), horizon_days)
 
-    def as_of(days_ago: int) -> Column:
+    def as_of(days_ago: int, days_ahead: int) -> Column:
         past = f"if(age >= {days_ago}, age - {days_ago}, null)"
         return F.expr(
             f"""struct(min({past}) as recency_days, max({past}) as tenure_days,
-            count({past}) as frequency, count_if({past} < {horizon_days}) as recent_visits,
-            bool_or(age between {days_ago - horizon_days} and {days_ago - 1}) as bought_again)"""
+            count({past}) as frequency, count_if({past} < {window_days}) as recent_visits,
+            bool_or(age between {days_ago - days_ahead} and {days_ago - 1}) as bought_again)"""
         )
 
     customers = materialize(
-        visits.where("customer_id is not null and sale_date is not null")
-        .withColumn("age", F.datediff(today, "sale_date"))
-        .groupBy("customer_id")
-        .agg(as_of(2 * horizon_days).alias("training"), as_of(horizon_days).alias("held_out"))
+        visits.groupBy("customer_id").agg(
+            as_of(horizon_days + window_days, window_days).alias("training"),
+            as_of(horizon_days, horizon_days).alias("held_out"),
+        )
     )
     return Examples(
         training=customers.select("customer_id", "training.*").where("frequency > 0"),
         held_out=customers.select("customer_id", "held_out.*").where("frequency > 0"),
+        window_days=window_days,
+        horizon_days=horizon_days,
     )
 
 
 @dataclass(frozen=True)
 class RepeatModel(Saved):
-    """A logistic regression on ``FEATURES``."""
+    """A logistic regression on ``FEATURES``.
+
+    ``window_days`` is how far ahead its training examples looked. It is ``None`` if nothing could
+    be learned, and the score merely drops with recency.
+    """
 
     intercept: float
     weights: list[float]
+    window_days: int | None
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add the ``probability`` of buying again."""
@@ -80,17 +99,19 @@ class RepeatModel(Saved):
         return examples.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) as probability")
 
 
-def train(examples: DataFrame) -> RepeatModel:
-    """Fit the model. Without examples of both outcomes it gives everyone the smoothed base rate."""
-    n_yes, n_no = examples.selectExpr(*_OUTCOME_COUNTS).first()
-    if not (n_yes and n_no):
-        return RepeatModel(math.log((n_yes + 1) / (n_no + 1)), [0.0] * len(FEATURES))
-    labelled = examples.select(
+def train(examples: Examples) -> RepeatModel:
+    """Fit the model to the training examples, if they have both outcomes."""
+    if not all(examples.training.selectExpr(*_OUTCOME_COUNTS).first()):
+        log.warning("too little history to learn from; scoring by recency alone")
+        return RepeatModel(0.0, _GUESSED_WEIGHTS, window_days=None)
+    labelled = examples.training.select(
         array_to_vector(F.expr(f"array({', '.join(FEATURES)})")).alias("features"),
         F.expr("double(bought_again) as label"),
     )
     fitted = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(labelled)
-    return RepeatModel(fitted.intercept, fitted.coefficients.toArray().tolist())
+    # Among customers whose rates differ widely, the odds of a visit grow in step with the time.
+    intercept = fitted.intercept + math.log(examples.horizon_days / examples.window_days)
+    return RepeatModel(intercept, fitted.coefficients.toArray().tolist(), examples.window_days)
 
 
 @dataclass(frozen=True)
@@ -103,15 +124,12 @@ class Quality(Saved):
 
 
 def evaluate(scored: DataFrame) -> Quality:
-    """Compare ``probability`` with ``bought_again``, in one aggregation."""
-    steps = scored.groupBy(F.expr(f"floor(probability * {_SCORE_STEPS})")).agg(
-        *map(F.expr, _OUTCOME_COUNTS),
-        F.expr("sum(pow(probability - double(bought_again), 2))"),
+    """Compare ``probability`` with ``bought_again``. The area is exact; ties count half."""
+    by_score = scored.groupBy("probability").agg(*map(F.expr, _OUTCOME_COUNTS))
+    ranked = running_totals(by_score.toDF("p", "yes", "no"), ["p"], {"no_so_far": F.col("no")})
+    figures = ranked.selectExpr(
+        "coalesce(sum(yes + no), 0)",
+        "try_divide(sum(yes * (no_so_far - no / 2)), double(sum(yes)) * sum(no))",
+        "sum(yes * pow(1 - p, 2) + no * pow(p, 2)) / sum(yes + no)",
     )
-    n_yes = n_no = ordered_pairs = squared_error = 0
-    for _, yes, no, error in sorted(steps.collect()):
-        ordered_pairs += yes * (n_no + no / 2)
-        n_yes, n_no, squared_error = n_yes + yes, n_no + no, squared_error + error
-    n = n_yes + n_no
-    area = ordered_pairs / (n_yes * n_no) if n_yes and n_no else None
-    return Quality(n, area, squared_error / n if n else None)
+    return Quality(*figures.first())

@@ -44,7 +44,7 @@ def predict_repeat_purchase(
     ``model_folder`` receives the model, and its quality on that held-out period.
     """
     examples = repeat_purchase.build_examples(derived_star(spark, data_dir), horizon_days)
-    model = repeat_purchase.train(examples.training)
+    model = repeat_purchase.train(examples)
     scored = model.score(examples.held_out)
     quality = repeat_purchase.evaluate(scored)
     log.info("on the held-out period: %s", quality)

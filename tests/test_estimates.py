@@ -188,7 +188,7 @@ def test_repeat_purchase_examples(spark, folder):
 def test_the_repeat_model_holds_up_on_a_period_it_has_never_seen(spark, tmp_path, medium_dir):
     staged = staged_tables(spark, medium_dir)
     examples = repeat_purchase.build_examples(DerivedStar(staged), 60)
-    repeat_purchase.train(examples.training).save(spark, str(tmp_path / "model.json"))
+    repeat_purchase.train(examples).save(spark, str(tmp_path / "model.json"))
     scored = repeat_purchase.RepeatModel.load(
         spark, str(tmp_path / "model.json")
     ).score(examples.held_out)
@@ -196,14 +196,28 @@ def test_the_repeat_model_holds_up_on_a_period_it_has_never_seen(spark, tmp_path
     columns = zip(*rows_of(scored, "recency_days", "bought_again", "probability"))
     recency, outcomes, probabilities = map(np.array, columns)
     quality = repeat_purchase.evaluate(scored)
-    assert quality.area_under_roc == pytest.approx(
-        area_under_roc(probabilities, outcomes), abs=1e-3
-    )
+    assert quality.area_under_roc == pytest.approx(area_under_roc(probabilities, outcomes), 1e-12)
     assert quality.area_under_roc > area_under_roc(-recency, outcomes)
     assert quality.mean_squared_error == pytest.approx(np.mean((probabilities - outcomes) ** 2))
     assert quality.mean_squared_error < 0.25
 
 
+@pytest.mark.parametrize("n_days", [61, 70, 110, 130])
+def test_the_repeat_model_holds_up_on_a_short_history(spark, large_dir, n_days):
+    staged = staged_tables(spark, large_dir)
+    (last_batch,) = staged[SALES].selectExpr("max(batchid)").first()
+    recent = staged[SALES].where(f"salesdate > date'{last_batch}' - {n_days}")
+    examples = repeat_purchase.build_examples(DerivedStar(staged.with_table(SALES, recent)), 60)
+    model = repeat_purchase.train(examples)
+    scored = rows_of(model.score(examples.held_out), "recency_days", "bought_again", "probability")
+    recency, outcomes, probabilities = map(np.array, zip(*scored))
+    assert area_under_roc(probabilities, outcomes) >= area_under_roc(-recency, outcomes) - 0.03
+    if n_days == 61:
+        assert model.window_days is None and model.weights[0] < 0
+    else:
+        assert np.mean((probabilities - outcomes) ** 2) < 0.25
+
+
 def test_sales_after_the_cutoff_do_not_reach_the_training_examples(spark, small_dir):
     staged = staged_tables(spark, small_dir)
     sales = query_tables(small_dir, statement("loaded_sales")).to_pylist()
