@@ -83,7 +83,7 @@ def test_screening_compiles_to_methods_that_the_jvm_will_optimise(spark, small_d
     files = root.files(root.batches())
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         for source in SOURCES:
-            records = next(read_records_in_passes(spark, source, files))
+            records = next(read_records_in_passes(source, files))
             screen_records(records, source).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < 8000
@@ -91,7 +91,7 @@ def test_screening_compiles_to_methods_that_the_jvm_will_optimise(spark, small_d
 
 def test_csv_files_are_screened_in_one_scan_without_a_shuffle(spark, small_dir):
     root = scratch_input_root(spark, small_dir)
-    passes = read_records_in_passes(spark, SALES, root.files(root.batches()))
+    passes = read_records_in_passes(SALES, root.files(root.batches()))
     plans = [final_plan(screen_records(records, SALES)) for records in passes]
-    assert [plan.count("FileScan") for plan in plans] == [1]
+    assert [plan.count("FileScan text") for plan in plans] == [1]
     assert not re.search(f"{SLOW_OPERATORS}|ShuffleQueryStage", plans[0])
