@@ -50,10 +50,11 @@ LOOK_ALIKES = {
 # What the channel charges, in nats.
 _LOOK_ALIKE_COST = 1.5
 _LITERAL_SIGN_COST = 4.0
-_SPACING_COST = 0.5
+_SPACING_COST = 0.2
+_BREAK_IN_SPACING_COST = 2.5
 _STRAY_SEPARATOR_COST = 5.0
 _STRETCHING_COST = 0.5
-_DOUBLING_COST = 4.0
+_DOUBLING_COST = 7.0
 
 # Signs that hardly ever touch a word and mean themselves, unlike punctuation.
 _RARELY_LITERAL = "0123456789$@"
@@ -226,14 +227,17 @@ def _lattice(spans: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
 
     in_doubt = spans.sums(is_sign | inside | repeated) > 0
     at = np.flatnonzero(in_doubt[span])
-    n_touching = spans.sums(is_letter & np.roll(is_letter, 1) & ~repeated)
-    separator_cost = np.where(n_touching[span[at]] == 0, _SPACING_COST, _STRAY_SEPARATOR_COST)
+    # In a span whose letters don't touch, a separator is likelier filler than the end of a word.
+    spaced_out = spans.sums(is_letter & np.roll(is_letter, 1) & ~repeated) == 0
+    rarely_literal = np.isin(codes[at], list(map(ord, _RARELY_LITERAL)))
+    is_filler = spaced_out[span[at]] & inside[at] & ~rarely_literal
+    separator_cost = np.where(is_filler, _SPACING_COST, _STRAY_SEPARATOR_COST)
     stretched = (np.roll(repeated, 1) | np.roll(repeated, -1))[at]
     skipping_cost = np.minimum(
         np.where(inside[at], separator_cost, np.inf),
         np.where(repeated[at], np.where(stretched, _STRETCHING_COST, _DOUBLING_COST), np.inf),
     )
-    literal_cost = _LITERAL_SIGN_COST * np.isin(codes[at], list(map(ord, _RARELY_LITERAL)))
+    literal_cost = _LITERAL_SIGN_COST * rarely_literal + _BREAK_IN_SPACING_COST * is_filler
     meant = _MEANT.take(codes[at], axis=0, mode="clip")
     readings = np.column_stack([_as_written(codes[at]), np.zeros_like(codes[at]), meant])
     swapping_costs = np.where(meant, _LOOK_ALIKE_COST, np.inf)

@@ -121,13 +121,13 @@ def keep_identified(
     docs: DataFrame,
     filters: LanguageFilters,
     *,
-    min_score: float = 0.25,
+    min_score: float = 0.5,
     languages: list[str] | None = None,
 ) -> DataFrame:
     """The rows whose ``text`` is in one of ``languages``, by default in any that was learned.
 
-    Rows keep all their columns. If no language was learned there is nothing to judge by, and only
-    texts without a letter go.
+    That language must know at least ``min_score`` of the text. Rows keep all their columns. If no
+    language was learned there is nothing to judge by, and only texts without a letter go.
     """
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))

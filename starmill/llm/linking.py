@@ -222,8 +222,9 @@ def _visits(followers: DataFrame, links: DataFrame) -> DataFrame:
     )
     entries = followers.withColumn("key", F.explode("keys"))
     present = entries.selectExpr("key", "struct(leader, n_blocks) as host")
-    # A bucket's cells are few: any member of it would follow a leader that is in it, too.
-    mixed = present.groupBy("key").agg(F.collect_set("host").alias("hosts")).where("size(hosts) > 1")
+    # A bucket's cells are few: its members follow its own best, or one who is stronger still.
+    mixed = present.groupBy("key").agg(F.collect_set("host").alias("hosts"))
+    mixed = mixed.where("size(hosts) > 1")
     abroad = (
         lookup(entries, mixed, ["key"], "inner", Spread(entries, "doc_id"))
         .selectExpr("doc_id", "inline(filter(hosts, host -> host.leader > leader))")

@@ -3,7 +3,7 @@
 A few words make a long document toxic, so an average over all its words would drown them. Instead,
 training finds cues: words and word beginnings that are far more common in toxic documents than
 chance allows. A document's evidence is the weight of the cues among its restored words,
-and a small logistic regression turns that evidence, and the document's length, into a probability.
+and a small logistic regression turns that evidence into a probability.
 No word list is built in; everything is learned from the labels.
 """
 
@@ -29,32 +29,46 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 # A cue is at least this many times as common in toxic documents as in others.
 _MIN_RATIO = 6
 
-_N_FEATURES = 6
+_N_FIGURES = 5
+_RIDGE = 0.1
 _NEWTON_STEPS = 50
 
-# The intercept is hardly penalised, or a text's length would stand in for it.
-_RIDGE = np.array([1e-4, *[0.1] * (_N_FEATURES - 1)])
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model to restore text with, cues with their weights, and the regression."""
+    """What scoring needs.
+
+    Attributes:
+        characters: The model that restores text.
+        cues, weights: The cues, and the log odds ratio of each.
+        chance_rate: The share of the words of clean texts that are cues nonetheless.
+        coefficients: Those of the regression.
+    """
 
     characters: CharacterModel
     cues: pa.Array
     weights: np.ndarray
-    coefficients: np.ndarray
+    chance_rate: float = 0.0
+    coefficients: np.ndarray | None = None
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that each whole text is toxic. Null scores like the empty text."""
+        """The probability that each whole text is toxic.
+
+        All texts without a cue score alike, be they null, empty or very long.
+        """
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            return pa.array(_logistic((self.features(texts) * self.coefficients).sum(axis=1)))
+            features = _features(self.evidence(texts), self.chance_rate)
+            return pa.array(_logistic((features * self.coefficients).sum(axis=1)))
 
         return sliced_udf(probabilities, "double")(valid_text(text))
 
-    def features(self, texts: pa.Array) -> np.ndarray:
-        """Per text: 1, its strongest cue, and logs of its cues' weight and number, and its size."""
+    def evidence(self, texts: pa.Array) -> np.ndarray:
+        """Five figures per text.
+
+        They are the greatest and the total weight of its distinct cues, and the numbers of its
+        distinct cues, of all its cues and of its words.
+        """
         words, by_text = _restored_words(self.characters, texts)
         stems = [pc.utf8_slice_codeunits(words, 0, length) for length in _STEM_LENGTHS]
         matches = pc.index_in(pa.concat_arrays([words, *stems]), self.cues).fill_null(-1)
@@ -65,8 +79,7 @@ class ToxicityModel:
         strongest = np.zeros(len(texts))
         np.maximum.at(strongest, distinct.owners(), weights[distinct.values])
         total = np.bincount(distinct.owners(), weights[distinct.values], len(texts))
-        amounts = [total, distinct.lengths, hits.lengths, by_text.lengths]
-        return np.column_stack([np.ones(len(texts)), strongest, *map(np.log1p, amounts)])
+        return np.column_stack([strongest, total, distinct.lengths, hits.lengths, by_text.lengths])
 
 
 def train_toxicity_model(
@@ -86,10 +99,8 @@ def train_toxicity_model(
         max_cues: The most cues to keep, the most significant first.
     """
     characters = train_character_model(docs)
-    judged = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    known = judged.dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     with scratch_scope():
+        sample = _sample_labels(labels, docs.select("doc_id"), max_labelled)
         examples = materialize(
             docs.select("doc_id", valid_text().alias("text"))
             .join(F.broadcast(sample), "doc_id")
@@ -98,20 +109,19 @@ def train_toxicity_model(
             .select("text", "toxic", "doc_id")
         )
         cues = _find_cues(examples, characters, max_cues)
-        model = ToxicityModel(
-            characters,
-            cues["cue"].combine_chunks().cast(pa.large_string()),
-            cues["weight"].to_numpy(),
-            np.zeros(_N_FEATURES),
-        )
+        spellings = cues["cue"].combine_chunks().cast(pa.large_string())
+        model = ToxicityModel(characters, spellings, cues["weight"].to_numpy())
         described = map_slices(
             examples,
-            lambda texts, toxic, ids: [ids, toxic, pa.array(list(model.features(texts)))],
-            "doc_id bigint, toxic boolean, features array<double>",
+            lambda texts, toxic, ids: [ids, toxic, pa.array(list(model.evidence(texts)))],
+            "doc_id bigint, toxic boolean, evidence array<double>",
         ).toArrow()
-    _, toxic, features = (column.combine_chunks() for column in described.sort_by("doc_id").columns)
-    matrix = features.flatten().to_numpy().reshape(-1, _N_FEATURES)
-    return replace(model, coefficients=_fit_logistic(matrix, np.asarray(toxic, float)))
+    _, toxic, listed = (column.combine_chunks() for column in described.sort_by("doc_id").columns)
+    toxic, evidence = np.asarray(toxic), listed.flatten().to_numpy().reshape(-1, _N_FIGURES)
+    *_, n_clean_cues, n_clean_words = evidence[~toxic].sum(axis=0)
+    chance_rate = n_clean_cues / max(n_clean_words, 1)
+    coefficients = _fit_logistic(_features(evidence, chance_rate), toxic)
+    return replace(model, chance_rate=chance_rate, coefficients=coefficients)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, *, threshold: float = 0.5) -> DataFrame:
@@ -119,6 +129,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, *, threshold: float = 0.5)
     return docs.where(model.score() < threshold)
 
 
+def _sample_labels(labels: DataFrame, ids: DataFrame, n: int) -> DataFrame:
+    """One label each for the ``n`` of the ``ids`` with the least hashes."""
+    judged = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    known = materialize(judged.dropna().join(ids, "doc_id", "left_semi"))
+    # Thinning first keeps each task from offering its own n least.
+    chance = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    thinned = known.where(chance * known.count() <= 2 * n + 100)
+    return thinned.orderBy(chance, "doc_id").limit(n)
+
+
 def _restored_words(characters: CharacterModel, texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The different restored words of a slice, each with its space, and the texts in numbers."""
     restored = Ragged.of_bytes(characters.restore_slice(texts))
@@ -170,16 +190,24 @@ def _find_cues(examples: DataFrame, characters: CharacterModel, max_cues: int) -
     )
 
 
+def _features(evidence: np.ndarray, chance_rate: float) -> np.ndarray:
+    """A text's length only counts as the number of cues that it could have by chance."""
+    strongest, *amounts, n_words = evidence.T
+    by_chance = (strongest > 0) * chance_rate * n_words
+    return np.column_stack([np.ones(len(evidence)), strongest, *np.log1p([*amounts, by_chance])])
+
+
 def _fit_logistic(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Ridge-penalised logistic regression by Newton's method, in steps of bounded length."""
+    identity = np.eye(features.shape[1])
     # The empty text is always known to be clean.
-    features, toxic = np.vstack([features, np.eye(1, _N_FEATURES)]), np.append(toxic, 0)
-    coefficients = np.zeros(_N_FEATURES)
+    features, toxic = np.vstack([features, identity[0]]), np.append(toxic, 0)
+    coefficients = np.zeros(len(identity))
     for _ in range(_NEWTON_STEPS):
         predicted = _logistic(features @ coefficients)
         slope = features.T @ (predicted - toxic) + _RIDGE * coefficients
-        curvature = features.T * (predicted * (1 - predicted)) @ features
-        step = np.linalg.solve(curvature + np.diag(_RIDGE), slope)
+        curvature = features.T * (predicted * (1 - predicted)) @ features + _RIDGE * identity
+        step = np.linalg.solve(curvature, slope)
         coefficients -= step / max(1, np.abs(step).max())
     return coefficients
 

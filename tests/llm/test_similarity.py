@@ -7,7 +7,6 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from starmill.llm import blocks, linking
 from starmill.llm.fingerprints import MinHash, as_text, likeness, similar_documents
