@@ -30,6 +30,10 @@ Unit = Literal["paragraph", "line", "sentence"]
 _LINE_FEEDS = {"paragraph": 2, "line": 1, "sentence": 1}
 _SENTENCE_STOPS = list(b".!?")
 
+# A sentence of more words than this is also hashed in clauses, of this many words on average.
+_LONG_SENTENCE = 20
+_MEAN_CLAUSE = 8
+
 _LAST_RANK = 2**63 - 1
 _UNITS = "rank bigint, id bigint, text_hash bigint, digest bigint, first int, n int, again boolean"
 _EDIT = "struct<text: string, removed: array<struct<start: bigint, end: bigint>>>"
@@ -55,8 +59,8 @@ def remove_repeats(
     Args:
         docs: ``doc_id``, ``text`` and the rank.
         unit: 'paragraph' ends at a blank line and 'line' at a line feed. 'sentence' also finds what
-            was pasted into the middle of a line: a unit then ends at a stop too, and one more
-            begins at each capitalised word.
+            was pasted into the middle of a line: a unit then ends at a stop too, one more begins
+            at each capitalised word, and long sentences count clause by clause as well.
         min_words: The least number of words in a row that is worth removing. 1 removes all repeats.
         rank: An integer column; lower values are preferred.
         spans: The column that gets what was removed, as ``start`` and ``end`` in code points of the
@@ -90,7 +94,7 @@ def _repeats(rows: DataFrame, unit: Unit, min_words: int) -> DataFrame:
 
     texts = rows.select(valid_text("row.text").alias("text"), "rank", "id", "text_hash")
     units = materialize(map_slices(texts, list_units, _UNITS))
-    repeated = (
+    repeated = materialize(
         units.groupBy("digest")
         .agg(F.min(F.struct("rank", "id")).alias("earliest"), F.count("*").alias("occurrences"))
         .where("occurrences > 1")
@@ -112,21 +116,36 @@ def _hash_units(texts: pa.Array, unit: Unit) -> list[np.ndarray]:
     after_feed = np.searchsorted(words.starts, np.flatnonzero(content == ord("\n")))
     feeds_before = np.bincount(after_feed, minlength=len(doc) + 1)[:-1]
     opens = run_starts(doc) | (feeds_before >= _LINE_FEEDS[unit])
-    begins = opens
     if unit == "sentence":
         opens[1:] |= np.isin(content[words.ends[:-1] - 1], _SENTENCE_STOPS)
-        begins = opens | (_initials(words) != _initials(Words.of(texts)))
+        capitalised = _initials(words) != _initials(Words.of(texts))
+        # Some words end a clause wherever they stand, so copies are cut alike without any stop.
+        opens_clause = opens | np.roll(hashes.values % _MEAN_CLAUSE == 0, 1)
+        lengths = np.diff(np.flatnonzero(np.append(opens, True)))
+        in_long = np.repeat(lengths > _LONG_SENTENCE, lengths)
+        kinds = [(opens | capitalised, opens), (opens_clause & in_long, opens_clause)]
+    else:
+        kinds = [(opens, opens)]
+    found = [_digests(hashes.values, *kind) for kind in kinds]
+    firsts, ends, digests = map(np.concatenate, zip(*found))
+    doc = doc[firsts]
+    order = np.lexsort((firsts, digests))
+    again = np.zeros(len(doc), bool)
+    again[order] = ~(run_starts(digests[order]) | run_starts(doc[order]))
+    # A clause may be a whole sentence or its tail as well, and is then listed once.
+    once = np.sort(order[run_starts(digests[order]) | run_starts(firsts[order])])
+    return [c[once] for c in (doc, digests, firsts - hashes.offsets[doc], ends - firsts, again)]
+
 
-    # A word is salted with its distance from the unit's end, so all tails are hashed in one pass.
+def _digests(words: np.ndarray, begins: np.ndarray, opens: np.ndarray) -> list[np.ndarray]:
+    """Bounds and digests of the units from each word that ``begins`` to the next that ``opens``.
+
+    A word is salted with its distance from the unit's end, so all tails are hashed in one pass.
+    """
     ends = np.flatnonzero(np.append(opens, True))[np.cumsum(opens)]
-    sums = prefix_sums(mix(hashes.values, ends - np.arange(len(doc))))
+    sums = prefix_sums(mix(words, ends - np.arange(len(words))))
     firsts = np.flatnonzero(begins)
-    doc, ends = doc[firsts], ends[firsts]
-    digests = (sums[ends] - sums[firsts]).view(np.int64)
-    order = digests.argsort(kind="stable")
-    again = np.zeros(len(doc), bool)
-    again[order] = ~(run_starts(digests[order]) | run_starts(doc[order]))
-    return [doc, digests, firsts - hashes.offsets[doc], ends - firsts, again]
+    return [firsts, ends[firsts], (sums[ends[firsts]] - sums[firsts]).view(np.int64)]
 
 
 def _initials(words: Words) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm.passages import remove_repeats
 from starmill.llm.queries import read_table, remove_repeated_passages
-from tests.llm.corpus import ODD_TEXTS, documents, long_text, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, long_text, prose, with_clashing_columns, words
 from tests.support import AS_IF_LARGE, rows_of, settings
 
 
@@ -54,6 +54,16 @@ def test_a_passage_pasted_into_a_sentence_goes_whole(spark):
     assert cleaned(spark, texts) == [texts[0], "Ünï cödé, and on.\nNext", "End"]
 
 
+def test_a_passage_without_stops_or_capitals_goes_but_for_its_ragged_ends(spark):
+    random = Random(4)
+    passage = words(random, 200)
+    texts = [" ".join(words(random, 20) + passage + words(random, 20)) for _ in range(2)]
+    first, second = cleaned(spark, texts)
+    assert first == texts[0] and 40 <= len(second.split()) < 80
+    assert second.split()[:20] == texts[1].split()[:20]
+    assert second.split()[-20:] == texts[1].split()[-20:]
+
+
 def test_short_stock_phrases_stay(spark):
     random, footer = Random(3), "All rights reserved. Read more below."
     texts = [f"{footer}\n{prose(random, 4)}\n{footer}" for _ in range(10)]
