@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Sequence
 from typing import Iterator, Tuple
 
@@ -31,8 +33,14 @@ def slices(columns: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
     starts = np.flatnonzero(run_starts(ends // SLICE_BYTES)).tolist()
     for start, end in zip(starts, [*starts[1:], len(ends)]):
         yield [column[start:end] for column in columns]
-    # A worker outlives its task, and would keep the most that Arrow has ever needed.
+    _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    """A worker outlives its task, and its allocators would keep the most it has ever needed."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def _lengths(column: pa.Array) -> np.ndarray:
