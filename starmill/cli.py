@@ -194,7 +194,7 @@ def _serve(warehouse: Warehouse, _args: Namespace) -> None:
 
 
 def _unused(warehouse: Warehouse, _args: Namespace) -> None:
-    """List the written folders that the latest snapshot doesn't use."""
+    """List the written folders that are no longer needed."""
     for folder in warehouse.unused_folders():
         print(folder)
 

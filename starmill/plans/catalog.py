@@ -13,12 +13,15 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from starmill.filesystem import glob_literal
+from starmill import filesystem
 from starmill.plans.snapshot import Snapshot, Table
 from starmill.session import concurrently
 
 SHOWN_SNAPSHOT = "etl.shown_snapshot"
 
+# Dropping a namespace removes its folder, so the namespaces get folders without any data.
+_FOLDER = "_catalog"
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -30,16 +33,18 @@ class Catalog:
 
     def shown_version(self) -> int | None:
         """The snapshot that the views show, if they exist and belong to this warehouse."""
-        if not self.spark.catalog.tableExists(SHOWN_SNAPSHOT):
+        # A warehouse that was never served doesn't need the catalog to be there at all.
+        was_served = filesystem.exists(self.spark, f"{self.location}/{_FOLDER}")
+        if not (was_served and self.spark.catalog.tableExists(SHOWN_SNAPSHOT)):
             return None
         version, location = self.spark.table(SHOWN_SNAPSHOT).first()
         return version if location == self.location else None
 
     def show(self, snapshot: Snapshot) -> None:
         """Create the namespaces if needed, and point all views at a snapshot."""
+        filesystem.make_folder(self.spark, f"{self.location}/{_FOLDER}")
         for namespace in {name.partition(".")[0] for name in (*self.names, SHOWN_SNAPSHOT)}:
-            # Dropping a namespace removes its folder, so that is not where the data is.
-            folder = _text(f"{self.location}/_catalog/{namespace}")
+            folder = _text(f"{self.location}/{_FOLDER}/{namespace}")
             self.spark.sql(f"create database if not exists {namespace} location {folder}")
         self._define({name: self._rows(snapshot[name]) for name in self.names})
         self._set_version(snapshot.version)
@@ -78,7 +83,7 @@ class Catalog:
 
         def scan(base: str, folders: Sequence[str]) -> str:
             base = f"{self.location}/{base}"
-            pattern = f"{glob_literal(base)}/{{{','.join(folders)}}}".replace("`", "``")
+            pattern = f"{filesystem.glob_literal(base)}/{{{','.join(folders)}}}".replace("`", "``")
             source = f"parquet.`{pattern}` with ('basePath' = {_text(base)})"
             return f"select {', '.join(typed)} from {source}"
 

@@ -204,10 +204,11 @@ class Snapshot:
             for name, held in self.stagings.items()
         }
         restored = {}
-        for name, held in stagings.items():
-            if (self[name].through or "") > day.isoformat():
+        for name, table in self.tables.items():
+            if name.startswith("stg.") and (table.through or "") > day.isoformat():
+                held = stagings.get(name, {})
                 last = max(held, default=None)
-                restored[name] = Table(self[name].schema, held.get(last, []), last)
+                restored[name] = Table(table.schema, held.get(last, []), last)
         return replace(self.with_tables(restored), stagings=stagings)
 
     def was_skipped(self, batch: date) -> bool:

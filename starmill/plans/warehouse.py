@@ -140,8 +140,10 @@ class Warehouse:
         except FileExistsError as taken:
             raise ConcurrentUpdate(f"{self.location} has changed since it was read") from taken
         catalog = Catalog(self.spark, self.location, list(PUBLIC_TABLES))
-        if shown := catalog.shown_version():
-            catalog.switch(self.snapshot(min(shown, published.version)), published)
+        if (shown := catalog.shown_version()) == draft.version:
+            catalog.switch(self.snapshot(shown), published)
+        elif shown:
+            catalog.show(published)
         return published
 
     def measured(self, draft: Snapshot) -> Snapshot:
