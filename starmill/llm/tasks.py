@@ -10,7 +10,7 @@ from typing import Iterator, Tuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -21,6 +21,8 @@ from starmill.llm.ragged import run_starts
 # makes a longer slice.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def valid_text(text: Column | str = "text") -> Column:
     """A text column in which malformed UTF-8, which Spark tolerates, reads as U+FFFD."""
@@ -50,8 +52,18 @@ def _lengths(column: pa.Array) -> np.ndarray:
     return length(column).fill_null(0).to_numpy()
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about one slice at a time, unless the session has its own limit.
+
+    The default of 64 MB gains nothing here, and is held several times over outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES * 15 // 16)
+
+
 def sliced_udf(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that calls ``compute`` with one Arrow array per argument."""
+    limit_batches(SparkSession.active())
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
 
@@ -66,6 +78,7 @@ def sliced_udf(compute: Callable[..., pa.Array], returns: str) -> Callable[...,
 
 def map_slices(frame: DataFrame, compute: Callable[..., Sequence], schema: str) -> DataFrame:
     """Replace each slice of rows by the columns, of any length, that ``compute`` makes of it."""
+    limit_batches(frame.sparkSession)
     output = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(output)
 
