@@ -61,7 +61,7 @@ def link_blocks(
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Seat]:
-        for texts, *others in chain.from_iterable(slices(batch.columns) for batch in batches):
+        for texts, *others in slices(batch.columns for batch in batches):
             sets = shingle_sets(texts, shingle_words).split()
             for shingles, role, doc_id, *block in zip(sets, *(c.to_pylist() for c in others)):
                 yield _Seat(block, role == Role.VISITOR, doc_id, shingles)

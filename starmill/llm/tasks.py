@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import ctypes
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Iterator, Tuple
 
 import numpy as np
@@ -29,12 +29,13 @@ def valid_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(text)
 
 
-def slices(columns: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
-    """Cut a batch between rows, by the length of their texts and lists."""
-    ends = np.cumsum(sum(map(_lengths, columns)), dtype=np.int64)
-    starts = np.flatnonzero(run_starts(ends // SLICE_BYTES)).tolist()
-    for start, end in zip(starts, [*starts[1:], len(ends)]):
-        yield [column[start:end] for column in columns]
+def slices(batches: Iterable[Sequence[pa.Array]]) -> Iterator[list[pa.Array]]:
+    """Cut the columns of a task's batches between rows, by the length of their texts and lists."""
+    for columns in batches:
+        ends = np.cumsum(sum(map(_lengths, columns)), dtype=np.int64)
+        starts = np.flatnonzero(run_starts(ends // SLICE_BYTES)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(ends)]):
+            yield [column[start:end] for column in columns]
     _return_free_memory()
 
 
@@ -69,9 +70,8 @@ def sliced_udf(compute: Callable[..., pa.Array], returns: str) -> Callable[...,
 
     # Spark tells the kind of function from these hints.
     def run(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for columns in slices(batch if isinstance(batch, tuple) else [batch]):
-                yield compute(*columns).cast(arrow_kind)
+        for columns in slices(batch if isinstance(batch, tuple) else [batch] for batch in batches):
+            yield compute(*columns).cast(arrow_kind)
 
     return F.arrow_udf(run, kind)
 
@@ -83,9 +83,8 @@ def map_slices(frame: DataFrame, compute: Callable[..., Sequence], schema: str)
     arrow_schema = to_arrow_schema(output)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for columns in slices(batch.columns):
-                yield pa.record_batch(list(compute(*columns)), output.names).cast(arrow_schema)
+        for columns in slices(batch.columns for batch in batches):
+            yield pa.record_batch(list(compute(*columns)), output.names).cast(arrow_schema)
 
     return frame.mapInArrow(run, output)
 
