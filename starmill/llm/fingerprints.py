@@ -29,7 +29,8 @@ class MinHash:
     """``n_hashes`` multiply-add-shift hash functions over shingles of ``shingle_words`` words.
 
     See ``words.shingle_sets`` for what a shingle is. Null, empty and blank texts all get the same
-    signature, with every bit set. A signature depends on the text and these settings alone.
+    signature, with every bit set. A signature depends on the whole text and these settings alone,
+    not on other rows or columns, so repeated rows get equal ones.
     """
 
     n_hashes: int = 128

@@ -54,7 +54,7 @@ class LanguageFilters:
     def identify(self, text: Column | str = "text") -> Column:
         """A struct of each whole text's ``lang`` and its ``score`` from 0 to 1.
 
-        A text that is null or has no letter is ``und`` with score 0, and so is every text if no
+        A text that is null, empty or has no letter is ``und`` with score 0, as is every text if no
         language was learned. A tie goes to the language with more training text.
         """
         return sliced_udf(self._identify, "struct<lang: string, score: double>")(valid_text(text))
@@ -82,8 +82,9 @@ class LanguageFilters:
 def train_language_filters(docs: DataFrame, *, min_share: float = 5e-6) -> LanguageFilters:
     """Learn the filters from the ``text`` and ``lang`` of all rows in which neither is null.
 
-    Repeated rows count each time. An n-gram enters a language's filter if it makes up at least
-    ``min_share`` of that language's n-grams, which also bounds how full the filter can get.
+    Repeated rows count each time, other columns are ignored, and no rows give no languages. An
+    n-gram enters a language's filter if it makes up at least ``min_share`` of that language's
+    n-grams, which also bounds how full the filter can get.
 
     Raises:
         ValueError: If there are more than ``MAX_LANGUAGES`` languages.

@@ -59,7 +59,8 @@ def scan_licenses(
     nothing declares ``NOASSERTION``, so files under it don't inherit from further up.
 
     Every row gets one result row, also if it is repeated. A null or empty text declares nothing, a
-    null path inherits nothing, and all null repositories count as one. No files give no rows.
+    null path inherits nothing, and all null repositories count as one. No files give no rows, and
+    other columns are ignored.
 
     Args:
         files: ``doc_id``, ``repo``, ``path`` (separated by slashes) and ``text``.

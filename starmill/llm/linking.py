@@ -66,7 +66,8 @@ def similarity_classes(
 
     A null, empty or blank text has no shingles and is linked with nothing. Rows without an id are
     left out. An id that is repeated gets one row, and if its texts differ, the one with the least
-    hash counts. No documents give no rows.
+    hash counts. Texts of any length are compared whole, and a tie with the threshold is a link. No
+    documents give no rows, and other columns are ignored.
 
     Returns:
         Per ``doc_id``: ``n_shingles``, ``component_id`` (the least id in its class) and ``kept``

@@ -49,7 +49,7 @@ def nearest_neighbours(
     A query never finds its own id, nor vectors of another length. Rows take no part if their id is
     null, or their vector is null, empty, zero or has a null or non-finite component. Of rows with
     the same id and length one is used, always the same. Ties go to the smaller id. If either side
-    is empty, so is the result.
+    is empty, so is the result. Other columns are ignored.
 
     Args:
         vectors, queries: ``vec_id`` and ``embedding``.

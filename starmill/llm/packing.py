@@ -49,7 +49,7 @@ def cut_pieces(
 
     A null or empty text gives the one piece ``[end_id]``, and a long one as many pieces of
     ``max_length`` as it fills. Every row is cut on its own, also if it is repeated or has no id.
-    No documents give no pieces.
+    No documents give no pieces, and other columns are ignored.
 
     Args:
         docs: ``doc_id`` and ``text``.

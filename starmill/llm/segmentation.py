@@ -95,7 +95,7 @@ class PieceModel:
     ) -> Column:
         """The piece ids of one segmentation, drawn with its probability to the power ``alpha``.
 
-        Equal texts under equal keys get equal samples, and a null key is a key like any other.
+        Other rows and columns play no part, so repeated rows get equal samples; null is a key too.
         Change ``seed`` for each epoch. An ``alpha`` of 0 makes all segmentations equally likely.
         """
         draw = sliced_udf(lambda texts, seeds: self._sample(texts, seeds, alpha), "array<int>")

@@ -42,7 +42,8 @@ def assign_shards(
     those two. Shards stay empty only if there are too few rows to fill them.
 
     Repeated rows and rows without an id are placed like any other, each in a slot of its own. Ties
-    in a dimension are broken by the text's hash and then the id. No rows give no result.
+    in a dimension are broken by the text's hash and then the id. No rows give no result, and other
+    columns are ignored.
 
     Args:
         docs: ``doc_id``, ``text`` and the dimensions.

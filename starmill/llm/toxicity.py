@@ -89,7 +89,7 @@ def train_toxicity_model(
 
     Labels that are null, lack an id or match no document are ignored. An id with several labels is
     toxic if any says so, and a repeated document counts once. Without toxic examples, or without
-    any labels, no text reaches a score of 0.5.
+    any rows, no text reaches a score of 0.5. Other columns are ignored.
 
     Args:
         docs: ``doc_id`` and ``text``.
