@@ -1,20 +1,23 @@
 """Approximate search for the largest inner products, by projections in a k-d tree.
 
 After Sun et al., "SRS: Solving c-Approximate Nearest Neighbor Queries in High Dimensional Euclidean
-Space with a Tiny Index" (2014). One extra coordinate turns large inner products into small
-distances. Vectors are then projected on a few Gaussian directions, so that a squared projected
-distance is the true one times a chi-square variable. A query goes through the tree's leaves from
-the nearest on, and verifies their points on the original vectors. It stops when the chi-square test
-says that anything better than its k-th result would very probably have come up by now.
-
-Rows are dealt to shards, and queries to blocks, by a hash of their ids, so a task's size is bounded
-whatever the vectors are. Every row is indexed; nothing is fitted to a sample.
+Space with a Tiny Index" (2014). A row of a given length can only reach a score if its direction is
+near enough to the query's. Directions are projected on a few Gaussian vectors, so that a squared
+projected distance is the true one times a chi-square variable. A query goes through the tree's
+leaves from the nearest on, and verifies their points on the original vectors. It stops when the
+chi-square test says that anything better than its k-th result would very probably have come up.
+
+The tree spans the cluster. Its top levels cut the rows into regions, and a region that is too large
+for a task, such as one full of copies, is dealt to several shards by id. A query first searches one
+shard of its own region. It then takes its k-th score along as a floor, and only travels to the
+regions that the same test can't rule out.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_left
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,15 +25,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.ragged import ranges, run_starts
+from starmill.llm.ragged import ranges
+from starmill.llm.regions import SLACK, Box, as_matrix, fit_regions, places_of, radius_for
 from starmill.operators.dedupe import top_per_key
+from starmill.operators.frames import local_frame
+from starmill.scratch import materialize, materialize_steps
 
 _LEAF_SIZE = 64
 _QUERIES_AT_ONCE = 1024
 _PENDING_HITS = 1 << 18
 
-# Covers rounding in distances and products of vectors that are scaled to length 1 or less.
-_SLACK = 1e-9
+_HITS = "query_id bigint, vec_id bigint, score double, n_values int"
 
 
 def nearest_neighbours(
@@ -49,7 +54,8 @@ def nearest_neighbours(
     A query never finds its own id, nor vectors of another length. Rows take no part if their id is
     null, or their vector is null, empty, zero or has a null or non-finite component. Of rows with
     the same id and length one is used, always the same. Ties go to the smaller id. If either side
-    is empty, so is the result. Other columns are ignored.
+    is empty, so is the result. Other columns are ignored. Every row is indexed; only the cuts
+    between regions are fitted to a sample, whose bounds are stated in ``regions``.
 
     Args:
         vectors, queries: ``vec_id`` and ``embedding``.
@@ -66,29 +72,124 @@ def nearest_neighbours(
     if not 0 < confidence < 1 or k < 1:
         raise ValueError("confidence must lie between 0 and 1, and k must be positive")
     reach = chi_square_quantile(confidence, n_projections)
-    vectors, queries = _usable(vectors), _usable(queries)
-    n_shards, n_blocks = _n_parts(vectors, values_per_shard), _n_parts(queries, values_per_block)
-    indexed = vectors.withColumns({"shard": _own_part(n_shards), "block": _every_part(n_blocks)})
-    asked = queries.withColumns({"shard": _every_part(n_shards), "block": _own_part(n_blocks)})
-
-    def search(rows: pa.Table, block: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if rows.num_rows and block.num_rows:
-            index = ProjectedIndex.build(*_ids_and_matrix(rows), n_projections, seed)
-            ids, matrix = _ids_and_matrix(block)
+    search = _ShardSearch(k, reach, n_projections, seed, values_per_block)
+
+    def find() -> DataFrame:
+        tree = fit_regions(_usable(vectors), values_per_shard, n_projections, seed)
+        rows = materialize(tree.locate(_one_per_id(_usable(vectors))))
+        asked = materialize(tree.locate(_one_per_id(_usable(queries))))
+        boxes, sizes = tree.measure(rows)
+        n_shards = {region: size // values_per_shard + 1 for region, size in sizes.items()}
+
+        at_home = asked.withColumns({"home": F.col("region"), "floor": F.lit(-math.inf)})
+        first = materialize(search.hits(rows, n_shards, at_home, in_own_shard=True))
+        away = _visits(_with_floors(asked, first, k), boxes, n_projections, reach)
+        hits = first.union(search.hits(rows, n_shards, away, in_own_shard=False))
+        ranked = top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+        return ranked.select("query_id", "rank", "vec_id", "score")
+
+    return materialize_steps(vectors.sparkSession, find)
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    return rows.where(
+        """vec_id is not null and exists(embedding, x -> x != 0)
+        and forall(embedding, x -> abs(x) < double('infinity'))"""
+    ).selectExpr("bigint(vec_id)", "embedding", "size(embedding) as n_values")
+
+
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return top_per_key(rows, ["vec_id", "n_values"], ["embedding"], 1, "first").drop("first")
+
+
+def _with_floors(asked: DataFrame, hits: DataFrame, k: int) -> DataFrame:
+    """The queries with their ``home`` region, and as ``floor`` the k-th score if there is one."""
+    floors = (
+        hits.groupBy(F.col("query_id").alias("vec_id"), "n_values")
+        .agg(F.min("score").alias("floor"), F.count("*").alias("n"))
+        .where(F.col("n") >= k)
+    )
+    floored = asked.join(floors.drop("n"), ["vec_id", "n_values"], "left")
+    return materialize(floored.fillna({"floor": -math.inf}).withColumnRenamed("region", "home"))
+
+
+def _visits(
+    asked: DataFrame, boxes: Mapping[int, Box], n_projections: int, reach: float
+) -> DataFrame:
+    """A copy of each query for every ``region`` that may hold a row which reaches its floor."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, floors = as_matrix(batch["place"], n_projections + 1), batch["floor"].to_numpy()
+            travellers = batch.drop_columns("place")
+            for region, box in boxes.items():
+                sent = travellers.filter(box.distances(places) <= box.radii(places, floors, reach))
+                if sent.num_rows:
+                    yield sent.append_column("region", np.full(sent.num_rows, region, np.int32))
+
+    return asked.mapInArrow(route, asked.drop("place").withColumn("region", F.lit(0)).schema)
+
+
+@dataclass(frozen=True)
+class _ShardSearch:
+    """Lets blocks of queries meet the shards of the regions that they visit."""
+
+    k: int
+    reach: float
+    n_projections: int
+    seed: int
+    values_per_block: int
+
+    def hits(
+        self, rows: DataFrame, n_shards: Mapping[int, int], visits: DataFrame, *, in_own_shard: bool
+    ) -> DataFrame:
+        """The best rows of each shard visited: a query's own one, or else all the others.
+
+        A region's rows are copied once per block of its visitors, and not at all if it has none.
+        """
+        demand = visits.groupBy("region").agg(F.sum("n_values")).collect()
+        listed = [
+            (region, n_shards[region], size // self.values_per_block + 1)
+            for region, size in demand
+            if region in n_shards
+        ]
+        columns = dict.fromkeys(["region", "n_shards", "n_blocks"], "int")
+        parts = F.broadcast(local_frame(rows.sparkSession, listed, columns))
+        indexed = rows.join(parts, "region").withColumns(
+            {"shard": _own_part("n_shards"), "block": _every_part("n_blocks")}
+        )
+        asked = visits.join(parts, "region").withColumns(
+            {"shard": _every_part("n_shards"), "block": _own_part("n_blocks")}
+        )
+        is_own = (F.col("region") == F.col("home")) & (F.col("shard") == _own_part("n_shards"))
+        tile = ["n_values", "region", "shard", "block"]
+        indexed = indexed.select(*tile, "vec_id", "embedding")
+        asked = asked.where(is_own == in_own_shard).select(*indexed.columns, "floor")
+        grouped = indexed.groupBy(*tile).cogroup(asked.groupBy(*tile))
+        return grouped.applyInArrow(lambda shard, block: self._search(shard, block), _HITS)
+
+    def _search(self, shard: pa.Table, block: pa.Table) -> pa.Table:
+        found, width = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], 0
+        if shard.num_rows and block.num_rows:
+            shard, width = shard.sort_by("vec_id"), shard["n_values"][0].as_py()
+            row_ids, ids = (side["vec_id"].to_numpy() for side in (shard, block))
+            vectors, queries = (as_matrix(side["embedding"], width) for side in (shard, block))
+            index = ProjectedIndex.build(row_ids, vectors, self.n_projections, self.seed)
+            floors = block["floor"].to_numpy()
             for start in range(0, len(ids), _QUERIES_AT_ONCE):
                 some = slice(start, start + _QUERIES_AT_ONCE)
-                found.append(index.search(ids[some], matrix[some], k, reach).hits())
-        return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
-
-    tile = ["n_values", "shard", "block"]
-    hits = (
-        indexed.groupBy(*tile)
-        .cogroup(asked.groupBy(*tile))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    )
-    ranked = top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+                best = index.search(ids[some], queries[some], self.k, self.reach, floors[some])
+                found.append(best.hits())
+        hits = pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
+        return hits.append_column("n_values", [np.full(hits.num_rows, width, np.int32)])
+
+
+def _own_part(n_parts: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), n_parts).cast("int")
+
+
+def _every_part(n_parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(n_parts) - 1))
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -106,8 +207,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 class BestSoFar:
     """The ``k`` best rows of each of some queries, and how many pairs were verified for that."""
 
-    def __init__(self, query_ids: np.ndarray, k: int) -> None:
-        self.kth_score = np.full(len(query_ids), -np.inf)
+    def __init__(self, query_ids: np.ndarray, k: int, floors: np.ndarray | float) -> None:
+        self.kth_score = np.full(len(query_ids), floors)
         self.n_verified = 0
         self._query_ids, self._k = query_ids, k
         self._parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
@@ -140,52 +241,61 @@ class ProjectedIndex:
     """The k-d tree of one shard.
 
     Attributes:
-        scale: The greatest length of a vector.
-        directions: The Gaussian directions, one per column.
-        leaves: The ids, vectors and projections of each leaf's rows.
+        n_projections, seed: How vectors are projected.
+        leaves: The ids, vectors and places of each leaf's rows.
+        boxes: The box around each leaf.
     """
 
-    scale: float
-    directions: np.ndarray
+    n_projections: int
+    seed: int
     leaves: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    boxes: list[Box]
 
     @classmethod
     def build(
         cls, ids: np.ndarray, vectors: np.ndarray, n_projections: int, seed: int
     ) -> ProjectedIndex:
-        """Index vectors, after lifting them all to the unit sphere of one more dimension."""
-        lengths = np.hypot.reduce(vectors, axis=1, initial=0)
-        scale = lengths.max()
-        lifted = np.column_stack([vectors / scale, np.sqrt(1 - (lengths / scale) ** 2)])
-        directions = np.random.default_rng(seed).standard_normal((lifted.shape[1], n_projections))
-        points = lifted @ directions
-        leaves = _split_at_medians(points, np.arange(len(ids)))
-        return cls(scale, directions, [(ids[rows], vectors[rows], points[rows]) for rows in leaves])
-
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int, reach: float) -> BestSoFar:
-        """Verify points until they project ``reach`` times as far as the k-th best, in squares."""
-        lengths = np.hypot.reduce(queries, axis=1, initial=0)
-        projected = queries / lengths[:, None] @ self.directions[:-1]
-        greatest = lengths * self.scale
-        to_leaf = np.array([_box_distances(projected, points) for *_, points in self.leaves])
+        """Index vectors by the projections of their directions."""
+        places = places_of(vectors, n_projections, seed)
+        split = _split_at_medians(places[:, :-1], np.arange(len(ids)))
+        leaves = [(ids[rows], vectors[rows], places[rows]) for rows in split]
+        boxes = [Box(held.min(axis=0), held.max(axis=0)) for *_, held in leaves]
+        return cls(n_projections, seed, leaves, boxes)
+
+    def search(
+        self,
+        ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        reach: float,
+        floors: np.ndarray | float = -np.inf,
+    ) -> BestSoFar:
+        """Verify the points that project within ``reach`` times the squared distance that counts.
+
+        That is the distance at which a point would tie with the k-th best, or with a query's floor.
+        """
+        asked = places_of(queries, self.n_projections, self.seed)
+        to_leaf = np.array([box.distances(asked) for box in self.boxes])
         turn = to_leaf.argsort(axis=0, kind="stable").argsort(axis=0)
 
         # Each round takes as many more leaves per query as all rounds before it.
-        best, n_taken = BestSoFar(ids, k), 0
+        best, n_taken = BestSoFar(ids, k, floors), 0
         while True:
-            radius = reach * (2 - 2 * best.kth_score / greatest + _SLACK)
-            due = (turn >= n_taken) & (turn <= 2 * n_taken) & (to_leaf <= radius)
-            if not due.any():
+            radii = np.array([box.radii(asked, best.kth_score, reach) for box in self.boxes])
+            pending = (turn >= n_taken) & (to_leaf <= radii)
+            if not pending.any():
                 return best
+            due = pending & (turn <= 2 * n_taken)
             for leaf in np.flatnonzero(due.any(axis=1)):
-                row_ids, vectors, points = self.leaves[leaf]
+                row_ids, vectors, places = self.leaves[leaf]
                 asking = np.flatnonzero(due[leaf])
-                near = _distances(projected[asking], points) <= radius[asking, None]
+                cosines = (best.kth_score[asking] / asked[asking, -1])[:, None] / places[:, -1]
+                near = _distances(asked[asking, :-1], places[:, :-1]) <= radius_for(cosines, reach)
                 near &= ids[asking, None] != row_ids
                 best.n_verified += np.count_nonzero(near)
                 any_near = near.any(axis=1)
                 asking, near = asking[any_near], near[any_near]
-                to_beat = best.kth_score[asking] - _SLACK * greatest[asking]
+                to_beat = best.kth_score[asking] - SLACK * asked[asking, -1] * places[:, -1].max()
                 query, row = np.nonzero(near & (queries[asking] @ vectors.T >= to_beat[:, None]))
                 # A matrix product rounds by position. Adding up in order keeps equal vectors tied.
                 scores = np.cumsum(queries[asking[query]] * vectors[row], axis=1)[:, -1]
@@ -202,40 +312,6 @@ def _split_at_medians(points: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
     return [leaf for half in halves for leaf in _split_at_medians(points, half)]
 
 
-def _box_distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """The squared distance from each query to the box around some points."""
-    outside = queries - queries.clip(points.min(axis=0), points.max(axis=0))
-    return (outside**2).sum(axis=1)
-
-
 def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     """The squared distance from each query to each point."""
     return (queries**2).sum(axis=1)[:, None] + (points**2).sum(axis=1) - 2 * queries @ points.T
-
-
-def _usable(rows: DataFrame) -> DataFrame:
-    return rows.where(
-        """vec_id is not null and exists(embedding, x -> x != 0)
-        and forall(embedding, x -> abs(x) < double('infinity'))"""
-    ).selectExpr(
-        "bigint(vec_id)", "embedding", "size(embedding) as n_values", "hash(embedding) as digest"
-    )
-
-
-def _n_parts(rows: DataFrame, values_per_part: int) -> int:
-    return (rows.agg(F.sum("n_values")).first()[0] or 0) // values_per_part + 1
-
-
-def _own_part(n_parts: int) -> Column:
-    return F.pmod(F.hash("vec_id"), n_parts)
-
-
-def _every_part(n_parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
-
-
-def _ids_and_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by([("vec_id", "ascending"), ("digest", "ascending")])
-    rows = rows.filter(run_starts(rows["vec_id"].to_numpy()))
-    values = rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
-    return rows["vec_id"].to_numpy(), values.reshape(rows.num_rows, -1)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from starmill.llm import neighbours, regions
 from starmill.llm.neighbours import ProjectedIndex, chi_square_quantile, nearest_neighbours
 from starmill.llm.queries import read_table, search_embeddings
 from tests.llm.corpus import with_clashing_columns
@@ -58,6 +59,37 @@ def test_the_search_stops_early_on_clustered_vectors():
     assert best.n_verified < 0.03 * 100 * len(matrix)
 
 
+def test_queries_skip_most_regions_of_clustered_vectors(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    matrix = np.repeat(random.standard_normal((200, 32)), 30, axis=0)
+    matrix += 0.1 * random.standard_normal(matrix.shape)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    shares, route = [], neighbours._visits
+
+    def counted(asked, boxes, *settings):
+        visits = route(asked, boxes, *settings)
+        shares.append(visits.count() / asked.count() / len(boxes))
+        return visits
+
+    monkeypatch.setattr(neighbours, "_visits", counted)
+    rows = vectors(spark, enumerate(matrix.tolist()))
+    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), k=5, values_per_shard=4000)
+    assert found.count() == 1500 and recall(found, matrix, 5) > 0.97
+    assert shares[0] < 0.15
+
+
+def test_full_regions_are_dealt_to_shards_and_negative_scores_are_found(spark, monkeypatch):
+    monkeypatch.setattr(regions, "MAX_DEPTH", 1)
+    random = np.random.default_rng(4)
+    matrix = np.abs(random.standard_normal((600, 8))) * random.lognormal(0, 1, (600, 1))
+    matrix[0] *= -1
+    rows = vectors(spark, enumerate(matrix.tolist()))
+    found = nearest_neighbours(
+        rows, rows.where("vec_id = 0"), k=10, confidence=0.9999, values_per_shard=500
+    )
+    assert found.count() == 10 and recall(found, matrix, 10) == 1
+
+
 def test_ties_among_many_copies_go_to_the_smaller_id(spark):
     rows = vectors(spark, [(i, [0.1, 0.7, -0.3]) for i in range(1000, 0, -1)])
     found = nearest_neighbours(rows, rows.where("vec_id = 2"), k=3, values_per_shard=1000)
