@@ -5,7 +5,8 @@ of 2048, 2048, 512, 256, 128 and 8. Every piece is a training sequence of its ow
 one length form a bucket from which batches are drawn. So nothing is padded, nothing is dropped, and
 no sequence holds two documents.
 
-Tokens are never shuffled: a task cuts the documents that it reads.
+A task cuts the documents that it reads, and numbers its pieces from an offset per bucket. Tokens are
+only shuffled if there are too many tasks to broadcast those offsets.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_
 _MEMORY_BYTES = 48 << 20
 _WORDS_PER_CALL = 512
 
+# Offsets are three integers each. At twelve buckets, this is enough for 170,000 tasks.
+_MAX_BROADCAST_OFFSETS = 1 << 21
+
 
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, *, end_id: int, max_length: int = 2048
@@ -98,9 +102,11 @@ def bucket_by_length(pieces: DataFrame) -> DataFrame:
         F.min("_row").alias("first"), F.count("*").alias("n")
     )
     before = F.sum("n").over(Window.partitionBy("bucket").orderBy("_task")) - F.col("n")
-    shifts = runs.select("bucket", "_task", (before - F.col("first")).alias("_shift"))
+    shifts = materialize(runs.select("bucket", "_task", (before - F.col("first")).alias("_shift")))
+    if shifts.count() <= _MAX_BROADCAST_OFFSETS:
+        shifts = F.broadcast(shifts)
     index = F.col("_row") + F.col("_shift")
-    return stored.join(F.broadcast(shifts), ["bucket", "_task"]).select(
+    return stored.join(shifts, ["bucket", "_task"]).select(
         *pieces.columns,
         (index * 64 + F.col("bucket")).alias("sequence_id"),
         F.lit(0).cast("bigint").alias("offset"),

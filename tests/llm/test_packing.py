@@ -10,10 +10,11 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from starmill.llm import packing
 from starmill.llm.packing import cut_pieces, pack_documents
 from starmill.llm.queries import BYTE_PAIR_TOKENIZER, pack_sequences, read_table, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, long_text, prose, with_clashing_columns
-from tests.support import final_plan, rows_of
+from tests.support import AS_IF_LARGE, final_plan, rows_of, settings
 
 
 def tokens_of(texts, name=BYTE_PAIR_TOKENIZER):
@@ -70,6 +71,14 @@ def test_buckets_are_numbered_without_gaps_across_tasks_and_without_a_shuffle(sp
     assert "SortMergeJoin" not in final_plan(packed)
 
 
+def test_too_many_offsets_are_joined_instead_of_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_MAX_BROADCAST_OFFSETS", 1)
+    with settings(spark, AS_IF_LARGE):
+        packed = pack(documents(spark, enumerate([" a a"] * 20)).repartition(2))
+        assert "Broadcast" not in final_plan(packed)
+    assert rows_of(packed, "length", "bucket_index") == [(n, i) for n in (1, 2) for i in range(20)]
+
+
 def test_null_ids_repeated_rows_and_other_columns(spark):
     docs = with_clashing_columns(documents(spark, [(None, "a"), (1, None), (1, None)]))
     assert rows_of(pack(docs), "doc_id", "length", "bucket_index") == [
