@@ -68,7 +68,7 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     ``grown_shard`` can be promised.
     """
     docs = read_table(spark, data_dir, "documents")
-    placed = assign_shards(docs, ["lang", "source", "n_chars"], n_shards=8)
+    placed = assign_shards(docs, ["lang", "source", "n_chars"], n_shards=8).drop("digest")
     return placed.selectExpr(
         "* except (shard, slot)", "'bytes' as law", "shard", "slot", "int(null) as grown_shard"
     )

@@ -52,8 +52,8 @@ def assign_shards(
             among equally wide dimensions the first is split.
 
     Returns:
-        Per row: ``doc_id``, ``size``, ``text_crc32`` (0 for null), ``shard`` from 0, and ``slot``,
-        which numbers the rows of a shard from 0 by id.
+        Per row: ``doc_id``, ``size``, ``text_crc32`` (0 for null), ``shard`` from 0, ``slot``,
+        which numbers the rows of a shard from 0 by id, and the 64-bit ``digest`` of its text.
     """
     if (n_shards is None) == (target_bytes is None) or not dimensions:
         raise ValueError("give at least one dimension, and either n_shards or target_bytes")
@@ -63,7 +63,7 @@ def assign_shards(
         "doc_id",
         (F.length(content).cast("bigint") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
-        F.xxhash64(content).alias("digest"),
+        F.xxhash64("text").alias("digest"),
         F.array(point).alias("point"),
         F.monotonically_increasing_id().alias("serial"),
     )
@@ -80,20 +80,24 @@ def assign_shards(
         nodes = _in_groups(rows, heaviest).withColumns({"shard": F.lit(0), "span": F.lit(n_leaves)})
         for _ in range((n_leaves - 1).bit_length()):
             nodes = _split_level(materialize(nodes), widths)
-        leaves = materialize(nodes.select("doc_id", "size", "text_crc32", "shard", "serial"))
-        order = ["doc_id", "text_crc32", "size", "serial"]
+        columns = ["doc_id", "size", "text_crc32", "shard"]
+        leaves = materialize(nodes.select(*columns, "digest", "serial"))
+        order = ["doc_id", "digest", "serial"]
         slots = running_totals(leaves, order, {"slot": F.lit(1)}, by=["shard"])
-        return slots.selectExpr("doc_id", "size", "text_crc32", "shard", "slot - 1 as slot")
+        return slots.selectExpr(*columns, "slot - 1 as slot", "digest")
 
     return materialize_steps(docs.sparkSession, place)
 
 
 def write_shards(docs: DataFrame, placement: DataFrame, folder: str) -> None:
-    """Write ``doc_id``, ``text`` and ``slot`` in slot order, to a new Parquet folder per shard."""
-    content = F.coalesce("text", F.lit("")).cast("binary")
-    key = F.struct("doc_id", F.crc32(content).alias("text_crc32")).alias("key")
+    """Write ``doc_id``, ``text`` and ``slot`` in slot order, to a new Parquet folder per shard.
+
+    Rows that share an id, or have none, are told apart by the digest of their text.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key")
     texts = docs.select(key, "text").dropDuplicates(["key"])
-    placed = placement.withColumn("key", F.struct("doc_id", "text_crc32")).join(texts, "key")
+    keyed = placement.withColumn("key", F.struct("doc_id", "digest"))
+    placed = lookup(keyed, texts, ["key"], "inner", Spread(keyed, "shard, slot"))
     in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.select("shard", "slot", "doc_id", "text").write.partitionBy("shard").parquet(folder)
 

@@ -54,6 +54,8 @@ def test_a_hot_source_and_a_hot_text_are_cut_but_small_groups_are_not(spark):
 
 def test_odd_rows_each_get_a_slot_and_are_written(spark, tmp_path):
     rows = [*enumerate([*ODD_TEXTS, long_text()]), (3, "x"), (None, "y"), (None, "y")]
+    # Each of these pairs has one size and one CRC-32.
+    rows += [(None, "plumless"), (None, "buckeroo"), (None, None), (None, "")]
     docs = with_clashing_columns(documents(spark, rows))
     placement = assign_shards(docs, ["lang", "n_chars", "size"], n_shards=2)
     assert sum(shard_sizes(placement).values()) == sum(len((t or "").encode()) + 1 for _, t in rows)
