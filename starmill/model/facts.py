@@ -25,6 +25,9 @@ ROLES = ("customer", "employee", "product")
 FACT_FILE: Schema = FACT_SALES_SCHEMA | {f"awaited_{role}_id": "bigint" for role in ROLES}
 AWAITS_ANY = " or ".join(f"awaited_{role}_id is not null" for role in ROLES)
 
+# A batch is written in runs of at most 2 ** 24 consecutive ids, about half a gigabyte each.
+_RUN_BITS = 24
+
 
 def first_deliveries(sales: DataFrame) -> DataFrame:
     """One staged row per ``salesid``: from its earliest batch, and there the least row."""
@@ -159,3 +162,12 @@ def link_awaited(
 def _first_keys(dimension: VersionedDimension, versions: DataFrame) -> DataFrame:
     # Keys grow with the batches, so an id's least key is that of its first version.
     return versions.groupBy(dimension.id).agg(F.min(dimension.key).alias(dimension.key))
+
+
+def grouped_for_writing(facts: DataFrame, run_bits: int = _RUN_BITS) -> DataFrame:
+    """Gather the facts of each batch, so that not every task writes a small file for every batch.
+
+    Sale ids are unique, so no group has more than ``2 ** run_bits`` rows however large its batch.
+    """
+    runs = facts.withColumn("_run", F.shiftright("sales_id", run_bits))
+    return runs.hint("rebalance", "insert_date", "_run").drop("_run")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_literal
-from starmill.model.facts import AWAITS_ANY, FACT_FILE, link_awaited
+from starmill.model.facts import AWAITS_ANY, FACT_FILE, grouped_for_writing, link_awaited
 from starmill.model.products import latest_states, with_keys
 from starmill.model.star import POINTED_TO, Star
 from starmill.operators.dedupe import one_per_key
@@ -183,7 +183,7 @@ def _relinked(warehouse: Warehouse, snapshot: Snapshot) -> tuple[Snapshot, DataF
     touched = stored.among("insert_date", batches)
     settled = warehouse.read(touched).where(f"not ({AWAITS_ANY})")
     relinked = linked.where(F.col("insert_date").isin(*map(date_literal, batches))).drop("relinked")
-    rows = settled.unionByName(relinked.hint("rebalance", "insert_date"))
+    rows = settled.unionByName(grouped_for_writing(relinked))
     rewritten, youngest = concurrently(
         warehouse.spark,
         lambda: warehouse.write(FACT_SALES, rows, ["insert_date"]),

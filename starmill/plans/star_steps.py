@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_literal
-from starmill.model.facts import ROLES, Sales, build_facts
+from starmill.model.facts import ROLES, Sales, build_facts, grouped_for_writing
 from starmill.model.people import (
     CUSTOMER,
     EMPLOYEE,
@@ -232,8 +232,7 @@ def keyed_facts(
         warehouse.read(snapshot[DIM_EMPLOYEE]).where(F.col("end_date") >= since),
         snapshot.calendar,
     )
-    # Without regrouping, every task would write a small file for every batch.
-    return facts.hint("rebalance", "insert_date") if len(batches) > 1 else facts
+    return grouped_for_writing(facts) if len(batches) > 1 else facts
 
 
 def with_constraints(warehouse: Warehouse, tables: Changes) -> KeyedTables:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmill.analytics.revenue import summarize
 from starmill.model.cleaning import screen_records
-from starmill.model.facts import Sales
+from starmill.model.facts import Sales, grouped_for_writing
 from starmill.plans.table_load import load_star
 from starmill.queries import checks, reports
 from starmill.queries.inputs import scratch_input_root, scratch_warehouse, staged_tables
@@ -95,3 +95,12 @@ def test_csv_files_are_screened_in_one_scan_without_a_shuffle(spark, small_dir):
     plans = [final_plan(screen_records(records, SALES)) for records in passes]
     assert [plan.count("FileScan text") for plan in plans] == [1]
     assert not re.search(f"{SLOW_OPERATORS}|ShuffleQueryStage", plans[0])
+
+
+def test_one_large_batch_is_written_by_many_tasks_without_adaptive_execution(spark):
+    facts = spark.range(4096).selectExpr("id as sales_id", "date'2022-10-03' as insert_date")
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        grouped = grouped_for_writing(facts, run_bits=5)
+        sizes = [size for _, size in grouped.groupBy(F.spark_partition_id()).count().collect()]
+    assert grouped.columns == facts.columns
+    assert sum(sizes) == 4096 and max(sizes) < 1024 and all(size % 32 == 0 for size in sizes)
