@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starmill.llm.fingerprints import MinHash
 from starmill.llm.linking import Banding, similarity_classes
 from starmill.operators.dedupe import top_per_key
+from starmill.scratch import materialize
 
 
 def near_duplicate_classes(
@@ -42,19 +43,29 @@ def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Keep one row, with all its columns, for the least id of each of the documents' classes.
 
     Rows without an id belong to no class, so they stay, but only one for each text.
+
+    Repeats are found from the ids alone, and only their rows are sorted. While Spark finds the ids
+    that go few enough to broadcast, no other text is shuffled.
     """
-    others = [docs[f"`{name}`"] for name in docs.columns if name != "text"]
+    # Two scans, so that the texts of rows with an id aren't read.
+    named = docs.where("doc_id is not null").selectExpr("doc_id as id", "true as named")
+    unnamed = docs.where("doc_id is null").selectExpr("xxhash64(text) as id", "false as named")
+    key = named.columns
+    repeated = named.union(unnamed).groupBy(key).count().where("count > 1").select(key)
+    dropped = classes.where("not kept").selectExpr("doc_id as id", "doc_id is not null as named")
+    contested = materialize(repeated.join(dropped, key, "left_anti"))
+
     rows = docs.select(
         F.struct("*").alias("row"),
-        F.col("doc_id").isNotNull().alias("named"),
         F.coalesce("doc_id", F.xxhash64("text")).alias("id"),
-        F.xxhash64("text").alias("text_hash"),
-        F.xxhash64(F.to_json(F.struct(others))).alias("rest_hash"),
+        F.col("doc_id").isNotNull().alias("named"),
     )
-    dropped = classes.where("not kept").selectExpr("doc_id as id", "doc_id is not null as named")
-    left = rows.join(dropped, ["id", "named"], "left_anti")
-    chosen = top_per_key(left, ["id", "named"], ["text_hash", "rest_hash"], 1, "choice")
-    return chosen.select("row.*")
+    alone = rows.join(materialize(dropped.union(contested)), key, "left_anti").select("row.*")
+    if contested.isEmpty():
+        return alone
+    order = [F.xxhash64("row.text"), F.xxhash64(F.to_json(F.col("row").dropFields("text")))]
+    chosen = top_per_key(rows.join(contested, key, "left_semi"), key, order, 1, "choice")
+    return alone.union(chosen.select("row.*"))
 
 
 def bands_needed(threshold: float, band_size: int, miss_rate: float) -> int:

@@ -14,7 +14,7 @@ from starmill.llm.near_duplicates import bands_needed, drop_near_duplicates, nea
 from starmill.llm.queries import find_near_duplicates, read_table
 from starmill.llm.words import shingle_sets
 from tests.llm.corpus import ODD_TEXTS, documents, long_text, with_clashing_columns, words
-from tests.support import AS_IF_LARGE, frame, rows_of, settings
+from tests.support import AS_IF_LARGE, final_plan, frame, rows_of, settings
 
 
 def shingles(text):
@@ -157,3 +157,22 @@ def test_no_documents_give_no_classes(spark):
 def test_the_job_equals_comparing_all_pairs(spark, small_dir):
     rows = rows_of(read_table(spark, small_dir, "documents"), "doc_id", "text")
     assert rows_of(find_near_duplicates(spark, small_dir)) == classes_by_all_pairs(rows, 85)
+
+
+def test_dropping_by_unique_ids_shuffles_no_text(spark):
+    docs = documents(spark, enumerate("abcdef"))
+    classes = frame(spark, {"doc_id": "bigint", "kept": "boolean"}, [(0, True), (4, False)])
+    kept = drop_near_duplicates(docs, classes)
+    assert "hashpartitioning" not in final_plan(kept)
+    assert rows_of(kept, "text") == [(letter,) for letter in "abcdf"]
+
+
+def test_dropping_settles_repeated_and_missing_ids_without_broadcasts(spark):
+    rows = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "d"), (None, "e"), (None, "e"), (None, "f")]
+    docs = with_clashing_columns(documents(spark, rows))
+    classes = frame(spark, {"doc_id": "bigint", "kept": "boolean"}, [(1, True), (2, False)])
+    with settings(spark, AS_IF_LARGE):
+        kept = drop_near_duplicates(docs, classes)
+        found = rows_of(kept.select("doc_id", "text"))
+    assert kept.columns == docs.columns
+    assert found == [(1, "a"), (3, "d"), (None, "e"), (None, "f")]
