@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from starmill.llm.ragged import ranges
@@ -72,7 +72,9 @@ def nearest_neighbours(
     if not 0 < confidence < 1 or k < 1:
         raise ValueError("confidence must lie between 0 and 1, and k must be positive")
     reach = chi_square_quantile(confidence, n_projections)
-    search = _ShardSearch(k, reach, n_projections, seed, values_per_block)
+
+    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_shard(shard, block, k, reach, n_projections, seed)
 
     def find() -> DataFrame:
         tree = fit_regions(_usable(vectors), values_per_shard, n_projections, seed)
@@ -81,10 +83,14 @@ def nearest_neighbours(
         boxes, sizes = tree.measure(rows)
         n_shards = {region: size // values_per_shard + 1 for region, size in sizes.items()}
 
+        def hits_of(visits: DataFrame, *, in_own_shard: bool) -> DataFrame:
+            met = _meet(rows, visits, n_shards, values_per_block, in_own_shard)
+            return met.applyInArrow(search, _HITS)
+
         at_home = asked.withColumns({"home": F.col("region"), "floor": F.lit(-math.inf)})
-        first = materialize(search.hits(rows, n_shards, at_home, in_own_shard=True))
+        first = materialize(hits_of(at_home, in_own_shard=True))
         away = _visits(_with_floors(asked, first, k), boxes, n_projections, reach)
-        hits = first.union(search.hits(rows, n_shards, away, in_own_shard=False))
+        hits = first.union(hits_of(away, in_own_shard=False))
         ranked = top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
         return ranked.select("query_id", "rank", "vec_id", "score")
 
@@ -130,58 +136,54 @@ def _visits(
     return asked.mapInArrow(route, asked.drop("place").withColumn("region", F.lit(0)).schema)
 
 
-@dataclass(frozen=True)
-class _ShardSearch:
-    """Lets blocks of queries meet the shards of the regions that they visit."""
-
-    k: int
-    reach: float
-    n_projections: int
-    seed: int
-    values_per_block: int
+def _meet(
+    rows: DataFrame,
+    visits: DataFrame,
+    n_shards: Mapping[int, int],
+    values_per_block: int,
+    in_own_shard: bool,
+) -> PandasCogroupedOps:
+    """Pair blocks of queries with the shards that they visit: their own, or else all the others.
 
-    def hits(
-        self, rows: DataFrame, n_shards: Mapping[int, int], visits: DataFrame, *, in_own_shard: bool
-    ) -> DataFrame:
-        """The best rows of each shard visited: a query's own one, or else all the others.
-
-        A region's rows are copied once per block of its visitors, and not at all if it has none.
-        """
-        demand = visits.groupBy("region").agg(F.sum("n_values")).collect()
-        listed = [
-            (region, n_shards[region], size // self.values_per_block + 1)
-            for region, size in demand
-            if region in n_shards
-        ]
-        columns = dict.fromkeys(["region", "n_shards", "n_blocks"], "int")
-        parts = F.broadcast(local_frame(rows.sparkSession, listed, columns))
-        indexed = rows.join(parts, "region").withColumns(
-            {"shard": _own_part("n_shards"), "block": _every_part("n_blocks")}
-        )
-        asked = visits.join(parts, "region").withColumns(
-            {"shard": _every_part("n_shards"), "block": _own_part("n_blocks")}
-        )
-        is_own = (F.col("region") == F.col("home")) & (F.col("shard") == _own_part("n_shards"))
-        tile = ["n_values", "region", "shard", "block"]
-        indexed = indexed.select(*tile, "vec_id", "embedding")
-        asked = asked.where(is_own == in_own_shard).select(*indexed.columns, "floor")
-        grouped = indexed.groupBy(*tile).cogroup(asked.groupBy(*tile))
-        return grouped.applyInArrow(lambda shard, block: self._search(shard, block), _HITS)
-
-    def _search(self, shard: pa.Table, block: pa.Table) -> pa.Table:
-        found, width = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], 0
-        if shard.num_rows and block.num_rows:
-            shard, width = shard.sort_by("vec_id"), shard["n_values"][0].as_py()
-            row_ids, ids = (side["vec_id"].to_numpy() for side in (shard, block))
-            vectors, queries = (as_matrix(side["embedding"], width) for side in (shard, block))
-            index = ProjectedIndex.build(row_ids, vectors, self.n_projections, self.seed)
-            floors = block["floor"].to_numpy()
-            for start in range(0, len(ids), _QUERIES_AT_ONCE):
-                some = slice(start, start + _QUERIES_AT_ONCE)
-                best = index.search(ids[some], queries[some], self.k, self.reach, floors[some])
-                found.append(best.hits())
-        hits = pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
-        return hits.append_column("n_values", [np.full(hits.num_rows, width, np.int32)])
+    A region's rows are copied once per block of its visitors, and not at all if it has none.
+    """
+    demand = visits.groupBy("region").agg(F.sum("n_values")).collect()
+    listed = [
+        (region, n_shards[region], size // values_per_block + 1)
+        for region, size in demand
+        if region in n_shards
+    ]
+    columns = dict.fromkeys(["region", "n_shards", "n_blocks"], "int")
+    parts = F.broadcast(local_frame(rows.sparkSession, listed, columns))
+    indexed = rows.join(parts, "region").withColumns(
+        {"shard": _own_part("n_shards"), "block": _every_part("n_blocks")}
+    )
+    asked = visits.join(parts, "region").withColumns(
+        {"shard": _every_part("n_shards"), "block": _own_part("n_blocks")}
+    )
+    is_own = (F.col("region") == F.col("home")) & (F.col("shard") == _own_part("n_shards"))
+    tile = ["n_values", "region", "shard", "block"]
+    indexed = indexed.select(*tile, "vec_id", "embedding")
+    asked = asked.where(is_own == in_own_shard).select(*indexed.columns, "floor")
+    return indexed.groupBy(*tile).cogroup(asked.groupBy(*tile))
+
+
+def _search_shard(
+    shard: pa.Table, block: pa.Table, k: int, reach: float, n_projections: int, seed: int
+) -> pa.Table:
+    """The ``_HITS`` of a block of queries in one shard."""
+    found, width = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], 0
+    if shard.num_rows and block.num_rows:
+        shard, width = shard.sort_by("vec_id"), shard["n_values"][0].as_py()
+        row_ids, ids = (side["vec_id"].to_numpy() for side in (shard, block))
+        vectors, queries = (as_matrix(side["embedding"], width) for side in (shard, block))
+        index = ProjectedIndex.build(row_ids, vectors, n_projections, seed)
+        floors = block["floor"].to_numpy()
+        for start in range(0, len(ids), _QUERIES_AT_ONCE):
+            some = slice(start, start + _QUERIES_AT_ONCE)
+            found.append(index.search(ids[some], queries[some], k, reach, floors[some]).hits())
+    hits = pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
+    return hits.append_column("n_values", [np.full(hits.num_rows, width, np.int32)])
 
 
 def _own_part(n_parts: str) -> Column:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
+import subprocess
+import sys
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from starmill.llm import neighbours, regions
 from starmill.llm.neighbours import ProjectedIndex, chi_square_quantile, nearest_neighbours
@@ -109,6 +114,24 @@ def test_an_empty_side_gives_no_rows(spark):
     assert nearest_neighbours(some, none).isEmpty() and nearest_neighbours(none, some).isEmpty()
 
 
+def test_the_tasks_load_where_the_library_is_not_installed(spark, monkeypatch):
+    sent, dumps = [], CloudPickleSerializer.dumps
+
+    def recorded(serializer, task):
+        sent.append(dumps(serializer, task))
+        return sent[-1]
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", recorded)
+    rows = vectors(spark, [(1, [1.0]), (2, [2.0])])
+    nearest_neighbours(rows, rows)
+    load = """import pickle, sys
+sys.modules["starmill"] = None
+for task in pickle.load(sys.stdin.buffer):
+    pickle.loads(task)"""
+    assert sent
+    subprocess.run([sys.executable, "-c", load], input=pickle.dumps(sent), check=True)
+
+
 def test_recall_of_the_job(spark, medium_dir):
     ids, matrix = zip(*rows_of(read_table(spark, medium_dir, "embeddings"), "vec_id", "embedding"))
     assert ids == tuple(range(len(ids)))
