@@ -4,12 +4,19 @@ Texts are cut into units, and each unit is normalised and hashed. Digests are gr
 corpus, the earliest occurrence of each stays, and the others are cut out of their documents.
 Neighbouring repeats count as one passage, and a minimum length keeps stock phrases in place.
 
+A passage can also begin and end inside sentences, so every window of the minimum length is compared
+too. Listing them all would take a row per word. Instead, neighbouring windows form a stretch if
+they have the same anchor, which is the shingle with the least hash. Equal windows have equal
+anchors, so windows are only listed one by one where stretches share an anchor but differ.
+
 Only digests are grouped, and they are aggregated before the shuffle, so a line that a third of all
 documents share costs no more than any other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from typing import Literal
 
 import numpy as np
@@ -18,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.ragged import Ragged, prefix_sums, run_starts
+from starmill.llm.ragged import Ragged, prefix_sums, ranges, run_starts
 from starmill.llm.tasks import map_slices, sliced_udf, struct_of, valid_text
 from starmill.llm.words import Words, mix, overlapping_integers
 from starmill.operators.joins import Spread, lookup
@@ -34,8 +41,15 @@ _SENTENCE_STOPS = list(b".!?")
 _LONG_SENTENCE = 20
 _MEAN_CLAUSE = 8
 
+# Fewer words in a row than this recur by chance, so they only count as whole units.
+_MIN_WINDOW = 12
+
 _LAST_RANK = 2**63 - 1
-_UNITS = "rank bigint, id bigint, text_hash bigint, digest bigint, first int, n int, again boolean"
+_KEY = ["rank", "id", "text_hash"]
+_UNITS = (
+    "rank bigint, id bigint, text_hash bigint, "
+    "digest bigint, first int, n int, again boolean, variant bigint"
+)
 _EDIT = "struct<text: string, removed: array<struct<start: bigint, end: bigint>>>"
 
 
@@ -60,7 +74,9 @@ def remove_repeats(
         docs: ``doc_id``, ``text`` and the rank.
         unit: 'paragraph' ends at a blank line and 'line' at a line feed. 'sentence' also finds what
             was pasted into the middle of a line: a unit then ends at a stop too, one more begins
-            at each capitalised word, and long sentences count clause by clause as well.
+            at each capitalised word, and long sentences count clause by clause as well. Any
+            ``min_words`` words in a row (12 at least) that came earlier go too, wherever they
+            begin and end.
         min_words: The least number of words in a row that is worth removing. 1 removes all repeats.
         rank: An integer column; lower values are preferred.
         spans: The column that gets what was removed, as ``start`` and ``end`` in code points of the
@@ -77,7 +93,7 @@ def remove_repeats(
     repeats = materialize_steps(docs.sparkSession, lambda: _repeats(rows, unit, min_words))
     # Otherwise a filter on the new text would make Spark cut twice, in two Python workers.
     cut = sliced_udf(lambda texts, units: _cut(texts, units, min_words), _EDIT).asNondeterministic()
-    edited = rows.join(repeats, ["rank", "id", "text_hash"], "left").select(
+    edited = rows.join(repeats, _KEY, "left").select(
         "row", cut(valid_text("row.text"), "units").alias("edit")
     )
     row = F.col("row").withField("text", F.col("edit.text"))
@@ -87,29 +103,53 @@ def remove_repeats(
 
 def _repeats(rows: DataFrame, unit: Unit, min_words: int) -> DataFrame:
     """Per document that repeats enough: those ``units``, by their ``first`` word and length."""
+    texts = rows.select(valid_text("row.text").alias("text"), *_KEY)
+    found = _matches(texts, partial(_hash_units, unit=unit))
+    if unit == "sentence":
+        width = max(min_words, _MIN_WINDOW)
+        stretches = _matches(texts, partial(_hash_stretches, width=width))
+        unsure = texts.join(_by_document(stretches.where("unsure")).drop("n_words"), _KEY)
+        windows = _matches(unsure, partial(_hash_windows, width=width))
+        found = found.union(stretches.where("not unsure")).union(windows)
+    return _by_document(found).where(F.col("n_words") >= min_words)
 
-    def list_units(texts: pa.Array, *keys: pa.Array) -> list:
-        doc, *columns = _hash_units(texts, unit)
-        return [*(key.take(doc) for key in keys), *columns]
 
-    texts = rows.select(valid_text("row.text").alias("text"), "rank", "id", "text_hash")
-    units = materialize(map_slices(texts, list_units, _UNITS))
-    repeated = materialize(
-        units.groupBy("digest")
-        .agg(F.min(F.struct("rank", "id")).alias("earliest"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
-    )
-    return (
-        lookup(units, repeated, ["digest"], "inner", Spread(units))
-        .where("again or struct(rank, id) > earliest")
-        .groupBy("rank", "id", "text_hash")
-        .agg(F.collect_set(F.struct("first", "n")).alias("units"), F.sum("n").alias("n_words"))
-        .where(F.col("n_words") >= min_words)
+def _by_document(units: DataFrame) -> DataFrame:
+    return units.groupBy(*_KEY).agg(
+        F.collect_set(F.struct("first", "n")).alias("units"), F.sum("n").alias("n_words")
     )
 
 
+def _matches(texts: DataFrame, hash_units: Callable[..., list[np.ndarray]]) -> DataFrame:
+    """The units whose digest came earlier. If its variants differ, all its units, as ``unsure``."""
+    inputs = [name for name in texts.columns if name not in _KEY]
+
+    def list_units(*given: pa.Array) -> list:
+        doc, *columns = hash_units(*given[: len(inputs)])
+        return [*(key.take(doc) for key in given[len(inputs) :]), *columns]
+
+    def match() -> DataFrame:
+        units = materialize(map_slices(texts.select(*inputs, *_KEY), list_units, _UNITS))
+        repeated = materialize(
+            units.groupBy("digest")
+            .agg(
+                F.min(F.struct("rank", "id")).alias("earliest"),
+                F.count("*").alias("occurrences"),
+                (F.min("variant") < F.max("variant")).alias("unsure"),
+            )
+            .where("occurrences > 1")
+        )
+        return (
+            lookup(units, repeated, ["digest"], "inner", Spread(units))
+            .where("unsure or again or struct(rank, id) > earliest")
+            .select(*_KEY, "first", "n", "unsure")
+        )
+
+    return materialize_steps(texts.sparkSession, match)
+
+
 def _hash_units(texts: pa.Array, unit: Unit) -> list[np.ndarray]:
-    """Per unit: its text, digest, first word, length, and whether that text already had it."""
+    """The paragraphs, lines or sentences of some texts, as ``_listed``."""
     words = Words.of(pc.utf8_lower(texts))
     content, hashes = words.texts.values, words.hashes()
     doc = hashes.owners()
@@ -127,14 +167,65 @@ def _hash_units(texts: pa.Array, unit: Unit) -> list[np.ndarray]:
     else:
         kinds = [(opens, opens)]
     found = [_digests(hashes.values, *kind) for kind in kinds]
-    firsts, ends, digests = map(np.concatenate, zip(*found))
-    doc = doc[firsts]
+    return _listed(hashes, *map(np.concatenate, zip(*found)))
+
+
+def _hash_stretches(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """The runs of windows with one anchor. That is their digest, and the windows their variant."""
+    hashes = Words.of(pc.utf8_lower(texts)).hashes()
+    n_shingle = width // 3
+    shingles = _window_digests(hashes.values, n_shingle)
+    firsts = ranges(hashes.offsets[:-1], np.maximum(hashes.lengths - width + 1, 0))
+    anchors = _slide(shingles, width - n_shingle + 1, np.minimum)[firsts]
+    opens = run_starts(anchors)
+    # A stretch ends with its anchor even if an equal one follows, so it never holds a window twice.
+    opens[1:] |= (np.diff(firsts) > 1) | (shingles[firsts] == anchors)[:-1]
+    stretches = Ragged(firsts, np.flatnonzero(np.append(opens, True)))
+    variants = stretches.sums(_window_digests(hashes.values, width)[firsts])
+    ends = firsts[opens] + stretches.lengths + width - 1
+    return _listed(hashes, firsts[opens], ends, anchors[opens], variants)
+
+
+def _hash_windows(texts: pa.Array, stretches: pa.Array, width: int) -> list[np.ndarray]:
+    """Each window in some stretches of the texts, as ``_listed``."""
+    hashes = Words.of(pc.utf8_lower(texts)).hashes()
+    origins = np.repeat(hashes.offsets[:-1], pc.list_value_length(stretches).to_numpy())
+    starts, lengths = (field.to_numpy() for field in stretches.flatten().flatten())
+    firsts = ranges(origins + starts, lengths - width + 1)
+    return _listed(hashes, firsts, firsts + width, _window_digests(hashes.values, width)[firsts])
+
+
+def _window_digests(words: np.ndarray, width: int) -> np.ndarray:
+    """The digest of the ``width`` words from each word on."""
+    return mix(_slide(words, width, lambda left, right: mix(left) + right))
+
+
+def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
+    """Combine each ``width`` values in a row, by doubling the length that is covered."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _listed(
+    words: Ragged,
+    firsts: np.ndarray,
+    ends: np.ndarray,
+    digests: np.ndarray,
+    variants: np.ndarray | None = None,
+) -> list[np.ndarray]:
+    """Per unit: its text, digest, first word, length, whether that text had it, and variant."""
+    doc, digests = words.owners()[firsts], digests.view(np.int64)
+    variants = np.zeros_like(digests) if variants is None else variants.view(np.int64)
     order = np.lexsort((firsts, digests))
     again = np.zeros(len(doc), bool)
     again[order] = ~(run_starts(digests[order]) | run_starts(doc[order]))
     # A clause may be a whole sentence or its tail as well, and is then listed once.
     once = np.sort(order[run_starts(digests[order]) | run_starts(firsts[order])])
-    return [c[once] for c in (doc, digests, firsts - hashes.offsets[doc], ends - firsts, again)]
+    columns = doc, digests, firsts - words.offsets[doc], ends - firsts, again, variants
+    return [column[once] for column in columns]
 
 
 def _digests(words: np.ndarray, begins: np.ndarray, opens: np.ndarray) -> list[np.ndarray]:

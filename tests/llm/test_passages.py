@@ -64,6 +64,20 @@ def test_a_passage_without_stops_or_capitals_goes_but_for_its_ragged_ends(spark)
     assert second.split()[-20:] == texts[1].split()[-20:]
 
 
+def test_passages_that_begin_and_end_inside_sentences_go_to_the_word(spark):
+    random, texts, expected = Random(5), [], []
+    for n_words in [29, 30, 31, *range(51, 61)]:
+        source = " ".join(f"{' '.join(words(random, 20))}." for _ in range(5))
+        passage = " ".join(source.split()[3 : 3 + n_words])
+        # This part comes first, and must not hide the longer match with the source.
+        part = " ".join(source.split()[5:30])
+        copy = f"before{n_words} {passage} after{n_words}"
+        texts += [part, source, copy]
+        expected += [part, source, copy if n_words < 30 else f"before{n_words} after{n_words}"]
+    with settings(spark, AS_IF_LARGE):
+        assert cleaned(spark, texts) == expected
+
+
 def test_short_stock_phrases_stay(spark):
     random, footer = Random(3), "All rights reserved. Read more below."
     texts = [f"{footer}\n{prose(random, 4)}\n{footer}" for _ in range(10)]
