@@ -68,7 +68,8 @@ def remove_repeats(
     the earliest. Rows that tie in both, such as repeated rows, all keep theirs.
 
     Every row is returned with all its columns, however long its text. A null or empty text stays as
-    it is, and a copy of an earlier document becomes empty. No documents give no rows.
+    it is, and a copy of an earlier document becomes empty, however short it is. Other repeats of
+    fewer than ``min_words`` words in a row stay, even whole lines. No documents give no rows.
 
     Args:
         docs: ``doc_id``, ``text`` and the rank.
@@ -104,7 +105,7 @@ def remove_repeats(
 def _repeats(rows: DataFrame, unit: Unit, min_words: int) -> DataFrame:
     """Per document that repeats enough: those ``units``, by their ``first`` word and length."""
     texts = rows.select(valid_text("row.text").alias("text"), *_KEY)
-    found = _matches(texts, partial(_hash_units, unit=unit))
+    found = _matches(texts, partial(_hash_units, unit=unit, min_words=min_words))
     if unit == "sentence":
         width = max(min_words, _MIN_WINDOW)
         stretches = _matches(texts, partial(_hash_stretches, width=width))
@@ -148,7 +149,7 @@ def _matches(texts: DataFrame, hash_units: Callable[..., list[np.ndarray]]) -> D
     return materialize_steps(texts.sparkSession, match)
 
 
-def _hash_units(texts: pa.Array, unit: Unit) -> list[np.ndarray]:
+def _hash_units(texts: pa.Array, unit: Unit, min_words: int) -> list[np.ndarray]:
     """The paragraphs, lines or sentences of some texts, as ``_listed``."""
     words = Words.of(pc.utf8_lower(texts))
     content, hashes = words.texts.values, words.hashes()
@@ -167,6 +168,12 @@ def _hash_units(texts: pa.Array, unit: Unit) -> list[np.ndarray]:
     else:
         kinds = [(opens, opens)]
     found = [_digests(hashes.values, *kind) for kind in kinds]
+    # A short text is also a unit that counts as long enough. Inverted hashes keep it from matching
+    # anything but another whole text.
+    is_short = (hashes.lengths > 0) & (hashes.lengths < min_words)
+    short, firsts = hashes.take(np.flatnonzero(is_short)), hashes.offsets[:-1][is_short]
+    opens_text = run_starts(short.owners())
+    found.append([firsts, firsts + min_words, _digests(~short.values, opens_text, opens_text)[-1]])
     return _listed(hashes, *map(np.concatenate, zip(*found)))
 
 
@@ -257,6 +264,7 @@ def _cut(texts: pa.Array, units: pa.Array, min_words: int) -> pa.Array:
         gap_starts = np.append(0, words.ends[own] - origin)
         gap_ends = np.append(words.starts[own] - origin, len(content))
         runs = _long_runs(firsts[number], firsts[number] + lengths[number], min_words)
+        runs = [(first, min(end, len(gap_starts) - 1)) for first, end in runs]
         text, removed = _without(content.tobytes(), runs, gap_starts, gap_ends)
         shortened.append(text)
         spans += removed

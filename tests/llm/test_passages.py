@@ -84,6 +84,12 @@ def test_short_stock_phrases_stay(spark):
     assert cleaned(spark, texts) == texts
 
 
+@pytest.mark.parametrize("unit", ["sentence", "line"])
+def test_a_short_copy_of_a_whole_document_becomes_empty(spark, unit):
+    texts = ["Tako miru.\nSenba lodi.", "tako  MIRU.\nSenba lodi.\n", "Senba lodi.", "Senba lodi."]
+    assert cleaned(spark, texts, unit=unit) == [texts[0], "", texts[2], ""]
+
+
 def test_odd_and_very_long_texts(spark):
     long = long_text()
     ending = long[long.index(". ", len(long) - 600) + 2 :]
