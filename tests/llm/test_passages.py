@@ -78,6 +78,16 @@ def test_passages_that_begin_and_end_inside_sentences_go_to_the_word(spark):
         assert cleaned(spark, texts) == expected
 
 
+def test_a_long_run_of_a_few_words_goes_whatever_its_length(spark):
+    # Made-up junk: no stops, and in most texts no word that ends a clause.
+    random, texts, expected = Random(6), [], []
+    for number in range(6):
+        run = random.choices(words(random, 3), k=150)
+        texts += [" ".join(run), " ".join([f"own{number}", *run[7:142]])]
+        expected += [" ".join(run), f"own{number}"]
+    assert cleaned(spark, [*texts, "ta ko " * 40]) == [*expected, "ta ko"]
+
+
 def test_short_stock_phrases_stay(spark):
     random, footer = Random(3), "All rights reserved. Read more below."
     texts = [f"{footer}\n{prose(random, 4)}\n{footer}" for _ in range(10)]
