@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 # The names under which one-line notices refer to each licence.
 _NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3", "AGPLv3"],
@@ -107,6 +109,31 @@ code form or as a compiled binary, for any purpose, commercial or non-commercial
 means.""",
 }
 
+# The whole texts of the long licences. Older versions are here so as not to pass for newer ones.
+_LONG_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in sorted((files(__package__) / "license_texts").iterdir(), key=str)
+}
+
+# The AGPL shares most of its text with the GPL, and would pass for it. Its template is that shared
+# text under its own name; these are the openings of the paragraphs that only the GPL has.
+_NOT_IN_AGPL = (
+    "To protect your rights",
+    "For example, if you distribute",
+    "For the developers' and authors'",
+    "Some devices are designed",
+    "Finally, every program",
+    "If the program does terminal",
+    "<program>",
+    "The hypothetical commands",
+    "The GNU General Public License does not permit",
+)
+_LONG_TEXTS["AGPL-3.0"] = "\n\n".join(
+    paragraph.replace("GNU General", "GNU Affero General").replace("GNU GEN", "GNU AFFERO GEN")
+    for paragraph in _LONG_TEXTS["GPL-3.0"].split("\n\n")
+    if not paragraph.lstrip().startswith(_NOT_IN_AGPL)
+)
+
 # A reservation of all rights is no licence, so SPDX has no identifier for it.
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -125,4 +152,5 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
         for opening in _OPENINGS
     ),
     (ALL_RIGHTS_RESERVED, "All rights reserved."),
+    *_LONG_TEXTS.items(),
 )

@@ -4,18 +4,18 @@ A file's notices are compared with licence templates by the cosine of sparse TF-
 is a join on their terms. A file that declares nothing inherits from the nearest directory above it
 that has a licence file, which is a join on the ancestors of its directory.
 
-Headers repeat a great deal, so each distinct set of notices is scored once. Texts are read once and
-never shuffled.
+Headers repeat a great deal, so each distinct set of notices is scored once. Texts are read once, and
+only their notices are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmill.llm.license_templates import TEMPLATES
+from starmill.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from starmill.operators.dedupe import one_per_key
 from starmill.operators.frames import local_frame
 from starmill.operators.joins import Spread, lookup
@@ -29,8 +29,8 @@ MAX_TEMPLATE_CHARACTERS = 8 << 20
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)?)?(\.(txt|md|rst|lesser))?$"
 
-# Words of which every notice has at least one, in lower case.
-_CUES = ("licen", "copyright", "rights reserved", "public domain", "ed under", "warrant")
+# Words of which every notice has at least one, in lower case. A line may end between two.
+_CUE = r"licen|copyright|rights\s++reserved|public\s++domain|ed\s++under|warrant"
 
 # A comment between delimiters, or a run of lines that start with a comment mark. Nothing in it
 # backtracks, so the time to scan a text is linear in its length.
@@ -38,6 +38,20 @@ _COMMENT = (
     r"(?m)/\*(?:[^*]++|\*(?!/))*+|<!--(?:[^-]++|-(?!->))*+"
     r"|(?:^[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?)++"
 )
+_DOCSTRING = r"(?s)(\"{3}|'{3}).*?(?:\1|\z)"
+
+_BLANK_LINES = r"\n(?:[^\S\n]*+\n)++"
+_SENTENCE_END = r"(?<=[.!?])\s++"
+_ANY_DISTANCE = 2**31 - 1
+
+# Nothing marks where a notice in plain text ends, so a text is split in several ways. The parts
+# with a cue are joined, with all between them, up to each of these distances; 0 joins none.
+_SPLITS = {
+    _BLANK_LINES: (0, 1, _ANY_DISTANCE),
+    r"\n": (0, 10),
+    f"{_SENTENCE_END}|{_BLANK_LINES}": (0, 2),
+    rf"{_SENTENCE_END}|\n": (0,),
+}
 
 # Who holds the copyright says nothing about the licence.
 _HOLDER = r"copyright[ \t]++(?:\(c\)|©|\d{4})(?:(?!all rights|licen|released)[^\n])*+"
@@ -52,11 +66,13 @@ def scan_licenses(
 ) -> DataFrame:
     """Give each file the licence that it declares, or else the one that it inherits.
 
-    A notice is any comment or line that speaks of licensing, wherever in the text it stands, or the
-    whole text of a licence file such as ``LICENSE`` or ``COPYING.md``. Each notice takes its most
-    similar template, and of a file's notices the one that matches the most text wins. Ties, also
-    between the licence files of one directory, go to the least name. A licence file that matches
-    nothing declares ``NOASSERTION``, so files under it don't inherit from further up.
+    A notice is any comment, docstring, paragraph, line or sentence that speaks of licensing, or a
+    run of neighbouring ones, wherever in the text it stands, or the whole text of a licence file
+    such as ``LICENSE`` or ``COPYING.md``. Each notice takes its most similar template, and of a
+    file's notices the one that matches the most text wins, though any licence beats a mere
+    reservation of rights. Ties, also between the licence files of one directory, go to the least
+    name. A licence file that matches nothing declares ``NOASSERTION``, so files under it don't
+    inherit from further up.
 
     Every row gets one result row, also if it is repeated. A null or empty text declares nothing, a
     null path inherits nothing, and all null repositories count as one. No files give no rows, and
@@ -87,8 +103,32 @@ def scan_licenses(
     return materialize_steps(files.sparkSession, scan)
 
 
-def _has_cue(text: Column) -> Column:
-    return F.array_contains(F.array([text.contains(cue) for cue in _CUES]), True)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, without computing the value again wherever it is read."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _stretches(text: Column, separator: str, distances: Sequence[int]) -> Column:
+    """The longest runs of a text's parts in which cues are at most each of the distances apart."""
+
+    def within(parts: Column, cued: Column, distance: int) -> Column:
+        def is_far(gap: Column) -> Column:
+            return F.coalesce(gap > distance, F.lit(True))
+
+        firsts = F.filter(cued, lambda place, i: is_far(place - F.get(cued, i - 1)))
+        lasts = F.filter(cued, lambda place, i: is_far(F.get(cued, i + 1) - place))
+        return F.zip_with(
+            firsts, lasts, lambda a, b: F.array_join(F.slice(parts, a, b - a + 1), "\n")
+        )
+
+    def of_parts(parts: Column) -> Column:
+        places = F.transform(parts, lambda part, i: F.when(part.rlike(_CUE), i + 1))
+        return _once(
+            F.filter(places, lambda place: place.isNotNull()),
+            lambda cued: F.concat(*(within(parts, cued, distance) for distance in distances)),
+        )
+
+    return _once(F.split(text, separator), of_parts)
 
 
 def _with_notices(files: DataFrame) -> DataFrame:
@@ -102,8 +142,12 @@ def _with_notices(files: DataFrame) -> DataFrame:
         F.lower("text").alias("text"),
     )
     text = F.col("text")
-    parts = F.concat(F.regexp_extract_all(text, F.lit(_COMMENT), 0), F.split(text, "\n"))
-    noticed = F.when(_has_cue(text), F.filter(parts, _has_cue)).otherwise(F.array())
+    marked = F.concat(*(F.regexp_extract_all(text, F.lit(p), 0) for p in (_COMMENT, _DOCSTRING)))
+    parts = F.concat(
+        F.filter(marked, lambda part: part.rlike(_CUE)),
+        *(_stretches(text, *split) for split in _SPLITS.items()),
+    )
+    noticed = F.when(text.rlike(_CUE), parts).otherwise(F.array())
     whole = F.array(F.when(F.col("is_license_file"), text))
     # The repository is the first step of every directory, so nothing is inherited across two.
     directory = "concat(array(to_json(array(repo))), slice(steps, 1, greatest(size(steps) - 1, 0)))"
@@ -169,7 +213,8 @@ def _best_matches(
     )
     by_notice = one_per_key(cosines, ["digest", "notice"], [F.desc("similarity"), "license"])
     matched = F.round(F.col("similarity") * F.col("template_length"), 6)
-    best = one_per_key(by_notice, ["digest"], [matched.desc(), "license"])
+    reserved = F.col("license") == ALL_RIGHTS_RESERVED
+    best = one_per_key(by_notice, ["digest"], [reserved, matched.desc(), "license"])
     return best.select("digest", "license", "similarity")
 
 

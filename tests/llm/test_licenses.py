@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from importlib.resources import files as resources
 from itertools import pairwise
-from textwrap import indent
+from random import Random
+from textwrap import fill, indent
 
 import pytest
 
 from starmill.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from starmill.llm.licenses import UNRECOGNISED, scan_licenses
-from tests.llm.corpus import ODD_TEXTS, long_text, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, long_text, prose, with_clashing_columns
 from tests.support import AS_IF_LARGE, frame, rows_of, settings
 
 FILES = {"doc_id": "bigint", "repo": "string", "path": "string", "text": "string"}
@@ -41,6 +43,44 @@ def test_notices_are_recognised_wherever_they_stand(spark):
     assert rows_of(found, "doc_id", "license") == list(enumerate(notices.values()))
 
 
+def test_headers_outside_comments_are_scored_whole(spark):
+    other, expected = prose(Random(1), 60), {}
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "GPL-2.0", "GPL-3.0", "LGPL-2.1"):
+        line = " ".join(FULL_TEXT[name].split())
+        wrapped = fill(line, 76)
+        in_paragraphs = ".\r\n\r\n".join(fill(sentence, 76) for sentence in line.split(". "))
+        layouts = [
+            f"{wrapped}\n\n{other}",
+            f'"""{wrapped}\n"""\nimport os',
+            f"{other}\n\n{in_paragraphs}\n\n{other}",
+            f"{fill(other)}\n{wrapped}\n{fill(other)}",
+            f"{other} {line} {other}",
+        ]
+        expected |= dict.fromkeys(layouts, name)
+    expected |= {
+        "Foo is a small parser for dates. Released under the MIT License.": "MIT",
+        "Foo is a small parser for dates. Released\nunder the ISC\nLicense. It is fast.": "ISC",
+        "Copyright 2020 Foo. All rights reserved. Licensed under the MIT License.": "MIT",
+        f"{other} The shop lost its licence. It had traded under a new name.": None,
+    }
+    found = scan(spark, [("r", "file", text) for text in expected])
+    assert rows_of(found, "doc_id", "license") == list(enumerate(expected.values()))
+
+
+def test_long_licences_are_told_apart_by_their_whole_text(spark):
+    folder = resources("starmill.llm") / "license_texts"
+    names = ["GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "Apache-2.0", "MPL-2.0"]
+    cases = []
+    for name in names:
+        text = (folder / f"{name}.txt").read_text()
+        without_appendix = text.partition("END OF TERMS AND CONDITIONS")[0]
+        cases += [(name, "COPYING", text), (name, "LICENSE", without_appendix), (name, "a", text)]
+    found = scan(spark, cases)
+    assert rows_of(found, "doc_id", "license", "declared_in") == [
+        (doc_id, name, path) for doc_id, (name, path, _) in enumerate(cases)
+    ]
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates = [("A", "free license for all for good"), ("B", "strict license for nobody")]
     notice = "a free license for all"
