@@ -4,8 +4,8 @@ A file's notices are compared with licence templates by the cosine of sparse TF-
 is a join on their terms. A file that declares nothing inherits from the nearest directory above it
 that has a licence file, which is a join on the ancestors of its directory.
 
-Headers repeat a great deal, so each distinct set of notices is scored once. Texts are read once, and
-only their notices are shuffled.
+Headers repeat a great deal, so each distinct set of notices is scored once. Texts are read once,
+and only their notices are shuffled.
 """
 
 from __future__ import annotations
