@@ -72,8 +72,9 @@ def rows_with_keys(read: Reader, table: Table, key: str, wanted: DataFrame) -> D
     """The rows of a measured table whose ``key`` is in the one column of ``wanted``.
 
     Keys mostly count up, so most of a batch lies above all stored ones and never reaches the join.
-    The rest is stored, which lets Spark broadcast it if its size allows, and is only joined with
-    the folders whose range holds one of them.
+    But where several counters run side by side, nearly all of it does. So the rest is stored as the
+    bits of 64-key words, which Spark broadcasts if their size allows, and is only joined with the
+    folders whose range holds one of them.
     """
     ranges = {
         folder: (extent.least_key, extent.greatest_key)
@@ -84,13 +85,15 @@ def rows_with_keys(read: Reader, table: Table, key: str, wanted: DataFrame) -> D
         return read(Table(table.schema))
     # Between two cuts, all keys lie in the ranges of the same folders.
     *cuts, beyond = sorted({cut for low, high in ranges.values() for cut in (low, high + 1)})
+    word, bit = F.shiftright(key, 6), F.expr(f"shiftleft(1L, int({key} & 63))")
     seen = Observation()
     old = materialize(
         wanted.toDF(key)
         .where(F.col(key).between(cuts[0], beyond - 1))
-        .withColumn("stretch", _count_not_above(cuts, F.col(key)))
+        .groupBy(word.alias("_word"), _count_not_above(cuts, F.col(key)).alias("stretch"))
+        .agg(F.bit_or(bit).alias("_bits"))
         .observe(seen, F.collect_set("stretch").alias("stretches"))
-        .select(key)
+        .drop("stretch")
     )
     hit = sorted(seen.get["stretches"])
 
@@ -99,7 +102,8 @@ def rows_with_keys(read: Reader, table: Table, key: str, wanted: DataFrame) -> D
         return bisect_left(hit, first) < bisect_right(hit, last)
 
     holding = Table(table.schema, [folder for folder, bounds in ranges.items() if is_hit(*bounds)])
-    return read(holding).join(old, key, "left_semi")
+    is_wanted = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return read(holding).join(old, is_wanted, "left_semi")
 
 
 def _count_not_above(cuts: list[int], value: Column) -> Column:

@@ -51,7 +51,8 @@ def offer_facts(warehouse: Warehouse, draft: DataFrame) -> Offer:
     before = warehouse.snapshot()
     added = warehouse.write(FACT_SALES, conform(draft, FACT_FILE), ["insert_date"])
     rows = warehouse.read(replace(added, schema=before[FACT_SALES].schema))
-    clashes = stored_facts_among(warehouse, before[FACT_SALES], rows.select("sales_id"))
+    stored = stored_facts_among(warehouse, before[FACT_SALES], rows.select("sales_id"))
+    clashes = materialize(stored.select("sales_id", "insert_date"))
     keyed = new_fact_constraints(warehouse, before, rows, clashes)
     sound, dated, after = concurrently(
         warehouse.spark,
@@ -89,7 +90,8 @@ def _violations(rows: DataFrame, judged: DataFrame, clashes: DataFrame) -> DataF
     nulls = {f"{name}:null": F.col(name).isNull() for name in ("sales_id", "insert_date")}
     of_keys = F.array_compact(F.array([f"_{key}" for key in failed]))
     listed = F.concat(of_keys, labels_that_hold(nulls))
-    stored = clashes.selectExpr("sales_id", "insert_date as stored_on")
+    # Every clash has an offending row, so a broadcast would move as many rows as a shuffle.
+    stored = clashes.selectExpr("sales_id", "insert_date as stored_on").hint("merge")
     offending = marked.select(*rows.columns, listed.alias("problems")).where("size(problems) > 0")
     return lookup(offending, stored, ["sales_id"]).select(*offending.columns, "stored_on")
 

@@ -243,6 +243,16 @@ def test_a_redelivery_is_only_looked_for_in_the_folders_that_can_hold_it(spark,
     assert probe(45) == probe() == ([], [])
 
 
+def test_ids_of_parallel_counters_are_looked_for_many_at_a_time(spark, warehouse):
+    first_till, second_till = -5000, 10**12
+    offer_facts(warehouse, facts(spark, 1, first_till, first_till + 1, second_till))
+    wanted = spark.range(first_till + 1, first_till + 6401).toDF("sales_id")
+    found = stored_facts_among(warehouse, warehouse.snapshot()[FACT_SALES], wanted)
+    assert rows_of(found, "sales_id") == [(first_till + 1,)]
+    probes = [path for path in found.inputFiles() if "/dm/fact_sales/" not in path]
+    assert spark.read.parquet(*probes).count() == 101
+
+
 def test_a_draft_with_a_stored_id_or_any_other_fault_is_refused_whole(spark, warehouse):
     first, second = date(2020, 1, 1), date(2020, 1, 2)
     assert offer_facts(warehouse, facts(spark, 1, 1, 5)).violations is None
