@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,17 @@ from starmill.functions.money import line_total
 from starmill.model.calendar import Calendar
 from starmill.model.people import CUSTOMER, EMPLOYEE
 from starmill.model.products import current_prices
-from starmill.operators.dedupe import one_per_key
+from starmill.operators.dedupe import one_per_key, split_contested
 from starmill.operators.history import VersionedDimension, version_periods
-from starmill.operators.joins import Spread, lookup, lookup_as_of, search_as_of
+from starmill.operators.joins import (
+    Lookup,
+    Spread,
+    is_small,
+    lookup,
+    lookup_all,
+    lookup_as_of,
+    search_as_of,
+)
 from starmill.schemas import FACT_SALES_SCHEMA, SALES, Schema
 
 ROLES = ("customer", "employee", "product")
@@ -34,6 +43,31 @@ def first_deliveries(sales: DataFrame) -> DataFrame:
     return one_per_key(sales, ["salesid"], ["batchid"])
 
 
+def _as_of(
+    join: Callable[..., DataFrame], periods: DataFrame, key: str, id_: str, day: str = "batchid"
+) -> Lookup:
+    return Lookup(periods, key, partial(join, row_key=key, period_key=id_, day=day))
+
+
+def _customer_of(periods: DataFrame, day: str = "batchid") -> Lookup:
+    return _as_of(lookup_as_of, periods, "customerid", CUSTOMER.id, day)
+
+
+def _employee_of(periods: DataFrame, day: str = "batchid") -> Lookup:
+    return _as_of(lookup_as_of, periods, "salespersonid", EMPLOYEE.id, day)
+
+
+def price_then(prices: DataFrame) -> Lookup:
+    """Finds the ``price_periods`` row of a sale's batch."""
+    # People change now and then, but a price may change with every batch.
+    return _as_of(search_as_of, prices, "productid", "product_id")
+
+
+def price_now(products: DataFrame) -> Lookup:
+    """``price_then`` by the product dimension itself, which no later batch may have touched."""
+    return _as_of(lookup_as_of, current_prices(products), "productid", "product_id")
+
+
 @dataclass(frozen=True)
 class Sales:
     """The ``first_deliveries`` of staged sales, on their way through the dimension lookups.
@@ -56,6 +90,19 @@ class Sales:
         unneeded = SALES.columns[SALES.columns.index(up_to) + 1 :]
         return cls(first_deliveries(staged.drop(*unneeded)), staged)
 
+    @classmethod
+    def unseen(cls, staged: DataFrame, loaded: DataFrame | None = None) -> Sales:
+        """``of`` staged sales ``without`` the loaded ones, shuffling only the contested sales."""
+
+        def settled(rows: DataFrame) -> Sales:
+            return cls.of(rows) if loaded is None else cls.of(rows).without(loaded)
+
+        if is_small(staged):
+            return settled(staged)
+        taken = None if loaded is None else loaded.select("sales_id")
+        alone, contested = split_contested(staged, "salesid", taken)
+        return cls(alone.unionByName(settled(contested).rows), staged)
+
     def without(self, loaded: DataFrame) -> Sales:
         """Drop the sales whose id is among the ``sales_id`` of ``loaded``."""
         # Catalyst would push an anti join below the deduplication, and with it every copy of a
@@ -65,26 +112,21 @@ class Sales:
 
     def with_customer(self, periods: DataFrame, day: str = "batchid") -> Sales:
         """Add the columns of the customer's period that contains ``day``."""
-        return self._as_of(lookup_as_of, periods, "customerid", CUSTOMER.id, day)
+        return self.with_all(_customer_of(periods, day))
 
     def with_employee(self, periods: DataFrame, day: str = "batchid") -> Sales:
         """Add the columns of the salesperson's period that contains ``day``."""
-        return self._as_of(lookup_as_of, periods, "salespersonid", EMPLOYEE.id, day)
+        return self.with_all(_employee_of(periods, day))
 
     def priced(self, prices: DataFrame) -> Sales:
         """Add the columns of the ``price_periods`` row of each sale's batch, and ``total_price``.
 
         The till's own ``totalprice`` plays no part.
         """
-        # People change now and then, but a price may change with every batch.
-        return self._as_of(search_as_of, prices, "productid", "product_id", "batchid")._totalled()
-
-    def priced_now(self, products: DataFrame) -> Sales:
-        """``priced`` by the product dimension itself, which no later batch may have touched."""
-        prices = current_prices(products)
-        return self._as_of(lookup_as_of, prices, "productid", "product_id", "batchid")._totalled()
+        return self.with_all(price_then(prices)).totalled()
 
-    def _totalled(self) -> Sales:
+    def totalled(self) -> Sales:
+        """Add ``total_price``, once ``product_price`` has been looked up."""
         total = line_total(F.col("quantity"), F.col("product_price"), F.col("discount"))
         return self.adding(total_price=total)
 
@@ -92,26 +134,26 @@ class Sales:
         """Add computed columns."""
         return replace(self, rows=self.rows.withColumns(columns))
 
-    def _as_of(
-        self, join: Callable[..., DataFrame], periods: DataFrame, key: str, id_: str, day: str
-    ) -> Sales:
+    def with_all(self, *lookups: Lookup) -> Sales:
+        """Add the columns of some lookups, which share one shuffle of the sales."""
         # Catch-all accounts and best sellers are salted where a dimension is too big to broadcast.
         spread = Spread(like=self.staged, by="salesid")
-        rows = join(self.rows, periods, row_key=key, period_key=id_, day=day, spread=spread)
-        return replace(self, rows=rows)
+        return replace(self, rows=lookup_all(self.rows, lookups, spread, as_many=self.staged))
 
 
 def build_facts(
-    sales: Sales, customers: DataFrame, employees: DataFrame, calendar: Calendar
+    sales: Sales, price: Lookup, customers: DataFrame, employees: DataFrame, calendar: Calendar
 ) -> DataFrame:
-    """Priced sales that carry ``sk_product``, as rows of ``FACT_FILE``.
+    """Sales as rows of ``FACT_FILE``, with a ``price`` that carries ``sk_product``.
 
     Each sale takes the versions that were current after its own batch, whatever its date and
     however far the dimensions have moved on since. What matches nothing gives a null key.
     """
+    employee = _employee_of(version_periods(EMPLOYEE, employees, EMPLOYEE.key))
+    customer = _customer_of(version_periods(CUSTOMER, customers, CUSTOMER.key))
     return (
-        sales.with_employee(version_periods(EMPLOYEE, employees, EMPLOYEE.key))
-        .with_customer(version_periods(CUSTOMER, customers, CUSTOMER.key))
+        sales.with_all(price, employee, customer)
+        .totalled()
         .adding(sk_date=calendar.key(F.col("salesdate")))
         .rows.selectExpr(
             "sk_date",

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.scratch import materialize
+
+# Contested keys are marked in 2 ** 26 bits, so at most 2 ** 20 words are ever broadcast.
+_MARK_BITS = 26
+
 
 def top_per_key(
     frame: DataFrame, key: Sequence[str], order: Sequence[Column | str], n: int, position: str
@@ -30,3 +35,22 @@ def one_per_key(
     """
     ties = [F.asc_nulls_last(name) for name in frame.columns if name not in key]
     return top_per_key(frame, key, [*prefer, *ties], 1, "_choice").drop("_choice")
+
+
+def split_contested(
+    frame: DataFrame, key: str, taken: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely have their integer key to themselves, and all the others.
+
+    A key is contested if it repeats or is in the one column of ``taken``. Only keys are shuffled to
+    find that out. Keys may share a mark, which merely puts more rows among the others.
+    """
+    word = f"shiftright(coalesce({key}, 0L) & {2**_MARK_BITS - 1}, 6)"
+    bit = f"shiftleft(1L, int(coalesce({key}, 0L) & 63))"
+    keys = frame.select(key) if taken is None else frame.select(key).union(taken)
+    contested = keys.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1")
+    marks = contested.groupBy(F.expr(f"{word} as _word")).agg(F.expr(f"bit_or({bit}) as _marks"))
+    marked = frame.join(F.broadcast(materialize(marks)), F.expr(f"{word} = _word"), "left")
+    is_alone = F.expr(f"(coalesce(_marks, 0L) & {bit}) = 0")
+    alone, others = (marked.where(side).select(frame.columns) for side in (is_alone, ~is_alone))
+    return alone, others

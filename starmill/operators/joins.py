@@ -9,18 +9,22 @@ don't matter. Beyond that size the join shuffles, and two things keep a hot key
   shuffles of its own, and the looked-up side, which usually comes out of an aggregate or window on
   the key, would share its shuffle. Joining on a hash of the key in addition to the key changes no
   result, but gives the join a partitioning that no other step has.
+
+Each such join shuffles all rows again. ``lookup_all`` lets several of them share one shuffle.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from math import prod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.session import broadcast_limit, shuffle_partitions
+from starmill.session import broadcast_limit, concurrently, shuffle_partitions
 
 # Into how many parts one partition's fair share of rows is cut. Smaller parts even out better when
 # they are hashed to partitions.
@@ -35,6 +39,10 @@ _INFLATION = 4
 # Periods start on different days, and there are fewer than 2 ** 22 days from year 1 to year 9999.
 _HALVINGS = 22
 
+# About how many rows one task of a grid takes, and how many of each table it holds in memory.
+_ROWS_PER_CELL = 4_000_000
+_ROWS_PER_SLICE = 1_500_000
+
 
 @dataclass(frozen=True)
 class Spread:
@@ -50,17 +58,135 @@ class Spread:
     by: str = "monotonically_increasing_id()"
 
 
+@dataclass(frozen=True)
+class _Grid:
+    """One partitioning that serves joins on several keys.
+
+    Each table is cut into slices by a hash of its key, and there is a partition, or *cell*, for
+    every combination of slices. A row goes to the one cell that has the slices of all its keys.
+    The rows of a hot key are dealt out over all slices, so every cell gets that key's table rows.
+
+    Attributes:
+        n_slices: Into how many slices a table is cut, by the rows' column that points to it.
+        hot: The hashes of each such column's hot keys.
+        by: See ``Spread``.
+    """
+
+    n_slices: Mapping[str, int]
+    hot: Mapping[str, Sequence[int]]
+    by: str
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows in their cells, whose number is ``_route``."""
+        steps = []
+        for axis in self.n_slices:
+            own, salted = self._slice(axis, axis), self._slice(axis, self.by)
+            steps.append(f"if({self._is_hot(axis, axis)}, {salted}, {own}) * {self._stride(axis)}")
+        routed = rows.selectExpr("*", f"{' + '.join(steps)} as _route")
+        return routed.repartitionById(prod(self.n_slices.values()), "_route")
+
+    def copied(self, table: DataFrame, key: str, axis: str) -> DataFrame:
+        """A table's rows in every cell that may ask for them, whose number is ``_table_route``."""
+        n_cells, stride = prod(self.n_slices.values()), self._stride(axis)
+        of_first = [cell for cell in range(n_cells) if cell // stride % self.n_slices[axis] == 0]
+        is_hot = self._is_hot(axis, key)
+        cells = f"if({is_hot}, sequence(0, {n_cells - 1}), array({', '.join(map(str, of_first))}))"
+        route = f"_cell + if({is_hot}, 0, {self._slice(axis, key)} * {stride}) as _table_route"
+        copies = table.selectExpr("*", f"explode({cells}) as _cell")
+        routed = copies.selectExpr("*", route).drop("_cell")
+        # A slice is bounded, and hashing it spares the rows a sort for each table.
+        return routed.repartitionById(n_cells, "_table_route").hint("shuffle_hash")
+
+    def _stride(self, axis: str) -> int:
+        return prod(list(self.n_slices.values())[: list(self.n_slices).index(axis)])
+
+    def _slice(self, axis: str, value: str) -> str:
+        return f"int(pmod(xxhash64({value}, {self._stride(axis)}), {self.n_slices[axis]}))"
+
+    def _is_hot(self, axis: str, key: str) -> str:
+        listed = ", ".join(map(str, self.hot[axis]))
+        return f"hash({key}) in ({listed})" if listed else "false"
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """One of the left joins of ``lookup_all``.
+
+    Attributes:
+        table: What is looked up.
+        row_key: The rows' column that points to it, of the same type as its key.
+        join: Takes the rows, the table and a ``spread``, and joins them.
+    """
+
+    table: DataFrame
+    row_key: str
+    join: Callable[..., DataFrame]
+
+    @classmethod
+    def on(cls, table: DataFrame, key: str) -> Lookup:
+        """A ``lookup`` on a column that both sides have."""
+        return cls(table, key, partial(lookup, on=[key]))
+
+
+def lookup_all(
+    rows: DataFrame, lookups: Sequence[Lookup], spread: Spread, as_many: DataFrame | None = None
+) -> DataFrame:
+    """Make several lookups, each by another column of the rows, shuffling the rows only once.
+
+    The tables that are too large to broadcast are copied into the cells of a ``_Grid``. If the
+    copies would outnumber the row moves that they save, the joins are made one by one, in order.
+    ``as_many`` is about as long as ``rows``, for when those are costly to count.
+    """
+    large = [each for each in lookups if not is_small(each.table)]
+    grid = _grid_for(rows if as_many is None else as_many, large, spread)
+    if grid:
+        rows = grid.dealt(rows)
+    for each in large:
+        rows = each.join(rows, each.table, spread=grid or spread)
+    rows = rows.drop("_route")
+    # Broadcast columns are added last, so that no shuffle carries them.
+    for each in lookups:
+        if each not in large:
+            rows = each.join(rows, each.table, spread=None)
+    return rows
+
+
+def _grid_for(rows: DataFrame, lookups: Sequence[Lookup], spread: Spread) -> _Grid | None:
+    """The smallest grid that keeps the cluster busy and bounds its tasks, if it is worthwhile."""
+    if len(lookups) < 2:
+        return None
+    spark, axes = rows.sparkSession, [each.row_key for each in lookups]
+    n_rows, *counts = concurrently(spark, rows.count, *[each.table.count for each in lookups])
+    sizes, n_slices = dict(zip(axes, counts)), dict.fromkeys(axes, 1)
+
+    def slice_size(axis: str) -> float:
+        return max(sizes[axis], 1) / n_slices[axis]
+
+    def hot_keys(axis: str) -> list[int]:
+        found = _hot_routes(spread, f"hash({axis})") if n_slices[axis] > 1 else {}
+        return [route for routes in found.values() for route in routes]
+
+    n_cells = max(2 * spark.sparkContext.defaultParallelism, n_rows / _ROWS_PER_CELL)
+    while prod(n_slices.values()) < n_cells or max(map(slice_size, axes)) > _ROWS_PER_SLICE:
+        n_slices[max(axes, key=slice_size)] += 1
+    n_copies = prod(n_slices.values()) * sum(map(slice_size, axes)) - sum(counts)
+    if n_copies >= (len(axes) - 1) * n_rows:
+        return None
+    hot = concurrently(spark, *[partial(hot_keys, axis) for axis in axes])
+    return _Grid(n_slices, dict(zip(axes, hot)), spread.by)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    spread: Spread | None = None,
+    spread: Spread | _Grid | None = None,
 ) -> DataFrame:
     """A 'left' or 'inner' join to a table with at most one row per key; key types must be equal."""
     rows, table = _routed(rows, on, table, on, spread)
     table = table.withColumnRenamed("_table_route", "_route")
-    return rows.join(table, [*on, "_route"], how).drop("_route")
+    return _unrouted(rows.join(table, [*on, "_route"], how), spread)
 
 
 def lookup_as_of(
@@ -70,7 +196,7 @@ def lookup_as_of(
     row_key: str,
     period_key: str,
     day: str,
-    spread: Spread | None = None,
+    spread: Spread | _Grid | None = None,
 ) -> DataFrame:
     """Add to each row the columns of the period of its key that contains its ``day``.
 
@@ -86,7 +212,7 @@ def lookup_as_of(
         and {day} >= valid_from and ({day} < valid_to or valid_to is null)"""
     )
     joined = rows.join(periods, matches, "left")
-    return joined.drop("valid_from", "valid_to", "_route", "_table_route")
+    return _unrouted(joined.drop("valid_from", "valid_to", "_table_route"), spread)
 
 
 def search_as_of(
@@ -96,7 +222,7 @@ def search_as_of(
     row_key: str,
     period_key: str,
     day: str,
-    spread: Spread | None = None,
+    spread: Spread | _Grid | None = None,
 ) -> DataFrame:
     """The result of ``lookup_as_of``, for keys that have many periods.
 
@@ -132,9 +258,14 @@ def _routed(
     row_key: Sequence[str],
     table: DataFrame,
     table_key: Sequence[str],
-    spread: Spread | None,
+    spread: Spread | _Grid | None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Both sides with their extra join column: the key's hash, plus a salt if the key is hot."""
+    """Both sides with their extra join column: the key's hash, plus a salt if the key is hot.
+
+    In a grid that column is the cell, which the rows already have.
+    """
+    if isinstance(spread, _Grid):
+        return rows, spread.copied(table, table_key[0], axis=row_key[0])
     route, table_route = (f"bigint(hash({', '.join(key)}))" for key in (row_key, table_key))
     if spread and not is_small(table) and (hot := _hot_routes(spread, route)):
         last_route = f"{table_route} + {_n_salts(table_route, hot)} - 1"
@@ -146,6 +277,11 @@ def _routed(
     )
 
 
+def _unrouted(joined: DataFrame, spread: Spread | _Grid | None) -> DataFrame:
+    """Drop the extra join column, unless the next join in a grid needs it."""
+    return joined if isinstance(spread, _Grid) else joined.drop("_route")
+
+
 def _hot_routes(spread: Spread, route: str) -> dict[int, list[int]]:
     """All routes with more than two parts' worth of rows, by the power of two of salts they get."""
     routes = spread.like.where(_LOOKED_AT.format(spread.by)).selectExpr(f"{route} as route")

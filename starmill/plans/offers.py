@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.labels import labels_that_hold
-from starmill.model.facts import FACT_FILE, ROLES, Sales
+from starmill.model.facts import FACT_FILE, ROLES, Sales, grouped_for_writing
 from starmill.operators.constraints import judge_keys, keys_hold
 from starmill.operators.dedupe import one_per_key
 from starmill.operators.frames import conform
@@ -105,7 +105,7 @@ def offer_each_batch(warehouse: Warehouse, sales: DataFrame) -> Iterator[tuple[d
     snapshot = warehouse.snapshot()
     each_delivery = Sales(one_per_key(sales, ["salesid", "batchid"]), sales)
     facts = keyed_facts(warehouse, snapshot, each_delivery, [date.min, date.max])
-    drafts = warehouse.write(DRAFTS, facts, ["insert_date"])
+    drafts = warehouse.write(DRAFTS, grouped_for_writing(facts), ["insert_date"])
     for batch in drafts.days("insert_date"):
         draft = warehouse.read(drafts.among("insert_date", [batch]))
         offer = offer_facts(warehouse, draft)

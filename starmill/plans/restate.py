@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_literal
-from starmill.model.facts import AWAITS_ANY, FACT_FILE, grouped_for_writing, link_awaited
+from starmill.model.facts import AWAITS_ANY, FACT_FILE, ROLES, grouped_for_writing, link_awaited
 from starmill.model.products import latest_states, with_keys
-from starmill.model.star import POINTED_TO, Star
+from starmill.model.star import POINTED_TO, Star, StoredStar
 from starmill.operators.dedupe import one_per_key
 from starmill.operators.frames import union_all
 from starmill.operators.history import rewind_versions
+from starmill.operators.joins import Lookup, Spread, lookup_all
 from starmill.plans.snapshot import Changes, Snapshot
 from starmill.plans.star_steps import VERSIONED, publish_checked
 from starmill.plans.table_load import with_pending_loaded
@@ -125,25 +126,55 @@ def restated_facts(
     Surrogate keys may be renumbered by a restatement, so facts compare by what they point to.
     Each row shows four values as they are now, and as they were under ``old_`` names.
     """
-    shown = ["insert_date", "total_price", "customer_start", "employee_start"]
-    compared = ["sk_date", "transaction_no", "quantity", "discount", *shown[:2], *POINTED_TO]
-
-    def side(snapshot: Snapshot, name: str) -> DataFrame:
-        facts = warehouse.star(snapshot).sales("sales_id", *compared)
-        recent = facts.where(F.col("insert_date") >= date_literal(since))
-        return recent.selectExpr("sales_id", f"struct({', '.join(compared)}) as {name}")
-
-    return (
-        side(after, "now")
-        .join(side(before, "old"), "sales_id", "left")
-        .where("not (now <=> old)")
+    now, old = warehouse.star(after), warehouse.star(before)
+    keys = [f"sk_{role}" for role in ROLES]
+    old_keys = {key: f"old_{key}" for key in keys}
+    own = "struct(sk_date, transaction_no, quantity, discount, insert_date, total_price)"
+
+    def side(star: StoredStar, name: str) -> DataFrame:
+        recent = star.facts.where(F.col("insert_date") >= date_literal(since))
+        return recent.selectExpr("sales_id", *keys, f"{own} as {name}")
+
+    # Facts are paired first, so that one narrow row for the two of them meets the dimensions.
+    pairs = (
+        side(now, "now")
+        .join(side(old, "old").withColumnsRenamed(old_keys), "sales_id", "left")
         .selectExpr(
             "sales_id",
             "if(old is null, 'added', 'restated') as change",
-            *[f"now.{column}" for column in shown],
-            *[f"old.{column} as old_{column}" for column in shown],
+            "now <=> old as same_values",
+            "now.insert_date",
+            "now.total_price",
+            *keys,
+            "old.insert_date as old_insert_date",
+            "old.total_price as old_total_price",
+            *old_keys.values(),
         )
     )
+    renumberings = [
+        _renumbering("product", old.products, now.products),
+        _renumbering("employee", old.employees, now.employees, "start_date"),
+        _renumbering("customer", old.customers, now.customers, "start_date"),
+    ]
+    spread = Spread(like=old.typical_facts.withColumnsRenamed(old_keys), by="sales_id")
+    same_rows = [f"if({key} is null, old_{key} is null, {key} <=> new_{key})" for key in keys]
+    is_same = " and ".join(["same_values", *same_rows])
+    renumbered = lookup_all(pairs, renumberings, spread, as_many=side(now, "now"))
+    changed = materialize(renumbered.where(f"not ({is_same})"))
+    shown = ["insert_date", "total_price", "customer_start", "employee_start"]
+    return replace(now, facts=changed).sales(
+        "sales_id", "change", *shown, *[f"old_{column}" for column in shown]
+    )
+
+
+def _renumbering(role: str, old: DataFrame, now: DataFrame, *version: str) -> Lookup:
+    """Finds by an ``old_`` key the ``new_`` key of the same dimension row; null if it is gone."""
+    key, identity = f"sk_{role}", [f"{role}_id", *version]
+    both = old.selectExpr(*identity, f"{key} as old_{key}").join(
+        now.selectExpr(*identity, f"{key} as new_{key}"), identity, "left"
+    )
+    named = both.withColumnRenamed("start_date", f"old_{role}_start")
+    return Lookup.on(materialize(named.drop(f"{role}_id")), f"old_{key}")
 
 
 def repair_keys(warehouse: Warehouse) -> DataFrame:

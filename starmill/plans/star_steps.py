@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_literal
-from starmill.model.facts import ROLES, Sales, build_facts, grouped_for_writing
+from starmill.model.facts import (
+    ROLES,
+    Sales,
+    build_facts,
+    grouped_for_writing,
+    price_now,
+    price_then,
+)
 from starmill.model.people import (
     CUSTOMER,
     EMPLOYEE,
@@ -35,6 +42,7 @@ from starmill.model.products import (
 )
 from starmill.operators.constraints import KeyedTables, KeyUse, enforce, foreign_key, unique_key
 from starmill.operators.history import late_changes, merge_versions, opened_versions, with_new_keys
+from starmill.operators.joins import Lookup, is_small
 from starmill.plans.extents import rows_with_keys
 from starmill.plans.snapshot import Changes, Snapshot, Table
 from starmill.plans.warehouse import (
@@ -60,6 +68,9 @@ VERSIONED = {DIM_CUSTOMER: CUSTOMER, DIM_EMPLOYEE: EMPLOYEE}
 _FLATTEN = {DIM_CUSTOMER: flatten_customers, DIM_EMPLOYEE: flatten_employees}
 _PEOPLE = {DIM_CUSTOMER: CUSTOMERS, DIM_EMPLOYEE: EMPLOYEES}
 
+# A large load lets each task write a file for up to this many batches, rather than shuffle again.
+_FILES_PER_TASK = 32
+
 CONSTRAINTS = {
     DIM_TIME: [unique_key("sk_date")],
     DIM_PRODUCT: [unique_key("sk_product"), unique_key("product_id")],
@@ -173,9 +184,9 @@ def stored_facts_among(warehouse: Warehouse, facts: Table, sales_ids: DataFrame)
     return rows_with_keys(warehouse.read, facts, "sales_id", sales_ids)
 
 
-def _priced(
-    warehouse: Warehouse, start: Snapshot, snapshot: Snapshot, sales: Sales, batches: Sequence[date]
-) -> Sales:
+def _price(
+    warehouse: Warehouse, start: Snapshot, snapshot: Snapshot, batches: Sequence[date]
+) -> Lookup:
     products = warehouse.read(snapshot[DIM_PRODUCT])
     new_states = snapshot[PRODUCT_STATES] - start[PRODUCT_STATES]
     if start[DIM_PRODUCT].latest > batches[0]:
@@ -184,9 +195,9 @@ def _priced(
         before = warehouse.read(start[DIM_PRODUCT]).drop("sk_product")
         states = before.unionByName(warehouse.read(new_states))
     else:
-        return sales.priced_now(products)
+        return price_now(products)
     keyed_states = with_keys(one_state_per_batch(states), products)
-    return sales.priced(price_periods(keyed_states, "sk_product"))
+    return price_then(price_periods(keyed_states, "sk_product"))
 
 
 @scratch_scope()
@@ -203,11 +214,13 @@ def append_facts(
     """
     if not batches:
         return snapshot
-    new_sales = Sales.of(sales)
+    loaded, is_large = None, not is_small(sales)
     if snapshot[FACT_SALES].folders:
-        loaded = stored_facts_among(warehouse, snapshot[FACT_SALES], sales.select("salesid"))
-        new_sales = new_sales.without(loaded)
-    facts = keyed_facts(warehouse, snapshot, new_sales, batches, start)
+        stored = stored_facts_among(warehouse, snapshot[FACT_SALES], sales.select("salesid"))
+        loaded = materialize(stored.select("sales_id")) if is_large else stored
+    facts = keyed_facts(warehouse, snapshot, Sales.unseen(sales, loaded), batches, start)
+    if len(batches) > (_FILES_PER_TASK if is_large else 1):
+        facts = grouped_for_writing(facts)
     added = warehouse.write(FACT_SALES, facts, ["insert_date"])
     return snapshot.with_tables({FACT_SALES: snapshot[FACT_SALES] + added})
 
@@ -226,13 +239,13 @@ def keyed_facts(
     ended before the batches is only read if the products were already further ahead.
     """
     since = date_literal(batches[0])
-    facts = build_facts(
-        _priced(warehouse, start or snapshot, snapshot, sales, batches),
+    return build_facts(
+        sales,
+        _price(warehouse, start or snapshot, snapshot, batches),
         warehouse.read(snapshot[DIM_CUSTOMER]).where(F.col("end_date") >= since),
         warehouse.read(snapshot[DIM_EMPLOYEE]).where(F.col("end_date") >= since),
         snapshot.calendar,
     )
-    return grouped_for_writing(facts) if len(batches) > 1 else facts
 
 
 def with_constraints(warehouse: Warehouse, tables: Changes) -> KeyedTables:
