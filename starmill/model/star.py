@@ -19,7 +19,7 @@ from starmill.model.facts import Sales
 from starmill.model.people import CUSTOMER, EMPLOYEE, flatten_customers, flatten_employees
 from starmill.model.products import category_lists, latest_states, price_periods, product_states
 from starmill.operators.history import VersionedDimension, opened_versions, version_periods
-from starmill.operators.joins import Spread, lookup
+from starmill.operators.joins import Lookup, Spread, lookup_all
 from starmill.schemas import (
     CATEGORIES,
     CUSTOMERS,
@@ -106,16 +106,18 @@ class StoredStar:
 
     def sales(self, *columns: str) -> DataFrame:
         """See ``Star.sales``. The four surrogate keys can be asked for as well."""
-        sales, spread = self.facts, Spread(like=self.typical_facts, by="sales_id")
-        for key, dimension, offer in (
-            ("sk_date", self.calendar, _CALENDAR),
-            ("sk_customer", self.customers, _CUSTOMER),
-            ("sk_product", self.products, _PRODUCT),
-            ("sk_employee", self.employees, _EMPLOYEE),
-        ):
-            if asked := _asked(offer, columns):
-                sales = lookup(sales, dimension.selectExpr(key, *asked), [key], spread=spread)
-        return sales.selectExpr(*columns)
+        lookups = [
+            Lookup.on(dimension.selectExpr(key, *asked), key)
+            for key, dimension, offer in (
+                ("sk_date", self.calendar, _CALENDAR),
+                ("sk_product", self.products, _PRODUCT),
+                ("sk_employee", self.employees, _EMPLOYEE),
+                ("sk_customer", self.customers, _CUSTOMER),
+            )
+            if (asked := _asked(offer, columns))
+        ]
+        spread = Spread(like=self.typical_facts, by="sales_id")
+        return lookup_all(self.facts, lookups, spread).selectExpr(*columns)
 
 
 class DerivedStar:

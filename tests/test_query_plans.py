@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from starmill.analytics.revenue import summarize
 from starmill.model.cleaning import screen_records
 from starmill.model.facts import Sales, grouped_for_writing
+from starmill.model.star import DASHBOARD_COLUMNS
 from starmill.plans.table_load import load_star
 from starmill.queries import checks, reports
 from starmill.queries.inputs import scratch_input_root, scratch_warehouse, staged_tables
 from starmill.schemas import SALES, SOURCES
 from starmill.sources.csv_records import read_records_in_passes
-from tests.support import AS_IF_LARGE, final_plan, settings
+from tests.support import AS_IF_LARGE, final_plan, rows_of, settings
 
 SLOW_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython"
 
@@ -67,6 +69,17 @@ def test_a_batch_filter_prunes_fact_partitions_through_the_lookups(spark, loaded
     assert re.search(r"PartitionFilters: \[[^\]]*insert_date#\d+ > 2022-06-01", plan)
 
 
+def test_the_dashboard_view_shuffles_the_facts_once_and_without_their_attributes(spark, loaded):
+    star = loaded.star()
+    many = star.facts.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(30))))
+    star = replace(star, facts=many, calendar=star.calendar.where("year = 2022"))
+    expected = rows_of(star.sales(*DASHBOARD_COLUMNS).groupBy(*DASHBOARD_COLUMNS).count())
+    with settings(spark, AS_IF_LARGE):
+        counted = star.sales(*DASHBOARD_COLUMNS).groupBy(*DASHBOARD_COLUMNS).count()
+        assert len(re.findall(r"Exchange .*\b_route#", final_plan(counted))) == 1
+        assert rows_of(counted) == expected
+
+
 def test_repeats_are_dropped_before_sales_meet_the_stored_ids(spark, small_dir, loaded):
     with settings(spark, AS_IF_LARGE):
         stored = loaded.star().facts.where("quantity > 2")
