@@ -12,8 +12,13 @@ from starmill.model.facts import Sales, build_facts, price_then
 from starmill.operators.dedupe import split_contested
 from starmill.operators.frames import conform
 from starmill.operators.joins import Lookup, Spread, lookup_all
+from starmill.plans.table_load import load_dimensions
+from starmill.plans.warehouse import FACT_SALES
+from starmill.queries.inputs import staged_tables
 from starmill.schemas import SALES
 from starmill.scratch import materialize
+from starmill.streaming.loads import maintain_facts
+from starmill.streaming.replay import replay_table
 from tests.support import AS_IF_LARGE, final_plan, frame, rows_of, settings
 
 DAY = "date'2022-01-01'"
@@ -109,3 +114,26 @@ def test_facts_are_keyed_and_priced_in_one_shuffle(spark, sales):
     found = facts(Sales.unseen(sales))
     assert len(expected) == 19_001 and rows_of(found) == expected
     assert shuffles_of_rows(found) == 1
+
+
+@pytest.fixture
+def fact_writes(warehouse, monkeypatch):
+    """For each write of facts: how often all sales were shuffled for lookups or to be regrouped."""
+    shuffles, write = [], warehouse.write
+
+    def watched(name, rows, *partition_by):
+        if name == FACT_SALES:
+            shuffles.append(shuffles_of_rows(rows) + final_plan(rows).count("REBALANCE"))
+        return write(name, rows, *partition_by)
+
+    monkeypatch.setattr(warehouse, "write", watched)
+    return shuffles
+
+
+def test_each_trigger_shuffles_its_sales_once(spark, warehouse, small_dir, sales, fact_writes):
+    load_dimensions(warehouse, staged_tables(spark, small_dir))
+    raw = conform(sales, SALES.raw_schema)
+    replay_table(raw, SALES, lambda rows: maintain_facts(warehouse, rows), triggers=2)
+    first_batches = sales.groupBy("salesid").agg(F.min("batchid"))
+    assert rows_of(warehouse.read(FACT_SALES), "sales_id", "insert_date") == rows_of(first_batches)
+    assert fact_writes == [1, 1]
