@@ -12,7 +12,7 @@ from starmill.model.facts import Sales, build_facts, price_then
 from starmill.operators.dedupe import split_contested
 from starmill.operators.frames import conform
 from starmill.operators.joins import Lookup, Spread, lookup_all
-from starmill.plans.table_load import load_dimensions
+from starmill.plans.table_load import load_dimensions, load_star
 from starmill.plans.warehouse import FACT_SALES
 from starmill.queries.inputs import staged_tables
 from starmill.schemas import SALES
@@ -137,3 +137,12 @@ def test_each_trigger_shuffles_its_sales_once(spark, warehouse, small_dir, sales
     first_batches = sales.groupBy("salesid").agg(F.min("batchid"))
     assert rows_of(warehouse.read(FACT_SALES), "sales_id", "insert_date") == rows_of(first_batches)
     assert fact_writes == [1, 1]
+
+
+def test_a_load_of_many_batches_shuffles_its_sales_once(
+    spark, warehouse, small_dir, sales, fact_writes
+):
+    load_star(warehouse, staged_tables(spark, small_dir).with_table(SALES, sales))
+    first_batches = sales.groupBy("salesid").agg(F.min("batchid"))
+    assert rows_of(warehouse.read(FACT_SALES), "sales_id", "insert_date") == rows_of(first_batches)
+    assert fact_writes == [1]
