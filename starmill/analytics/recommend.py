@@ -11,11 +11,14 @@ customers rank products alike, so someone who has bought ``m`` of them finds the
 ones among its first ``m + n``. The overall best sellers cover, in the same way, the categories that
 they have never bought from. The top list is therefore exact, although the work is linear in the
 purchases instead of customers times products.
+
+Place ``m + n`` of any one list also gives a weight that ``n`` new products are sure to reach. What
+stays below it on the customer's other lists is dropped before it is shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.model.star import Star
@@ -30,6 +33,9 @@ _EVERYTHING = "everything"
 _ON_BOTH_SHELVES = f"explode(array(category, '{_EVERYTHING}')) as shelf"
 _PLACES_PER_ROW = 1000
 
+# Nearly all looks go to the first places of a shelf. Those are few enough to be broadcast.
+_FRONT_PLACES = 100
+
 
 def purchases(star: Star) -> DataFrame:
     """The distinct ``customer_id``, ``product_id`` and ``category_id`` of all sales but returns."""
@@ -58,14 +64,13 @@ def recommend(bought: DataFrame, customers: DataFrame, n: int, prior: float = 2.
         lambda: _tastes(bought, customers),
         bought.count,
     )
-    looks = _places_to_look_at(tastes, n)
-    candidates = lookup(looks, offers, ["shelf", "place"], "inner", Spread(looks, "customer_id"))
     # The shelf of everything scores a product as if its category were new to the customer. If it
     # isn't, that category's own shelf gives the product its higher, true score, or n better ones.
     own_taste = f"if(shelf = '{_EVERYTHING}', 0, n_bought / shelf_buyers)"
     weight = f"buyers * ({own_taste} + {prior}D / {max(n_purchases, 1)})"
     unbought = (
-        candidates.selectExpr("customer_id", "product_id", f"{weight} as weight", "false as owned")
+        _candidates(tastes, offers, weight, n)
+        .withColumn("owned", F.lit(False))
         .union(bought.selectExpr("customer_id", "product_id", "0D", "true"))
         .groupBy("customer_id", "product_id")
         .agg(F.max("weight").alias("weight"), F.bool_or("owned").alias("owned"))
@@ -77,6 +82,23 @@ def recommend(bought: DataFrame, customers: DataFrame, n: int, prior: float = 2.
     )
 
 
+def _candidates(tastes: DataFrame, offers: DataFrame, weight: str, n: int) -> DataFrame:
+    """The ``customer_id``, ``product_id`` and ``weight`` of what may be among the best ``n``."""
+    n_front, on = _FRONT_PLACES + n, ["shelf", "place"]
+    front = materialize(offers.where(f"place <= {n_front}"))
+    last_looks = tastes.withColumn("place", F.col("n_bought") + n).join(front, on, "left")
+    floor = F.max(F.expr(weight)).over(Window.partitionBy("customer_id"))
+    floored = last_looks.select(*tastes.columns, floor.alias("floor"))
+    near = floored.where(f"n_bought <= {_FRONT_PLACES}").selectExpr(
+        "*", f"explode(sequence(1L, n_bought + {n})) as place"
+    )
+    far = _places_to_look_at(tastes.where(f"n_bought > {_FRONT_PLACES}"), n)
+    in_front = near.join(front, on).where(f"floor is null or {weight} >= floor")
+    anywhere = lookup(far, offers, on, "inner", Spread(far, "customer_id"))
+    columns = ("customer_id", "product_id", f"{weight} as weight")
+    return in_front.selectExpr(*columns).union(anywhere.selectExpr(*columns))
+
+
 def _shelves(bought: DataFrame) -> DataFrame:
     """Each product's ``place`` on its two shelves, with its own and the shelf's buyers."""
     products = bought.groupBy("product_id", "category").agg(F.count("*").alias("buyers"))
