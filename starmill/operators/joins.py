@@ -19,6 +19,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations
 from math import prod
 
 from pyspark.sql import DataFrame
@@ -133,17 +134,21 @@ def lookup_all(
 ) -> DataFrame:
     """Make several lookups, each by another column of the rows, shuffling the rows only once.
 
-    The tables that are too large to broadcast are copied into the cells of a ``_Grid``. If the
-    copies would outnumber the row moves that they save, the joins are made one by one, in order.
+    The tables that are too large to broadcast are copied into the cells of a ``_Grid``. A table
+    whose copies would outweigh the row moves that they save is joined on its own afterwards.
     ``as_many`` is about as long as ``rows``, for when those are costly to count.
     """
     large = [each for each in lookups if not is_small(each.table)]
     grid = _grid_for(rows if as_many is None else as_many, large, spread)
+    sharing = [each for each in large if grid and each.row_key in grid.n_slices]
     if grid:
         rows = grid.dealt(rows)
+        for each in sharing:
+            rows = each.join(rows, each.table, spread=grid)
+        rows = rows.drop("_route")
     for each in large:
-        rows = each.join(rows, each.table, spread=grid or spread)
-    rows = rows.drop("_route")
+        if each not in sharing:
+            rows = each.join(rows, each.table, spread=spread)
     # Broadcast columns are added last, so that no shuffle carries them.
     for each in lookups:
         if each not in large:
@@ -152,28 +157,58 @@ def lookup_all(
 
 
 def _grid_for(rows: DataFrame, lookups: Sequence[Lookup], spread: Spread) -> _Grid | None:
-    """The smallest grid that keeps the cluster busy and bounds its tasks, if it is worthwhile."""
+    """The grid for those of the lookups that gain from one, if any do."""
     if len(lookups) < 2:
         return None
     spark, axes = rows.sparkSession, [each.row_key for each in lookups]
     n_rows, *counts = concurrently(spark, rows.count, *[each.table.count for each in lookups])
-    sizes, n_slices = dict(zip(axes, counts)), dict.fromkeys(axes, 1)
-
-    def slice_size(axis: str) -> float:
-        return max(sizes[axis], 1) / n_slices[axis]
+    weights = {each.row_key: _width(each.table) / _width(rows) for each in lookups}
+    n_cells = max(2 * spark.sparkContext.defaultParallelism, n_rows / _ROWS_PER_CELL)
+    n_slices = _best_slices(n_rows, n_cells, dict(zip(axes, counts)), weights)
+    if not n_slices:
+        return None
 
     def hot_keys(axis: str) -> list[int]:
         found = _hot_routes(spread, f"hash({axis})") if n_slices[axis] > 1 else {}
         return [route for routes in found.values() for route in routes]
 
-    n_cells = max(2 * spark.sparkContext.defaultParallelism, n_rows / _ROWS_PER_CELL)
-    while prod(n_slices.values()) < n_cells or max(map(slice_size, axes)) > _ROWS_PER_SLICE:
-        n_slices[max(axes, key=slice_size)] += 1
-    n_copies = prod(n_slices.values()) * sum(map(slice_size, axes)) - sum(counts)
-    if n_copies >= (len(axes) - 1) * n_rows:
-        return None
-    hot = concurrently(spark, *[partial(hot_keys, axis) for axis in axes])
-    return _Grid(n_slices, dict(zip(axes, hot)), spread.by)
+    hot = concurrently(spark, *[partial(hot_keys, axis) for axis in n_slices])
+    return _Grid(n_slices, dict(zip(n_slices, hot)), spread.by)
+
+
+def _width(frame: DataFrame) -> int:
+    """Roughly how much room a row takes, if a text counts as three numbers."""
+    return sum(3 if kind == "string" else 1 for _, kind in frame.dtypes)
+
+
+def _best_slices(
+    n_rows: int, n_cells: float, sizes: Mapping[str, int], weights: Mapping[str, float]
+) -> dict[str, int]:
+    """The ``n_slices`` of the grid that saves most shuffling; empty if none saves any.
+
+    Each choice of tables gets the smallest grid that has ``n_cells`` and bounds its slices. A
+    table's weight is the cost of copying one of its rows, where moving one of ``n_rows`` costs 1.
+    Copies multiply with every table, so the larger the tables are, the fewer share a grid.
+    """
+
+    def sliced(axes: Sequence[str]) -> dict[str, int]:
+        n_slices = dict.fromkeys(axes, 1)
+
+        def slice_size(axis: str) -> float:
+            return max(sizes[axis], 1) / n_slices[axis]
+
+        while prod(n_slices.values()) < n_cells or max(map(slice_size, axes)) > _ROWS_PER_SLICE:
+            n_slices[max(axes, key=slice_size)] += 1
+        return n_slices
+
+    def saving(n_slices: Mapping[str, int]) -> float:
+        n_copies = {axis: prod(n_slices.values()) // n - 1 for axis, n in n_slices.items()}
+        copying = sum(n * sizes[axis] * weights[axis] for axis, n in n_copies.items())
+        return (len(n_slices) - 1) * n_rows - copying
+
+    choices = [axes for n in range(2, len(sizes) + 1) for axes in combinations(sizes, n)]
+    best = max(map(sliced, choices), key=saving)
+    return best if saving(best) > 0 else {}
 
 
 def lookup(

@@ -197,7 +197,9 @@ def _price(
     else:
         return price_now(products)
     keyed_states = with_keys(one_state_per_batch(states), products)
-    return price_then(price_periods(keyed_states, "sk_product"))
+    begun = keyed_states.where(F.col("insert_date") <= date_literal(batches[-1]))
+    lasts = F.col("valid_to").isNull() | (F.col("valid_to") > date_literal(batches[0]))
+    return price_then(price_periods(begun, "sk_product").where(lasts))
 
 
 @scratch_scope()
@@ -236,14 +238,16 @@ def keyed_facts(
 
     ``batches`` lists, oldest first, every batch that ``sales`` may hold. ``start`` is the snapshot
     before the dimensions of those same batches were merged, if this load merged them. History that
-    ended before the batches is only read if the products were already further ahead.
+    ended before the batches is only read if the products were already further ahead, and only the
+    versions and prices that held during the batches meet the sales.
     """
-    since = date_literal(batches[0])
+    first, last = date_literal(batches[0]), date_literal(batches[-1])
+    held = (F.col("start_date") <= last) & (F.col("end_date") >= first)
     return build_facts(
         sales,
         _price(warehouse, start or snapshot, snapshot, batches),
-        warehouse.read(snapshot[DIM_CUSTOMER]).where(F.col("end_date") >= since),
-        warehouse.read(snapshot[DIM_EMPLOYEE]).where(F.col("end_date") >= since),
+        warehouse.read(snapshot[DIM_CUSTOMER]).where(held),
+        warehouse.read(snapshot[DIM_EMPLOYEE]).where(held),
         snapshot.calendar,
     )
 

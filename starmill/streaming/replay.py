@@ -36,7 +36,8 @@ def replay_table(
     spark = raw.sparkSession
     folder = scratch_folder(spark, "replay")
     arrival = F.col("batchid") if whole_batches else F.pmod(F.hash(*raw.columns), F.lit(triggers))
-    raw.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(f"{folder}/waiting")
+    by_arrival = raw.withColumn("arrival", arrival).write.partitionBy("arrival")
+    by_arrival.parquet(f"{folder}/waiting", compression="zstd")
     for watched in _release(spark, folder, triggers):
         run_until_idle(writer(read_raw_stream(spark, source, watched)))
 

@@ -68,6 +68,20 @@ def test_lookups_share_a_shuffle_unless_the_copies_cost_more(spark, sales, n_key
     assert shuffles_of_rows(found) == n_shuffles
 
 
+def test_one_huge_table_does_not_stop_the_others_from_sharing_a_shuffle(spark, sales):
+    huge = {"customerid": names_by_key(spark, 200_000)["customerid"]}
+    tables, expected = names_by_key(spark, 4000) | huge, sales
+    for key, table in tables.items():
+        expected = expected.join(table, key, "left")
+    lookups = [Lookup.on(table, key) for key, table in tables.items()]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+        found = lookup_all(sales, lookups, Spread(sales, "salesid"))
+    assert sorted(found.columns) == sorted(expected.columns)
+    assert rows_of(found, *expected.columns) == rows_of(expected)
+    assert shuffles_of_rows(found) == 2
+
+
 def test_rows_that_agree_in_all_their_keys_are_still_dealt_out(spark, sales):
     tables = names_by_key(spark, 40)
     alike = materialize(sales.withColumns(dict.fromkeys(tables, F.expr("7L"))))
