@@ -265,13 +265,12 @@ def search_as_of(
     of the table and finds its period by binary search.
     """
     payload = [name for name in periods.columns if name not in ("valid_from", "valid_to")]
-    in_order = F.sort_array(F.collect_list(F.struct("valid_from", "valid_to", *payload)))
-    histories = (
-        periods.groupBy(F.col(period_key).alias("_key"))
-        .agg(in_order.alias("_periods"))
-        .selectExpr("*", "_periods.valid_from as _starts")
-    )
+    varying = [name for name in payload if name != period_key]
+    in_order = F.sort_array(F.collect_list(F.struct("valid_from", "valid_to", *varying)))
+    histories = periods.groupBy(F.col(period_key).alias("_key")).agg(in_order.alias("_periods"))
     routed, histories = _routed(rows, [row_key], histories, ["_key"], spread)
+    # Added after the routing, so that a grid doesn't copy every start twice.
+    histories = histories.selectExpr("*", "_periods.valid_from as _starts")
     joined = routed.join(histories, F.expr(f"{row_key} = _key and _route = _table_route"), "left")
 
     # The steps are spelled out, since a higher-order function would end code generation and copy
@@ -284,8 +283,9 @@ def search_as_of(
     latest = f"get(_periods, {n_begun} - 1)"
     # Catalyst would copy all steps into each other to push a filter down. A generator stops that.
     found = f"inline(array(if({latest}.valid_to <= {day}, null, {latest})))"
-    searched = joined.selectExpr("*", *steps).selectExpr(*rows.columns, found)
-    return searched.drop("valid_from", "valid_to")
+    searched = joined.selectExpr("*", *steps).selectExpr(*rows.columns, "_key", found)
+    matched_key = F.when(F.col("valid_from").isNotNull(), F.col("_key"))
+    return searched.withColumn(period_key, matched_key).select(*rows.columns, *payload)
 
 
 def _routed(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from starmill.model.calendar import DEFAULT_CALENDAR
 from starmill.model.facts import Sales, build_facts, price_then
 from starmill.operators.dedupe import split_contested
 from starmill.operators.frames import conform
-from starmill.operators.joins import Lookup, Spread, lookup_all
+from starmill.operators.joins import Lookup, Spread, lookup_all, lookup_as_of, search_as_of
 from starmill.plans.table_load import load_dimensions, load_star
 from starmill.plans.warehouse import FACT_SALES
 from starmill.queries.inputs import staged_tables
@@ -130,6 +131,25 @@ def test_facts_are_keyed_and_priced_in_one_shuffle(spark, sales):
     assert shuffles_of_rows(found) == 1
 
 
+def test_price_histories_are_copied_without_repeating_their_key_and_starts(spark, sales):
+    prices = spark.range(100).selectExpr(
+        "id % 50 as product_id",
+        f"{DAY} + int(id % 2 + id div 50) as valid_from",
+        f"{DAY} + int(id % 2 + id div 50) + 1 as valid_to",
+        "id as price",
+    )
+    keys = {"row_key": "productid", "period_key": "product_id", "day": "batchid"}
+    names = names_by_key(spark, 40)["customerid"]
+    searched = Lookup(prices, "productid", partial(search_as_of, **keys))
+    found = lookup_all(sales, [searched, Lookup.on(names, "customerid")], Spread(sales, "salesid"))
+    expected = lookup_as_of(sales, prices, **keys)
+    assert rows_of(found, *expected.columns) == rows_of(expected)
+    plan = final_plan(found)
+    assert plan.count("ShuffledHashJoin") == 2
+    assert re.search(r"AS _starts#.*\n(.*AQEShuffleRead.*\n)?.*ShuffleQueryStage", plan)
+    assert not re.search(r"collect_list\(struct\([^)]*product_id", plan)
+
+
 @pytest.fixture
 def fact_writes(warehouse, monkeypatch):
     """For each write of facts: how often all sales were shuffled for lookups or to be regrouped."""
