@@ -90,6 +90,9 @@ _MEASURED = {
 # Reports look for hot keys in about this many fact partitions, evenly spaced back from the latest.
 _TYPICAL_FOLDERS = 8
 
+# Facts are mostly keys and receipt numbers, which Spark's default codec hardly shrinks.
+_CODEC = "zstd"
+
 
 class ConcurrentUpdate(Exception):
     """Another job published a snapshot while this one was working."""
@@ -157,7 +160,7 @@ class Warehouse:
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
         """Store rows in a new folder of the named table. No reader sees them before publishing."""
         run = f"{table_folder(name)}/run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.location}/{run}")
+        rows.write.partitionBy(*partition_by).parquet(f"{self.location}/{run}", compression=_CODEC)
         return Table(dict(rows.dtypes), self._folders_below([run], depth=len(partition_by)))
 
     def write_once(self, description: str, work: Callable[[], Changes]) -> Changes:
