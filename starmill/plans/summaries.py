@@ -9,11 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.money import MONEY_SUM, money_sum, unit_sum
+from starmill.functions.money import MONEY_SUM
 from starmill.plans.snapshot import Snapshot, Table
-from starmill.plans.warehouse import FACT_SALES, Warehouse
+from starmill.plans.warehouse import DIM_TIME, FACT_SALES, Warehouse
 from starmill.schemas import Schema
-from starmill.scratch import materialize, scratch_scope
+
+# A merge lets each task write a file for up to this many parts, rather than shuffle again.
+_FILES_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -49,11 +51,16 @@ def read_summary(warehouse: Warehouse, summary: Summary) -> DataFrame:
 
 
 def merge_summary(
-    warehouse: Warehouse, snapshot: Snapshot, summary: Summary, new_rows: DataFrame
+    warehouse: Warehouse,
+    snapshot: Snapshot,
+    summary: Summary,
+    new_rows: DataFrame,
+    first_keys: DataFrame | None = None,
 ) -> Snapshot:
     """Write a summary as it is after adding ``new_rows``, which have its columns.
 
-    For a summary with parts, ``new_rows`` should be stored and have one row per key.
+    A summary with parts looks at the rows' first key beforehand. ``first_keys`` has the same
+    values in that column, for when the rows themselves are costly to compute.
     """
     stored, keys = summary.table(snapshot), list(summary.keys)
     new_rows = new_rows.selectExpr(*summary.schema)
@@ -62,11 +69,13 @@ def merge_summary(
         rows = warehouse.read(stored).union(new_rows).groupBy(keys).agg(*totals)
         merged = warehouse.write(summary.name, rows)
     else:
-        parts = [part for (part,) in new_rows.selectExpr(summary.part).distinct().collect()]
+        first_keys = new_rows if first_keys is None else first_keys
+        parts = [part for (part,) in first_keys.selectExpr(summary.part).distinct().collect()]
         touched = stored.among("part", parts)
-        # One shuffle by key ranges serves the aggregation and leaves each task few parts to write.
-        rows = warehouse.read(touched).union(new_rows).repartitionByRange(*keys)
-        rows = rows.groupBy(keys).agg(*totals).withColumn("part", F.expr(summary.part))
+        rows = warehouse.read(touched).union(new_rows).groupBy(keys).agg(*totals)
+        if len(parts) > _FILES_PER_TASK:
+            rows = rows.repartitionByRange(*keys)
+        rows = rows.withColumn("part", F.expr(summary.part))
         merged = stored - touched + warehouse.write(summary.name, rows, ["part"])
     return snapshot.with_tables({summary.name: merged})
 
@@ -85,12 +94,16 @@ DAILY_PRODUCT_SALES = Summary(
 )
 
 
-def unmerged_sales(warehouse: Warehouse, snapshot: Snapshot, through: date) -> DataFrame:
-    """The facts up to a batch that the day-by-product summary lacks. No other folder is listed."""
+def _unmerged_facts(snapshot: Snapshot, through: date) -> Table:
     facts = snapshot[FACT_SALES].up_to("insert_date", through)
     if merged_through := DAILY_PRODUCT_SALES.table(snapshot).through:
         facts -= facts.up_to("insert_date", date.fromisoformat(merged_through))
-    star = warehouse.star(snapshot.with_tables({FACT_SALES: facts}))
+    return facts
+
+
+def unmerged_sales(warehouse: Warehouse, snapshot: Snapshot, through: date) -> DataFrame:
+    """The facts up to a batch that the day-by-product summary lacks. No other folder is listed."""
+    star = warehouse.star(snapshot.with_tables({FACT_SALES: _unmerged_facts(snapshot, through)}))
     return star.sales(*DAILY_PRODUCT_SALES.keys, "quantity", "total_price", "insert_date")
 
 
@@ -101,20 +114,23 @@ def refresh_daily_product_sales(warehouse: Warehouse, through: date = date.max)
     that it holds, so a second refresh adds nothing.
     """
     summary, snapshot = DAILY_PRODUCT_SALES, warehouse.snapshot()
-    facts = unmerged_sales(warehouse, snapshot, through)
-    with scratch_scope():
-        new_rows = materialize(
-            facts.groupBy(*summary.keys).agg(
-                F.count("*").alias("n_sales"),
-                unit_sum("quantity").alias("units"),
-                money_sum("total_price").alias("revenue"),
-                F.min("insert_date").alias("first_batch"),
-                F.max("insert_date").alias("last_batch"),
-            )
+    facts = _unmerged_facts(snapshot, through)
+    if batches := facts.days("insert_date"):
+        # Each sale is a summary of itself, so one aggregation both sums and merges them.
+        new_rows = unmerged_sales(warehouse, snapshot, through).selectExpr(
+            *summary.keys,
+            "1L as n_sales",
+            "coalesce(bigint(quantity), 0) as units",
+            f"coalesce(cast(total_price as {MONEY_SUM}), 0) as revenue",
+            "insert_date as first_batch",
+            "insert_date as last_batch",
         )
-        if newest := new_rows.selectExpr("string(max(last_batch))").first()[0]:
-            merged = merge_summary(warehouse, snapshot, summary, new_rows)[summary.name]
-            warehouse.publish(snapshot.with_tables({summary.name: replace(merged, through=newest)}))
+        day_keys = warehouse.read(facts).select("sk_date").distinct()
+        calendar = warehouse.read(snapshot[DIM_TIME]).selectExpr("sk_date", "date as sale_date")
+        days = day_keys.join(calendar, "sk_date", "left")
+        merged = merge_summary(warehouse, snapshot, summary, new_rows, days)[summary.name]
+        merged = replace(merged, through=batches[-1].isoformat())
+        warehouse.publish(snapshot.with_tables({summary.name: merged}))
     return read_summary(warehouse, summary)
 
 
