@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from starmill.operators.dedupe import one_per_key
 from starmill.operators.history import VersionedDimension
-from starmill.operators.joins import Spread, lookup
+from starmill.operators.joins import Spread, is_small, lookup
 from starmill.schemas import (
     CITIES,
     COUNTRIES,
@@ -33,20 +33,27 @@ def places_of(staged: SourceTables) -> DataFrame:
     return _one_per_batch(staged, CITIES).join(countries, ["countryid", "batchid"], "left")
 
 
-def _with_geography(staged: SourceTables, people: Source, places: DataFrame | None) -> DataFrame:
+def _with_geography(
+    staged: SourceTables, people: Source, places: DataFrame | None, by_id: bool
+) -> DataFrame:
     """Geography comes from the person's own batch only; a batch without it leaves nulls."""
     places = places_of(staged) if places is None else places
-    spread = Spread(staged[people], people.id)
-    return lookup(_one_per_batch(staged, people), places, ["cityid", "batchid"], spread=spread)
+    rows = _one_per_batch(staged, people)
+    if by_id and is_small(places):
+        rows = rows.repartition(people.id)
+    return lookup(rows, places, ["cityid", "batchid"], spread=Spread(staged[people], people.id))
 
 
-def flatten_customers(staged: SourceTables, places: DataFrame | None = None) -> DataFrame:
+def flatten_customers(
+    staged: SourceTables, places: DataFrame | None = None, by_id: bool = False
+) -> DataFrame:
     """One row per customer and batch, with city, zip code and country.
 
     The country id is that of the country row, so it is null for an unknown country. ``places``
-    is ``places_of(staged)``, if the caller already has it.
+    is ``places_of(staged)``, if the caller already has it. ``by_id`` is for a caller that goes on
+    by id: where places are broadcast, the rows are then shuffled for it while they are narrow.
     """
-    return _with_geography(staged, CUSTOMERS, places).selectExpr(
+    return _with_geography(staged, CUSTOMERS, places, by_id).selectExpr(
         "batchid",
         "customerid as customer_id",
         "firstname as customer_first_name",
@@ -62,12 +69,14 @@ def flatten_customers(staged: SourceTables, places: DataFrame | None = None) ->
     )
 
 
-def flatten_employees(staged: SourceTables, places: DataFrame | None = None) -> DataFrame:
+def flatten_employees(
+    staged: SourceTables, places: DataFrame | None = None, by_id: bool = False
+) -> DataFrame:
     """One row per employee and batch, with city and country.
 
     The country id is that of the city row, so it is kept even for an unknown country.
     """
-    return _with_geography(staged, EMPLOYEES, places).selectExpr(
+    return _with_geography(staged, EMPLOYEES, places, by_id).selectExpr(
         "batchid",
         "employeeid as employee_id",
         "firstname as employee_first_name",

@@ -108,7 +108,8 @@ def merge_dimensions(
         places = materialize(places_of(staged)) if len(names) > 1 else None
 
         def merge(name: str) -> Changes:
-            arrivals = _FLATTEN[name](staged, places)
+            # Arrivals that meet stored versions are shuffled together with those.
+            arrivals = _FLATTEN[name](staged, places, by_id=not snapshot[name].folders)
             late = _keep_late_changes(warehouse, snapshot, name, arrivals, first_batch)
             return late | _merge_people(warehouse, snapshot, name, arrivals, staged)
 

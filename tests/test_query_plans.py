@@ -13,11 +13,16 @@ from starmill.analytics.revenue import summarize
 from starmill.model.cleaning import screen_records
 from starmill.model.facts import Sales, grouped_for_writing
 from starmill.model.star import DASHBOARD_COLUMNS
-from starmill.plans.table_load import load_star
+from starmill.operators.frames import conform
+from starmill.plans import star_steps
+from starmill.plans.table_load import load_dimensions, load_star
+from starmill.plans.warehouse import DIM_CUSTOMER
 from starmill.queries import checks, reports
 from starmill.queries.inputs import scratch_input_root, scratch_warehouse, staged_tables
 from starmill.schemas import SALES, SOURCES
+from starmill.scratch import materialize
 from starmill.sources.csv_records import read_records_in_passes
+from starmill.sources.tables import SourceTables
 from tests.support import AS_IF_LARGE, final_plan, rows_of, settings
 
 SLOW_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython"
@@ -90,6 +95,32 @@ def test_repeats_are_dropped_before_sales_meet_the_stored_ids(spark, small_dir,
     ) < plan.index("Partial")
 
 
+def test_a_first_load_gathers_people_before_adding_their_geography(spark, warehouse, monkeypatch):
+    rows = materialize(
+        spark.range(40, numPartitions=2).selectExpr(
+            "id % 20 as customerid",
+            "id % 3 as cityid",
+            "string(id % 3) as cityname",
+            "1 as countryid",
+            "date'2022-01-01' + int(id div 20) as batchid",
+        )
+    )
+    plans, with_new_keys = [], star_steps.with_new_keys
+
+    def staged(source):
+        return conform(rows.select(*source.schema.keys() & rows.columns), source.schema)
+
+    def watched(dimension, opened, last_key):
+        plans.append(final_plan(opened))
+        return with_new_keys(dimension, opened, last_key)
+
+    monkeypatch.setattr(star_steps, "with_new_keys", watched)
+    load_dimensions(warehouse, SourceTables(staged), [DIM_CUSTOMER])
+    found = rows_of(warehouse.read(DIM_CUSTOMER), "customer_id", "start_date", "customer_city_name")
+    assert found == rows_of(rows, "customerid", "batchid", "cityname")
+    assert plans[0].index("BroadcastHashJoin") < plans[0].index("Exchange")
+
+
 def test_screening_compiles_to_methods_that_the_jvm_will_optimise(spark, small_dir, capsys):
     # The JVM only interprets methods of more than 8000 bytes, which halves the speed of staging.
     root = scratch_input_root(spark, small_dir)
