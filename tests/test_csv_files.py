@@ -192,3 +192,19 @@ def test_the_landing_table_and_its_folder_touch_the_same_tables(spark, tmp_path,
     listed = {(found.batchid, found.route.table) for found in root.files(root.batches()).deliveries}
     touched = tables_per_batch(landing_manifest(spark, awkward_dir))
     assert rows_of(touched, "batchid", "table_name") == sorted(listed)
+
+
+def test_lines_are_read_once_to_list_their_files_and_once_to_write_them(spark, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(number):
+        n_read.add(1)
+        return f"20180508/{number % 2}.txt", number, str(number)
+
+    lines = spark.createDataFrame(
+        spark.sparkContext.range(6, numSlices=2).map(counted),
+        "path string, line_no bigint, line string",
+    )
+    restore_input_root(lines, str(tmp_path))
+    assert (tmp_path / "20180508" / "1.txt").read_text() == "1\n3\n5"
+    assert n_read.value == 2 * 6
