@@ -48,7 +48,14 @@ def _split_at(line: Column, delimiter: str) -> Column:
     field = rf"{gap}({_QUOTED}(?={gap}|\z)|[^{gap}]*+)"
     around_quotes = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(field), 1)
     unquoted = F.transform(around_quotes, _unquote)
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, gap))
+    # Most quotes enclose neither a delimiter nor a quote, and can simply be dropped.
+    plain_field = rf'(?:"[^"{gap}]*+"|[^"{gap}]*+)'
+    is_plain = line.rlike(rf"\A{plain_field}(?:{gap}{plain_field})*+\z")
+    return (
+        F.when(~line.contains('"'), F.split(line, gap))
+        .when(is_plain, F.split(F.replace(line, F.lit('"')), gap))
+        .otherwise(unquoted)
+    )
 
 
 def _unquote(field: Column) -> Column:

@@ -92,14 +92,22 @@ def new_product_keys(
 
 
 def upsert_products(stored: DataFrame | None, states: DataFrame, new_keys: DataFrame) -> DataFrame:
-    """The dimension after ``states``: known products keep their key, and absent ones stay."""
+    """The dimension after ``states``: known products keep their key, and absent ones stay.
+
+    ``states`` has one row per product and batch, and ``new_keys`` one per product that is new.
+    """
     if stored is None:
         return with_keys(latest_states(states), new_keys)
     # Only the products in the batch are shuffled; the rest of the dimension is just copied.
     delivered = states.select("product_id")
     touched = stored.join(delivered, "product_id", "left_semi")
-    latest = latest_states(states.unionByName(touched.drop("sk_product")))
-    upserted = with_keys(latest, new_keys.unionByName(touched, allowMissingColumns=True))
+    # Each product has one row with a key, stored or new, which passes it on to its rivals.
+    rivals = touched.unionByName(states, allowMissingColumns=True).unionByName(
+        new_keys.select("product_id", "sk_product"), allowMissingColumns=True
+    )
+    key = F.expr("max(sk_product) over (partition by product_id)")
+    keyed = rivals.where("product_id is not null").withColumn("sk_product", key)
+    upserted = latest_states(keyed).selectExpr(*DIM_PRODUCT_SCHEMA)
     return upserted.unionByName(stored.join(delivered, "product_id", "left_anti"))
 
 

@@ -119,3 +119,16 @@ def test_splitting_undoes_a_csv_writer(spark):
     lines = frame(spark, {"line": "string", "delimiter": "string"}, [written(*c) for c in cases])
     split = lines.select(split_fields(F.col("line"), F.col("delimiter"), delimiters)).collect()
     assert [fields for (fields,) in split] == [values for _, values, _ in cases]
+
+
+def test_only_quotes_that_enclose_a_whole_field_are_dropped(spark):
+    # The badly quoted lines are made up for the test.
+    cases = {
+        '"a";;"";b': ["a", "", "", "b"],
+        '"a"b;c': ['"a"b', "c"],
+        'a"b";"c': ['a"b"', '"c'],
+        '"a;b";"c""d"': ["a;b", 'c"d'],
+    }
+    lines = frame(spark, {"line": "string"}, [(line,) for line in cases])
+    split = lines.select("line", split_fields(F.col("line"), F.lit(";"), [";"]))
+    assert dict(split.collect()) == cases

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starmill.analytics.revenue import summarize
 from starmill.model.cleaning import screen_records
 from starmill.model.facts import Sales, grouped_for_writing
+from starmill.model.products import PRODUCT_STATE, upsert_products
 from starmill.model.star import DASHBOARD_COLUMNS
 from starmill.operators.frames import conform
 from starmill.plans import star_steps
@@ -19,7 +20,7 @@ from starmill.plans.table_load import load_dimensions, load_star
 from starmill.plans.warehouse import DIM_CUSTOMER
 from starmill.queries import checks, reports
 from starmill.queries.inputs import scratch_input_root, scratch_warehouse, staged_tables
-from starmill.schemas import SALES, SOURCES
+from starmill.schemas import DIM_PRODUCT_SCHEMA, SALES, SOURCES
 from starmill.scratch import materialize
 from starmill.sources.csv_records import read_records_in_passes
 from starmill.sources.tables import SourceTables
@@ -121,6 +122,24 @@ def test_a_first_load_gathers_people_before_adding_their_geography(spark, wareho
     assert plans[0].index("BroadcastHashJoin") < plans[0].index("Exchange")
 
 
+def test_an_upsert_needs_no_join_to_hand_out_the_product_keys(spark):
+    keys = spark.range(1, 5).selectExpr("id as product_id", "id + 10 as sk_product")
+
+    def products(which, name, day, schema):
+        values = f"'{name}' as product_name", f"date'{day}' as insert_date"
+        rows = conform(keys.where(which).selectExpr("*", *values), DIM_PRODUCT_SCHEMA)
+        return rows.select(*schema)
+
+    stored = products("product_id < 4", "old", "2022-01-02", DIM_PRODUCT_SCHEMA)
+    straggler = products("product_id = 2", "older", "2022-01-01", PRODUCT_STATE)
+    states = products("product_id > 2", "new", "2022-01-03", PRODUCT_STATE).union(straggler)
+    with settings(spark, AS_IF_LARGE):
+        upserted = upsert_products(stored, states, keys.where("product_id = 4"))
+        found = rows_of(upserted, "product_id", "sk_product", "product_name")
+        assert found == [(1, 11, "old"), (2, 12, "old"), (3, 13, "new"), (4, 14, "new")]
+        assert final_plan(upserted).count("Join") == 2
+
+
 def test_screening_compiles_to_methods_that_the_jvm_will_optimise(spark, small_dir, capsys):
     # The JVM only interprets methods of more than 8000 bytes, which halves the speed of staging.
     root = scratch_input_root(spark, small_dir)
