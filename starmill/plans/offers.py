Stop repeating checks that a draft has passed in publish_checked_facts

Symptom: Every offer scanned all four dimensions, twice if refused, and read its draft again to measure it. Every retry searched the stored facts again for ids that had just been looked up.
Evidence: On the large input (3.5 million sales, 37 offers) the event log of the profiler shows 132.8 million rows read in 636 scans and 672 stages; 86.1 million were fact rows and 23.3 million dimension rows.
Fix: Reuse what the run already knows. All drafts meet the dimensions in one pass, a retry only searches facts stored since its refusal, a found clash goes straight to the report, and a one-batch draft is measured as it is written. Tables that change in between are checked anew, and a plain offer_facts call still enforces every constraint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2984 -> 2656 s, shuffle 8.81 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 4.52 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 11773 -> 9329 s, shuffle 57.13 -> 45.14 GB, spill 0.00 -> 0.00 GB, read 44.09 -> 29.25 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2995 -> 2115 s, shuffle 8.84 -> 6.65 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 4.46 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -2,28 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmill.functions.labels import labels_that_hold
+from starmill.functions.money import money_sum
 from starmill.model.facts import FACT_FILE, ROLES, Sales, grouped_for_writing
-from starmill.operators.constraints import judge_keys, keys_hold
+from starmill.operators.constraints import KeyedTables, KeyUse, judge_keys, keys_hold
 from starmill.operators.dedupe import one_per_key
 from starmill.operators.frames import conform
 from starmill.operators.joins import Spread, lookup
-from starmill.plans.snapshot import Snapshot, Table
-from starmill.plans.star_steps import keyed_facts, new_fact_constraints, stored_facts_among
-from starmill.plans.warehouse import FACT_SALES, Warehouse
+from starmill.plans.snapshot import Changes, Extent, Snapshot, Table
+from starmill.plans.star_steps import (
+    DIMENSIONS,
+    keyed_facts,
+    new_fact_constraints,
+    stored_facts_among,
+)
+from starmill.plans.warehouse import DIM_TIME, FACT_SALES, Warehouse
 from starmill.scratch import materialize, scratch_scope
 from starmill.session import concurrently
 
 DRAFTS = "etl.fact_drafts"
 VIOLATIONS = "etl.fact_violations"
 
+_NO_FACTS = Table(FACT_FILE)
+
 
 @dataclass(frozen=True)
 class Offer:
@@ -41,31 +49,93 @@ class Offer:
     violations: DataFrame | None = None
 
 
+@dataclass(frozen=True)
+class Cleared:
+    """The tables that every row of a draft has already passed a check against.
+
+    Attributes:
+        dimensions: Four sound dimensions that hold all the keys that it points to.
+        facts: Stored facts that have none of its ids.
+    """
+
+    dimensions: Changes | None = None
+    facts: Table = _NO_FACTS
+
+
 @scratch_scope()
-def offer_facts(warehouse: Warehouse, draft: DataFrame) -> Offer:
+def offer_facts(warehouse: Warehouse, draft: DataFrame, cleared: Cleared | None = None) -> Offer:
     """Append rows with the columns of ``dm.fact_sales``, or refuse them all.
 
     They are refused if a ``sales_id`` is null, repeated or already stored, an ``insert_date`` is
     null, or a key points to a row that its dimension lacks. Readers never see a refused draft.
+
+    Tables that have ``cleared`` the draft aren't read again. Whatever has changed since is checked.
     """
-    before = warehouse.snapshot()
-    added = warehouse.write(FACT_SALES, conform(draft, FACT_FILE), ["insert_date"])
+    before, cleared = warehouse.snapshot(), cleared or Cleared()
+    added = _write_draft(warehouse, draft)
     rows = warehouse.read(replace(added, schema=before[FACT_SALES].schema))
-    stored = stored_facts_among(warehouse, before[FACT_SALES], rows.select("sales_id"))
-    clashes = materialize(stored.select("sales_id", "insert_date"))
+    clashes, has_clashes = _find_clashes(warehouse, before[FACT_SALES] - cleared.facts, rows)
     keyed = new_fact_constraints(warehouse, before, rows, clashes)
-    sound, dated, after = concurrently(
+    if cleared.dimensions == _dimensions(before):
+        keyed = _with_uses(keyed, lambda use: use.constraint == "sales_id")
+    sound, after = concurrently(
         warehouse.spark,
-        lambda: keys_hold(keyed),
-        rows.where("insert_date is null").isEmpty,
+        lambda: not has_clashes and keys_hold(keyed),
         lambda: warehouse.measured(before.with_tables({FACT_SALES: before[FACT_SALES] + added})),
     )
-    n_offered = after[FACT_SALES].n_rows - before[FACT_SALES].n_rows
+    offered = after[FACT_SALES] - before[FACT_SALES]
+    # Undated rows have a folder of their own, which has no latest day.
+    dated = all(extent.latest for extent in offered.extents.values())
     if sound and dated:
         warehouse.publish(_without_stale_summaries(after, added))
-        return Offer(n_offered, after[FACT_SALES])
+        return Offer(offered.n_rows, after[FACT_SALES])
     found = warehouse.write(VIOLATIONS, _violations(rows, judge_keys(keyed), clashes))
-    return Offer(n_offered, before[FACT_SALES], warehouse.read(found))
+    return Offer(offered.n_rows, before[FACT_SALES], warehouse.read(found))
+
+
+def _write_draft(warehouse: Warehouse, draft: DataFrame) -> Table:
+    """A draft as unpublished folders. One of a single batch is measured while it is written."""
+    seen = Observation()
+    rows = conform(draft, FACT_FILE).observe(
+        seen,
+        F.count("*").alias("n_rows"),
+        F.min("sales_id").alias("least_key"),
+        F.max("sales_id").alias("greatest_key"),
+        F.max("insert_date").cast("string").alias("latest"),
+        money_sum("total_price").cast("string").alias("amount"),
+    )
+    added = warehouse.write(FACT_SALES, rows, ["insert_date"])
+    if len(added.folders) != 1:
+        return added
+    return replace(added, extents={added.folders[0]: Extent(**seen.get)})
+
+
+def _find_clashes(warehouse: Warehouse, facts: Table, rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The stored facts that have the id of one of the rows, and whether there are any."""
+    stored = stored_facts_among(warehouse, facts, rows.select("sales_id"))
+    clashes = stored.select("sales_id", "insert_date")
+    if not facts.folders:
+        return clashes, False
+    seen = Observation()
+    clashes = materialize(clashes.observe(seen, F.count("*").alias("n_rows")))
+    return clashes, seen.get["n_rows"] > 0
+
+
+def _dimensions(snapshot: Snapshot) -> Changes:
+    return {name: snapshot[name] for name in (DIM_TIME, *DIMENSIONS)}
+
+
+def _with_uses(tables: KeyedTables, is_wanted: Callable[[KeyUse], bool]) -> KeyedTables:
+    """The tables that have a wanted use of a key, with only those uses."""
+    return [(rows, kept) for rows, uses in tables if (kept := list(filter(is_wanted, uses)))]
+
+
+def _check_dimension_keys(warehouse: Warehouse, snapshot: Snapshot, drafts: Table) -> Cleared:
+    """Hold many drafts against the dimensions at once. One bad key leaves them all uncleared."""
+    rows, no_clashes = warehouse.read(drafts), warehouse.read(_NO_FACTS)
+    keyed = new_fact_constraints(warehouse, snapshot, rows, no_clashes)
+    sound = keys_hold(_with_uses(keyed, lambda use: use.constraint != "sales_id"))
+    return Cleared(_dimensions(snapshot) if sound else None)
 
 
 def _without_stale_summaries(snapshot: Snapshot, added: Table) -> Snapshot:
@@ -100,15 +170,19 @@ def offer_each_batch(warehouse: Warehouse, sales: DataFrame) -> Iterator[tuple[d
     """Load staged sales by the constraints alone, into a warehouse that has their dimensions.
 
     Each batch offers all of its sales. If that is refused, it offers them once more without the
-    offending ones, which are its redeliveries.
+    offending ones, which are its redeliveries. Each sale is held against the dimensions and the
+    stored facts once, however often it is offered.
     """
     snapshot = warehouse.snapshot()
     each_delivery = Sales(one_per_key(sales, ["salesid", "batchid"]), sales)
     facts = keyed_facts(warehouse, snapshot, each_delivery, [date.min, date.max])
     drafts = warehouse.write(DRAFTS, grouped_for_writing(facts), ["insert_date"])
+    cleared = _check_dimension_keys(warehouse, snapshot, drafts)
     for batch in drafts.days("insert_date"):
         draft = warehouse.read(drafts.among("insert_date", [batch]))
-        offer = offer_facts(warehouse, draft)
+        offer = offer_facts(warehouse, draft, cleared)
         yield batch, offer
         if offer.violations is not None:
-            yield batch, offer_facts(warehouse, draft.join(offer.violations, "sales_id", "anti"))
+            # The violations name every id that the stored facts share with the draft.
+            rest = draft.join(offer.violations, "sales_id", "anti")
+            yield batch, offer_facts(warehouse, rest, replace(cleared, facts=offer.facts))
