@@ -20,6 +20,7 @@ from starmill.operators.joins import (
     Lookup,
     Spread,
     is_small,
+    key_outline,
     lookup,
     lookup_all,
     lookup_as_of,
@@ -43,6 +44,11 @@ def first_deliveries(sales: DataFrame) -> DataFrame:
     return one_per_key(sales, ["salesid"], ["batchid"])
 
 
+def sales_outline(sales: DataFrame) -> DataFrame:
+    """The ``key_outline`` of staged sales by ``salesid``, for their three dimension lookups."""
+    return key_outline(sales, "salesid", ["customerid", "salespersonid", "productid"], "batchid")
+
+
 def _as_of(
     join: Callable[..., DataFrame], periods: DataFrame, key: str, id_: str, day: str = "batchid"
 ) -> Lookup:
@@ -75,10 +81,12 @@ class Sales:
     Attributes:
         rows: The staged columns, and what has been looked up so far.
         staged: The rows before deduplication, which are cheap to scan for their ids.
+        spread: Their number and keys from an earlier pass, to use instead of scanning them.
     """
 
     rows: DataFrame
     staged: DataFrame
+    spread: Spread | None = None
 
     @classmethod
     def of(cls, staged: DataFrame, up_to: str = SALES.columns[-1]) -> Sales:
@@ -137,7 +145,7 @@ class Sales:
     def with_all(self, *lookups: Lookup) -> Sales:
         """Add the columns of some lookups, which share one shuffle of the sales."""
         # Catch-all accounts and best sellers are salted where a dimension is too big to broadcast.
-        spread = Spread(like=self.staged, by="salesid")
+        spread = self.spread or Spread(like=self.staged, by="salesid")
         return replace(self, rows=lookup_all(self.rows, lookups, spread, as_many=self.staged))
 
 

@@ -53,10 +53,22 @@ class Spread:
         like: A frame that is cheap to scan and has the rows' key columns, similarly distributed.
         by: A SQL expression that differs among the rows of one key. The default, a row's place in
             its scan, tells even exact copies apart, but only suits rows read straight from files.
+        n_rows: About how many rows there are, if that is known. It spares ``lookup_all`` a count.
     """
 
     like: DataFrame
     by: str = "monotonically_increasing_id()"
+    n_rows: int | None = None
+
+
+def key_outline(rows: DataFrame, by: str, keys: Sequence[str], per: str) -> DataFrame:
+    """A short frame that can be the ``like`` of a ``Spread`` by the column ``by``.
+
+    Only the rows in which hot keys are looked for keep their keys. The others become one row of
+    null keys for each value of ``per``, so that ``n_rows`` still adds up to the exact counts.
+    """
+    kept = [F.expr(f"if({_LOOKED_AT.format(by)}, {name}, null) as {name}") for name in (by, *keys)]
+    return rows.groupBy(per, *kept).agg(F.count("*").alias("n_rows"))
 
 
 @dataclass(frozen=True)
@@ -161,7 +173,8 @@ def _grid_for(rows: DataFrame, lookups: Sequence[Lookup], spread: Spread) -> _Gr
     if len(lookups) < 2:
         return None
     spark, axes = rows.sparkSession, [each.row_key for each in lookups]
-    n_rows, *counts = concurrently(spark, rows.count, *[each.table.count for each in lookups])
+    count_rows = rows.count if spread.n_rows is None else lambda: spread.n_rows
+    n_rows, *counts = concurrently(spark, count_rows, *[each.table.count for each in lookups])
     weights = {each.row_key: _width(each.table) / _width(rows) for each in lookups}
     n_cells = max(2 * spark.sparkContext.defaultParallelism, n_rows / _ROWS_PER_CELL)
     n_slices = _best_slices(n_rows, n_cells, dict(zip(axes, counts)), weights)

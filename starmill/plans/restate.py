@@ -156,13 +156,15 @@ def restated_facts(
         _renumbering("employee", old.employees, now.employees, "start_date"),
         _renumbering("customer", old.customers, now.customers, "start_date"),
     ]
-    spread = Spread(like=old.typical_facts.withColumnsRenamed(old_keys), by="sales_id")
+    extents = after[FACT_SALES].extents.values()
+    n_pairs = sum(each.n_rows for each in extents if (each.latest or "") >= since.isoformat())
+    spread = Spread(old.typical_facts.withColumnsRenamed(old_keys), "sales_id", n_rows=n_pairs)
     same_rows = [f"if({key} is null, old_{key} is null, {key} <=> new_{key})" for key in keys]
     is_same = " and ".join(["same_values", *same_rows])
     renumbered = lookup_all(pairs, renumberings, spread, as_many=side(now, "now"))
     changed = materialize(renumbered.where(f"not ({is_same})"))
     shown = ["insert_date", "total_price", "customer_start", "employee_start"]
-    return replace(now, facts=changed).sales(
+    return replace(now, facts=changed, typical_facts=changed).sales(
         "sales_id", "change", *shown, *[f"old_{column}" for column in shown]
     )
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -42,7 +43,7 @@ from starmill.model.products import (
 )
 from starmill.operators.constraints import KeyedTables, KeyUse, enforce, foreign_key, unique_key
 from starmill.operators.history import late_changes, merge_versions, opened_versions, with_new_keys
-from starmill.operators.joins import Lookup, is_small
+from starmill.operators.joins import Lookup, Spread, is_small
 from starmill.plans.extents import rows_with_keys
 from starmill.plans.snapshot import Changes, Snapshot, Table
 from starmill.plans.warehouse import (
@@ -210,10 +211,11 @@ def append_facts(
     sales: DataFrame,
     batches: Sequence[date],
     start: Snapshot | None = None,
+    spread: Spread | None = None,
 ) -> Snapshot:
     """Write the facts of those staged sales that no earlier batch has loaded.
 
-    See ``keyed_facts`` for ``batches`` and ``start``.
+    See ``keyed_facts`` for ``batches`` and ``start``, and ``Sales`` for ``spread``.
     """
     if not batches:
         return snapshot
@@ -221,7 +223,8 @@ def append_facts(
     if snapshot[FACT_SALES].folders:
         stored = stored_facts_among(warehouse, snapshot[FACT_SALES], sales.select("salesid"))
         loaded = materialize(stored.select("sales_id")) if is_large else stored
-    facts = keyed_facts(warehouse, snapshot, Sales.unseen(sales, loaded), batches, start)
+    unseen = replace(Sales.unseen(sales, loaded), spread=spread)
+    facts = keyed_facts(warehouse, snapshot, unseen, batches, start)
     if len(batches) > (_FILES_PER_TASK if is_large else 1):
         facts = grouped_for_writing(facts)
     added = warehouse.write(FACT_SALES, facts, ["insert_date"])

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_literal
+from starmill.model.facts import sales_outline
 from starmill.operators.frames import union_all
 from starmill.operators.history import seed_versions
+from starmill.operators.joins import Spread
 from starmill.plans.snapshot import Load, Snapshot
 from starmill.plans.staging import take_in_raw, with_quarantined
 from starmill.plans.star_steps import (
@@ -23,7 +25,7 @@ from starmill.plans.star_steps import (
 )
 from starmill.plans.warehouse import QUARANTINE, Warehouse
 from starmill.schemas import CATEGORIES, SALES, SOURCES
-from starmill.scratch import scratch_scope
+from starmill.scratch import materialize, scratch_scope
 from starmill.session import concurrently
 from starmill.sources.tables import SourceTables
 
@@ -60,24 +62,33 @@ def load_star(warehouse: Warehouse, staged: SourceTables) -> Snapshot:
     return before if draft is before else publish_checked(warehouse, before, draft)
 
 
+@scratch_scope()
 def with_pending_loaded(warehouse: Warehouse, snapshot: Snapshot, staged: SourceTables) -> Snapshot:
     """The unpublished result of ``load_star``; ``snapshot`` itself if nothing is pending."""
     is_pending = _is_pending(snapshot)
     pending = staged.where(is_pending)
-    accepted = [pending[source].selectExpr("batchid", "true as staged") for source in SOURCES]
-    quarantined = warehouse.read(snapshot[QUARANTINE]).selectExpr("batchid", "false as staged")
-    records = union_all([*accepted, quarantined.where(is_pending)])
+    # One pass over the sales serves both the load log and the planning of their lookups.
+    outline = materialize(sales_outline(pending[SALES]))
+    others = [_records(pending[source], "other") for source in SOURCES if source is not SALES]
+    quarantined = _records(warehouse.read(snapshot[QUARANTINE]).where(is_pending), "quarantined")
+    records = union_all([_records(outline, "sales", "n_rows"), *others, quarantined])
     if snapshot.loads and records.isEmpty():
         return snapshot
-    sizes = records.groupBy("batchid").agg(F.count_if("staged"), F.count_if(~F.col("staged")))
+    kinds = ("kind = 'sales'", "kind != 'quarantined'", "kind = 'quarantined'")
+    sizes = records.groupBy("batchid").agg(*[F.expr(f"sum(if({kind}, n, 0))") for kind in kinds])
     first_batch = snapshot.mark + timedelta(days=1) if snapshot.loads else date.min
     merge = partial(merge_dimensions, warehouse, snapshot, pending, first_batch=first_batch)
     draft, counted = concurrently(warehouse.spark, merge, sizes.collect)
-    loads = {batch: Load(batch.isoformat(), *counts) for batch, *counts in sorted(counted)}
-    draft = append_facts(warehouse, draft, pending[SALES], list(loads), start=snapshot)
+    loads = {batch: Load(batch.isoformat(), *counts) for batch, _, *counts in sorted(counted)}
+    spread = Spread(outline, "salesid", n_rows=sum(n_sales for _, n_sales, *_ in counted))
+    draft = append_facts(warehouse, draft, pending[SALES], list(loads), snapshot, spread)
     return draft.with_loads(loads.values())
 
 
+def _records(rows: DataFrame, kind: str, n: str = "1L") -> DataFrame:
+    return rows.selectExpr("batchid", f"'{kind}' as kind", f"{n} as n")
+
+
 def load_dimensions(
     warehouse: Warehouse,
     staged: SourceTables,
