@@ -13,7 +13,7 @@ from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_literal
@@ -24,6 +24,7 @@ from starmill.model.facts import (
     grouped_for_writing,
     price_now,
     price_then,
+    sales_outline,
 )
 from starmill.model.people import (
     CUSTOMER,
@@ -212,15 +213,17 @@ def append_facts(
     batches: Sequence[date],
     start: Snapshot | None = None,
     spread: Spread | None = None,
+    loaded: DataFrame | None = None,
 ) -> Snapshot:
     """Write the facts of those staged sales that no earlier batch has loaded.
 
-    See ``keyed_facts`` for ``batches`` and ``start``, and ``Sales`` for ``spread``.
+    See ``keyed_facts`` for ``batches`` and ``start``, and ``Sales`` for ``spread``. ``loaded``
+    is the ``stored_facts_among`` the ids of the sales, if the caller has already looked for them.
     """
     if not batches:
         return snapshot
-    loaded, is_large = None, not is_small(sales)
-    if snapshot[FACT_SALES].folders:
+    is_large = not is_small(sales)
+    if loaded is None and snapshot[FACT_SALES].folders:
         stored = stored_facts_among(warehouse, snapshot[FACT_SALES], sales.select("salesid"))
         loaded = materialize(stored.select("sales_id")) if is_large else stored
     unseen = replace(Sales.unseen(sales, loaded), spread=spread)
@@ -271,9 +274,14 @@ def new_fact_constraints(
 
 
 @scratch_scope()
-def check_changes(warehouse: Warehouse, before: Snapshot, draft: Snapshot) -> None:
+def check_changes(
+    warehouse: Warehouse, before: Snapshot, draft: Snapshot, rivals: DataFrame | None = None
+) -> None:
     """Check the changed dimensions and the newly written facts against ``CONSTRAINTS``.
 
+    ``rivals`` spares the search of the older facts. It holds ``sales_id`` values of theirs, once
+    each, and among them every one that a new fact could have.
+
     Raises:
         ConstraintViolation: If a key is null or repeated, a new fact's id is anywhere in the table
             already, a person hasn't exactly one current version, or a fact points to a row that
@@ -282,23 +290,47 @@ def check_changes(warehouse: Warehouse, before: Snapshot, draft: Snapshot) -> No
     new_facts = draft[FACT_SALES] - before[FACT_SALES]
     if new_facts.folders:
         rows = warehouse.read(new_facts)
-        older = draft[FACT_SALES] - new_facts
-        clashes = stored_facts_among(warehouse, older, rows.select("sales_id"))
-        enforce(new_fact_constraints(warehouse, draft, rows, clashes))
+        if rivals is None:
+            older = draft[FACT_SALES] - new_facts
+            rivals = stored_facts_among(warehouse, older, rows.select("sales_id"))
+        enforce(new_fact_constraints(warehouse, draft, rows, rivals))
     elif tables := {name: draft[name] for name in DIMENSIONS if draft[name] != before[name]}:
         enforce(with_constraints(warehouse, tables))
 
 
-def checked(warehouse: Warehouse, before: Snapshot, draft: Snapshot) -> Snapshot:
+def checked(
+    warehouse: Warehouse, before: Snapshot, draft: Snapshot, rivals: DataFrame | None = None
+) -> Snapshot:
     """A draft that has passed ``check_changes``, and was measured meanwhile."""
     _, measured = concurrently(
         warehouse.spark,
-        lambda: check_changes(warehouse, before, draft),
+        lambda: check_changes(warehouse, before, draft, rivals),
         lambda: warehouse.measured(draft),
     )
     return measured
 
 
+@scratch_scope()
+def append_checked_facts(
+    warehouse: Warehouse, snapshot: Snapshot, sales: DataFrame, batches: Sequence[date]
+) -> Snapshot:
+    """The ``checked`` result of ``append_facts``, with one search of the stored facts for both."""
+    loaded = None
+    if batches and snapshot[FACT_SALES].folders:
+        stored = stored_facts_among(warehouse, snapshot[FACT_SALES], sales.select("salesid"))
+        loaded = materialize(stored.select("sales_id").distinct())
+    spread = _outlined(sales) if batches and not is_small(sales) else None
+    draft = append_facts(warehouse, snapshot, sales, batches, spread=spread, loaded=loaded)
+    return checked(warehouse, snapshot, draft, rivals=loaded)
+
+
+def _outlined(sales: DataFrame) -> Spread:
+    """All that the lookups need to know about some sales, from one pass over them."""
+    seen = Observation()
+    outline = materialize(sales_outline(sales).observe(seen, F.sum("n_rows").alias("n_rows")))
+    return Spread(outline, "salesid", n_rows=seen.get["n_rows"] or 0)
+
+
 def publish_checked(warehouse: Warehouse, before: Snapshot, draft: Snapshot) -> Snapshot:
     """Publish a draft if it passes ``check_changes``."""
     return warehouse.publish(checked(warehouse, before, draft))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starmill.plans.folder_load import FolderLoader
 from starmill.plans.snapshot import Snapshot
 from starmill.plans.staging import Intake, take_in_raw
-from starmill.plans.star_steps import append_facts, checked, merge_dimensions
+from starmill.plans.star_steps import append_checked_facts, checked, merge_dimensions
 from starmill.plans.warehouse import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, QUARANTINE, Warehouse
 from starmill.schemas import CUSTOMERS, EMPLOYEES, PRODUCTS, SALES, Source
 from starmill.sources.tables import SourceTables
@@ -76,7 +76,8 @@ def maintain_dimension(
 
     def merge(snapshot: Snapshot, intake: Intake) -> Snapshot:
         staged = lookups.with_table(source, warehouse.read(intake.accepted))
-        return merge_dimensions(warehouse, snapshot, staged, [_DIMENSION_OF[source]])
+        draft = merge_dimensions(warehouse, snapshot, staged, [_DIMENSION_OF[source]])
+        return checked(warehouse, snapshot, draft)
 
     return _cleaned_into_warehouse(warehouse, source, raw_rows, merge)
 
@@ -89,7 +90,8 @@ def maintain_facts(warehouse: Warehouse, raw_sales: DataFrame) -> DataStreamWrit
     """
 
     def append(snapshot: Snapshot, intake: Intake) -> Snapshot:
-        return append_facts(warehouse, snapshot, warehouse.read(intake.accepted), intake.batches)
+        sales = warehouse.read(intake.accepted)
+        return append_checked_facts(warehouse, snapshot, sales, intake.batches)
 
     return _cleaned_into_warehouse(warehouse, SALES, raw_sales, append)
 
@@ -98,11 +100,11 @@ def _cleaned_into_warehouse(
     warehouse: Warehouse,
     source: Source,
     raw_rows: DataFrame,
-    load: Callable[[Snapshot, Intake], Snapshot],
+    load_checked: Callable[[Snapshot, Intake], Snapshot],
 ) -> DataStreamWriter:
     def apply(snapshot: Snapshot, rows: DataFrame) -> Snapshot:
         intake = take_in_raw(warehouse, source, rows)
-        draft = checked(warehouse, snapshot, load(snapshot, intake))
+        draft = load_checked(snapshot, intake)
         return draft.with_tables({QUARANTINE: draft[QUARANTINE] + intake.rejected})
 
     return into_warehouse(warehouse, source.table, raw_rows, apply)
